@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.operators.joins import lookup_join
 from wardline.plans import deliveries as delivered
 from wardline.plans import exploration, silver
-from wardline.schemas import DELIVERY_AUDIT
+from wardline.schemas import BRONZE_COLUMNS, DELIVERY_AUDIT
 from wardline.sources.csv_export import read_export
 from wardline.sources.silver_table import add_to_silver, read_silver, replace_silver
 from wardline.sources.tables import read_or_empty, replace_table
@@ -38,6 +38,11 @@ def merge_load(bronze: DataFrame, silver_path: str) -> None:
     add_to_silver(silver.clean_for_storage(bronze), silver_path)
 
 
+def merge_feed(messages: DataFrame, silver_path: str) -> None:
+    """``merge_load`` for feed messages, whose id and time of sending say nothing about the encounter."""
+    merge_load(messages.select(*BRONZE_COLUMNS), silver_path)
+
+
 def ingest_deliveries(deliveries: DataFrame, silver_path: str, audit_path: str) -> None:
     """Load the delivered files that have no audit line yet, and give each one, refused or not.
 

@@ -6,7 +6,7 @@ Windows run inside the slices, and a group that crosses a cut adds what its earl
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.operators.staging import checkpoint
@@ -48,10 +48,8 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Data
 
 def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """Label the rows with their range partition. The cuts come from a sample, so a checkpoint pins them."""
-    seen = Observation()
-    sliced = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
-    pinned = checkpoint(sliced.observe(seen, F.max(_SLICE).alias("last")))
-    return pinned, (seen.get["last"] or 0) + 1
+    sliced = checkpoint(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    return sliced, max(sliced.rdd.getNumPartitions(), 1)
 
 
 def _aggregates(window: Window, sums: Sequence[str], maxima: Sequence[str]) -> dict[str, Column]:

@@ -1,9 +1,9 @@
-"""Computing an intermediate result once, on shared storage, and learning its size on the way."""
+"""Computing an intermediate result once, on shared storage, and learning its size."""
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -32,12 +32,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def measure(rows: DataFrame) -> Measured:
-    """Checkpoint a table of flat columns and measure it in the same pass."""
+    """Checkpoint a table of flat columns and measure it."""
     row_bytes = F.lit(_FIXED_BYTES_PER_VALUE * len(rows.columns)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    sizes = Observation()
-    stored = checkpoint(rows.observe(sizes, F.count("*").alias("count"), F.sum(row_bytes).alias("bytes")))
-    measured = sizes.get
-    return Measured(stored, measured["count"], measured["bytes"] or 0)
+    stored = checkpoint(rows)
+    count, size_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
+    return Measured(stored, count, size_bytes or 0)

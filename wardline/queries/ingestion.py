@@ -28,7 +28,7 @@ def merge_feed_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     silver_path = scratch_folder(spark, "silver")
     ingest.ingest_export(spark, RAW.path(data_dir), silver_path, "parquet")
     for load in _successive_loads(FEED.read(spark, data_dir), 3):
-        ingest.merge_load(load.select(*BRONZE_COLUMNS), silver_path)
+        ingest.merge_feed(load, silver_path)
     return read_silver(spark, silver_path).select(*SILVER_COLUMNS)
 
 
