@@ -18,6 +18,8 @@ WHITE_SPACE_CODES = (
 )
 WHITE_SPACE = "".join(map(chr, WHITE_SPACE_CODES))
 
+_VISIBLE_ASCII = (b"!", b"~")
+
 # Accepted spellings of the admission flag, stripped and in lower case.
 ADMITTED_SPELLINGS = ("admission", "1", "true", "yes")
 NOT_ADMITTED_SPELLINGS = ("not admission", "0", "false", "no")
@@ -35,7 +37,10 @@ def null_if_marker(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """The text without outer Unicode white space; ``trim`` alone removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and a look at two bytes shows that most values need none.
+    first_byte, last_byte = (F.substring(text.cast("binary"), position, 1) for position in (1, -1))
+    is_bare = first_byte.between(*_VISIBLE_ASCII) & last_byte.between(*_VISIBLE_ASCII)
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def to_category(text: Column) -> Column:

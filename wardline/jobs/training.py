@@ -12,7 +12,7 @@ from wardline.jobs.ingest import ingest_export
 from wardline.jobs.warehouse import build_gold
 from wardline.models.holdout import Holdout, four_decimals, hold_out, without_scores
 from wardline.models.learners import Forest, Learner, Logistic
-from wardline.operators.splits import SPLIT, TRAIN, class_sizes, stratified_split, time_split
+from wardline.operators.splits import TRAIN, class_sizes, part, stratified_split, time_split
 from wardline.operators.staging import checkpoint
 from wardline.plans import decisions, gold, ranking
 from wardline.plans.features import EXPLORATION, LABEL, SERVING, training_set
@@ -35,12 +35,16 @@ class TrainingRun(NamedTuple):
     roc_auc: float | None
 
 
+def served_split(fact: DataFrame) -> DataFrame:
+    """The fact's labelled rows with the served features, a random fifth of them marked as test."""
+    return stratified_split(training_set(fact, SERVING), LABEL)
+
+
 def train(spark: SparkSession, warehouse_path: str, model_path: str, learner: Learner = SERVED_LEARNER) -> TrainingRun:
     """Train on four fifths of the labelled fact, report the quality on the rest, and replace the saved model."""
     warehouse = Warehouse(spark, warehouse_path)
     departments = warehouse.read(gold.DEPARTMENT_DIMENSION)
-    split = stratified_split(training_set(warehouse.read(gold.ENCOUNTER_FACT), SERVING), LABEL)
-    (holdout,) = hold_out(split, SERVING, [learner])
+    (holdout,) = hold_out(served_split(warehouse.read(gold.ENCOUNTER_FACT)), SERVING, [learner])
     roc_auc, *_ = run_together(
         spark, holdout.report_roc_auc, holdout.report_classes, lambda: holdout.model.save(model_path, departments)
     )
@@ -88,7 +92,7 @@ def validate_over_time(fact: DataFrame, learner: Learner = SERVED_LEARNER) -> Da
     """
     dated = training_set(fact.withColumnRenamed("date_id", "event_date"), SERVING, "event_date")
     split = time_split(checkpoint(dated), "event_date")
-    if not all(class_sizes(split.where(F.col(SPLIT) == TRAIN), LABEL)):
+    if not all(class_sizes(part(split, TRAIN), LABEL)):
         logger.warning("The earlier months lack a class, so no model can be validated")
         return without_scores(split)
     (holdout,) = hold_out(split, SERVING, [learner])

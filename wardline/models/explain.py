@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ def odds_ratios(rows: DataFrame, features: FeatureSet) -> DataFrame:
     if all(class_sizes(rows, LABEL)):
         model = fit_model(rows, features, Logistic(penalty_tolerance=1e-7))
         terms = [("intercept", None), *model.terms]
-        coefficients = [model.classifier.intercept, *model.classifier.coefficients.toArray()]
+        (regression,) = model.predictors
+        coefficients = [regression.intercept, *regression.coefficients.toArray()]
         ratios = [(*term, math.exp(coefficient)) for term, coefficient in zip(terms, coefficients, strict=True)]
     return rows.sparkSession.createDataFrame(ratios, "feature string, category string, odds_ratio double")
 
@@ -37,7 +39,11 @@ def feature_importance(holdout: Holdout, features: FeatureSet) -> DataFrame:
     loses when the feature is withheld and the model has to use its fill value.
     """
     shares = Counter(dict.fromkeys(features.columns, 0.0))
-    for term, share in zip(holdout.model.terms, holdout.model.classifier.featureImportances.toArray(), strict=True):
+    groups = holdout.model.predictors
+    by_slot = np.average(
+        [group.featureImportances.toArray() for group in groups], axis=0, weights=[group.getNumTrees for group in groups]
+    )
+    for term, share in zip(holdout.model.terms, by_slot, strict=True):
         shares[term.feature] += float(share)
     importance = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
 

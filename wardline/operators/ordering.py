@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.operators.staging import checkpoint
+from wardline.operators.staging import checkpoint, partition_count
 
 _SLICE = "_slice"
 
@@ -26,12 +26,13 @@ def running_totals(
     Each count in ``sums`` gives ``<name>_before`` and the group's ``<name>_total``. Each column in ``maxima``
     gives ``<name>_before``, its largest earlier value. The order must be free of ties, so aggregate first.
     """
-    sliced, slices = _cut_into_slices(rows, [*groups, *order])
-    in_slice = Window.partitionBy(_SLICE, *groups).orderBy(*order)
-    result = sliced.repartitionById(slices, _SLICE).withColumns(_aggregates(in_slice, sums, maxima))
-    if slices > 1:
-        result = _add_other_slices(result, _carried_over(sliced, groups, sums, maxima), groups, sums, maxima)
-    return result.drop(_SLICE)
+    sliced = _cut_into_slices(rows, [*groups, *order])
+    slices = partition_count(sliced)
+    in_slice = _aggregates(Window.partitionBy(_SLICE, *groups).orderBy(*order), sums, maxima)
+    if slices <= 1:
+        return sliced.withColumns(in_slice).drop(_SLICE)
+    partial = sliced.repartitionById(slices, _SLICE).withColumns(in_slice)
+    return _add_other_slices(partial, _carried_over(sliced, groups, sums, maxima), groups, sums, maxima).drop(_SLICE)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
@@ -46,10 +47,13 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Data
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), "*")
 
 
-def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    """Label the rows with their range partition. The cuts come from a sample, so a checkpoint pins them."""
-    sliced = checkpoint(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
-    return sliced, max(sliced.rdd.getNumPartitions(), 1)
+def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Label the rows with their range partition. Rows that came out as one partition need no cut."""
+    stored = checkpoint(rows)
+    if partition_count(stored) <= 1:
+        return stored.withColumn(_SLICE, F.spark_partition_id())
+    # The cuts come from a sample, so a checkpoint pins them.
+    return checkpoint(stored.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _aggregates(window: Window, sums: Sequence[str], maxima: Sequence[str]) -> dict[str, Column]:

@@ -2,19 +2,18 @@
 
 import math
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.times import year_month
+from wardline.operators.draws import DRAW, SEED, draw_at_rank, with_draws
 from wardline.operators.staging import checkpoint
+from wardline.session import run_together
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
 TEST_SHARE = Fraction(1, 5)
-SEED = 42
-
-_COPIES_PER_RUN = 10_000
-_HISTOGRAM_BITS = 16
 
 
 def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
@@ -28,16 +27,23 @@ def stratified_split(rows: DataFrame, label: str, test_share: Fraction = TEST_SH
     Each row gets a pseudo-random draw, and each class's lowest draws are test. The result depends only on
     the rows and the seed, not on their order or partitioning. No class is ever sorted as a whole.
     """
-    drawn = checkpoint(_with_draws(rows, seed))
+    drawn = checkpoint(with_draws(rows, seed))
     negatives, positives = class_sizes(drawn, label)
     test_rows = math.ceil((negatives + positives) * test_share)
     test_positives = round(Fraction(test_rows * positives, max(negatives + positives, 1)))
-    quota = F.when(F.col(label) == 1, test_positives).otherwise(test_rows - test_positives)
 
-    is_test = F.lit(False)
-    for value, cutoff in _draw_at_rank(drawn, label, quota).items():
-        is_test |= (F.col(label) == value) & (F.col("_draw") <= cutoff)
-    return drawn.select(*rows.columns, _split_name(is_test))
+    def among_lowest(value: int, size: int, quota: int) -> Column:
+        if quota == 0:
+            return F.lit(False)
+        in_class = F.col(label) == value
+        return in_class & (F.col(DRAW) <= draw_at_rank(drawn.where(in_class), size, quota))
+
+    is_test_negative, is_test_positive = run_together(
+        rows.sparkSession,
+        partial(among_lowest, 0, negatives, test_rows - test_positives),
+        partial(among_lowest, 1, positives, test_positives),
+    )
+    return drawn.select(*rows.columns, _split_name(is_test_negative | is_test_positive))
 
 
 def time_split(rows: DataFrame, date: str, test_share: Fraction = TEST_SHARE) -> DataFrame:
@@ -49,46 +55,10 @@ def time_split(rows: DataFrame, date: str, test_share: Fraction = TEST_SHARE) ->
     return dated.select("*", _split_name(is_test))
 
 
-def _split_name(is_test: Column) -> Column:
-    return F.when(is_test, TEST).otherwise(TRAIN).alias(SPLIT)
-
+def part(split: DataFrame, name: str) -> DataFrame:
+    """The train rows or the test rows of a split."""
+    return split.where(F.col(SPLIT) == name)
 
-def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
-    """Hash each row's content and copy number, so that equal rows are drawn independently.
 
-    Copies are counted and then regenerated in runs; the runs of a much repeated row go to many tasks.
-    """
-    copies, first = F.col("_copies"), F.col("_first")
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    single_runs = counted.where(copies <= _COPIES_PER_RUN).withColumn("_first", F.lit(0))
-    spread_runs = (
-        counted.where(copies > _COPIES_PER_RUN)
-        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_RUN))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
-    )
-    copy_number = F.explode(F.sequence(first, F.least(first + _COPIES_PER_RUN, copies) - 1))
-    numbered = single_runs.unionByName(spread_runs).withColumn("_copy", copy_number)
-    # The hash skips nulls, so without the null flags (null, 5) and (5, null) would share a draw.
-    null_flags = [F.col(name).isNull() for name in rows.columns]
-    return numbered.select(*rows.columns, F.xxhash64(F.lit(seed), *rows.columns, *null_flags, "_copy").alias("_draw"))
-
-
-def _draw_at_rank(drawn: DataFrame, label: str, rank: Column) -> dict[int, int]:
-    """Each class's draw at the given rank, from 1. A histogram finds the one narrow bucket to sort."""
-    draws = drawn.where(F.col(label).isin(0, 1)).select(
-        label, "_draw", F.shiftright("_draw", 64 - _HISTOGRAM_BITS).alias("bucket")
-    )
-    by_class = Window.partitionBy(label)
-    in_earlier_buckets = F.sum("count").over(by_class.orderBy("bucket")) - F.col("count")
-    one_bucket_per_class = (
-        draws.groupBy(label, "bucket")
-        .count()
-        .withColumn("wanted", rank - in_earlier_buckets)
-        .where(F.col("wanted").between(1, F.col("count")))
-    )
-    found = (
-        draws.join(F.broadcast(one_bucket_per_class), [label, "bucket"])
-        .withColumn("rank", F.row_number().over(by_class.orderBy("_draw")))
-        .where(F.col("rank") == F.col("wanted"))
-    )
-    return dict(found.select(label, "_draw").collect())
+def _split_name(is_test: Column) -> Column:
+    return F.when(is_test, TEST).otherwise(TRAIN).alias(SPLIT)

@@ -28,7 +28,9 @@ class Measured:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them where the loss of an executor cannot affect them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    # Adaptive execution leaves a small result in one partition. Saying so spares the next steps their shuffles.
+    return stored.coalesce(1) if partition_count(stored) == 1 else stored
 
 
 def measure(rows: DataFrame) -> Measured:
@@ -40,3 +42,14 @@ def measure(rows: DataFrame) -> Measured:
     stored = checkpoint(rows)
     count, size_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
     return Measured(stored, count, size_bytes or 0)
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Give every core a share of rows that are costly to process. A table of many files is left as it is."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if partition_count(stored) < cores else stored
+
+
+def partition_count(stored: DataFrame) -> int:
+    """The number of tasks that read a stored or checkpointed table."""
+    return stored.rdd.getNumPartitions()

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.jobs import scoring, training
 from wardline.jobs.warehouse import build_fact
 from wardline.models import explain
+from wardline.models.admission import fit_model
 from wardline.models.holdout import hold_out
 from wardline.models.learners import Boosting, Logistic
-from wardline.operators.splits import stratified_split
+from wardline.operators.splits import TRAIN, part
 from wardline.plans import gold
-from wardline.plans.features import EXPLORATION, LABEL, SERVING
-from wardline.queries.features import exploration_set, training_set
+from wardline.plans.features import EXPLORATION, SERVING
+from wardline.queries.features import exploration_set
 from wardline.sources.scratch import scratch_folder
 from wardline.sources.tables import CALLS, HISTORY, RAW, REQUESTS
 from wardline.sources.warehouse import Warehouse
@@ -21,7 +22,10 @@ from wardline.streaming.sources import replay
 
 def train_admission_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save the served random forest; the labelled rows, with the test rows scored."""
-    return _train_on_history(spark, data_dir, scratch_folder(spark, "model")).holdout.rows
+    history = HISTORY.read(spark, data_dir)
+    warehouse = Warehouse(spark, scratch_folder(spark, "gold"))
+    build_fact(warehouse, history, gold.department_dimension(history))
+    return training.train(spark, warehouse.location, scratch_folder(spark, "model")).holdout.rows
 
 
 def train_admission_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +61,8 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven features, ranked by how much the served forest relies on them."""
-    (holdout,) = hold_out(stratified_split(training_set(spark, data_dir), LABEL), SERVING, [training.SERVED_LEARNER])
+    split = training.served_split(gold.encounter_fact(HISTORY.read(spark, data_dir)))
+    (holdout,) = hold_out(split, SERVING, [training.SERVED_LEARNER])
     return explain.feature_importance(holdout, SERVING)
 
 
@@ -80,14 +85,11 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.finish().select("call_id", "is_valid", "admitted_probability", "admitted_prediction")
 
 
-def _train_on_history(spark: SparkSession, data_dir: str, model_path: str) -> training.TrainingRun:
-    history = HISTORY.read(spark, data_dir)
-    warehouse = Warehouse(spark, scratch_folder(spark, "gold"))
-    build_fact(warehouse, history, gold.department_dimension(history))
-    return training.train(spark, warehouse.location, model_path)
-
-
 def _saved_model(spark: SparkSession, data_dir: str) -> str:
+    """Save the same forest as ``train_admission_forest``, without its warehouse and reports."""
+    history = HISTORY.read(spark, data_dir)
+    departments = gold.department_dimension(history)
+    split = training.served_split(gold.encounter_fact(history, departments))
     model_path = scratch_folder(spark, "model")
-    _train_on_history(spark, data_dir, model_path)
+    fit_model(part(split, TRAIN), SERVING, training.SERVED_LEARNER).save(model_path, departments)
     return model_path

@@ -1,7 +1,8 @@
 """Session defaults, and the settings that choose between small-data and large-data strategies."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ HOT_KEY_ROWS = "spark.wardline.hotKeyRows"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -28,7 +31,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one key's work is spread over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
+    return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -36,3 +39,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def map_together(spark: SparkSession, action: Callable[[Any], Any], items: Iterable[Any]) -> list[Any]:
+    """``run_together`` for the same action on each item."""
+    return run_together(spark, *[partial(action, item) for item in items])
