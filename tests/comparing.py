@@ -1,12 +1,16 @@
-"""Comparing tables as multisets of rows, with a tolerance for floating-point sums."""
+"""Comparing tables as multisets of rows, with a tolerance for floating-point sums, and looking at their plans."""
 
+import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
@@ -31,6 +35,19 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(actual, tuples(expected))
 
 
+def plan_of(table: DataFrame) -> str:
+    """The table's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+def largest_task_share(table: DataFrame) -> float:
+    """The share of the table's rows that its busiest task holds."""
+    tasks = Counter(task for *_, task in tuples(table.select("*", F.spark_partition_id())))
+    return max(tasks.values()) / tasks.total()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The statement's result in DuckDB, with each table of the data folder as a view."""
     with duckdb.connect() as connection:

@@ -19,6 +19,7 @@ from wardline.models.learners import Forest
 from wardline.queries.catalog import find_query
 from wardline.session import build_session
 from wardline.sources.csv_export import EXPORT_FORMATS, read_export
+from wardline.sources.deliveries import DELIVERY_FORMATS, read_deliveries, stream_deliveries
 from wardline.sources.silver_table import read_silver
 from wardline.sources.tables import read_table, replace_table
 from wardline.streaming import encounters, predictions
@@ -29,6 +30,7 @@ _COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
 
 _OPTIONS = {
     "export_format": {"choices": EXPORT_FORMATS, "help": "csv-lines promises one record per line and splits big files"},
+    "delivery_format": {"choices": DELIVERY_FORMATS, "help": "a folder of CSV files, or a table with one file per row"},
     "database": {"help": "catalog database for the tables; by default the warehouse folder's name"},
     "quarantine": {"help": "also write the rows that fail a range check to this table"},
     "trees": {"type": int, "help": "number of trees in the forest"},
@@ -94,9 +96,9 @@ def _merge_feed(spark: SparkSession, feed: str, silver: str) -> None:
 
 
 @_command
-def _ingest_files(spark: SparkSession, deliveries: str, silver: str, audit: str) -> None:
-    """Load a table of delivered CSV files into silver, refusing the broken ones."""
-    ingest.ingest_deliveries(read_table(spark, deliveries, schemas.DELIVERIES, "Delivery table"), silver, audit)
+def _ingest_files(spark: SparkSession, deliveries: str, silver: str, audit: str, delivery_format: str = "csv") -> None:
+    """Load delivered CSV files into silver, refusing the broken ones."""
+    ingest.ingest_deliveries(read_deliveries(spark, deliveries, delivery_format), silver, audit)
 
 
 @_command
@@ -178,9 +180,17 @@ def _stream_feed(spark: SparkSession, feed: str, silver: str, progress: str, int
 
 
 @_command
-def _stream_files(spark: SparkSession, deliveries: str, silver: str, audit: str, progress: str, interval: str = "") -> None:
+def _stream_files(
+    spark: SparkSession,
+    deliveries: str,
+    silver: str,
+    audit: str,
+    progress: str,
+    interval: str = "",
+    delivery_format: str = "csv",
+) -> None:
     """Load delivered CSV files into silver as they land."""
-    files = read_stream(spark, deliveries, schemas.DELIVERIES)
+    files = stream_deliveries(spark, deliveries, delivery_format)
     encounters.ingest_files(files, silver, audit, Run(progress, interval)).finish()
 
 

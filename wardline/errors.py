@@ -24,5 +24,9 @@ class UnknownNameError(WardlineError, ValueError):
         super().__init__(f"Unknown {kind} {name!r}; choose from {', '.join(known)}")
 
 
+class SettingError(WardlineError, ValueError):
+    """A session setting is missing or cannot be used."""
+
+
 class TrainingError(WardlineError, ValueError):
     """The given rows cannot yield a model."""

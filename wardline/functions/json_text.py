@@ -15,26 +15,22 @@ _TAG = "~"
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?+)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _TAGGED_PLAIN_DECIMAL = rf"\A{_TAG}[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)\z"
+_WHOLE_DIGITS = r"\A[+-]?+[0-9]++(?:\.0*+)?+\z"
 
 
-def parse_envelope(document: Column, keys: Sequence[str]) -> Column:
-    """Parse the document once, for ``is_object`` and ``token`` to read."""
+def parse_object(document: Column, keys: Sequence[str]) -> Column:
+    """The document's tokens under the given keys; null unless it is exactly one strict JSON object."""
     tagged = F.regexp_replace(document, _JSON_STRING, f'"{_TAG}$1')
     members = ", ".join(f"`{_TAG}{key}`: string" for key in keys)
     schema = f"items array<struct<{members}, end: boolean>>, corrupt string"
-    return F.from_json(F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":true}]}')), schema, _STRICT)
+    envelope = F.from_json(F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":true}]}')), schema, _STRICT)
+    # As the argument of a lambda the envelope is parsed once, however often it is read.
+    return F.get(F.transform(F.array(envelope), _only_item), 0)
 
 
-def is_object(envelope: Column) -> Column:
-    """Whether the document was exactly one strict JSON object; never null."""
-    items = envelope["items"]
-    intact = envelope["corrupt"].isNull() & F.get(items, 0).isNotNull() & F.get(items, 1)["end"]
-    return F.coalesce(intact, F.lit(False))
-
-
-def token(envelope: Column, key: str) -> Column:
-    """The last top-level value under the key; null if it is absent or null, or the document is no object."""
-    return F.when(is_object(envelope), F.get(envelope["items"], 0)[_TAG + key])
+def token(parsed: Column, key: str) -> Column:
+    """The object's last top-level value under the key; null if that is absent or null."""
+    return parsed[_TAG + key]
 
 
 def as_string(value: Column) -> Column:
@@ -42,25 +38,24 @@ def as_string(value: Column) -> Column:
     return F.when(value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
 
 
-def as_double(value: Column) -> Column:
-    """The token as a number: a JSON number, a string holding a plain decimal, or a boolean as 1 or 0."""
-    return _numeral(value).try_cast("double")
+def as_numeral(value: Column) -> Column:
+    """The digits of a token that is a JSON number, a string holding a plain decimal, or a boolean as 1 or 0."""
+    return (
+        F.when(F.left(value, F.lit(1)).between("-", "9"), value)
+        .when(value.rlike(_TAGGED_PLAIN_DECIMAL), as_string(value))
+        .when(value == "true", "1")
+        .when(value == "false", "0")
+    )
 
 
-def as_long(value: Column) -> Column:
-    """Like ``as_double``, for numbers that are whole and fit 64 bits."""
-    numeral = _numeral(value)
+def whole_number(numeral: Column) -> Column:
+    """The numeral's value if it is whole and fits 64 bits. Plain digits do not pass through a double."""
     number = numeral.try_cast("double")
-    return F.coalesce(
-        F.when(numeral.rlike(r"\A[+-]?+[0-9]++(?:\.0*+)?+\z"), F.substring_index(numeral, ".", 1).try_cast("long")),
-        F.when((number == F.rint(number)) & (F.abs(number) < 2.0**63), number.cast("long")),
+    return F.when(numeral.rlike(_WHOLE_DIGITS), F.substring_index(numeral, ".", 1).try_cast("long")).when(
+        (number == F.rint(number)) & (F.abs(number) < 2.0**63), number.cast("long")
     )
 
 
-def _numeral(value: Column) -> Column:
-    return (
-        F.when(value.rlike(r"\A-?[0-9]"), value)
-        .when(value.rlike(_TAGGED_PLAIN_DECIMAL), as_string(value))
-        .when(value == "true", "1")
-        .when(value == "false", "0")
-    )
+def _only_item(envelope: Column) -> Column:
+    items = envelope["items"]
+    return F.when(envelope["corrupt"].isNull() & F.get(items, 1)["end"], F.get(items, 0))

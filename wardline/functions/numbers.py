@@ -28,6 +28,11 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) <= sys.float_info.max), number)
 
 
+def null_if_nan(number: Column) -> Column:
+    """The number as a double. Tables written by other tools may hold NaN for a missing value."""
+    return F.nanvl(number.cast("double"), F.lit(None))
+
+
 def ratio_or_zero(part: Column, whole: Column) -> Column:
     """The quotient, or 0 where there is nothing to divide by."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

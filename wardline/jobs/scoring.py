@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.models.admission import load_departments, load_model
+from wardline.models.store import load_model
+from wardline.operators.staging import spread
 from wardline.plans import gold
 from wardline.plans.features import LABEL, SERVING
 from wardline.plans.requests import rejected_requests, valid_requests
@@ -23,7 +24,8 @@ def split_requests(spark: SparkSession, requests_path: str, output_path: str) ->
 def score_requests(spark: SparkSession, requests_path: str, model_path: str, output_path: str) -> DataFrame:
     """Replace the ``answers`` and ``rejected`` tables under the output location, and return the answers."""
     requests = read_table(spark, requests_path, REQUESTS, "Request table")
-    answers = load_model(spark, model_path).score(valid_requests(requests).drop("requested_at"))
+    valid = spread(valid_requests(requests).drop("requested_at"), source=requests)
+    answers = load_model(spark, model_path).model.score(valid)
     return _write_with_rejected(answers, "answers", requests, output_path)[0]
 
 
@@ -34,10 +36,11 @@ def score_export(
 
     Departments take the ids that the model learned, not those of the current warehouse.
     """
-    encounters = clean_encounters(read_export(spark, export_path, export_format))
-    model = load_model(spark, model_path)
-    keyed = gold.with_department_id(encounters, load_departments(spark, model_path))
-    return replace_table(model.score(keyed.select("patient_id", "event_datetime", *SERVING.columns, LABEL)), output_path)
+    export = read_export(spark, export_path, export_format)
+    model, departments = load_model(spark, model_path)
+    keyed = gold.with_department_id(clean_encounters(export), departments)
+    encounters = keyed.select("patient_id", "event_datetime", *SERVING.columns, LABEL)
+    return replace_table(model.score(spread(encounters, source=export)), output_path)
 
 
 def _write_with_rejected(

@@ -12,6 +12,7 @@ from wardline.jobs.ingest import ingest_export
 from wardline.jobs.warehouse import build_gold
 from wardline.models.holdout import Holdout, four_decimals, hold_out, without_scores
 from wardline.models.learners import Forest, Learner, Logistic
+from wardline.models.store import save_model
 from wardline.operators.splits import TRAIN, class_sizes, part, stratified_split, time_split
 from wardline.operators.staging import checkpoint
 from wardline.plans import decisions, gold, ranking
@@ -46,7 +47,10 @@ def train(spark: SparkSession, warehouse_path: str, model_path: str, learner: Le
     departments = warehouse.read(gold.DEPARTMENT_DIMENSION)
     (holdout,) = hold_out(served_split(warehouse.read(gold.ENCOUNTER_FACT)), SERVING, [learner])
     roc_auc, *_ = run_together(
-        spark, holdout.report_roc_auc, holdout.report_classes, lambda: holdout.model.save(model_path, departments)
+        spark,
+        holdout.report_roc_auc,
+        holdout.report_classes,
+        lambda: save_model(holdout.model, departments, model_path),
     )
     logger.info("Saved the admission model to %s", model_path)
     return TrainingRun(holdout, roc_auc)

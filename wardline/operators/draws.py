@@ -6,6 +6,8 @@ Unlike ``rand``, it gives the same answer on any cluster and after any retry.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.session import shuffle_partitions
+
 DRAW = "_draw"
 SEED = 42
 
@@ -25,7 +27,7 @@ def with_draws(rows: DataFrame, seed: int = SEED) -> DataFrame:
     spread_runs = (
         counted.where(copies > _COPIES_PER_RUN)
         .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_RUN))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
+        .repartition(shuffle_partitions(rows.sparkSession))
     )
     copy_number = F.explode(F.sequence(first, F.least(first + _COPIES_PER_RUN, copies) - 1))
     numbered = single_runs.unionByName(spread_runs).withColumn("_copy", copy_number)

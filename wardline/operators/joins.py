@@ -6,34 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.staging import Measured, measure
-from wardline.session import broadcast_bytes
+from wardline.session import broadcast_bytes, shuffle_partitions
 
-_SALTS = 32
+_MAX_HOT_KEYS = 1000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a large table, in which any key may be hot, to a table with one row per key.
 
-    A lookup within the broadcast limit leaves the large table unshuffled. A larger one is replicated under
-    a salt that spreads each key over several tasks, which adaptive execution may split further.
+    A lookup within the broadcast limit leaves the large table unshuffled; a larger one is joined under a salt.
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
     if measured.size_bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(measured.rows), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(_SALTS)))
-    replicas = measured.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(replicas.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return _salted_join(rows, measured.rows, on, how)
 
 
-def unseen(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def unseen(incoming: DataFrame, stored: DataFrame, key: str, key_bytes: int) -> DataFrame:
     """The incoming rows whose key the stored table does not hold. The key is unique on each side.
 
-    A load is usually far smaller than the table. Its keys are then sent to the table's scan, and the matches,
-    which cannot outnumber them, are sent back; so the table is never shuffled.
+    ``key_bytes`` is the size of all incoming keys. If they can be broadcast they are sent to the table's scan,
+    and the matches, which cannot outnumber them, are sent back; so the table is never shuffled.
     """
-    keys = measure(incoming.select(key))
     stored_keys = stored.select(key)
-    if keys.size_bytes <= broadcast_bytes(incoming.sparkSession):
-        stored_keys = F.broadcast(stored_keys.join(F.broadcast(keys.rows), key, "semi"))
+    if key_bytes <= broadcast_bytes(incoming.sparkSession):
+        stored_keys = F.broadcast(stored_keys.join(F.broadcast(incoming.select(key)), key, "semi"))
     return incoming.join(stored_keys, key, "anti").to(incoming.schema)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Spread the rows of each hot key over many tasks, and copy only those keys' lookup rows to all of them.
+
+    A sketch of fixed size finds every key that holds more than a thousandth of the rows.
+    """
+    digest = F.xxhash64(*[F.col(key).cast("string") for key in on])
+    (hot_digests,) = rows.select(digest.alias("digest")).freqItems(["digest"], 1 / _MAX_HOT_KEYS).first()
+    salts = F.when(digest.isin(hot_digests), min(shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    replicas = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(replicas.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -24,8 +24,8 @@ def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
 def stratified_split(rows: DataFrame, label: str, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Mark exactly the given share of the rows, rounded up, as test, in proportion for labels 0 and 1.
 
-    Each row gets a pseudo-random draw, and each class's lowest draws are test. The result depends only on
-    the rows and the seed, not on their order or partitioning. No class is ever sorted as a whole.
+    Each row gets a pseudo-random ``DRAW``, which it keeps, and each class's lowest draws are test. The result
+    depends only on the rows and the seed, not on their order or partitioning. No class is sorted as a whole.
     """
     drawn = checkpoint(with_draws(rows, seed))
     negatives, positives = class_sizes(drawn, label)
@@ -43,7 +43,7 @@ def stratified_split(rows: DataFrame, label: str, test_share: Fraction = TEST_SH
         partial(among_lowest, 0, negatives, test_rows - test_positives),
         partial(among_lowest, 1, positives, test_positives),
     )
-    return drawn.select(*rows.columns, _split_name(is_test_negative | is_test_positive))
+    return drawn.select("*", _split_name(is_test_negative | is_test_positive))
 
 
 def time_split(rows: DataFrame, date: str, test_share: Fraction = TEST_SHARE) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.types import BinaryType, StringType
 
 from wardline.sources.scratch import shared_folder
 
-_FIXED_BYTES_PER_VALUE = 16
+# What a value takes in a broadcast table, apart from the content of a text.
+BYTES_PER_VALUE = 16
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint a table of flat columns and measure it."""
-    row_bytes = F.lit(_FIXED_BYTES_PER_VALUE * len(rows.columns)).cast("long")
+    row_bytes = F.lit(BYTES_PER_VALUE * len(rows.columns)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
@@ -44,10 +45,15 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(stored, count, size_bytes or 0)
 
 
-def spread(stored: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are costly to process. A table of many files is left as it is."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if partition_count(stored) < cores else stored
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of rows that cost far more to process than their size suggests.
+
+    Nothing is shuffled if the rows, or the stored ``source`` that they are computed from, already fill the
+    cluster. A stream's batches are always spread, as their size is not known beforehand.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = rows.isStreaming or partition_count(rows if source is None else source) < cores
+    return rows.repartition(cores) if is_small else rows
 
 
 def partition_count(stored: DataFrame) -> int:

@@ -7,7 +7,7 @@ from wardline.functions import csv_text
 from wardline.functions.text import null_if_marker
 from wardline.operators.reshape import with_columns_once
 from wardline.plans.silver import clean_for_storage
-from wardline.schemas import RAW_COLUMNS, REQUIRED_HEADERS
+from wardline.schemas import BRONZE_COLUMNS, REQUIRED_HEADERS
 
 LOADED, BAD_HEADER, MALFORMED = "loaded", "bad_header", "malformed"
 
@@ -43,6 +43,7 @@ def inspect(deliveries: DataFrame) -> DataFrame:
     status = F.when(lacks_columns, BAD_HEADER).when(F.col("reason").isNotNull(), MALFORMED).otherwise(LOADED)
     return files.withColumn("reason", reason).select(
         "file_id",
+        "file_name",
         status.alias("status"),
         "reason",
         "missing_columns",
@@ -53,7 +54,8 @@ def inspect(deliveries: DataFrame) -> DataFrame:
 
 def bronze_records(deliveries: DataFrame) -> DataFrame:
     """The accepted files' records as bronze rows, numbered from 1 within each file."""
-    return _records(inspect(deliveries)).select("file_id", "record_no", *_required_values())
+    values = [null_if_marker(value).alias(name) for name, value in _required_values().items()]
+    return _records(inspect(deliveries)).select("file_id", "record_no", *values)
 
 
 def clean_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -64,14 +66,14 @@ def clean_deliveries(deliveries: DataFrame) -> DataFrame:
         return F.struct(F.get("header", position).alias("name"), value.alias("value"))
 
     extras = F.transform("extra_positions", extra_value).alias("extra_columns")
-    return clean_for_storage(_records(inspect(deliveries)).select("file_id", *_required_values(), extras))
+    values = [value.alias(name) for name, value in _required_values().items()]
+    return clean_for_storage(_records(inspect(deliveries)).select("file_id", *values, extras))
 
 
 def audit(deliveries: DataFrame, silver: DataFrame) -> DataFrame:
     """One line per delivery: whether and why it was refused, and how many records and silver rows it gave."""
-    files = inspect(deliveries).select(
-        "file_id", "status", "reason", "missing_columns", F.array_size("data_records").cast("long").alias("records")
-    )
+    records = F.array_size("data_records").cast("long").alias("records")
+    files = inspect(deliveries).select("file_id", "file_name", "status", "reason", "missing_columns", records)
     yields = silver.groupBy("file_id").agg(
         F.count("*").alias("silver_rows"), F.count_if(F.col("admitted").isNull()).alias("unlabelled_rows")
     )
@@ -99,8 +101,5 @@ def _records(files: DataFrame) -> DataFrame:
     )
 
 
-def _required_values() -> list[Column]:
-    return [
-        null_if_marker(F.get("fields", F.get("positions", index))).alias(column.bronze)
-        for index, column in enumerate(RAW_COLUMNS)
-    ]
+def _required_values() -> dict[str, Column]:
+    return {name: F.get("fields", F.get("positions", index)) for index, name in enumerate(BRONZE_COLUMNS)}

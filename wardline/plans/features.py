@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.numbers import null_if_nan
 from wardline.operators.joins import lookup_join
 from wardline.operators.ordering import with_position
 from wardline.operators.quantiles import quantiles_of_counts
@@ -68,7 +69,7 @@ def feature_values(rows: DataFrame, features: FeatureSet, *carried: str) -> Data
     types = dict(rows.dtypes)
     values = {
         name: {
-            "number": (F.lit(None) if types[name] == "string" else F.col(name)).cast("double"),
+            "number": null_if_nan(F.lit(None) if types[name] == "string" else F.col(name)),
             "category": (F.col(name) if name in features.categorical else F.lit(None)).cast("string"),
         }
         for name in features.columns
@@ -108,13 +109,14 @@ def fill_values(counts: DataFrame, features: FeatureSet) -> dict[str, float | st
 
 def impute(rows: DataFrame, features: FeatureSet, fills: dict[str, float | str | None]) -> DataFrame:
     """Fill the features' nulls. Numeric features become doubles, since a median may lie between two values."""
-    types = {**dict(rows.dtypes), **dict.fromkeys(features.numeric, "double")}
-    return rows.withColumns({name: F.coalesce(name, F.lit(fill).cast(types[name])) for name, fill in fills.items()})
+    gapped = rows.withColumns({name: null_if_nan(F.col(name)) for name in features.numeric})
+    types = dict(gapped.dtypes)
+    return gapped.withColumns({name: F.coalesce(name, F.lit(fill).cast(types[name])) for name, fill in fills.items()})
 
 
 def approx_medians(rows: DataFrame, features: FeatureSet, accuracy: int = 10_000) -> DataFrame:
     """Each numeric feature's median to within ``1 / accuracy`` of its rows, from sketches of fixed size."""
-    numbers = rows.select(stacked("feature", {name: {"value": F.col(name).cast("double")} for name in features.numeric}))
+    numbers = rows.select(stacked("feature", {name: {"value": null_if_nan(F.col(name))} for name in features.numeric}))
     estimates = numbers.groupBy("feature").agg(
         F.count("value").alias("present_rows"),
         F.count_if(F.col("value").isNull()).alias("missing_rows"),

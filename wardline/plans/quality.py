@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from wardline.functions.numbers import parse_number
 from wardline.functions.text import flag_label, flag_spelling, is_marker, null_if_marker, strip
-from wardline.functions.times import parse_minute
+from wardline.functions.times import parse_time
 from wardline.operators.reshape import stacked, with_every_label
 from wardline.plans import silver
 from wardline.schemas import BRONZE_COLUMNS, RAW_COLUMNS
+from wardline.session import time_layouts
 
 
 def missing_profile(bronze: DataFrame) -> DataFrame:
@@ -33,9 +34,10 @@ def missing_profile(bronze: DataFrame) -> DataFrame:
 
 def event_time_sources(bronze: DataFrame) -> DataFrame:
     """Per day, how often the merged time and the separate date and time are readable, and whether they agree."""
+    layouts = time_layouts(bronze.sparkSession)
     times = bronze.select(
-        parse_minute(F.col("merged")).alias("merged"),
-        silver.arrival_time(F.col("patient_admission_date"), F.col("patient_admission_time")).alias("arrival"),
+        parse_time(F.col("merged"), layouts).alias("merged"),
+        silver.arrival_time("patient_admission_date", "patient_admission_time", layouts).alias("arrival"),
     )
     merged, arrival = F.col("merged"), F.col("arrival")
     source = (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import IntegralType, StringType
 
 from wardline.functions import json_text
 from wardline.functions.numbers import Bounds, names_of_failed
@@ -48,15 +48,15 @@ def parse_bodies(calls: DataFrame) -> DataFrame:
     A field that is absent, null, mistyped or out of bounds is null and is named as failed. A body that is not
     exactly one strict JSON object fails as a whole, under the name 'body'.
     """
-    envelope = F.col("envelope")
-    parsed = with_columns_once(calls, {"envelope": json_text.parse_envelope(F.col("body"), SERVING.columns)})
-    tokens = parsed.withColumns({name: json_text.token(envelope, name) for name in SERVING.columns})
-    typed = with_columns_once(tokens, {name: _read_token(name) for name in SERVING.columns})
+    request = F.col("request")
+    parsed = with_columns_once(calls, {"request": json_text.parse_object(F.col("body"), SERVING.columns)})
+    texts = parsed.withColumns({name: _text_of(name, json_text.token(request, name)) for name in SERVING.columns})
+    typed = with_columns_once(texts, {name: _value_of(name, F.col(name)) for name in SERVING.columns})
     fields = [
         F.when(_is_acceptable(name, F.col(name)), F.col(name)).cast(REQUESTS[name].dataType).alias(name)
         for name in SERVING.columns
     ]
-    failed_fields = F.when(json_text.is_object(envelope), F.col("failed_fields")).otherwise(F.lit(["body"]))
+    failed_fields = F.when(request.isNotNull(), F.col("failed_fields")).otherwise(F.lit(["body"]))
     return validate(typed).select(*calls.columns, *fields, "is_valid", failed_fields.alias("failed_fields"))
 
 
@@ -64,6 +64,11 @@ def _is_acceptable(name: str, value: Column) -> Column:
     return value.isNotNull() & FIELD_BOUNDS[name].contain(value) if name in FIELD_BOUNDS else value.isNotNull()
 
 
-def _read_token(name: str) -> Column:
-    readers = {StringType(): json_text.as_string, DoubleType(): json_text.as_double}
-    return readers.get(REQUESTS[name].dataType, json_text.as_long)(F.col(name))
+def _text_of(name: str, token: Column) -> Column:
+    is_text = isinstance(REQUESTS[name].dataType, StringType)
+    return json_text.as_string(token) if is_text else json_text.as_numeral(token)
+
+
+def _value_of(name: str, text: Column) -> Column:
+    data_type = REQUESTS[name].dataType
+    return json_text.whole_number(text) if isinstance(data_type, IntegralType) else text.try_cast(data_type)

@@ -6,15 +6,18 @@ typed by someone twice, not sent twice. Columns beyond the required ones take pa
 through. ``comparable`` and ``to_silver`` work row by row, so they also apply to streams.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wardline.functions.numbers import Bounds, names_of_failed, parse_number
 from wardline.functions.text import flag_label, flag_spelling, null_if_marker, to_category
-from wardline.functions.times import parse_minute
+from wardline.functions.times import parse_time
 from wardline.operators.reshape import exact_name, with_columns_once
-from wardline.schemas import FINGERPRINT, RAW_COLUMNS, SILVER_COLUMNS
+from wardline.schemas import FINGERPRINT, FINGERPRINT_BYTES, RAW_COLUMNS, SILVER_COLUMNS
+from wardline.session import time_layouts
 
 # The plausible range of each number, in the order in which the checks are reported.
 VALID_RANGES = {
@@ -41,7 +44,7 @@ def comparable(bronze: DataFrame) -> DataFrame:
     for field in bronze.schema:
         value = exact_name(field.name)
         if field.name == "merged":
-            value = parse_minute(value)
+            value = parse_time(value, time_layouts(bronze.sparkSession))
         elif isinstance(field.dataType, StringType):
             value = null_if_marker(value)
         columns.append(value.alias(silver_names.get(field.name, field.name)))
@@ -55,9 +58,9 @@ def count_copies(bronze: DataFrame) -> DataFrame:
 
 
 def with_fingerprint(rows: DataFrame) -> DataFrame:
-    """Add the SHA-256 of each comparable row. Column order, and extra columns that are null, do not affect it."""
+    """Add 128 bits of each comparable row's SHA-256. Column order and extra columns that are null do not count."""
     content = F.to_json(F.struct(*map(exact_name, sorted(rows.columns))), {"ignoreNullFields": "true"})
-    return rows.withColumn(FINGERPRINT, F.unhex(F.sha2(content, 256)))
+    return rows.withColumn(FINGERPRINT, F.unhex(F.sha2(content, 256).substr(1, 2 * FINGERPRINT_BYTES)))
 
 
 def to_silver(rows: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def typed(rows: DataFrame) -> DataFrame:
             **{name: parse_number(F.col(name)) for name in VALID_RANGES},
             **{name: to_category(F.col(name)) for name in ("gender", "race", "department")},
             "admitted_raw": flag_spelling(F.col("admitted_raw")),
-            "arrival_datetime": arrival_time(F.col("admission_date"), F.col("admission_time")),
+            "arrival_datetime": arrival_time("admission_date", "admission_time", time_layouts(rows.sparkSession)),
         },
     )
     event_time = F.coalesce("merged_datetime", "arrival_datetime")
@@ -91,9 +94,9 @@ def typed(rows: DataFrame) -> DataFrame:
     return derived.select(*SILVER_COLUMNS, *map(exact_name, extras))
 
 
-def arrival_time(date_text: Column, time_text: Column) -> Column:
+def arrival_time(date_column: str, time_column: str, layouts: Sequence[str]) -> Column:
     """The time that the separate date and time fields spell; the fallback for an unreadable merged time."""
-    return parse_minute(F.concat(date_text, F.lit(" "), time_text))
+    return parse_time(F.concat(date_column, F.lit(" "), time_column), layouts)
 
 
 def broken_ranges() -> dict[str, Column]:

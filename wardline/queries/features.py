@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators import splits
+from wardline.operators.draws import DRAW
 from wardline.plans import features, gold
 from wardline.plans.features import EXPLORATION, LABEL, SERVING
 from wardline.queries import sql
@@ -27,7 +28,7 @@ def exploration_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled encounters, split into four fifths train and one fifth test with the same class balance."""
     rows = features.training_set(HISTORY.read(spark, data_dir), EXPLORATION, "patient_id", "event_datetime")
-    return splits.stratified_split(rows, LABEL)
+    return splits.stratified_split(rows, LABEL).drop(DRAW)
 
 
 _MEDIANS = sql.for_each(

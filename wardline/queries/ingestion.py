@@ -88,18 +88,16 @@ def event_time_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.event_time_sources(RAW.read(spark, data_dir))
 
 
-_RAW_NUMBERS = sql.for_each(
+NUMERIC_COERCION_REPORT_SQL = "FROM " + sql.for_each(
     "patient_age patient_waittime patient_satisfaction_score",
-    f"SELECT '@' AS column_name, {sql.unmarked('@')} AS text, {sql.number('@')} AS x FROM encounters_raw",
+    f"""SELECT '@' AS column_name, count(*) - count(text) AS missing_rows, count(text) - count(x) AS unreadable_rows,
+        count(x) - count(valid) AS out_of_range_rows, count(valid) AS valid_rows,
+        min(valid) AS min_valid, max(valid) AS max_valid, mean(valid) AS mean_valid
+    FROM (SELECT {sql.unmarked("@")} AS text, {sql.number("@")} AS x,
+              CASE '@' WHEN 'patient_age' THEN 120 WHEN 'patient_waittime' THEN x ELSE 10 END AS highest,
+              if(x BETWEEN 0 AND highest, x, NULL) AS valid
+          FROM encounters_raw)""",
 )
-NUMERIC_COERCION_REPORT_SQL = f"""
-SELECT column_name, count(*) - count(text) AS missing_rows, count(text) - count(x) AS unreadable_rows,
-    count(x) - count(valid) AS out_of_range_rows, count(valid) AS valid_rows,
-    min(valid) AS min_valid, max(valid) AS max_valid, mean(valid) AS mean_valid
-FROM (SELECT *, CASE column_name WHEN 'patient_age' THEN 120 WHEN 'patient_waittime' THEN x ELSE 10 END AS highest,
-          if(x BETWEEN 0 AND highest, x, NULL) AS valid
-      FROM {_RAW_NUMBERS})
-GROUP BY ALL"""
 
 
 def numeric_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:

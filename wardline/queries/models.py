@@ -8,6 +8,7 @@ from wardline.models import explain
 from wardline.models.admission import fit_model
 from wardline.models.holdout import hold_out
 from wardline.models.learners import Boosting, Logistic
+from wardline.models.store import save_model
 from wardline.operators.splits import TRAIN, part
 from wardline.plans import gold
 from wardline.plans.features import EXPLORATION, SERVING
@@ -91,5 +92,5 @@ def _saved_model(spark: SparkSession, data_dir: str) -> str:
     departments = gold.department_dimension(history)
     split = training.served_split(gold.encounter_fact(history, departments))
     model_path = scratch_folder(spark, "model")
-    fit_model(part(split, TRAIN), SERVING, training.SERVED_LEARNER).save(model_path, departments)
+    save_model(fit_model(part(split, TRAIN), SERVING, training.SERVED_LEARNER), departments, model_path)
     return model_path

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.jobs.scoring import split_requests
+from wardline.operators.staging import spread
 from wardline.plans import drift, requests
 from wardline.plans.features import SERVING, with_feature_array
 from wardline.queries import sql
@@ -22,7 +23,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw JSON request bodies as typed, bounded fields, with what fails."""
-    return requests.parse_bodies(CALLS.read(spark, data_dir)).drop("received_at", "body")
+    return requests.parse_bodies(spread(CALLS.read(spark, data_dir))).drop("received_at", "body")
 
 
 REQUEST_FEATURE_VECTORS_SQL = f"""

@@ -56,6 +56,7 @@ DELIVERIES = _schema(file_id=LongType(), file_name=StringType(), received_at=Tim
 
 DELIVERY_AUDIT = _schema(
     file_id=LongType(),
+    file_name=StringType(),
     status=StringType(),
     reason=StringType(),
     missing_columns=ArrayType(StringType()),
@@ -89,6 +90,7 @@ DELIVERED_SILVER = StructType([DELIVERIES["file_id"], *SILVER])
 
 # Bookkeeping columns of a stored silver table: a row's identity, and its partition.
 FINGERPRINT = "row_fingerprint"
+FINGERPRINT_BYTES = 16
 PERIOD = "event_period"
 
 FACT = _schema(

@@ -1,4 +1,4 @@
-"""Session defaults, and the settings that choose between small-data and large-data strategies."""
+"""Session defaults, the library's own settings, and running independent actions side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.wardline.broadcastBytes"
 HOT_KEY_ROWS = "spark.wardline.hotKeyRows"
+TIME_LAYOUTS = "spark.wardline.timeLayouts"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -34,6 +35,16 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
 
 
+def time_layouts(spark: SparkSession) -> list[str]:
+    """How the sites write a date and time, in order of preference. The setting separates them by commas."""
+    return spark.conf.get(TIME_LAYOUTS, "dd-MM-yyyy HH:mm").split(",")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle can spread its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last stages do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

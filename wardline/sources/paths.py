@@ -11,6 +11,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob pattern, in name order."""
+    file_system, path = resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether anything lies at the location, which may be a glob pattern."""
     file_system, path = resolve(spark, location)

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from wardline.errors import WardlineError
+from wardline.errors import SettingError
 from wardline.sources import paths
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_DIR, None)
         if not configured and not context.master.startswith("local"):
-            raise WardlineError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+            raise SettingError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wardline-"))
     return context.getCheckpointDir()
 

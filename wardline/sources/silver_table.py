@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from wardline.functions.times import year_month
 from wardline.operators.joins import unseen
-from wardline.operators.staging import checkpoint
-from wardline.schemas import FINGERPRINT, PERIOD, SILVER
+from wardline.operators.staging import BYTES_PER_VALUE, checkpoint
+from wardline.schemas import FINGERPRINT, FINGERPRINT_BYTES, PERIOD, SILVER
 from wardline.sources import paths
 from wardline.sources.tables import read_table, replace_table, require_columns
 
 _DESCRIPTION = "Silver table"
 _UNDATED = 0
+_BYTES_PER_KEY = FINGERPRINT_BYTES + BYTES_PER_VALUE
 
 
 def read_silver(spark: SparkSession, location: str) -> DataFrame:
@@ -29,18 +30,20 @@ def replace_silver(rows: DataFrame, location: str) -> None:
     replace_table(with_period(rows), location, [PERIOD])
 
 
-def add_to_silver(rows: DataFrame, location: str) -> DataFrame:
+def add_to_silver(rows: DataFrame, location: str, clustered_by: str = PERIOD) -> DataFrame:
     """Append those of the fingerprinted rows that the table lacks, and return all the given rows as computed.
 
     Whatever part of an interrupted append reached the table is recognised on the next attempt, so a load
-    can always be repeated. Only the fingerprints of the months that the load touches are read.
+    can always be repeated. Only fingerprints are read, and only from the months that the load touches and from
+    the files that overlap its range of ``clustered_by``, a column without nulls.
     """
-    spark = rows.sparkSession
     new_rows = incoming = checkpoint(with_period(rows))
-    if paths.exists(spark, paths.join(location, "[^_.]*")):
-        stored = read_table(spark, location, SILVER, _DESCRIPTION)
-        require_columns(stored.columns, [FINGERPRINT, PERIOD], _DESCRIPTION)
-        months = incoming.agg(F.collect_set(PERIOD)).first()[0]
-        new_rows = unseen(incoming, stored.where(F.col(PERIOD).isin(months)), FINGERPRINT)
+    if paths.exists(rows.sparkSession, paths.join(location, "[^_.]*")):
+        stored = read_table(rows.sparkSession, location, SILVER, _DESCRIPTION)
+        require_columns(stored.columns, [FINGERPRINT, PERIOD, clustered_by], _DESCRIPTION)
+        extent = incoming.agg(F.count("*"), F.collect_set(PERIOD), F.min(clustered_by), F.max(clustered_by))
+        count, months, lowest, highest = extent.first()
+        nearby = stored.where(F.col(PERIOD).isin(months) & F.col(clustered_by).between(lowest, highest))
+        new_rows = unseen(incoming, nearby, FINGERPRINT, key_bytes=count * _BYTES_PER_KEY)
     new_rows.hint("rebalance", PERIOD).write.mode("append").partitionBy(PERIOD).parquet(location)
     return incoming

@@ -8,6 +8,7 @@ from wardline.jobs.ingest import ingest_deliveries, read_audit
 from wardline.plans import gold, reports, silver
 from wardline.schemas import BRONZE_COLUMNS, FINGERPRINT, PERIOD
 from wardline.sources.silver_table import with_period
+from wardline.streaming.repeats import first_arrivals
 from wardline.streaming.sinks import Run, StreamJob, append_to, state_on_disk, upsert_into
 
 _DEPARTMENT_BUCKETS = 4
@@ -46,4 +47,4 @@ def wait_monitor(encounters: DataFrame, monitor_path: str, run: Run) -> StreamJo
 def _clean(feed: DataFrame) -> DataFrame:
     """A repeat may come any time later, so the state remembers every distinct message, by fingerprint only."""
     messages = silver.with_fingerprint(silver.comparable(feed.select(*BRONZE_COLUMNS)))
-    return silver.to_silver(messages.dropDuplicates([FINGERPRINT]))
+    return silver.to_silver(first_arrivals(messages, FINGERPRINT))

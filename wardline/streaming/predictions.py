@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.times import hour_start, year_month
-from wardline.models.admission import PREDICTION, PROBABILITY, load_model
+from wardline.models.admission import PREDICTION, PROBABILITY
+from wardline.models.store import load_model
+from wardline.operators.staging import spread
 from wardline.plans import decisions
 from wardline.plans.requests import parse_bodies, validate
+from wardline.streaming.repeats import first_arrivals
 from wardline.streaming.sinks import Run, StreamJob, append_to, state_on_disk, upsert_into
 
 
 def answer_calls(calls: DataFrame, model_path: str, answers_path: str, run: Run) -> StreamJob:
     """Append one row per JSON call: the saved model's answer or, for a rejected call, its failed fields and body."""
-    model = load_model(calls.sparkSession, model_path)
+    model = load_model(calls.sparkSession, model_path).model
     is_valid = F.col("is_valid")
-    answers = model.score(parse_bodies(calls)).withColumns(
+    answers = model.score(parse_bodies(spread(calls))).withColumns(
         {
             "body": F.when(~is_valid, F.col("body")),
             **{name: F.when(is_valid, F.col(name)) for name in (PROBABILITY, PREDICTION)},
@@ -29,7 +32,7 @@ def validate_requests(requests: DataFrame, counts_path: str, quarantine_path: st
     arrivals = checked.select("request_id", hour_start(F.col("requested_at")).alias("hour_start"), is_valid)
 
     # Each request appears once with its verdict, and once without for every time that it arrived.
-    verdicts = arrivals.dropDuplicates(["request_id"])
+    verdicts = first_arrivals(arrivals, "request_id")
     hours = (
         verdicts.unionByName(arrivals.select("hour_start"), allowMissingColumns=True)
         .groupBy("hour_start")
@@ -39,7 +42,7 @@ def validate_requests(requests: DataFrame, counts_path: str, quarantine_path: st
             (F.count_if(is_valid.isNull()) - F.count(is_valid)).alias("retries"),
         )
     )
-    rejected = checked.where(~is_valid).drop("is_valid").dropDuplicates(["request_id"])
+    rejected = first_arrivals(checked.where(~is_valid).drop("is_valid"), "request_id")
     with state_on_disk(requests.sparkSession):
         counts = upsert_into(hours, counts_path, run.branch("counts"), ["hour_start"], year_month(F.col("hour_start")))
         quarantine = append_to(rejected, quarantine_path, run.branch("quarantine"))
