@@ -10,7 +10,8 @@ from wardline.sources import tables
 
 NUMBERS = [
     None, "", "NaN", "NAN", "inf", "Infinity", "0", "-0", "-1", "10", "10.5", "11", "120", "120.01", "45.0", " 45 ",
-    "\t5\n", "\u00a05", "+6", ".5", "3.", "1.2e2", "1E-2", "1e999", "1e", ".", "3d", "52F", "0x10", "12,5", "8/10", "\u0664\u0665",
+    "\t5\n", "\u00a05", "+6", ".5", "3.", "1.2e2", "1E-2", "1e999", "1e", ".", "3d", "52F", "0x10", "12,5", "8/10",
+    "\u0664\u0665",
 ]
 TIMES = [
     None, "nan", "soon", "31-03-2024 02:30", "27-10-2024 02:30", "29-02-2024 23:59", "29-02-2023 10:00",

@@ -12,6 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SPARK_TYPES = {
+    "int32": "int",
+    "int64": "bigint",
+    "bool": "boolean",
+    "date32[day]": "date",
+    "timestamp[us]": "timestamp_ntz",
+}
+
 
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """The table's rows as plain tuples."""
@@ -59,8 +67,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def _spark_type(arrow_type: pa.DataType) -> str:
     if pa.types.is_list(arrow_type):
         return f"array<{_spark_type(arrow_type.value_type)}>"
-    names = {"int32": "int", "int64": "bigint", "bool": "boolean", "date32[day]": "date", "timestamp[us]": "timestamp_ntz"}
-    return names.get(str(arrow_type), str(arrow_type))
+    return _SPARK_TYPES.get(str(arrow_type), str(arrow_type))
 
 
 def _sort_key(row: Sequence) -> tuple:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.building import HEADER, body, calls, deliveries, frame
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, largest_task_share, tuples
 from wardline.functions import csv_text
 from wardline.plans.deliveries import bronze_records
 from wardline.plans.requests import parse_bodies
@@ -28,11 +28,12 @@ def test_random_csv_text(spark):
     assert_same_rows(files.select("file_id", F.transform(records, csv_text.fields), is_unclosed), expected)
 
 
-def test_a_huge_field_and_many_records_are_read_whole(spark):
+def test_a_huge_file_is_read_whole_by_many_tasks(spark, as_if_large):
     note = 'a "quoted",\nline ' * 100_000
     content = "\n".join([HEADER, '"' + note.replace('"', '""') + '"', *[""] * 50_000, *["PT1"] * 50_000])
-    ids = bronze_records(frame(spark, deliveries([content]), DELIVERIES)).groupBy("patient_id").count()
-    assert dict(tuples(ids)) == {note: 1, "PT1": 50_000}
+    records = bronze_records(frame(spark, deliveries([content]), DELIVERIES)).select("record_no", "patient_id")
+    assert sorted(tuples(records)) == list(enumerate([note, *["PT1"] * 50_000], 1))
+    assert largest_task_share(records) < 0.3
 
 
 def test_randomly_damaged_json_bodies(spark):
@@ -40,7 +41,7 @@ def test_randomly_damaged_json_bodies(spark):
 
     def damaged(text):
         at = chance.randrange(len(text) + 1)
-        return text[:at] + chance.choice(['"', "\\", "{", "}", "[", "]", ",", ":", " ", "-", ".", "7", "e", ""]) + text[at + chance.randrange(3) :]
+        return text[:at] + chance.choice([*'"\\{}[],: -.7e', ""]) + text[at + chance.randrange(3) :]
 
     originals = [body(), body(age="45.5", event_hour=True), body(note={"age": [1, 'x"']})]
     bodies = [damaged(damaged(text) if chance.random() < 0.3 else text) for text in chance.choices(originals, k=5000)]

@@ -71,7 +71,8 @@ def test_a_load_that_stopped_midway_can_be_repeated(spark, ingest_text, tmp_path
 
     for _ in range(2):
         ingest.merge_feed(frame(spark, messages, FEED), silver_path)
-        assert_same_rows(read_silver(spark, silver_path).select("event_month", "age"), [(3, 45.0), (3, 45.0), (1, 45.0)])
+        stored = read_silver(spark, silver_path)
+        assert_same_rows(stored.select("event_month", "age"), [(3, 45.0), (3, 45.0), (1, 45.0)])
 
 
 def test_deliveries_are_audited_and_loaded_once_even_after_a_stop(spark, tmp_path, silver_path):
@@ -99,5 +100,6 @@ def test_deliveries_are_audited_and_loaded_once_even_after_a_stop(spark, tmp_pat
 
 def test_a_rerun_replaces_the_quarantine(spark, tmp_path):
     for age in ("-1", "130"):
-        quarantine = ingest.quarantine_rejected(frame(spark, [raw(patient_age=age)], BRONZE), str(tmp_path / "rejected"))
+        bronze = frame(spark, [raw(patient_age=age)], BRONZE)
+        quarantine = ingest.quarantine_rejected(bronze, str(tmp_path / "rejected"))
     assert_same_rows(quarantine.select("age"), [(130.0,)])

@@ -91,6 +91,7 @@ def test_without_both_classes_the_first_learner_wins(spark, tmp_path):
 
 
 def test_nothing_is_scored_if_the_earlier_months_lack_a_class(spark):
-    silver = frame(spark, [encounter(datetime(2024, month, 1), admitted=int(month == 3)) for month in (1, 2, 3)], SILVER)
+    rows = [encounter(datetime(2024, month, 1), admitted=int(month == 3)) for month in (1, 2, 3)]
+    silver = frame(spark, rows, SILVER)
     result = training.validate_over_time(gold.encounter_fact(silver)).select("split", PROBABILITY, PREDICTION)
     assert_same_rows(result, [("train", None, None), ("train", None, None), ("test", None, None)])

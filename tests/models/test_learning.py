@@ -47,7 +47,7 @@ def test_gaps_are_filled_from_the_train_rows_and_unseen_categories_set_nothing(s
     assert_same_rows(vectors, [(1, [2.5, 1.0, 0.0]), (2, [7.0, 0.0, 1.0]), (3, [7.0, 0.0, 0.0])])
 
 
-@pytest.mark.parametrize("learner", [Forest(trees=12), Forest(trees=12, shards=4), Boosting(trees=4), Logistic()], ids=repr)
+@pytest.mark.parametrize("learner", [Forest(trees=12), Forest(trees=12, shards=4), Boosting(trees=4), Logistic()])
 def test_each_learner_ranks_rows_that_it_has_not_seen(spark, train, people, learner):
     model = fit_model(train, AGE_AND_WARD, learner)
     scored = model.score(spark.createDataFrame(people[2000:], SCHEMA)).toPandas()
@@ -72,9 +72,10 @@ def test_both_classes_weigh_the_same_in_the_forest(train):
 
 def test_shards_hold_every_row_once(train):
     examples = Examples.of(train, AGE_AND_WARD)
-    shards = [tuples(shard.select(vector_to_array(F.col(FEATURES)), "admitted")) for shard in examples.shuffled_vectors(3)]
+    columns = vector_to_array(F.col(FEATURES)), "admitted"
+    shards = [tuples(shard.select(*columns)) for shard in examples.shuffled_vectors(3)]
     assert all(550 < len(shard) < 800 for shard in shards)
-    assert_same_rows(examples.vectors().select(vector_to_array(F.col(FEATURES)), "admitted"), sum(shards, []))
+    assert_same_rows(examples.vectors().select(*columns), sum(shards, []))
 
 
 def test_the_forest_does_not_depend_on_the_layout_of_its_rows(train):

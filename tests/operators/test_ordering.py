@@ -61,5 +61,5 @@ def test_isotonic_rates_do_not_depend_on_how_the_points_are_cut(spark, as_if_lar
         for name, positives in curves.items()
         for at, rate in enumerate(brute_force.isotonic(cases, positives))
     ]
-    points = spark.createDataFrame([row[:-1] for row in expected], "name string, score double, cases long, positives long")
+    points = spark.createDataFrame([row[:-1] for row in expected], ["name", "score", "cases", "positives"])
     assert_same_rows(isotonic_rates(points, ["name"], run_length, runs_per_merge=4), expected)

@@ -15,7 +15,8 @@ from wardline.queries import features
 def rows(spark):
     """90,001 rows, two thirds of which are copies of one admitted row."""
     patient = F.when(F.col("id") % 3 == 0, F.col("id"))
-    return spark.range(90_001).select(patient.alias("patient"), (F.coalesce(patient, F.lit(0)) % 7 == 0).cast("int").alias("label"))
+    label = (F.zeroifnull(patient) % 7 == 0).cast("int")
+    return spark.range(90_001).select(patient.alias("patient"), label.alias("label"))
 
 
 def test_copies_draw_independently_and_in_many_tasks(rows):
@@ -33,7 +34,8 @@ def test_the_draw_at_a_rank_is_that_of_a_full_sort(rows):
 
 def test_the_test_part_is_exactly_a_fifth_in_proportion(rows):
     split = stratified_split(rows, "label")
-    (negatives, positives), (test_negatives, test_positives) = (class_sizes(side, "label") for side in (split, part(split, TEST)))
+    negatives, positives = class_sizes(split, "label")
+    test_negatives, test_positives = class_sizes(part(split, TEST), "label")
     assert (negatives, positives) == class_sizes(rows, "label")
     assert test_negatives + test_positives == 18_001
     assert abs(test_positives - 18_001 * positives / 90_001) <= 1
@@ -41,7 +43,8 @@ def test_the_test_part_is_exactly_a_fifth_in_proportion(rows):
 
 def test_the_split_depends_on_the_seed_but_not_on_the_layout(rows):
     split = stratified_split(rows, "label")
-    assert stratified_split(rows.repartition(3).sortWithinPartitions(F.desc("patient")), "label").exceptAll(split).isEmpty()
+    rearranged = rows.repartition(3).sortWithinPartitions(F.desc("patient"))
+    assert stratified_split(rearranged, "label").exceptAll(split).isEmpty()
     assert not stratified_split(rows, "label", seed=7).drop(DRAW).exceptAll(split.drop(DRAW)).isEmpty()
 
 
@@ -54,6 +57,6 @@ def test_no_patient_period_or_department_is_favoured(spark, large_data):
 
 
 def test_the_latest_fifth_of_the_months_that_occur_is_held_out(spark):
-    days = [date(2022, 12, 31), date(2023, 1, 1), date(2023, 2, 1), date(2023, 6, 30), date(2023, 12, 1), date(2024, 1, 1)]
+    days = [date(2022, 12, 31), *(date(2023, month, 1) for month in (1, 2, 6, 12)), date(2024, 1, 1)]
     table = spark.createDataFrame([(day,) for day in [*days, None]], "day date")
     assert_same_rows(time_split(table, "day"), zip(days, ["train"] * 4 + ["test"] * 2))

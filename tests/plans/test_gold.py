@@ -33,10 +33,15 @@ def test_the_fact_keeps_encounters_that_match_no_dimension(silver):
 
 
 def test_each_mean_skips_its_own_nulls_and_unknown_waits_rank_last(silver):
-    expected = [(1, 1, "Renal", 2, 20.0, 7.0, 1.0), (2, 2, "burns", 1, 10.0, 7.0, 0.0), (3, None, "NaN", 1, None, 7.0, 1.0)]
+    expected = [
+        (1, 1, "Renal", 2, 20.0, 7.0, 1.0),
+        (2, 2, "burns", 1, 10.0, 7.0, 0.0),
+        (3, None, "NaN", 1, None, 7.0, 1.0),
+    ]
     assert_same_rows(gold.department_waits(silver), expected)
 
 
 def test_served_dates_are_text_with_the_undated_row_last(silver):
     records = metrics.find_metric("daily_volume").records(gold.daily_volume(silver))
-    assert_same_rows(records, [(1, "2024-03-03", 1, 10.0, 0.0), (2, "2024-03-04", 2, 20.0, 1.0), (3, "NaT", 1, None, 1.0)])
+    expected = [(1, "2024-03-03", 1, 10.0, 0.0), (2, "2024-03-04", 2, 20.0, 1.0), (3, "NaT", 1, None, 1.0)]
+    assert_same_rows(records, expected)

@@ -37,9 +37,9 @@ def test_repeats_are_judged_before_numbers_and_text_are_cleaned(clean, column, f
 
 
 def test_bounds_and_missing_numbers_pass_the_range_checks(clean):
-    kept = [raw(patient_age="120"), raw(patient_age="old"), raw(patient_waittime="0"), raw(patient_satisfaction_score="10")]
+    kept = [raw(patient_age="120"), raw(patient_age="old"), raw(patient_waittime="0", patient_satisfaction_score="10")]
     dropped = [raw(patient_age="120.1"), raw(patient_waittime="-0.1"), raw(patient_satisfaction_score="11")]
-    assert (clean(*kept).count(), clean(*dropped).count()) == (4, 0)
+    assert (clean(*kept).count(), clean(*dropped).count()) == (len(kept), 0)
 
 
 def test_the_merged_time_wins_and_the_separate_fields_stand_in(clean):
@@ -56,8 +56,8 @@ def test_a_site_may_write_its_times_differently(clean, configure):
 
 
 def test_fingerprints_tell_rows_apart_but_ignore_layout(spark):
-    rows = [raw(patient_gender="x", patient_race=None), raw(patient_gender=None, patient_race="x"), raw(patient_age="45.0"), raw()]
-    bronze = frame(spark, rows, BRONZE)
+    swapped = [raw(patient_gender="x", patient_race=None), raw(patient_gender=None, patient_race="x")]
+    bronze = frame(spark, [*swapped, raw(patient_age="45.0"), raw()], BRONZE)
     rearranged = bronze.select(F.lit("N/A").alias("Site"), *reversed(bronze.columns))
     fingerprints = [set(tuples(silver.clean_for_storage(table).select(FINGERPRINT))) for table in (bronze, rearranged)]
     assert len(fingerprints[0]) == 4

@@ -16,7 +16,7 @@ def plan(spark, small_data):
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
-        ("csv_records_read", 0),
+        ("csv_header_check", 0),
         ("fact_encounter", 0),
         ("imputed_training_set", 0),
         ("threshold_predictions", 0),
@@ -47,6 +47,11 @@ def test_scans_read_only_the_columns_in_use(plan, name, columns):
     assert set(re.findall(r"(\w+)#", scanned)) == columns
 
 
+def test_only_the_records_of_large_files_are_shuffled(plan):
+    _, below_the_shuffle = plan("csv_records_read").split("Exchange")
+    assert re.search(r"Filter .*octet_length\(content#\d+\) >.*\n.*FileScan", below_the_shuffle)
+
+
 def test_filters_reach_the_scan(plan):
     assert "PushedFilters: [In(admitted, [0,1])]" in plan("training_set")
 

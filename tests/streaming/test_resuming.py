@@ -96,7 +96,8 @@ def test_answering_calls(spark, in_two_runs, output, served):
 
     expected = served.holdout.model.score(requests.parse_bodies(frame(spark, rows, schemas.CALLS)))
     assert_same_rows(*[table.where("is_valid").drop("body") for table in (answers, expected)])
-    assert_same_rows(*[table.where("NOT is_valid")["call_id", "body", "failed_fields"] for table in (answers, expected)])
+    rejected = [table.where("NOT is_valid").select("call_id", "body", "failed_fields") for table in (answers, expected)]
+    assert_same_rows(*rejected)
 
 
 def test_calls_are_not_answered_without_a_model(spark, tmp_path, output):

@@ -46,7 +46,8 @@ def test_a_folder_of_deliveries_is_loaded_once_by_batch_and_stream_together(ward
     (tmp_path / "inbox" / "tuesday.csv").write_text("Patient Id\nPT1\n")
     assert wardline("stream-files @inbox @silver @audit @progress") == 0
     assert stored("silver").count() == 1
-    assert_same_rows(stored("audit").select("file_name", "status"), [("monday.csv", "loaded"), ("tuesday.csv", "bad_header")])
+    audit = stored("audit").select("file_name", "status")
+    assert_same_rows(audit, [("monday.csv", "loaded"), ("tuesday.csv", "bad_header")])
 
 
 def test_a_named_query_is_shown_or_stored(wardline, stored, small_data, capsys):
@@ -58,7 +59,7 @@ def test_a_named_query_is_shown_or_stored(wardline, stored, small_data, capsys):
 
 @pytest.mark.parametrize(
     ("line", "complaint"),
-    [("ingest @nowhere.csv @silver", "Encounter export not found"), ("query everything @", "Unknown query 'everything'")],
+    [("ingest @nowhere.csv @silver", "Encounter export not found"), ("query all @", "Unknown query 'all'")],
 )
 def test_a_mistake_is_reported_in_one_line(wardline, capsys, line, complaint):
     assert wardline(line) == 1

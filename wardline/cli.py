@@ -16,7 +16,7 @@ from wardline import schemas
 from wardline.errors import WardlineError
 from wardline.jobs import explore, incremental, ingest, scoring, training, warehouse
 from wardline.models.learners import Forest
-from wardline.queries.catalog import find_query
+from wardline.queries.catalog import QUERIES, find_query
 from wardline.session import build_session
 from wardline.sources.csv_export import EXPORT_FORMATS, read_export
 from wardline.sources.deliveries import DELIVERY_FORMATS, read_deliveries, stream_deliveries
@@ -29,7 +29,7 @@ from wardline.streaming.sources import read_stream
 _COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
 
 _OPTIONS = {
-    "export_format": {"choices": EXPORT_FORMATS, "help": "csv-lines promises one record per line and splits big files"},
+    "export_format": {"choices": EXPORT_FORMATS, "help": "CSV files, or a table with the bronze columns"},
     "delivery_format": {"choices": DELIVERY_FORMATS, "help": "a folder of CSV files, or a table with one file per row"},
     "database": {"help": "catalog database for the tables; by default the warehouse folder's name"},
     "quarantine": {"help": "also write the rows that fail a range check to this table"},
@@ -43,11 +43,13 @@ _OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = vars(_parser().parse_args(arguments))
-    run = _COMMANDS[options.pop("command")]
+    run, settings = _COMMANDS[options.pop("command")], dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardline").setLevel(logging.INFO)
+    if "spark" in inspect.signature(run).parameters:
+        options["spark"] = build_session(settings)
     try:
-        result = run(build_session(), **options)
+        result = run(**options)
     except WardlineError as error:
         print(f"wardline: {error}", file=sys.stderr)
         return 1
@@ -58,10 +60,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardline", description="Hospital encounter analytics on Spark.")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, run in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for parameter in list(inspect.signature(run).parameters.values())[1:]:
+        for parameter in inspect.signature(run).parameters.values():
+            if parameter.name == "spark":
+                continue
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
             else:
@@ -70,6 +75,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _command(run: Callable[..., DataFrame | None]) -> Callable[..., DataFrame | None]:
     _COMMANDS[run.__name__.strip("_").replace("_", "-")] = run
     return run
@@ -114,7 +124,9 @@ def _publish(spark: SparkSession, gold: str, metric: str, records: str) -> None:
 
 
 @_command
-def _refresh(spark: SparkSession, export: str, silver: str, gold: str, metrics: str, export_format: str = "csv") -> None:
+def _refresh(
+    spark: SparkSession, export: str, silver: str, gold: str, metrics: str, export_format: str = "csv"
+) -> None:
     """Take an export through silver and gold to the published metrics."""
     warehouse.refresh(spark, export, silver, gold, metrics, export_format)
 
@@ -144,13 +156,17 @@ def _compare(spark: SparkSession, silver: str, report: str) -> DataFrame:
 
 
 @_command
-def _train(spark: SparkSession, gold: str, model: str, trees: int = Forest.trees, max_depth: int = Forest.max_depth) -> None:
+def _train(
+    spark: SparkSession, gold: str, model: str, trees: int = Forest.trees, max_depth: int = Forest.max_depth
+) -> None:
     """Train, evaluate and save the admission forest."""
     training.train(spark, gold, model, Forest(trees=trees, max_depth=max_depth))
 
 
 @_command
-def _retrain(spark: SparkSession, export: str, silver: str, gold: str, model: str, export_format: str = "csv") -> DataFrame:
+def _retrain(
+    spark: SparkSession, export: str, silver: str, gold: str, model: str, export_format: str = "csv"
+) -> DataFrame:
     """Take an export through silver and gold to a newly saved model."""
     return training.retrain(spark, export, silver, gold, model, export_format)
 
@@ -213,14 +229,18 @@ def _stream_wait_monitor(spark: SparkSession, silver: str, monitor: str, progres
 
 
 @_command
-def _stream_requests(spark: SparkSession, requests: str, counts: str, rejected: str, progress: str, interval: str = "") -> None:
+def _stream_requests(
+    spark: SparkSession, requests: str, counts: str, rejected: str, progress: str, interval: str = ""
+) -> None:
     """Keep hourly counts of prediction requests, and quarantine the rejected ones."""
     stream = read_stream(spark, requests, schemas.REQUESTS)
     predictions.validate_requests(stream, counts, rejected, Run(progress, interval)).finish()
 
 
 @_command
-def _stream_answers(spark: SparkSession, calls: str, model: str, answers: str, progress: str, interval: str = "") -> None:
+def _stream_answers(
+    spark: SparkSession, calls: str, model: str, answers: str, progress: str, interval: str = ""
+) -> None:
     """Answer JSON prediction calls as they arrive."""
     predictions.answer_calls(read_stream(spark, calls, schemas.CALLS), model, answers, Run(progress, interval)).finish()
 
@@ -228,7 +248,15 @@ def _stream_answers(spark: SparkSession, calls: str, model: str, answers: str, p
 @_command
 def _stream_model_monitor(spark: SparkSession, cases: str, monitor: str, progress: str, interval: str = "") -> None:
     """Keep each model's daily confusion counts current as scored cases arrive."""
-    predictions.model_monitor(read_stream(spark, cases, schemas.SCORED_CASES), monitor, Run(progress, interval)).finish()
+    log = read_stream(spark, cases, schemas.SCORED_CASES)
+    predictions.model_monitor(log, monitor, Run(progress, interval)).finish()
+
+
+@_command
+def _queries() -> None:
+    """List the named queries."""
+    for name, query in QUERIES.items():
+        print(f"{name:30}{query.run.__doc__}")
 
 
 @_command

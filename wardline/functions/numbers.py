@@ -21,6 +21,10 @@ class Bounds(NamedTuple):
         """Whether the number lies in the range: false for NaN and infinity, null for null."""
         return number.between(self.low, self.high)
 
+    def exclude(self, number: Column) -> Column:
+        """Whether there is a number and it lies outside the range; never null."""
+        return self.contain(number).eqNullSafe(False)
+
 
 def parse_number(text: Column) -> Column:
     """The finite decimal number that the text spells in ASCII digits, else null."""

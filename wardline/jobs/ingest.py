@@ -24,7 +24,7 @@ def ingest_export(spark: SparkSession, export_path: str, silver_path: str, expor
     stored = read_silver(spark, silver_path)
     labels = dict(exploration.label_counts(stored).collect())
     counts = [labels.get(label, 0) for label in (1, 0, None)]
-    logger.info("Wrote %d silver rows to %s: %d admitted, %d not admitted, %d unlabelled", sum(counts), silver_path, *counts)
+    logger.info("Wrote %d silver rows: %d admitted, %d not admitted, %d unlabelled", sum(counts), *counts)
     return stored
 
 

@@ -1,13 +1,12 @@
 """Explaining fitted models to the people who rely on them."""
 
 import math
-from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.models.admission import PROBABILITY, fit_model
+from wardline.models.admission import PROBABILITY, AdmissionModel, fit_model
 from wardline.models.holdout import Holdout
 from wardline.models.learners import Logistic
 from wardline.operators.ordering import top_rows
@@ -38,17 +37,12 @@ def feature_importance(holdout: Holdout, features: FeatureSet) -> DataFrame:
     together. That share flatters features with many values, so ``roc_auc_loss`` adds what the test ROC-AUC
     loses when the feature is withheld and the model has to use its fill value.
     """
-    shares = Counter(dict.fromkeys(features.columns, 0.0))
-    groups = holdout.model.predictors
-    by_slot = np.average(
-        [group.featureImportances.toArray() for group in groups], axis=0, weights=[group.getNumTrees for group in groups]
-    )
-    for term, share in zip(holdout.model.terms, by_slot, strict=True):
-        shares[term.feature] += float(share)
+    shares = _impurity_shares(holdout.model, features)
     importance = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
 
     withheld = F.col("feature")
-    trials = holdout.scored_test.select(*features.columns, LABEL, F.explode(F.lit([None, *features.columns])).alias("feature"))
+    each_or_none = F.explode(F.lit([None, *features.columns])).alias("feature")
+    trials = holdout.scored_test.select(*features.columns, LABEL, each_or_none)
     blanked = trials.withColumns({name: F.when(~withheld.eqNullSafe(name), F.col(name)) for name in features.columns})
     quality = ranking_quality(holdout.model.score(blanked).withColumnRenamed(PROBABILITY, "score"), ["feature"])
 
@@ -59,3 +53,12 @@ def feature_importance(holdout: Holdout, features: FeatureSet) -> DataFrame:
         (with_everything - F.col("roc_auc")).alias("roc_auc_loss"),
     )
     return top_rows(table.dropna(subset="feature"), [F.desc("importance"), "feature"], len(features.columns))
+
+
+def _impurity_shares(model: AdmissionModel, features: FeatureSet) -> dict[str, float]:
+    by_group = [group.featureImportances.toArray() for group in model.predictors]
+    by_slot = np.average(by_group, axis=0, weights=[group.getNumTrees for group in model.predictors])
+    shares = dict.fromkeys(features.columns, 0.0)
+    for term, share in zip(model.terms, by_slot, strict=True):
+        shares[term.feature] += float(share)
+    return shares

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.times import year_month
 from wardline.operators.draws import DRAW, SEED, draw_at_rank, with_draws
-from wardline.operators.staging import checkpoint
+from wardline.operators.staging import scratch_table
 from wardline.session import run_together
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
@@ -27,7 +27,7 @@ def stratified_split(rows: DataFrame, label: str, test_share: Fraction = TEST_SH
     Each row gets a pseudo-random ``DRAW``, which it keeps, and each class's lowest draws are test. The result
     depends only on the rows and the seed, not on their order or partitioning. No class is sorted as a whole.
     """
-    drawn = checkpoint(with_draws(rows, seed))
+    drawn = scratch_table(with_draws(rows, seed))
     negatives, positives = class_sizes(drawn, label)
     test_rows = math.ceil((negatives + positives) * test_share)
     test_positives = round(Fraction(test_rows * positives, max(negatives + positives, 1)))

@@ -1,13 +1,14 @@
 """Computing an intermediate result once, on shared storage, and learning its size."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from wardline.sources.scratch import shared_folder
+from wardline.sources.scratch import scratch_folder, shared_folder
+from wardline.sources.tables import replace_table
 
 # What a value takes in a broadcast table, apart from the content of a text.
 BYTES_PER_VALUE = 16
@@ -34,6 +35,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return stored.coalesce(1) if partition_count(stored) == 1 else stored
 
 
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``checkpoint``, as Parquet: slower to write, but later steps read only the columns that they use."""
+    return replace_table(rows, scratch_folder(rows.sparkSession, "table"), partition_by)
+
+
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint a table of flat columns and measure it."""
     row_bytes = F.lit(BYTES_PER_VALUE * len(rows.columns)).cast("long")

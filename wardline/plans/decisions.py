@@ -69,7 +69,10 @@ def daily_confusion(log: DataFrame) -> DataFrame:
 def class_report(log: DataFrame) -> DataFrame:
     """Per model, precision, recall, f1 and support of each class that occurs, their averages and the accuracy."""
     tp, fp, fn, tn = map(F.col, _CELLS)
-    classes = {"0": {"right": tn, "made": tn + fn, "support": tn + fp}, "1": {"right": tp, "made": tp + fp, "support": tp + fn}}
+    classes = {
+        "0": {"right": tn, "made": tn + fn, "support": tn + fp},
+        "1": {"right": tp, "made": tp + fp, "support": tp + fn},
+    }
     right, made, support = F.col("right"), F.col("made"), F.col("support")
     scores = {
         "precision": ratio_or_zero(right, made),
@@ -100,7 +103,8 @@ def recall_by_threshold(log: DataFrame) -> DataFrame:
     percent = "threshold_percent"
     counts = usable_cases(log).groupBy(MODEL, steps_reached(F.col("score"), 100).alias(percent)).agg(*class_counts())
     by_percent = F.map_from_entries(F.collect_list(F.struct(percent, F.struct("positives", "negatives"))))
-    grid = counts.groupBy(MODEL).agg(by_percent.alias("counts")).withColumn(percent, F.explode(F.sequence(F.lit(0), F.lit(100))))
+    every_percent = F.explode(F.sequence(F.lit(0), F.lit(100)))
+    grid = counts.groupBy(MODEL).agg(by_percent.alias("counts")).withColumn(percent, every_percent)
 
     def total(kind: str, window: Window) -> Column:
         return F.coalesce(F.sum(F.try_element_at("counts", F.col(percent))[kind]).over(window), F.lit(0))

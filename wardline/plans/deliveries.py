@@ -11,6 +11,9 @@ from wardline.schemas import BRONZE_COLUMNS, REQUIRED_HEADERS
 
 LOADED, BAD_HEADER, MALFORMED = "loaded", "bad_header", "malformed"
 
+# The records of a file beyond this size are handed out to many tasks before they are parsed and cleaned.
+_LARGE_FILE_BYTES = 2 * 1024 * 1024
+
 
 def header_check(deliveries: DataFrame) -> DataFrame:
     """Per file, the width of its header, the required names that it lacks and the other names that it has."""
@@ -28,7 +31,8 @@ def inspect(deliveries: DataFrame) -> DataFrame:
     """Split each file into header and records, and give it a status and, if it is refused, the reason."""
     records, header = F.col("records"), F.col("header")
     split = with_columns_once(deliveries, {"records": csv_text.records(F.col("content"))})
-    files = split.withColumn("header", _header(F.get(records, 0))).withColumn("missing_columns", _missing_columns(header))
+    headed = split.withColumn("header", _header(F.get(records, 0)))
+    files = headed.withColumn("missing_columns", _missing_columns(header))
     lacks_columns = F.size("missing_columns") > 0
     reason = (
         F.when(F.col("content").isNull(), "unreadable file")
@@ -44,6 +48,7 @@ def inspect(deliveries: DataFrame) -> DataFrame:
     return files.withColumn("reason", reason).select(
         "file_id",
         "file_name",
+        F.octet_length("content").alias("size_bytes"),
         status.alias("status"),
         "reason",
         "missing_columns",
@@ -92,13 +97,17 @@ def _records(files: DataFrame) -> DataFrame:
     """One row per data record. Where each column stands is worked out once per file."""
     positions = F.array(*[(F.array_position("header", name) - 1).cast("int") for name in REQUIRED_HEADERS])
     all_positions = F.transform("header", lambda _, position: position)
-    return (
+    records = (
         files.withColumn("positions", positions)
         .withColumn("extra_positions", F.array_except(all_positions, "positions"))
         .select("*", F.posexplode_outer("data_records").alias("index", "record"))
         .where(F.col("index").isNotNull())
-        .withColumns({"record_no": F.col("index").cast("long") + 1, "fields": csv_text.fields(F.col("record"))})
+        .drop("data_records")
     )
+    is_large = F.col("size_bytes") > _LARGE_FILE_BYTES
+    balanced = records.where(~is_large).unionByName(records.where(is_large).repartition("file_id", "index"))
+    numbered = balanced.withColumn("record_no", F.col("index").cast("long") + 1)
+    return numbered.withColumn("fields", csv_text.fields(F.col("record")))
 
 
 def _required_values() -> dict[str, Column]:

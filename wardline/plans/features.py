@@ -39,7 +39,9 @@ SERVING = FeatureSet(
 
 # What candidate models are compared on, straight from silver.
 EXPLORATION = FeatureSet(
-    columns=("age", "wait_time_minutes", "event_hour", "event_dayofweek", "event_month", "department", "gender", "race"),
+    columns=(
+        "age", "wait_time_minutes", "event_hour", "event_dayofweek", "event_month", "department", "gender", "race",
+    ),
     categorical=("department", "gender", "race"),
 )
 
@@ -150,9 +152,10 @@ def with_feature_array(rows: DataFrame, slots: DataFrame, features: FeatureSet)
 
 
 def _with_slot(rows: DataFrame, slots: Measured, feature: str) -> DataFrame:
-    columns = [F.col("category").alias(f"{feature}_text"), F.col("slot").alias(f"{feature}_slot")]
+    text = f"{feature}_text"
+    columns = [F.col("category").alias(text), F.col("slot").alias(f"{feature}_slot")]
     own_slots = slots.narrow(lambda known: known.where(F.col("feature") == feature).select(*columns))
-    return lookup_join(rows.withColumn(f"{feature}_text", F.col(feature).cast("string")), own_slots, [f"{feature}_text"])
+    return lookup_join(rows.withColumn(text, F.col(feature).cast("string")), own_slots, [text])
 
 
 def _indicators(index: Column, size: int) -> Column:

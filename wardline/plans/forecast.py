@@ -33,7 +33,8 @@ def forecast_daily_volume(silver: DataFrame) -> DataFrame:
 
     days_after_last = F.datediff("event_date", F.lit(last))
     phases = {"backtest": {"lead": days_after_last + HORIZON_DAYS - 1}, "future": {"lead": days_after_last - 1}}
-    days = _calendar(counts, first, last).select("*", F.weekday("event_date").alias("weekday"), stacked("phase", phases))
+    weekday = F.weekday("event_date").alias("weekday")
+    days = _calendar(counts, first, last).select("*", weekday, stacked("phase", phases))
     return (
         days.where(F.col("lead").between(0, HORIZON_DAYS - 1))
         .join(F.broadcast(_forecast_by_weekday(days)), ["phase", "weekday"])

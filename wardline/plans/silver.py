@@ -37,6 +37,11 @@ def clean_for_storage(bronze: DataFrame) -> DataFrame:
     return to_silver(with_fingerprint(comparable(bronze).distinct()))
 
 
+def clean_with_repeats(bronze: DataFrame) -> DataFrame:
+    """Like ``clean_encounters`` without its shuffle, for a reader to whom repeats make no difference."""
+    return to_silver(comparable(bronze))
+
+
 def comparable(bronze: DataFrame) -> DataFrame:
     """Bronze rows under their silver names, in the form in which repeats are recognised."""
     silver_names = {column.bronze: column.silver for column in RAW_COLUMNS}
@@ -70,14 +75,12 @@ def to_silver(rows: DataFrame) -> DataFrame:
 
 def typed(rows: DataFrame) -> DataFrame:
     """Comparable rows with the silver columns and types, before the range checks."""
-    parsed = with_columns_once(
-        rows,
+    parsed = with_columns_once(rows, _numbers()).withColumns(
         {
-            **{name: parse_number(F.col(name)) for name in VALID_RANGES},
             **{name: to_category(F.col(name)) for name in ("gender", "race", "department")},
             "admitted_raw": flag_spelling(F.col("admitted_raw")),
             "arrival_datetime": arrival_time("admission_date", "admission_time", time_layouts(rows.sparkSession)),
-        },
+        }
     )
     event_time = F.coalesce("merged_datetime", "arrival_datetime")
     derived = parsed.withColumns(
@@ -101,7 +104,7 @@ def arrival_time(date_column: str, time_column: str, layouts: Sequence[str]) ->
 
 def broken_ranges() -> dict[str, Column]:
     """Per checked number of a typed row, whether it is out of range. Missing numbers pass."""
-    return {name: bounds.contain(F.col(name)).eqNullSafe(False) for name, bounds in VALID_RANGES.items()}
+    return {name: bounds.exclude(F.col(name)) for name, bounds in VALID_RANGES.items()}
 
 
 def breaks_a_range() -> Column:
@@ -110,15 +113,15 @@ def breaks_a_range() -> Column:
 
 
 def rejected_encounters(bronze: DataFrame) -> DataFrame:
-    """The distinct rows that the range checks drop, each with all the rules that it breaks."""
-    return (
-        typed(comparable(bronze).distinct())
-        .where(breaks_a_range())
-        .select(
-            "patient_id",
-            "event_datetime",
-            "department",
-            *VALID_RANGES,
-            names_of_failed(broken_ranges()).alias("failed_rules"),
-        )
-    )
+    """The distinct rows that the range checks drop, each with all the rules that it breaks.
+
+    Repeats break the same rules, so the checks can come first and only the few rejected rows are shuffled.
+    """
+    is_rejected = F.greatest(*[VALID_RANGES[name].exclude(number) for name, number in _numbers().items()])
+    rejected = typed(comparable(bronze).where(is_rejected).distinct())
+    failed_rules = names_of_failed(broken_ranges()).alias("failed_rules")
+    return rejected.select("patient_id", "event_datetime", "department", *VALID_RANGES, failed_rules)
+
+
+def _numbers() -> dict[str, Column]:
+    return {name: parse_number(F.col(name)) for name in VALID_RANGES}

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.jobs.explore import explore
-from wardline.plans import exploration, forecast, reports, utilisation
+from wardline.plans import capacity, exploration, forecast, reports, returns, utilisation
 from wardline.queries import sql
+from wardline.schemas import UNIDENTIFIED_PATIENTS
 from wardline.sources.scratch import scratch_folder
 from wardline.sources.tables import HISTORY
 
@@ -83,6 +84,48 @@ def prior_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilisation.prior_utilisation(HISTORY.read(spark, data_dir))
 
 
+RETURN_VISIT_SURVIVAL_SQL = f"""
+WITH visits AS (
+    SELECT patient_id, event_date, max(admitted) AS admitted FROM encounter_history
+    WHERE patient_id NOT IN {list(UNIDENTIFIED_PATIENTS)} AND event_date IS NOT NULL
+    GROUP BY ALL),
+spells AS (
+    SELECT visit.admitted, later.event_date AS return_date,
+        (coalesce(later.event_date, (SELECT max(event_date) FROM encounter_history)) - visit.event_date)::INT AS days
+    FROM visits AS visit
+    ASOF LEFT JOIN visits AS later ON visit.patient_id = later.patient_id AND visit.event_date < later.event_date
+    WHERE visit.admitted IS NOT NULL)
+SELECT *, product(1 - "returns" / at_risk) OVER (PARTITION BY admitted ORDER BY days) AS share_not_returned
+FROM (SELECT DISTINCT admitted, days, count(*) OVER (PARTITION BY admitted ORDER BY days DESC) AS at_risk,
+          count(return_date) OVER (PARTITION BY admitted, days) AS "returns"
+      FROM spells)"""
+
+
+def return_visit_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon admitted and not admitted patients come back, as survival curves."""
+    return returns.return_survival(HISTORY.read(spark, data_dir))
+
+
+DAILY_PEAK_WAITING_SQL = """
+WITH waits AS (
+    SELECT department, event_datetime, epoch_us(event_datetime) AS arrival,
+        arrival + ceil(least(wait_time_minutes * 60e6, 1e18))::BIGINT AS departure
+    FROM encounter_history WHERE event_datetime IS NOT NULL AND wait_time_minutes IS NOT NULL),
+seen AS (
+    SELECT *, (SELECT count(*) FROM waits AS other WHERE other.department = own.department
+               AND other.arrival <= own.arrival AND own.arrival < other.departure) AS waiting
+    FROM waits AS own)
+SELECT department, event_datetime::DATE AS event_date, count(*) AS arrivals, max(waiting) AS peak_waiting,
+    first(event_datetime ORDER BY waiting DESC, event_datetime) AS peak_at
+FROM seen
+GROUP BY ALL"""
+
+
+def daily_peak_waiting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department and day, the most patients waiting at once, and when."""
+    return capacity.daily_peak_waiting(HISTORY.read(spark, data_dir))
+
+
 _PREVIEWED = "admitted, age, wait_time_minutes, event_hour, event_dayofweek, event_month, department, gender, race"
 ENCOUNTER_PREVIEW_SQL = f"SELECT {_PREVIEWED} FROM encounter_history ORDER BY event_datetime, {_PREVIEWED} LIMIT 5"
 

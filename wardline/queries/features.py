@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators import splits
 from wardline.operators.draws import DRAW
-from wardline.plans import features, gold
+from wardline.plans import features, gold, leakage
 from wardline.plans.features import EXPLORATION, LABEL, SERVING
 from wardline.queries import sql
 from wardline.sources.tables import HISTORY
@@ -31,6 +31,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.stratified_split(rows, LABEL).drop(DRAW)
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test rows of the random split have their patient, or an equal example, among the train rows."""
+    return leakage.split_leakage(stratified_split(spark, data_dir), EXPLORATION)
+
+
 _MEDIANS = sql.for_each(
     sql.SERVED_NUMBERS,
     """SELECT '@' AS feature, count(*) - count(@) AS missing_rows, median(@::DOUBLE) AS fill_number,

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from wardline.functions.measures import MEASURES
 from wardline.jobs import incremental
 from wardline.jobs import warehouse as jobs
-from wardline.operators.staging import checkpoint
+from wardline.operators.staging import checkpoint, scratch_table
 from wardline.plans import gold, metrics
-from wardline.plans.silver import clean_encounters
+from wardline.plans.silver import clean_encounters, clean_with_repeats
 from wardline.queries import sql
 from wardline.schemas import BRONZE_COLUMNS
 from wardline.sources.scratch import scratch_folder
-from wardline.sources.tables import FEED, HISTORY, RAW, replace_table
+from wardline.sources.tables import FEED, HISTORY, RAW
 from wardline.sources.warehouse import Warehouse
 
 DIM_DATE_SQL = """
@@ -162,7 +162,7 @@ def upsert_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's stored daily mart after the feed's new and late encounters have been upserted."""
     mart_path = scratch_folder(spark, "daily_volume")
     incremental.upsert_daily_volume(HISTORY.read(spark, data_dir), mart_path, incremental.FIRST_LOAD)
-    return incremental.upsert_daily_volume(_cleaned_feed(spark, data_dir), mart_path, "feed")
+    return incremental.upsert_daily_volume(clean_encounters(_feed_rows(spark, data_dir)), mart_path, "feed")
 
 
 REBUILD_GOLD_ID_SHIFT_SQL = f"""
@@ -182,7 +182,7 @@ def rebuild_gold_id_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_folder(spark, "gold"))
     jobs.rebuild(warehouse, history)
     old_ids = checkpoint(warehouse.read(gold.DEPARTMENT_DIMENSION))
-    new_rows = replace_table(clean_encounters(RAW.read(spark, data_dir)), scratch_folder(spark, "silver"))
+    new_rows = scratch_table(clean_encounters(RAW.read(spark, data_dir)))
     jobs.rebuild(warehouse, history.unionByName(new_rows))
     return gold.department_id_shift(old_ids, warehouse.read(gold.DEPARTMENT_MART))
 
@@ -200,8 +200,8 @@ def extend_department_dimension(spark: SparkSession, data_dir: str) -> DataFrame
     """The stored department dimension after three loads, none of which renumbers a department."""
     dimension_path = scratch_folder(spark, "departments")
     incremental.extend_departments(HISTORY.read(spark, data_dir), dimension_path, incremental.FIRST_LOAD)
-    incremental.extend_departments(clean_encounters(RAW.read(spark, data_dir)), dimension_path, "export")
-    return incremental.extend_departments(_cleaned_feed(spark, data_dir), dimension_path, "feed")
+    incremental.extend_departments(clean_with_repeats(RAW.read(spark, data_dir)), dimension_path, "export")
+    return incremental.extend_departments(clean_with_repeats(_feed_rows(spark, data_dir)), dimension_path, "feed")
 
 
 def _publish(metric_name: str, mart: DataFrame) -> DataFrame:
@@ -211,5 +211,5 @@ def _publish(metric_name: str, mart: DataFrame) -> DataFrame:
     return jobs.publish_metric(spark, warehouse.location, metric_name, scratch_folder(spark, "metric"))
 
 
-def _cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_encounters(FEED.read(spark, data_dir).select(*BRONZE_COLUMNS))
+def _feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FEED.read(spark, data_dir).select(*BRONZE_COLUMNS)

@@ -41,6 +41,9 @@ RAW_COLUMNS = (
 REQUIRED_HEADERS = [column.header for column in RAW_COLUMNS]
 BRONZE_COLUMNS = [column.bronze for column in RAW_COLUMNS]
 
+# The id that sites enter for every patient whom they could not identify.
+UNIDENTIFIED_PATIENTS = ("PT0000000000",)
+
 
 def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

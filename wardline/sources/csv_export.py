@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wardline.functions.csv_text import ends_inside_quotes
+from wardline.operators.staging import partition_count
 from wardline.schemas import BRONZE, FINGERPRINT, PERIOD, RAW_COLUMNS, REQUIRED_HEADERS, SILVER_COLUMNS
 from wardline.sources import paths
 from wardline.sources.tables import read_table, require_columns
@@ -17,19 +20,18 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-EXPORT_FORMATS = ("csv", "csv-lines", "parquet")
+EXPORT_FORMATS = ("csv", "parquet")
 
 
 def read_export(spark: SparkSession, location: str, export_format: str = "csv") -> DataFrame:
     """Read an export as bronze rows: all text, under the bronze column names, with any extra columns.
 
-    ``csv`` allows line breaks inside quotes, and so reads each file in one task. ``csv-lines`` promises one
-    record per line, which lets Spark split very large files. ``parquet`` is a table of bronze rows.
+    The location holds one or many ``csv`` files, or a ``parquet`` table that already has the bronze columns.
     """
     if export_format == "parquet":
         return read_table(spark, location, BRONZE, "Encounter export")
     paths.require(spark, location, "Encounter export")
-    options = {**CSV_DIALECT, "multiLine": export_format != "csv-lines"}
+    options = {**CSV_DIALECT, "multiLine": not _is_worth_splitting(spark.read.text(location))}
     header = spark.read.options(**options).csv(location).columns
     require_columns(header, REQUIRED_HEADERS, "Encounter export")
 
@@ -39,6 +41,17 @@ def read_export(spark: SparkSession, location: str, export_format: str = "csv")
     return export.toDF(*_bronze_names(header))
 
 
+def _is_worth_splitting(lines: DataFrame) -> bool:
+    """Whether the files are too few to keep the cluster busy, and may be cut at any line break.
+
+    A reader that allows line breaks inside quotes has to read each file in one task.
+    """
+    if partition_count(lines) <= len(lines.inputFiles()):
+        return False
+    line = F.col("value")
+    return lines.where(line.contains('"') & ends_inside_quotes(line)).isEmpty()
+
+
 def _bronze_names(header: Sequence[str]) -> list[str]:
     """Required columns take their bronze names; extra ones keep theirs unless the ingest needs the name."""
     required = {column.header: column.bronze for column in RAW_COLUMNS}

@@ -17,11 +17,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on one machine may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir() or ""
+    if configured:
+        if not current.startswith(paths.qualified(spark, configured) + "/"):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise SettingError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wardline-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardline-"))
     return context.getCheckpointDir()
 
 

@@ -12,7 +12,9 @@ from wardline.sources.tables import InputTable
 REPLAY_BATCHES = 3
 
 
-def read_stream(spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that land in a folder."""
     paths.require(spark, location, "Stream source")
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
