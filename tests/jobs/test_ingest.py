@@ -38,7 +38,7 @@ def test_extra_columns_pass_and_tell_rows_apart(ingest_text):
     assert_same_rows(silver.select("Site Code"), [("N",), ("S",), (None,)])
 
 
-def test_a_rerun_replaces_every_month_and_reports_the_labels(ingest_text, caplog):
+def test_a_rerun_replaces_every_year_and_reports_the_labels(ingest_text, caplog):
     ingest_text(csv_file([raw(merged="01-01-2020 10:00")]))
     with caplog.at_level(logging.INFO, "wardline"):
         silver = ingest_text(csv_file([raw(patient_admission_flag=flag) for flag in ("yes", "no", "0", "?")]))
@@ -66,7 +66,7 @@ def test_a_load_that_stopped_midway_can_be_repeated(spark, ingest_text, tmp_path
     ingest_text(csv_file([raw()]))
     messages = [message(1), message(2, patient_age="45.0"), *[message(3, merged="01-01-2025 10:00")] * 2]
     ingest.merge_feed(frame(spark, messages, FEED), silver_path)
-    (lost,) = tmp_path.glob("silver/*=202501/*.parquet")
+    (lost,) = tmp_path.glob("silver/*=2025/*.parquet")
     lost.unlink()
 
     for _ in range(2):
@@ -75,6 +75,19 @@ def test_a_load_that_stopped_midway_can_be_repeated(spark, ingest_text, tmp_path
         assert_same_rows(stored.select("event_month", "age"), [(3, 45.0), (3, 45.0), (1, 45.0)])
 
 
+@pytest.mark.parametrize("time", [None, "01-01-0001 00:00", "10-10-1582 12:00", "31-12-9999 23:59"])
+def test_a_repeat_is_recognised_whatever_its_date(spark, silver_path, time):
+    for _ in range(2):
+        ingest.merge_load(frame(spark, [raw(merged=time, patient_admission_date=None)], BRONZE), silver_path)
+    assert read_silver(spark, silver_path).count() == 1
+
+
+def test_a_first_load_that_left_only_folders_can_be_repeated(spark, tmp_path, silver_path):
+    (tmp_path / "silver" / "event_year=2024").mkdir(parents=True)
+    ingest.merge_load(frame(spark, [raw()], BRONZE), silver_path)
+    assert read_silver(spark, silver_path).count() == 1
+
+
 def test_deliveries_are_audited_and_loaded_once_even_after_a_stop(spark, tmp_path, silver_path):
     audit_path = str(tmp_path / "audit")
     good = csv_file([raw(Site="N"), raw(Site="N"), raw(Site="S", patient_admission_flag="?")])

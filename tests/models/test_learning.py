@@ -16,7 +16,8 @@ from wardline.models.encoding import FEATURES, encoded_terms, fit_encoder
 from wardline.models.examples import Examples
 from wardline.models.explain import odds_ratios
 from wardline.models.learners import Boosting, Forest, Logistic
-from wardline.plans.features import FeatureSet
+from wardline.operators.splits import class_sizes
+from wardline.plans.features import FeatureSet, value_counts
 from wardline.schemas import DEPARTMENTS
 
 AGE_AND_WARD = FeatureSet(columns=("age", "ward"), categorical=("ward",))
@@ -39,7 +40,7 @@ def train(spark, people):
 
 def test_gaps_are_filled_from_the_train_rows_and_unseen_categories_set_nothing(spark):
     rows = spark.createDataFrame([(1.0, "b", 0), (2.0, "b", 0), (3.0, "a", 1), (9.0, "a", 1), (None, None, 1)], SCHEMA)
-    encoder = fit_encoder(rows, AGE_AND_WARD)
+    encoder = fit_encoder(value_counts(rows, AGE_AND_WARD), AGE_AND_WARD)
     assert encoded_terms(encoder.stages) == [("age", None), ("ward", "a"), ("ward", "b")]
 
     new_rows = spark.createDataFrame([(None, None, 1), (7.0, "b", 2), (7.0, "B", 3)], SCHEMA)
@@ -60,6 +61,14 @@ def test_rows_of_one_class_without_a_known_age_still_give_a_model(spark, learner
     assert_same_rows(fit_model(rows, AGE_AND_WARD, learner).score(rows).select("admitted_prediction"), [(1,)] * 15)
 
 
+def test_thousands_of_rare_categories_do_not_swamp_the_forest(spark, people):
+    noisy = people.assign(ward=people.ward.where(people.ward == "a", "note " + people.index.astype(str)))
+    model = fit_model(spark.createDataFrame(noisy[:2000], SCHEMA), AGE_AND_WARD, Forest(trees=120))
+    scored = model.score(spark.createDataFrame(noisy[2000:], SCHEMA)).toPandas()
+    assert len(model.terms) == 1 + Forest.max_categories
+    assert brute_force.roc_auc(scored.admitted, scored[PROBABILITY]) > 0.85
+
+
 def test_no_rows_give_no_model(train):
     with pytest.raises(TrainingError, match="no labelled rows"):
         fit_model(train.where("false"), AGE_AND_WARD, Forest())
@@ -71,7 +80,8 @@ def test_both_classes_weigh_the_same_in_the_forest(train):
 
 
 def test_shards_hold_every_row_once(train):
-    examples = Examples.of(train, AGE_AND_WARD)
+    encoder = fit_encoder(value_counts(train, AGE_AND_WARD), AGE_AND_WARD)
+    examples = Examples(train, encoder, *class_sizes(train, "admitted"))
     columns = vector_to_array(F.col(FEATURES)), "admitted"
     shards = [tuples(shard.select(*columns)) for shard in examples.shuffled_vectors(3)]
     assert all(550 < len(shard) < 800 for shard in shards)

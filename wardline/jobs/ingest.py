@@ -51,7 +51,7 @@ def ingest_deliveries(deliveries: DataFrame, silver_path: str, audit_path: str)
     audited = read_audit(deliveries.sparkSession, audit_path).select("file_id")
     repeats = deliveries.select("file_id").join(audited, "file_id", "semi")
     pending = lookup_join(deliveries, repeats, ["file_id"], "anti") if audited.inputFiles() else deliveries
-    cleaned = add_to_silver(delivered.clean_deliveries(pending), silver_path, clustered_by="file_id")
+    cleaned = add_to_silver(delivered.clean_deliveries(pending), silver_path, source_id="file_id")
     delivered.audit(pending, cleaned).write.mode("append").parquet(audit_path)
 
 

@@ -16,7 +16,7 @@ from wardline.operators.staging import measure
 
 
 def isotonic_rates(
-    points: DataFrame, groups: Sequence[str], run_length: int = 100_000, runs_per_merge: int = 64
+    points: DataFrame, groups: Sequence[str], run_length: int = 20_000, runs_per_merge: int = 64
 ) -> DataFrame:
     """Add ``fitted_rate``: the non-decreasing function of ``score`` that is closest to ``positives / cases``.
 

@@ -1,4 +1,9 @@
-"""Delivered CSV files, one per row, each judged and cleaned on its own so that a broken file spoils no other."""
+"""Delivered CSV files, one per row, each judged and cleaned on its own so that a broken file spoils no other.
+
+A stream asks for these plans anew in every batch, so their larger expressions are built only once.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,98 +22,103 @@ _LARGE_FILE_BYTES = 2 * 1024 * 1024
 
 def header_check(deliveries: DataFrame) -> DataFrame:
     """Per file, the width of its header, the required names that it lacks and the other names that it has."""
-    headers = with_columns_once(deliveries, {"header": _header(csv_text.first_record(F.col("content")))})
     header = F.col("header")
-    return headers.select(
+    return _with_header(deliveries).select(
         "file_id",
         F.size(header).alias("column_count"),
-        _missing_columns(header).alias("missing_columns"),
-        F.filter(header, lambda name: ~name.isin(REQUIRED_HEADERS)).alias("extra_columns"),
-    ).withColumn("is_valid", F.size("missing_columns") == 0)
-
-
-def inspect(deliveries: DataFrame) -> DataFrame:
-    """Split each file into header and records, and give it a status and, if it is refused, the reason."""
-    records, header = F.col("records"), F.col("header")
-    split = with_columns_once(deliveries, {"records": csv_text.records(F.col("content"))})
-    headed = split.withColumn("header", _header(F.get(records, 0)))
-    files = headed.withColumn("missing_columns", _missing_columns(header))
-    lacks_columns = F.size("missing_columns") > 0
-    reason = (
-        F.when(F.col("content").isNull(), "unreadable file")
-        .when(F.size(records) == 0, "empty file")
-        .when(lacks_columns, "required columns are missing")
-        .when(csv_text.ends_inside_quotes(F.element_at(records, -1)), "a quote is never closed")
-        .when(
-            F.exists(records, lambda record: csv_text.has_more_fields(record, F.size(header))),
-            "a record has more fields than the header",
-        )
-    )
-    status = F.when(lacks_columns, BAD_HEADER).when(F.col("reason").isNotNull(), MALFORMED).otherwise(LOADED)
-    return files.withColumn("reason", reason).select(
-        "file_id",
-        "file_name",
-        F.octet_length("content").alias("size_bytes"),
-        status.alias("status"),
-        "reason",
         "missing_columns",
-        "header",
-        F.when(F.col("reason").isNull(), F.slice(records, 2, F.size(records))).alias("data_records"),
+        F.filter(header, lambda name: ~name.isin(REQUIRED_HEADERS)).alias("extra_columns"),
+        (F.size("missing_columns") == 0).alias("is_valid"),
     )
 
 
 def bronze_records(deliveries: DataFrame) -> DataFrame:
     """The accepted files' records as bronze rows, numbered from 1 within each file."""
     values = [null_if_marker(value).alias(name) for name, value in _required_values().items()]
-    return _records(inspect(deliveries)).select("file_id", "record_no", *values)
+    return _records(deliveries).select("file_id", (F.col("index").cast("long") + 1).alias("record_no"), *values)
 
 
 def clean_deliveries(deliveries: DataFrame) -> DataFrame:
     """The accepted files' silver rows, with ``file_id`` and the names and values of any ``extra_columns``."""
-
-    def extra_value(position: Column) -> Column:
-        value = null_if_marker(F.get("fields", position))
-        return F.struct(F.get("header", position).alias("name"), value.alias("value"))
-
-    extras = F.transform("extra_positions", extra_value).alias("extra_columns")
-    values = [value.alias(name) for name, value in _required_values().items()]
-    return clean_for_storage(_records(inspect(deliveries)).select("file_id", *values, extras))
+    bronze = _records(deliveries).withColumns({**_required_values(), "extra_columns": _extra_values()})
+    return clean_for_storage(bronze.select("file_id", *BRONZE_COLUMNS, "extra_columns"))
 
 
 def audit(deliveries: DataFrame, silver: DataFrame) -> DataFrame:
     """One line per delivery: whether and why it was refused, and how many records and silver rows it gave."""
-    records = F.array_size("data_records").cast("long").alias("records")
-    files = inspect(deliveries).select("file_id", "file_name", "status", "reason", "missing_columns", records)
+    is_accepted = F.col("reason").isNull()
+    status = F.when(is_accepted, LOADED).when(F.size("missing_columns") > 0, BAD_HEADER).otherwise(MALFORMED)
+    records = F.when(is_accepted, F.size("records") - 1).cast("long")
+    files = _judged(deliveries).select(
+        "file_id", "file_name", status.alias("status"), "reason", "missing_columns", records.alias("records")
+    )
     yields = silver.groupBy("file_id").agg(
         F.count("*").alias("silver_rows"), F.count_if(F.col("admitted").isNull()).alias("unlabelled_rows")
     )
     return files.join(yields, "file_id", "left").fillna(0, ["records", "silver_rows", "unlabelled_rows"])
 
 
-def _header(record: Column) -> Column:
-    return F.when(record != "", csv_text.fields(record)).otherwise(F.array().cast("array<string>"))
+def _with_header(deliveries: DataFrame) -> DataFrame:
+    files = with_columns_once(deliveries, {"header": _header()})
+    return files.withColumn("missing_columns", F.array_except(F.lit(REQUIRED_HEADERS), "header"))
 
 
-def _missing_columns(header: Column) -> Column:
-    return F.array_except(F.lit(REQUIRED_HEADERS), header)
+def _judged(deliveries: DataFrame) -> DataFrame:
+    """Add each file's ``records``, the header first, and the ``reason`` for refusing it, if there is one."""
+    files = with_columns_once(_with_header(deliveries), {"records": csv_text.records(F.col("content"))})
+    return files.withColumn("reason", _reason())
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """One row per data record. Where each column stands is worked out once per file."""
-    positions = F.array(*[(F.array_position("header", name) - 1).cast("int") for name in REQUIRED_HEADERS])
-    all_positions = F.transform("header", lambda _, position: position)
-    records = (
-        files.withColumn("positions", positions)
-        .withColumn("extra_positions", F.array_except(all_positions, "positions"))
-        .select("*", F.posexplode_outer("data_records").alias("index", "record"))
-        .where(F.col("index").isNotNull())
-        .drop("data_records")
+def _records(deliveries: DataFrame) -> DataFrame:
+    """One row per data record of the accepted files. Where each column stands is worked out once per file."""
+    data_records = F.when(F.col("reason").isNull(), F.slice("records", 2, F.size("records")))
+    files = _judged(deliveries).select(
+        "file_id",
+        "header",
+        _positions().alias("positions"),
+        F.array_except(F.sequence(F.lit(0), F.size("header") - 1), _positions()).alias("extra_positions"),
+        (F.octet_length("content") > _LARGE_FILE_BYTES).alias("is_large"),
+        data_records.alias("data_records"),
+    )
+    exploded = files.select("*", F.posexplode_outer("data_records").alias("index", "record"))
+    records = exploded.drop("data_records").dropna(subset="index")
+    balanced = records.where("NOT is_large").union(records.where("is_large").repartition("file_id", "index"))
+    return balanced.withColumn("fields", csv_text.fields(F.col("record")))
+
+
+@cache
+def _header() -> Column:
+    record = csv_text.first_record(F.col("content"))
+    return F.when(record != "", csv_text.fields(record)).otherwise(F.array().cast("array<string>"))
+
+
+@cache
+def _reason() -> Column:
+    records = F.col("records")
+    is_overlong = F.exists(records, lambda record: csv_text.has_more_fields(record, F.size("header")))
+    return (
+        F.when(F.col("content").isNull(), "unreadable file")
+        .when(F.size(records) == 0, "empty file")
+        .when(F.size("missing_columns") > 0, "required columns are missing")
+        .when(csv_text.ends_inside_quotes(F.element_at(records, -1)), "a quote is never closed")
+        .when(is_overlong, "a record has more fields than the header")
     )
-    is_large = F.col("size_bytes") > _LARGE_FILE_BYTES
-    balanced = records.where(~is_large).unionByName(records.where(is_large).repartition("file_id", "index"))
-    numbered = balanced.withColumn("record_no", F.col("index").cast("long") + 1)
-    return numbered.withColumn("fields", csv_text.fields(F.col("record")))
 
 
+@cache
+def _positions() -> Column:
+    return F.array(*[(F.array_position("header", name) - 1).cast("int") for name in REQUIRED_HEADERS])
+
+
+@cache
 def _required_values() -> dict[str, Column]:
     return {name: F.get("fields", F.get("positions", index)) for index, name in enumerate(BRONZE_COLUMNS)}
+
+
+@cache
+def _extra_values() -> Column:
+    def named_value(position: Column) -> Column:
+        value = null_if_marker(F.get("fields", position))
+        return F.struct(F.get("header", position).alias("name"), value.alias("value"))
+
+    return F.transform("extra_positions", named_value)

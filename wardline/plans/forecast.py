@@ -5,8 +5,6 @@ change that the same weeks brought a year earlier. Everything is built from medi
 days and outages do not carry into the forecast.
 """
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +25,12 @@ def forecast_daily_volume(silver: DataFrame) -> DataFrame:
     A series that is too short for a backtest gives no rows.
     """
     counts = checkpoint(silver.where(F.col("event_date").isNotNull()).groupBy("event_date").count())
-    first, last = counts.agg(F.min("event_date"), F.max("event_date")).first()
-    if first is None or (last - first).days + 1 < 2 * HORIZON_DAYS:
+    day_number = F.unix_date("event_date")
+    first, last = counts.agg(F.min(day_number), F.max(day_number)).first()
+    if first is None or last - first + 1 < 2 * HORIZON_DAYS:
         return silver.sparkSession.createDataFrame([], _SCHEMA)
 
-    days_after_last = F.datediff("event_date", F.lit(last))
+    days_after_last = day_number - last
     phases = {"backtest": {"lead": days_after_last + HORIZON_DAYS - 1}, "future": {"lead": days_after_last - 1}}
     weekday = F.weekday("event_date").alias("weekday")
     days = _calendar(counts, first, last).select("*", weekday, stacked("phase", phases))
@@ -42,11 +41,11 @@ def forecast_daily_volume(silver: DataFrame) -> DataFrame:
     )
 
 
-def _calendar(counts: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+def _calendar(counts: DataFrame, first: int, last: int) -> DataFrame:
     """Every day up to the horizon, with 0 for past days without encounters and null for future days."""
-    offsets = counts.sparkSession.range((last - first).days + 1 + HORIZON_DAYS)
-    days = offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("event_date"))
-    actual = F.when(F.col("event_date") <= last, F.coalesce("count", F.lit(0)))
+    day_numbers = counts.sparkSession.range(first, last + HORIZON_DAYS + 1)
+    days = day_numbers.withColumn("event_date", F.date_from_unix_date(F.col("id").cast("int")))
+    actual = F.when(F.col("id") <= last, F.coalesce("count", F.lit(0)))
     return days.join(counts, "event_date", "left").select("event_date", actual.alias("actual_encounters"))
 
 

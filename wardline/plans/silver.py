@@ -4,13 +4,15 @@ There is no encounter key, so a repeat is a row that equals another. Rows are co
 markers became null and the merged time was read, but before any other text is touched: '5' and '5.0' were
 typed by someone twice, not sent twice. Columns beyond the required ones take part in the comparison and pass
 through. ``comparable`` and ``to_silver`` work row by row, so they also apply to streams.
+
+Every load and every batch of a stream needs the same large expressions, so these are built only once.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from wardline.functions.numbers import Bounds, names_of_failed, parse_number
 from wardline.functions.text import flag_label, flag_spelling, null_if_marker, to_category
@@ -26,6 +28,8 @@ VALID_RANGES = {
     "satisfaction_score": Bounds(0, 10),
 }
 
+_SILVER_NAMES = {column.bronze: column.silver for column in RAW_COLUMNS}
+
 
 def clean_encounters(bronze: DataFrame) -> DataFrame:
     """The silver rows of a bronze table: each repeat once, typed, and within the valid ranges."""
@@ -44,16 +48,8 @@ def clean_with_repeats(bronze: DataFrame) -> DataFrame:
 
 def comparable(bronze: DataFrame) -> DataFrame:
     """Bronze rows under their silver names, in the form in which repeats are recognised."""
-    silver_names = {column.bronze: column.silver for column in RAW_COLUMNS}
-    columns = []
-    for field in bronze.schema:
-        value = exact_name(field.name)
-        if field.name == "merged":
-            value = parse_time(value, time_layouts(bronze.sparkSession))
-        elif isinstance(field.dataType, StringType):
-            value = null_if_marker(value)
-        columns.append(value.alias(silver_names.get(field.name, field.name)))
-    return bronze.select(*columns)
+    layouts = time_layouts(bronze.sparkSession)
+    return bronze.select(*[_comparable_value(name, data_type, layouts) for name, data_type in bronze.dtypes])
 
 
 def count_copies(bronze: DataFrame) -> DataFrame:
@@ -75,26 +71,9 @@ def to_silver(rows: DataFrame) -> DataFrame:
 
 def typed(rows: DataFrame) -> DataFrame:
     """Comparable rows with the silver columns and types, before the range checks."""
-    parsed = with_columns_once(rows, _numbers()).withColumns(
-        {
-            **{name: to_category(F.col(name)) for name in ("gender", "race", "department")},
-            "admitted_raw": flag_spelling(F.col("admitted_raw")),
-            "arrival_datetime": arrival_time("admission_date", "admission_time", time_layouts(rows.sparkSession)),
-        }
-    )
-    event_time = F.coalesce("merged_datetime", "arrival_datetime")
-    derived = parsed.withColumns(
-        {
-            "event_datetime": event_time,
-            "event_date": event_time.cast("date"),
-            "event_hour": F.hour(event_time),
-            "event_dayofweek": F.weekday(event_time),
-            "event_month": F.month(event_time),
-            "admitted": flag_label(F.col("admitted_raw")),
-        }
-    )
+    parsed = with_columns_once(rows, _numbers()).withColumns(_texts(time_layouts(rows.sparkSession)))
     extras = [name for name in rows.columns if name not in (*SILVER_COLUMNS, "admitted_raw")]
-    return derived.select(*SILVER_COLUMNS, *map(exact_name, extras))
+    return parsed.withColumns(_derived_values()).select(*SILVER_COLUMNS, *map(exact_name, extras))
 
 
 def arrival_time(date_column: str, time_column: str, layouts: Sequence[str]) -> Column:
@@ -107,6 +86,7 @@ def broken_ranges() -> dict[str, Column]:
     return {name: bounds.exclude(F.col(name)) for name, bounds in VALID_RANGES.items()}
 
 
+@cache
 def breaks_a_range() -> Column:
     """Whether a typed row is kept out of silver."""
     return F.greatest(*broken_ranges().values())
@@ -123,5 +103,38 @@ def rejected_encounters(bronze: DataFrame) -> DataFrame:
     return rejected.select("patient_id", "event_datetime", "department", *VALID_RANGES, failed_rules)
 
 
+@cache
+def _comparable_value(name: str, data_type: str, layouts: tuple[str, ...]) -> Column:
+    value = exact_name(name)
+    if name == "merged":
+        value = parse_time(value, layouts)
+    elif data_type == "string":
+        value = null_if_marker(value)
+    return value.alias(_SILVER_NAMES.get(name, name))
+
+
+@cache
 def _numbers() -> dict[str, Column]:
     return {name: parse_number(F.col(name)) for name in VALID_RANGES}
+
+
+@cache
+def _texts(layouts: tuple[str, ...]) -> dict[str, Column]:
+    return {
+        **{name: to_category(F.col(name)) for name in ("gender", "race", "department")},
+        "admitted_raw": flag_spelling(F.col("admitted_raw")),
+        "arrival_datetime": arrival_time("admission_date", "admission_time", layouts),
+    }
+
+
+@cache
+def _derived_values() -> dict[str, Column]:
+    event_time = F.coalesce("merged_datetime", "arrival_datetime")
+    return {
+        "event_datetime": event_time,
+        "event_date": event_time.cast("date"),
+        "event_hour": F.hour(event_time),
+        "event_dayofweek": F.weekday(event_time),
+        "event_month": F.month(event_time),
+        "admitted": flag_label(F.col("admitted_raw")),
+    }

@@ -94,7 +94,7 @@ DELIVERED_SILVER = StructType([DELIVERIES["file_id"], *SILVER])
 # Bookkeeping columns of a stored silver table: a row's identity, and its partition.
 FINGERPRINT = "row_fingerprint"
 FINGERPRINT_BYTES = 16
-PERIOD = "event_period"
+YEAR = "event_year"
 
 FACT = _schema(
     patient_id=StringType(),

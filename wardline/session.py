@@ -35,9 +35,9 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
 
 
-def time_layouts(spark: SparkSession) -> list[str]:
+def time_layouts(spark: SparkSession) -> tuple[str, ...]:
     """How the sites write a date and time, in order of preference. The setting separates them by commas."""
-    return spark.conf.get(TIME_LAYOUTS, "dd-MM-yyyy HH:mm").split(",")
+    return tuple(spark.conf.get(TIME_LAYOUTS, "dd-MM-yyyy HH:mm").split(","))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

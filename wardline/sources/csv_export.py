@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wardline.functions.csv_text import ends_inside_quotes
 from wardline.operators.staging import partition_count
-from wardline.schemas import BRONZE, FINGERPRINT, PERIOD, RAW_COLUMNS, REQUIRED_HEADERS, SILVER_COLUMNS
+from wardline.schemas import BRONZE, FINGERPRINT, RAW_COLUMNS, REQUIRED_HEADERS, SILVER_COLUMNS, YEAR
 from wardline.sources import paths
 from wardline.sources.tables import read_table, require_columns
 
@@ -55,5 +55,5 @@ def _is_worth_splitting(lines: DataFrame) -> bool:
 def _bronze_names(header: Sequence[str]) -> list[str]:
     """Required columns take their bronze names; extra ones keep theirs unless the ingest needs the name."""
     required = {column.header: column.bronze for column in RAW_COLUMNS}
-    reserved = {*required.values(), *(column.silver for column in RAW_COLUMNS), *SILVER_COLUMNS, FINGERPRINT, PERIOD}
+    reserved = {*required.values(), *(column.silver for column in RAW_COLUMNS), *SILVER_COLUMNS, FINGERPRINT, YEAR}
     return [required.get(name, f"extra_{name}" if name.lower() in reserved else name) for name in header]

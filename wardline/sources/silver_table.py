@@ -1,49 +1,68 @@
-"""The stored silver table: Parquet, partitioned by the month of the encounter."""
+"""The stored silver table: Parquet, partitioned by the year of the encounter, with each file in date order.
 
-from pyspark.sql import DataFrame, SparkSession
+Every task holds encounters of all dates. Finer partitions would therefore mean either a second shuffle or a
+small file per task and month, whereas ordered files let readers skip by date at neither cost.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.times import year_month
+from wardline.functions.times import month_start
 from wardline.operators.joins import unseen
 from wardline.operators.staging import BYTES_PER_VALUE, checkpoint
-from wardline.schemas import FINGERPRINT, FINGERPRINT_BYTES, PERIOD, SILVER
+from wardline.schemas import FINGERPRINT, FINGERPRINT_BYTES, SILVER, YEAR
 from wardline.sources import paths
 from wardline.sources.tables import read_table, replace_table, require_columns
 
 _DESCRIPTION = "Silver table"
-_UNDATED = 0
+_ANY_DATA_FILE = "{*,*=*/*}.parquet"
 _BYTES_PER_KEY = FINGERPRINT_BYTES + BYTES_PER_VALUE
 
 
 def read_silver(spark: SparkSession, location: str) -> DataFrame:
     """The encounters of any silver table, with their extra columns but without the bookkeeping ones."""
-    return read_table(spark, location, SILVER, _DESCRIPTION).drop(FINGERPRINT, PERIOD)
+    return read_table(spark, location, SILVER, _DESCRIPTION).drop(FINGERPRINT, YEAR)
 
 
-def with_period(rows: DataFrame) -> DataFrame:
-    """Add the partition in which each silver row is stored."""
-    return rows.withColumn(PERIOD, F.coalesce(year_month(F.col("event_date")), F.lit(_UNDATED)))
+def with_year(rows: DataFrame) -> DataFrame:
+    """Add the partition in which each silver row is stored; 0 for undated rows."""
+    return rows.withColumn(YEAR, F.zeroifnull(F.year("event_date")))
 
 
 def replace_silver(rows: DataFrame, location: str) -> None:
     """Store fingerprinted silver rows in place of any earlier table."""
-    replace_table(with_period(rows), location, [PERIOD])
+    replace_table(_in_file_order(with_year(rows)), location, [YEAR])
 
 
-def add_to_silver(rows: DataFrame, location: str, clustered_by: str = PERIOD) -> DataFrame:
+def add_to_silver(rows: DataFrame, location: str, source_id: str | None = None) -> DataFrame:
     """Append those of the fingerprinted rows that the table lacks, and return all the given rows as computed.
 
     Whatever part of an interrupted append reached the table is recognised on the next attempt, so a load
-    can always be repeated. Only fingerprints are read, and only from the months that the load touches and from
-    the files that overlap its range of ``clustered_by``, a column without nulls.
+    can always be repeated. Only fingerprints are read, and only within the load's range of dates and, if its
+    rows have such a column, of ``source_id``.
     """
-    new_rows = incoming = checkpoint(with_period(rows))
-    if paths.exists(rows.sparkSession, paths.join(location, "[^_.]*")):
+    new_rows = incoming = checkpoint(with_year(rows))
+    if paths.exists(rows.sparkSession, paths.join(location, _ANY_DATA_FILE)):
         stored = read_table(rows.sparkSession, location, SILVER, _DESCRIPTION)
-        require_columns(stored.columns, [FINGERPRINT, PERIOD, clustered_by], _DESCRIPTION)
-        extent = incoming.agg(F.count("*"), F.collect_set(PERIOD), F.min(clustered_by), F.max(clustered_by))
-        count, months, lowest, highest = extent.first()
-        nearby = stored.where(F.col(PERIOD).isin(months) & F.col(clustered_by).between(lowest, highest))
-        new_rows = unseen(incoming, nearby, FINGERPRINT, key_bytes=count * _BYTES_PER_KEY)
-    new_rows.hint("rebalance", PERIOD).write.mode("append").partitionBy(PERIOD).parquet(location)
+        require_columns(stored.columns, filter(None, [FINGERPRINT, YEAR, source_id]), _DESCRIPTION)
+        new_rows = _not_yet_stored(incoming, stored, F.col(source_id) if source_id else F.lit(0))
+    _in_file_order(new_rows).write.mode("append").partitionBy(YEAR).parquet(location)
     return incoming
+
+
+def _not_yet_stored(incoming: DataFrame, stored: DataFrame, source: Column) -> DataFrame:
+    day = F.col("event_date")
+    extent = incoming.agg(
+        F.count("*").alias("rows"),
+        F.collect_set(YEAR).alias("years"),
+        # Text, and the first of a month, reach the scan unshifted even from before the Gregorian calendar.
+        F.array(F.min(month_start(day)), F.max(day)).cast("array<string>").alias("days"),
+        F.array(F.min(source), F.max(source)).alias("sources"),
+    ).first()
+    is_nearby = F.col(YEAR).isin(extent.years) & (day.between(*extent.days) | day.isNull())
+    nearby = stored.where(is_nearby & source.between(*extent.sources))
+    return unseen(incoming, nearby, FINGERPRINT, key_bytes=extent.rows * _BYTES_PER_KEY)
+
+
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(YEAR, "event_date")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wardline.functions.times import year_month
 from wardline.jobs.ingest import ingest_deliveries, read_audit
 from wardline.plans import gold, reports, silver
-from wardline.schemas import BRONZE_COLUMNS, FINGERPRINT, PERIOD
-from wardline.sources.silver_table import with_period
+from wardline.schemas import BRONZE_COLUMNS, FINGERPRINT, YEAR
+from wardline.sources.silver_table import with_year
 from wardline.streaming.repeats import first_arrivals
 from wardline.streaming.sinks import Run, StreamJob, append_to, state_on_disk, upsert_into
 
@@ -17,7 +17,7 @@ _DEPARTMENT_BUCKETS = 4
 def ingest_feed(feed: DataFrame, silver_path: str, run: Run) -> StreamJob:
     """Append the feed's cleaned encounters to a silver table that this stream alone writes."""
     with state_on_disk(feed.sparkSession):
-        return append_to(with_period(_clean(feed)), silver_path, run, [PERIOD])
+        return append_to(with_year(_clean(feed)), silver_path, run, [YEAR])
 
 
 def ingest_files(deliveries: DataFrame, silver_path: str, audit_path: str, run: Run) -> StreamJob:
