@@ -1,5 +1,9 @@
 """The command line, from a CSV export to answered requests."""
 
+import re
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import csv_file, message, raw, request, write_table
@@ -50,6 +54,51 @@ def test_a_folder_of_deliveries_is_loaded_once_by_batch_and_stream_together(ward
     assert_same_rows(audit, [("monday.csv", "loaded"), ("tuesday.csv", "bad_header")])
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "merge %encounters_raw @result --export-format parquet",
+        "ingest-files %encounter_files @result @audit --delivery-format parquet",
+        "refresh %encounters_raw @result @gold @metrics --export-format parquet",
+        "upsert-daily-volume %encounter_history @result history",
+        "extend-departments %encounter_history @result history",
+        "explore %encounter_history @result",
+        "compare %encounter_history @result --trees 2",
+        "retrain %encounters_raw @silver @gold @result --export-format parquet --trees 2",
+        "validate-requests %admission_requests @result",
+        "score-export %encounters_raw MODEL @result --export-format parquet",
+        "stream-feed %encounter_feed @result @progress",
+        "stream-daily-volume %encounter_history @result @progress",
+        "stream-department-waits %encounter_feed @result @progress",
+        "stream-wait-monitor %encounter_history @result @progress",
+        "stream-requests %admission_requests @result @rejected @progress",
+        "stream-answers %request_bodies MODEL @result @progress",
+        "stream-model-monitor %scored_cases @result @progress",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_command_writes_its_result(wardline, tmp_path, awkward_data, served, line):
+    """'%' stands for a folder with that table."""
+    table = line.split()[1]
+    (tmp_path / "input").mkdir()
+    shutil.copy(f"{awkward_data}/{table[1:]}.parquet", tmp_path / "input")
+    assert wardline(line.replace(table, "@input").replace("MODEL", served.location)) == 0
+    assert any(pq.read_metadata(file).num_rows for file in tmp_path.glob("result/**/*.parquet"))
+
+
+def test_a_stream_follows_the_silver_table_that_loads_add_to(wardline, stored, tmp_path):
+    for load, time in enumerate(["04-03-2024 09:30", "01-01-2025 10:00"]):
+        (tmp_path / f"load{load}.csv").write_text(csv_file([raw(merged=time)]))
+        assert wardline(f"merge @load{load}.csv @silver") == 0
+        assert wardline("stream-daily-volume @silver @mart @progress") == 0
+    assert_same_rows(stored("mart").selectExpr("year(event_date)", "total_encounters"), [(2024, 1), (2025, 1)])
+
+
+def test_the_queries_are_listed_with_their_purposes(wardline, capsys):
+    assert wardline("queries") == 0
+    assert re.search(r"^dim_date +The date dimension", capsys.readouterr().out, re.MULTILINE)
+
+
 def test_a_named_query_is_shown_or_stored(wardline, stored, small_data, capsys):
     assert wardline(f"query class_weights {small_data}") == 0
     assert "weight" in capsys.readouterr().out

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline import schemas
 from wardline.errors import WardlineError
 from wardline.jobs import explore, incremental, ingest, scoring, training, warehouse
-from wardline.models.learners import Forest
+from wardline.models.learners import Forest, Logistic
 from wardline.queries.catalog import QUERIES, find_query
 from wardline.session import build_session
 from wardline.sources.csv_export import EXPORT_FORMATS, read_export
@@ -150,9 +150,9 @@ def _explore(spark: SparkSession, silver: str, report: str) -> DataFrame:
 
 
 @_command
-def _compare(spark: SparkSession, silver: str, report: str) -> DataFrame:
+def _compare(spark: SparkSession, silver: str, report: str, trees: int = Forest.trees) -> DataFrame:
     """Compare logistic regression with the random forest, and write the winner's evaluation."""
-    return training.compare(read_silver(spark, silver), report)
+    return training.compare(read_silver(spark, silver), report, [Logistic(), Forest(trees=trees)])
 
 
 @_command
@@ -165,10 +165,16 @@ def _train(
 
 @_command
 def _retrain(
-    spark: SparkSession, export: str, silver: str, gold: str, model: str, export_format: str = "csv"
+    spark: SparkSession,
+    export: str,
+    silver: str,
+    gold: str,
+    model: str,
+    export_format: str = "csv",
+    trees: int = Forest.trees,
 ) -> DataFrame:
     """Take an export through silver and gold to a newly saved model."""
-    return training.retrain(spark, export, silver, gold, model, export_format)
+    return training.retrain(spark, export, silver, gold, model, export_format, Forest(trees=trees))
 
 
 @_command

@@ -11,6 +11,7 @@ from wardline.models.holdout import Holdout
 from wardline.models.learners import Logistic
 from wardline.operators.ordering import top_rows
 from wardline.operators.splits import class_sizes
+from wardline.operators.staging import checkpoint
 from wardline.plans.features import LABEL, FeatureSet
 from wardline.plans.ranking import ranking_quality
 
@@ -41,10 +42,12 @@ def feature_importance(holdout: Holdout, features: FeatureSet) -> DataFrame:
     importance = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
 
     withheld = F.col("feature")
-    each_or_none = F.explode(F.lit([None, *features.columns])).alias("feature")
-    trials = holdout.scored_test.select(*features.columns, LABEL, each_or_none)
-    blanked = trials.withColumns({name: F.when(~withheld.eqNullSafe(name), F.col(name)) for name in features.columns})
-    quality = ranking_quality(holdout.model.score(blanked).withColumnRenamed(PROBABILITY, "score"), ["feature"])
+    trials = holdout.scored_test.select(*features.columns, LABEL, F.explode(F.lit(list(shares))).alias("feature"))
+    blanked = trials.withColumns({name: F.when(withheld != name, F.col(name)) for name in features.columns})
+    scored = holdout.model.score(blanked).unionByName(holdout.scored_test, allowMissingColumns=True)
+    # Without the checkpoint, each of the evaluation's filters on the score would run the forest again.
+    log = checkpoint(scored.select(withheld, LABEL, F.col(PROBABILITY).alias("score")))
+    quality = ranking_quality(log, ["feature"])
 
     with_everything = F.max(F.when(withheld.isNull(), F.col("roc_auc"))).over(Window.partitionBy())
     table = quality.select(

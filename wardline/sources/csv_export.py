@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardline.functions.csv_text import ends_inside_quotes
+from wardline.functions.csv_text import ends_inside_quotes, has_more_fields
 from wardline.operators.staging import partition_count
 from wardline.schemas import BRONZE, FINGERPRINT, RAW_COLUMNS, REQUIRED_HEADERS, SILVER_COLUMNS, YEAR
 from wardline.sources import paths
@@ -18,10 +18,15 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # This role cannot be switched off and would swallow NUL characters, so it goes to a Unicode non-character.
+    "charToEscapeQuoteEscaping": "\uffff",
 }
 
 EXPORT_FORMATS = ("csv", "parquet")
 
+# Where the reader puts the text of a record whose number of fields differs from the header's.
+_MISFIT = "_misfit_record"
+
 
 def read_export(spark: SparkSession, location: str, export_format: str = "csv") -> DataFrame:
     """Read an export as bronze rows: all text, under the bronze column names, with any extra columns.
@@ -36,20 +41,27 @@ def read_export(spark: SparkSession, location: str, export_format: str = "csv")
     require_columns(header, REQUIRED_HEADERS, "Encounter export")
 
     # Without enforceSchema, a file with another header stops the job instead of being read by position.
-    schema = StructType([StructField(name, StringType()) for name in header])
-    export = spark.read.options(**options, enforceSchema=False).schema(schema).csv(location)
-    return export.toDF(*_bronze_names(header))
+    schema = StructType([StructField(name, StringType()) for name in [*header, _MISFIT]])
+    reader = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT).schema(schema)
+    return _refusing_overlong_records(reader.csv(location).toDF(*_bronze_names(header), _MISFIT), len(header))
+
+
+def _refusing_overlong_records(export: DataFrame, width: int) -> DataFrame:
+    """A short record only lacks values, but in a long one they may have slipped into the wrong columns."""
+    complaint = F.format_string("A record dated %s has more fields than the header", "patient_admission_date")
+    is_overlong = has_more_fields(F.col(_MISFIT), F.lit(width))
+    return export.where(F.when(is_overlong, F.raise_error(complaint)).otherwise(True)).drop(_MISFIT)
 
 
 def _is_worth_splitting(lines: DataFrame) -> bool:
     """Whether the files are too few to keep the cluster busy, and may be cut at any line break.
 
-    A reader that allows line breaks inside quotes has to read each file in one task.
+    A cut must not fall inside quotes, nor before a byte-order mark, which the next task's reader would drop.
     """
     if partition_count(lines) <= len(lines.inputFiles()):
         return False
     line = F.col("value")
-    return lines.where(line.contains('"') & ends_inside_quotes(line)).isEmpty()
+    return lines.where((line.contains('"') & ends_inside_quotes(line)) | line.startswith("\ufeff")).isEmpty()
 
 
 def _bronze_names(header: Sequence[str]) -> list[str]:
