@@ -65,10 +65,34 @@ def test_thousands_of_rare_categories_do_not_swamp_the_forest(spark, people):
     noisy = people.assign(ward=people.ward.where(people.ward == "a", "note " + people.index.astype(str)))
     model = fit_model(spark.createDataFrame(noisy[:2000], SCHEMA), AGE_AND_WARD, Forest(trees=120))
     scored = model.score(spark.createDataFrame(noisy[2000:], SCHEMA)).toPandas()
-    assert len(model.terms) == 1 + Forest.max_categories
+    rare = noisy[:2000].ward.nunique() - Forest.max_indicators
+    assert len(model.terms) == 1 + Forest.max_indicators + rare.bit_length()
     assert brute_force.roc_auc(scored.admitted, scored[PROBABILITY]) > 0.85
 
 
+def test_categories_without_an_indicator_differ_from_each_other_and_from_unseen_ones(spark):
+    wards = FeatureSet(columns=("ward", "site"), categorical=("ward", "site"))
+    rows = spark.createDataFrame([("usual", "north")] * 3 + [(name, "south") for name in "ab"], wards.columns)
+    rows = rows.union(spark.createDataFrame([(name, "north") for name in awkward.DEPARTMENTS], wards.columns))
+    encoder = fit_encoder(value_counts(rows, wards), wards, max_indicators=2)
+    bits = [*[("ward", None)] * 5, ("site", None)]
+    assert encoded_terms(encoder.stages) == [("ward", "usual"), ("site", "north"), *bits]
+
+    new_rows = rows.union(spark.createDataFrame([("unseen", "north"), ("unseen", "east")], wards.columns)).distinct()
+    vectors = tuples(encoder.transform(new_rows).select("ward", "site", vector_to_array(F.col(FEATURES))))
+    assert len({tuple(vector) for *_, vector in vectors}) == len(vectors)
+    assert ("unseen", "east", [0.0] * 8) in vectors
+
+
+def test_a_saved_forest_has_learned_from_categories_without_an_indicator(spark, tmp_path):
+    labels = {"a": 0, "b": 1, "c": 0, "d": 0, "e": 1}
+    rows = spark.createDataFrame([(None, ward, admitted) for ward, admitted in labels.items()] * 30, SCHEMA)
+    model = fit_model(rows, AGE_AND_WARD, Forest(trees=30, max_indicators=1))
+    store.save_model(model, spark.createDataFrame([], DEPARTMENTS), str(tmp_path))
+    scored = store.load_model(spark, str(tmp_path)).model.score(rows.distinct())
+    assert_same_rows(scored.select("ward", "admitted_prediction"), labels.items())
+
+
 def test_no_rows_give_no_model(train):
     with pytest.raises(TrainingError, match="no labelled rows"):
         fit_model(train.where("false"), AGE_AND_WARD, Forest())
