@@ -20,6 +20,7 @@ from wardline.queries.catalog import QUERIES, find_query
 from wardline.session import build_session
 from wardline.sources.csv_export import EXPORT_FORMATS, read_export
 from wardline.sources.deliveries import DELIVERY_FORMATS, read_deliveries, stream_deliveries
+from wardline.sources.outputs import require_apart
 from wardline.sources.silver_table import read_silver
 from wardline.sources.tables import read_table, replace_table
 from wardline.streaming import encounters, predictions
@@ -90,6 +91,7 @@ def _ingest(spark: SparkSession, export: str, silver: str, export_format: str =
     """Replace the silver table with a cleaned export."""
     ingest.ingest_export(spark, export, silver, export_format)
     if quarantine:
+        require_apart(spark, quarantine, export, silver)
         ingest.quarantine_rejected(read_export(spark, export, export_format), quarantine)
 
 

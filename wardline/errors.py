@@ -17,6 +17,10 @@ class MissingColumnsError(WardlineError, ValueError):
         self.missing = missing
 
 
+class OutputError(WardlineError, ValueError):
+    """Writing to the given location would destroy or hide data."""
+
+
 class UnknownNameError(WardlineError, ValueError):
     """A metric, table or query was asked for by a name that does not exist."""
 

@@ -8,6 +8,7 @@ from wardline.operators.joins import lookup_join
 from wardline.plans import deliveries as delivered
 from wardline.plans import exploration, silver
 from wardline.schemas import BRONZE_COLUMNS, DELIVERY_AUDIT
+from wardline.sources import outputs
 from wardline.sources.csv_export import read_export
 from wardline.sources.silver_table import add_to_silver, read_silver, replace_silver
 from wardline.sources.tables import read_or_empty, replace_table
@@ -20,6 +21,7 @@ def ingest_export(spark: SparkSession, export_path: str, silver_path: str, expor
 
     A missing export or missing columns stop the job before anything is written.
     """
+    outputs.require_apart(spark, silver_path, export_path)
     replace_silver(silver.clean_for_storage(read_export(spark, export_path, export_format)), silver_path)
     stored = read_silver(spark, silver_path)
     labels = dict(exploration.label_counts(stored).collect())

@@ -10,7 +10,7 @@ from wardline.plans.requests import rejected_requests, valid_requests
 from wardline.plans.silver import clean_encounters
 from wardline.schemas import REQUESTS
 from wardline.session import run_together
-from wardline.sources import paths
+from wardline.sources import outputs, paths
 from wardline.sources.csv_export import read_export
 from wardline.sources.tables import read_table, replace_table
 
@@ -36,6 +36,7 @@ def score_export(
 
     Departments take the ids that the model learned, not those of the current warehouse.
     """
+    outputs.require_apart(spark, output_path, export_path, model_path)
     export = read_export(spark, export_path, export_format)
     model, departments = load_model(spark, model_path)
     keyed = gold.with_department_id(clean_encounters(export), departments)

@@ -18,6 +18,7 @@ DEPARTMENT_DIMENSION = "dim_department"
 ENCOUNTER_FACT = "fact_encounter"
 DAILY_MART = "gold_daily_volume"
 DEPARTMENT_MART = "gold_department_waits"
+TABLES = (DATE_DIMENSION, DEPARTMENT_DIMENSION, ENCOUNTER_FACT, DAILY_MART, DEPARTMENT_MART)
 
 
 def is_named_department() -> Column:

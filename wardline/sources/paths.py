@@ -23,6 +23,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a single file lies at the location, as opposed to a folder or nothing."""
+    file_system, path = resolve(spark, location)
+    return file_system.isFile(path)
+
+
 def require(spark: SparkSession, location: str, description: str) -> None:
     """Fail, saying what was expected where, unless the location exists."""
     if not exists(spark, location):

@@ -11,7 +11,7 @@ from wardline.functions.times import month_start
 from wardline.operators.joins import unseen
 from wardline.operators.staging import BYTES_PER_VALUE, checkpoint
 from wardline.schemas import FINGERPRINT, FINGERPRINT_BYTES, SILVER, YEAR
-from wardline.sources import paths
+from wardline.sources import outputs, paths
 from wardline.sources.tables import read_table, replace_table, require_columns
 
 _DESCRIPTION = "Silver table"
@@ -41,6 +41,7 @@ def add_to_silver(rows: DataFrame, location: str, source_id: str | None = None)
     can always be repeated. Only fingerprints are read, and only within the load's range of dates and, if its
     rows have such a column, of ``source_id``.
     """
+    outputs.require_appendable(rows.sparkSession, location)
     new_rows = incoming = checkpoint(with_year(rows))
     if paths.exists(rows.sparkSession, paths.join(location, _ANY_DATA_FILE)):
         stored = read_table(rows.sparkSession, location, SILVER, _DESCRIPTION)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardline import schemas
 from wardline.errors import MissingColumnsError, MissingInputError
-from wardline.sources import paths
+from wardline.sources import outputs, paths
 
 
 class InputTable(NamedTuple):
@@ -68,6 +68,7 @@ def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> Dat
 
 def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows in place of any earlier table, and return them as stored."""
+    outputs.require_replaceable(rows.sparkSession, location)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardline.sources import paths
+from wardline.sources import outputs, paths
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.tables import read_or_empty
 
@@ -62,6 +62,7 @@ class StreamJob:
 
 def append_to(rows: DataFrame, location: str, run: Run, partition_by: Sequence[str] = ()) -> StreamJob:
     """Append a stream's rows to a Parquet table, each exactly once."""
+    outputs.require_own_table(rows.sparkSession, location, run.checkpoint)
     query = run.start(rows.writeStream.format("parquet").option("path", location).partitionBy(*partition_by))
     return StreamJob([query], lambda: read_or_empty(rows.sparkSession, location, rows.schema))
 
