@@ -1,5 +1,6 @@
 """Model evaluation, on cases whose outcome is worked out by hand."""
 
+import numpy as np
 import pytest
 
 from tests import brute_force
@@ -45,3 +46,12 @@ def test_scores_that_crowd_into_one_bin_still_meet_the_tolerance(spark, any_size
     log = frame(spark, [*crowded, case(1, 0.9), case(0, 0.1)], SCORED_CASES)
     estimates = ranking.approx_monthly_roc_auc(log).select("model_name", "roc_auc")
     assert_same_rows(estimates, [("forest", 1.0), ("timid", brute_force.roc_auc(labels, scores))])
+
+
+def test_the_standard_error_equals_that_from_all_pairs(log, any_size):
+    wins = np.array([[(high > low) + (high == low) / 2 for low in (0.5, 0.1)] for high in (0.9, 0.5, 0.2)])
+    error = np.sqrt(wins.mean(axis=1).var(ddof=1) / 3 + wins.mean(axis=0).var(ddof=1) / 2)
+    interval = ranking.roc_auc_intervals(log).first()
+    assert (interval.roc_auc, interval.standard_error) == pytest.approx((wins.mean(), error))
+    assert interval.high - interval.low == pytest.approx(2 * 1.96 * error, rel=1e-4)
+    assert interval.beats_chance is False

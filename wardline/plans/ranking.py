@@ -5,6 +5,7 @@ so that no model's scores ever meet in one task.
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,23 @@ def with_best_model(quality: DataFrame) -> DataFrame:
     return models.withColumn("is_best", F.col(MODEL).eqNullSafe(best.scalar()))
 
 
+def roc_auc_intervals(log: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Per model, the ROC-AUC with DeLong's standard error and interval, and whether all of that beats guessing.
+
+    The error follows from how much the cases differ in the share of the other class that outscores them, so no
+    pair of cases is ever formed. It is null unless each class has two cases.
+    """
+    roc_auc, error = F.col("roc_auc"), F.col("standard_error")
+    margin = error * NormalDist().inv_cdf((1 + confidence) / 2)
+    variance = _variance_from("positives", "negatives") + _variance_from("negatives", "positives")
+    return (
+        score_steps(usable_cases(log), [MODEL])
+        .groupBy(MODEL)
+        .agg(_roc_auc().alias("roc_auc"), F.sqrt(variance).alias("standard_error"))
+        .withColumns({"low": roc_auc - margin, "high": roc_auc + margin, "beats_chance": roc_auc - margin > 0.5})
+    )
+
+
 def roc_curve(log: DataFrame) -> DataFrame:
     """Every point of each model's ROC curve, with the precision at the same threshold."""
     return score_steps(usable_cases(log), [MODEL]).select(
@@ -150,6 +168,15 @@ def _precision() -> Column:
     return _flagged("positives") / (_flagged("positives") + _flagged("negatives"))
 
 
+def _variance_from(kind: str, other: str) -> Column:
+    """Aggregate steps into the part of the ROC-AUC's variance that is due to the cases of one kind."""
+    cases = F.col(kind)
+    outscored = F.try_divide(F.col(f"{other}_before") + F.col(other) / 2, F.col(f"{other}_total"))
+    mean, mean_square = (F.try_divide(F.sum(cases * outscored**power), F.sum(cases)) for power in (1, 2))
+    # Where all cases are alike, rounding can leave the difference a hair below zero.
+    return F.try_divide(F.abs(mean_square - mean**2), F.sum(cases) - 1)
+
+
 def _roc_auc() -> Column:
     """Aggregate steps into the share of rightly ordered pairs, ties counting half.
 

@@ -69,8 +69,12 @@ def time_patterns(silver: DataFrame) -> DataFrame:
 
 def demographics(silver: DataFrame) -> DataFrame:
     """The measures by gender, by race and by decade of age."""
-    decade = (F.floor(F.floor("age") / 10) * 10).cast("string")
-    return breakdown(silver, {"gender": F.col("gender"), "race": F.col("race"), "age_decade": decade})
+    return breakdown(silver, {"gender": F.col("gender"), "race": F.col("race"), "age_decade": age_decade()})
+
+
+def age_decade() -> Column:
+    """An encounter's age rounded down to a multiple of ten, as text."""
+    return (F.floor(F.floor("age") / 10) * 10).cast("string")
 
 
 def breakdown(silver: DataFrame, features: Mapping[str, Column]) -> DataFrame:

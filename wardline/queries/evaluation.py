@@ -45,6 +45,26 @@ def roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.with_best_model(quality.drop("average_precision"))
 
 
+ROC_AUC_INTERVALS_SQL = f"""
+SELECT model_name, mean(outscores) FILTER (admitted = 1) AS roc_auc,
+    sqrt(var_samp(outscores) FILTER (admitted = 1) / count(*) FILTER (admitted = 1)
+         + var_samp(outscores) FILTER (admitted = 0) / count(*) FILTER (admitted = 0)) AS standard_error,
+    roc_auc - 1.959963984540054 * standard_error AS low, roc_auc + 1.959963984540054 * standard_error AS high,
+    low > 0.5 AS beats_chance
+FROM (SELECT *, (rank() OVER everyone + count(*) OVER everyone - rank() OVER own_class - count(*) OVER own_class) / 2
+          / nullif(count(*) OVER (PARTITION BY model_name) - count(*) OVER (PARTITION BY model_name, admitted), 0)
+          AS outscores
+      FROM {sql.CASES}
+      WINDOW everyone AS (PARTITION BY model_name ORDER BY score),
+          own_class AS (PARTITION BY model_name, admitted ORDER BY score))
+GROUP BY model_name"""
+
+
+def roc_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's ROC-AUC with its 95 percent confidence interval, to tell a weak model from a lucky one."""
+    return ranking.roc_auc_intervals(SCORED_CASES.read(spark, data_dir))
+
+
 _CASES_ON_CURVE = f"""(
     SELECT model_name, admitted, score AS threshold,
         count(*) FILTER (admitted = 1) OVER flagged AS true_positives,

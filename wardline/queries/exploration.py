@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.jobs.explore import explore
-from wardline.plans import capacity, exploration, forecast, reports, returns, utilisation
+from wardline.plans import capacity, case_mix, exploration, forecast, reports, returns, utilisation
 from wardline.queries import sql
 from wardline.schemas import UNIDENTIFIED_PATIENTS
 from wardline.sources.scratch import scratch_folder
@@ -209,3 +209,17 @@ UNION ALL SELECT 'top_department', department, admission_rate FROM ({DEPARTMENT_
 def explore_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exploration report; its shape, label counts, median waits and ten most admitting departments."""
     return explore(spark, HISTORY.path(data_dir), scratch_folder(spark, "exploration"))
+
+
+STANDARDISED_ADMISSION_RATIOS_SQL = """
+SELECT department, count(*) AS labelled_encounters, sum(admitted)::BIGINT AS admissions,
+    fsum(rate) AS expected_admissions, admissions / nullif(expected_admissions, 0) AS admission_ratio,
+    (admissions - expected_admissions) / nullif(sqrt(fsum(rate * (1 - rate))), 0) AS z_score
+FROM (SELECT *, mean(admitted) OVER (PARTITION BY floor(age)::INT // 10, gender) AS rate
+      FROM encounter_history WHERE admitted IN (0, 1))
+GROUP BY department"""
+
+
+def standardised_admission_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's admissions against those that its patients' age and gender would lead one to expect."""
+    return case_mix.standardised_admissions(HISTORY.read(spark, data_dir))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from wardline.functions.times import clock_micros
 from wardline.jobs import ingest
-from wardline.plans import deliveries, quality, silver
+from wardline.plans import deliveries, quality, silver, versions
 from wardline.queries import sql
-from wardline.schemas import BRONZE_COLUMNS, DELIVERED_SILVER, SILVER_COLUMNS
+from wardline.schemas import BRONZE_COLUMNS, DELIVERED_SILVER, SILVER_COLUMNS, UNIDENTIFIED_PATIENTS
 from wardline.sources.scratch import scratch_folder
 from wardline.sources.silver_table import read_silver
 from wardline.sources.tables import DELIVERIES, FEED, RAW, read_or_empty
@@ -32,6 +32,21 @@ def merge_feed_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_silver(spark, silver_path).select(*SILVER_COLUMNS)
 
 
+_DISPUTED = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in versions.COMPARED_FIELDS)
+CONFLICTING_ENCOUNTERS_SQL = f"""
+SELECT patient_id, event_datetime, count(*) AS versions,
+    list_filter([{_DISPUTED}], lambda name: name IS NOT NULL) AS conflicting_fields
+{MERGE_FEED_INTO_SILVER_SQL}
+WHERE patient_id NOT IN {list(UNIDENTIFIED_PATIENTS)} AND event_datetime IS NOT NULL
+GROUP BY patient_id, event_datetime HAVING versions > 1"""
+
+
+def conflicting_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encounters that the export and the feed hold in several versions, and the fields that these dispute."""
+    bronze = RAW.read(spark, data_dir).unionByName(FEED.read(spark, data_dir).select(*BRONZE_COLUMNS))
+    return versions.conflicting_versions(silver.clean_encounters(bronze))
+
+
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver rows of the delivered files that were accepted."""
     silver_path = scratch_folder(spark, "silver")
