@@ -9,7 +9,7 @@ from tests.building import csv_file, encounter, frame, raw, write_table
 from tests.comparing import assert_same_rows, tuples
 from tests.stopping import stopped_at
 from wardline.errors import MissingColumnsError, MissingInputError, UnknownNameError
-from wardline.jobs import explore, incremental, warehouse
+from wardline.jobs import explore, incremental, training, warehouse
 from wardline.schemas import SILVER
 from wardline.sources.keyed_table import KeyedTable
 
@@ -56,6 +56,19 @@ def test_a_rebuild_leaves_nothing_of_an_earlier_or_a_stopped_one(spark, tmp_path
     assert_same_rows(spark.table("gold.fact_encounter").select("department_id"), [(1,)])
 
 
+def test_nothing_is_trained_or_published_from_a_stopped_rebuild(spark, tmp_path, silver_path, gold_path):
+    warehouse.build_gold(spark, silver_path, gold_path)
+    with stopped_at(warehouse.gold, "encounter_fact"):
+        warehouse.build_gold(spark, write_table(tmp_path / "shrunk.parquet", [encounter()], SILVER), gold_path)
+    with pytest.raises(MissingInputError, match="is incomplete"):
+        training.train(spark, gold_path, str(tmp_path / "model"))
+    with pytest.raises(MissingInputError, match="is incomplete"):
+        warehouse.publish_metric(spark, gold_path, "daily_volume", str(tmp_path / "records"))
+
+    warehouse.build_gold(spark, silver_path, gold_path)
+    assert warehouse.publish_metric(spark, gold_path, "daily_volume", str(tmp_path / "records")).count() == 3
+
+
 def test_metrics_are_published_as_ordered_json_records(spark, tmp_path, silver_path, gold_path, any_size):
     warehouse.build_gold(spark, silver_path, gold_path)
     for name in ("department_metrics", "daily_volume"):

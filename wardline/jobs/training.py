@@ -44,6 +44,7 @@ def served_split(fact: DataFrame) -> DataFrame:
 def train(spark: SparkSession, warehouse_path: str, model_path: str, learner: Learner = SERVED_LEARNER) -> TrainingRun:
     """Train on four fifths of the labelled fact, report the quality on the rest, and replace the saved model."""
     warehouse = Warehouse(spark, warehouse_path)
+    warehouse.require_complete()
     departments = warehouse.read(gold.DEPARTMENT_DIMENSION)
     (holdout,) = hold_out(served_split(warehouse.read(gold.ENCOUNTER_FACT)), SERVING, [learner])
     roc_auc, *_ = run_together(
