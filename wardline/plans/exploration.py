@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wardline.functions.text import MISSING_CATEGORY
 from wardline.operators.ordering import top_rows, with_position
-from wardline.operators.quantiles import exact_quantiles
+from wardline.operators.quantiles import exact_quantiles, quantiles_of_counts
 from wardline.operators.reshape import stacked
+from wardline.operators.staging import checkpoint
 from wardline.plans.features import EXPLORATION, LABEL, labelled
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -42,17 +43,18 @@ def label_distribution(silver: DataFrame) -> DataFrame:
 
 
 def wait_boxplot(silver: DataFrame) -> DataFrame:
-    """Per outcome, the exact quartiles of the wait, its whiskers and its number of outliers."""
+    """Per outcome, the exact quartiles of the wait, its whiskers and its number of outliers, from one scan."""
     wait, low, high = F.col(_WAIT), F.col("low_fence"), F.col("high_fence")
+    counts = checkpoint(_labelled_waits(silver).groupBy(LABEL, wait).count())
     return (
-        _with_fences(silver)
+        _with_fences(counts, quantiles_of_counts(counts, [LABEL], _WAIT, QUARTILES))
         .groupBy(LABEL)
         .agg(
-            F.count("*").alias("encounters"),
+            F.sum("count").alias("encounters"),
             *[F.max(name).alias(name) for name in QUARTILES],
             F.least(F.min(F.when(wait >= low, wait)), F.max("q1")).alias("whisker_low"),
             F.greatest(F.max(F.when(wait <= high, wait)), F.max("q3")).alias("whisker_high"),
-            F.count_if(~wait.between(low, high)).alias("outliers"),
+            F.sum(F.when(wait.between(low, high), 0).otherwise(F.col("count"))).alias("outliers"),
         )
     )
 
@@ -60,8 +62,9 @@ def wait_boxplot(silver: DataFrame) -> DataFrame:
 def wait_outliers(silver: DataFrame) -> DataFrame:
     """The encounters whose wait lies beyond a fence of their outcome's box plot."""
     wait, low, high = F.col(_WAIT), F.col("low_fence"), F.col("high_fence")
+    waits = _labelled_waits(silver)
     return (
-        _with_fences(silver)
+        _with_fences(waits, exact_quantiles(waits, [LABEL], _WAIT, QUARTILES))
         .where(~wait.between(low, high))
         .select(
             "patient_id",
@@ -119,10 +122,7 @@ def _labelled_waits(silver: DataFrame) -> DataFrame:
     return labelled(silver).where(F.col(_WAIT).isNotNull())
 
 
-def _with_fences(silver: DataFrame) -> DataFrame:
-    waits = _labelled_waits(silver)
+def _with_fences(waits: DataFrame, quartiles: DataFrame) -> DataFrame:
     reach = _FENCE_WIDTH * (F.col("q3") - F.col("q1"))
-    one_row_per_label = exact_quantiles(waits, [LABEL], _WAIT, QUARTILES).withColumns(
-        {"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach}
-    )
+    one_row_per_label = quartiles.withColumns({"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach})
     return waits.join(F.broadcast(one_row_per_label), LABEL)
