@@ -38,6 +38,12 @@ def test_extra_columns_pass_and_tell_rows_apart(ingest_text):
     assert_same_rows(silver.select("Site Code"), [("N",), ("S",), (None,)])
 
 
+def test_the_extra_columns_of_every_load_can_be_read(spark, ingest_text, silver_path):
+    ingest_text(csv_file([raw(Site="N")]))
+    ingest.merge_load(frame(spark, [raw()], BRONZE).selectExpr("*", "'urgent' AS Triage"), silver_path)
+    assert_same_rows(read_silver(spark, silver_path).select("Site", "Triage"), [("N", None), (None, "urgent")])
+
+
 def test_a_rerun_replaces_every_year_and_reports_the_labels(ingest_text, caplog):
     ingest_text(csv_file([raw(merged="01-01-2020 10:00")]))
     with caplog.at_level(logging.INFO, "wardline"):

@@ -125,6 +125,17 @@ def test_a_load_counts_once_in_the_daily_mart_however_often_it_is_applied(spark,
         assert_same_rows(mart.select("event_date", "total_encounters", "avg_wait_time_minutes", "change"), expected)
 
 
+def test_a_corrected_load_takes_back_what_it_no_longer_holds(spark, tmp_path):
+    mart_path = str(tmp_path / "mart")
+    incremental.upsert_daily_volume(frame(spark, [encounter()], SILVER), mart_path, incremental.FIRST_LOAD)
+    for times in ([datetime(2024, 3, 4), datetime(2052, 1, 1), None], *[[datetime(2025, 1, 1)]] * 2):
+        mart = incremental.upsert_daily_volume(frame(spark, [encounter(at) for at in times], SILVER), mart_path, "late")
+    expected = [(date(2024, 3, 4), 1, "kept"), (date(2025, 1, 1), 1, "inserted")]
+    assert_same_rows(mart.select("event_date", "total_encounters", "change"), expected)
+    stored = spark.read.parquet(mart_path).select("event_date", "total_encounters", "change")
+    assert_same_rows(stored, [*expected, (date(2052, 1, 1), 0, "withdrawn"), (None, 0, "withdrawn")])
+
+
 def test_new_departments_never_move_an_id(spark, tmp_path):
     dimension_path = str(tmp_path / "departments")
     later = frame(spark, [encounter(department=name) for name in ("Renal", "Zoonoses", "Allergy", "NAN")], SILVER)

@@ -20,30 +20,26 @@ _DEPARTMENTS_PER_PARTITION = 1_000_000
 
 
 def upsert_daily_volume(silver: DataFrame, mart_path: str, load: str) -> DataFrame:
-    """Add a named load of silver encounters to the daily mart, and return the mart as stored.
+    """Add a named load of silver encounters to the daily mart, and return the stored days that have encounters.
 
-    Means cannot be updated from means, so each load's daily totals are kept under its name, and the days that
-    it touches are recomputed from all loads' totals. A repeated load replaces its own totals and so changes
-    nothing. ``change`` says how a day relates to the first load: 'kept', 'updated' or 'inserted'.
+    Means cannot be updated from means, so each load's daily totals are kept under its name, and the days on which
+    all loads' totals now differ from the mart are upserted. ``change`` says how a day relates to the first load:
+    'kept', 'updated' or 'inserted'. A load that comes again replaces its own totals, so a repeat changes nothing
+    and a correction takes effect. A day that it leaves without encounters is stored as 'withdrawn', with 0.
     """
     spark = silver.sparkSession
     ledger = paths.join(mart_path, "_ledger", "totals")
     own_totals = silver.groupBy("event_date").agg(*totals(), F.lit(load == FIRST_LOAD).alias("is_first"))
-    touched_days = replace_table(own_totals, paths.join(ledger, f"load={quote(load, safe='')}"))
+    replace_table(own_totals, paths.join(ledger, f"load={quote(load, safe='')}"))
+    days = _days_of(spark.read.schema(own_totals.schema).parquet(ledger))
 
-    all_totals = spark.read.schema(touched_days.schema).parquet(ledger)
-    same_day = all_totals["event_date"].eqNullSafe(touched_days["event_date"])
-    change = F.when(F.every("is_first"), "kept").when(F.some("is_first"), "updated").otherwise("inserted")
-    days = (
-        all_totals.join(touched_days, same_day, "semi")
-        .groupBy("event_date")
-        .agg(*summed_totals(), change.alias("change"))
-        .withColumns(means_of_totals())
-        .select("event_date", *MEASURES, "change")
-    )
     mart = KeyedTable(spark, mart_path, days.schema, ["event_date"], F.year("event_date"))
-    mart.upsert(days)
-    return mart.read()
+    mart.recover()
+    stored = mart.read()
+    emptied = stored.select("event_date").subtract(days.select("event_date"))
+    withdrawn = emptied.withColumns({"total_encounters": F.lit(0), "change": F.lit("withdrawn")})
+    mart.upsert(days.unionByName(withdrawn, allowMissingColumns=True).subtract(stored))
+    return mart.read().where(F.col("total_encounters") > 0)
 
 
 def extend_departments(silver: DataFrame, dimension_path: str, load: str) -> DataFrame:
@@ -54,3 +50,9 @@ def extend_departments(silver: DataFrame, dimension_path: str, load: str) -> Dat
     dimension.recover()
     dimension.upsert(gold.new_departments(dimension.read(), silver).withColumn("added_by", F.lit(load)))
     return dimension.read()
+
+
+def _days_of(ledger: DataFrame) -> DataFrame:
+    change = F.when(F.every("is_first"), "kept").when(F.some("is_first"), "updated").otherwise("inserted")
+    days = ledger.groupBy("event_date").agg(*summed_totals(), change.alias("change"))
+    return days.withColumns(means_of_totals()).select("event_date", *MEASURES, "change")

@@ -56,7 +56,8 @@ def roc_auc_intervals(log: DataFrame, confidence: float = 0.95) -> DataFrame:
     """Per model, the ROC-AUC with DeLong's standard error and interval, and whether all of that beats guessing.
 
     The error follows from how much the cases differ in the share of the other class that outscores them, so no
-    pair of cases is ever formed. It is null unless each class has two cases.
+    pair of cases is ever formed. It is null unless each class has two cases. The interval is symmetric, so with
+    few cases it can reach beyond 0 to 1.
     """
     roc_auc, error = F.col("roc_auc"), F.col("standard_error")
     margin = error * NormalDist().inv_cdf((1 + confidence) / 2)

@@ -20,8 +20,8 @@ _BYTES_PER_KEY = FINGERPRINT_BYTES + BYTES_PER_VALUE
 
 
 def read_silver(spark: SparkSession, location: str) -> DataFrame:
-    """The encounters of any silver table, with their extra columns but without the bookkeeping ones."""
-    return read_table(spark, location, SILVER, _DESCRIPTION).drop(FINGERPRINT, YEAR)
+    """The encounters of any silver table, with every load's extra columns but without the bookkeeping ones."""
+    return read_table(spark, location, SILVER, _DESCRIPTION, mergeSchema=True).drop(FINGERPRINT, YEAR)
 
 
 def with_year(rows: DataFrame) -> DataFrame:

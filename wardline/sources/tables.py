@@ -44,11 +44,11 @@ def require_columns(present: Sequence[str], required: Iterable[str], description
         raise MissingColumnsError(description, missing)
 
 
-def read_table(spark: SparkSession, location: str, schema: StructType, description: str) -> DataFrame:
+def read_table(spark: SparkSession, location: str, schema: StructType, description: str, **options: bool) -> DataFrame:
     """Read a table that has at least the schema's columns, keeping any others."""
     paths.require(spark, location, description)
     try:
-        table = spark.read.parquet(location)
+        table = spark.read.parquet(location, **options)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
