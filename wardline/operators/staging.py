@@ -5,13 +5,14 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from wardline.sources.scratch import scratch_folder, shared_folder
 from wardline.sources.tables import replace_table
 
 # What a value takes in a broadcast table, apart from the content of a text.
 BYTES_PER_VALUE = 16
+_BYTES_PER_ELEMENT = 8
 
 
 @dataclass(frozen=True)
@@ -41,11 +42,13 @@ def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFram
 
 
 def measure(rows: DataFrame) -> Measured:
-    """Checkpoint a table of flat columns and measure it."""
+    """Checkpoint a table whose columns are flat or arrays of numbers, and measure it."""
     row_bytes = F.lit(BYTES_PER_VALUE * len(rows.columns)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            row_bytes += F.coalesce(F.array_size(field.name), F.lit(0)).cast("long") * _BYTES_PER_ELEMENT
     stored = checkpoint(rows)
     count, size_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
     return Measured(stored, count, size_bytes or 0)
