@@ -17,6 +17,10 @@ class MissingColumnsError(WardlineError, ValueError):
         self.missing = missing
 
 
+class MalformedInputError(WardlineError, ValueError):
+    """A file cannot be read without losing or misplacing values."""
+
+
 class OutputError(WardlineError, ValueError):
     """Writing to the given location would destroy or hide data."""
 
@@ -34,3 +38,7 @@ class SettingError(WardlineError, ValueError):
 
 class TrainingError(WardlineError, ValueError):
     """The given rows cannot yield a model."""
+
+
+class NoExamplesError(TrainingError):
+    """There are no labelled rows to train on."""

@@ -4,15 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from wardline.functions.csv_text import ends_inside_quotes, has_more_fields
-from wardline.operators.staging import partition_count
+from wardline.functions import csv_text
+from wardline.operators.reshape import with_columns_once
 from wardline.schemas import BRONZE, FINGERPRINT, RAW_COLUMNS, REQUIRED_HEADERS, SILVER_COLUMNS, YEAR
 from wardline.sources import paths
+from wardline.sources.csv_records import read_records
 from wardline.sources.tables import read_table, require_columns
 
-# Standard quoting, with values kept exactly as sent.
+# Options with which Spark writes an export: standard quoting, and values kept exactly as they are.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -24,48 +24,39 @@ CSV_DIALECT = {
 
 EXPORT_FORMATS = ("csv", "parquet")
 
-# Where the reader puts the text of a record whose number of fields differs from the header's.
-_MISFIT = "_misfit_record"
-
 
 def read_export(spark: SparkSession, location: str, export_format: str = "csv") -> DataFrame:
     """Read an export as bronze rows: all text, under the bronze column names, with any extra columns.
 
     The location holds one or many ``csv`` files, or a ``parquet`` table that already has the bronze columns.
+    A record that repeats the header is no encounter. A short record only lacks values, but a long one stops the job,
+    since its values may have slipped into the wrong columns.
     """
     if export_format == "parquet":
         return read_table(spark, location, BRONZE, "Encounter export")
     paths.require(spark, location, "Encounter export")
-    options = {**CSV_DIALECT, "multiLine": not _is_worth_splitting(spark.read.text(location))}
-    header = spark.read.options(**options).csv(location).columns
+    header, records = read_records(spark, location)
     require_columns(header, REQUIRED_HEADERS, "Encounter export")
 
-    # Without enforceSchema, a file with another header stops the job instead of being read by position.
-    schema = StructType([StructField(name, StringType()) for name in [*header, _MISFIT]])
-    reader = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT).schema(schema)
-    return _refusing_overlong_records(reader.csv(location).toDF(*_bronze_names(header), _MISFIT), len(header))
-
-
-def _refusing_overlong_records(export: DataFrame, width: int) -> DataFrame:
-    """A short record only lacks values, but in a long one they may have slipped into the wrong columns."""
-    complaint = F.format_string("A record dated %s has more fields than the header", "patient_admission_date")
-    is_overlong = has_more_fields(F.col(_MISFIT), F.lit(width))
-    return export.where(F.when(is_overlong, F.raise_error(complaint)).otherwise(True)).drop(_MISFIT)
-
-
-def _is_worth_splitting(lines: DataFrame) -> bool:
-    """Whether the files are too few to keep the cluster busy, and may be cut at any line break.
-
-    A cut must not fall inside quotes, nor before a byte-order mark, which the next task's reader would drop.
-    """
-    if partition_count(lines) <= len(lines.inputFiles()):
-        return False
-    line = F.col("value")
-    return lines.where((line.contains('"') & ends_inside_quotes(line)) | line.startswith("\ufeff")).isEmpty()
+    fields = F.col("fields")
+    values = {name: F.nullif(F.get(fields, at), F.lit("")) for at, name in enumerate(_bronze_names(header))}
+    complaint = F.format_string("A record dated %s has more fields than the header", values["patient_admission_date"])
+    is_encounter = F.when(F.size(fields) > len(header), F.raise_error(complaint)).otherwise(fields != F.lit(header))
+    parsed = with_columns_once(records, {"fields": csv_text.fields(F.col("record"))})
+    return parsed.where(is_encounter).select(*[value.alias(name) for name, value in values.items()])
 
 
 def _bronze_names(header: Sequence[str]) -> list[str]:
-    """Required columns take their bronze names; extra ones keep theirs unless the ingest needs the name."""
+    """Required columns take their bronze names. Extra ones keep theirs unless it is taken, whatever the case."""
     required = {column.header: column.bronze for column in RAW_COLUMNS}
-    reserved = {*required.values(), *(column.silver for column in RAW_COLUMNS), *SILVER_COLUMNS, FINGERPRINT, YEAR}
-    return [required.get(name, f"extra_{name}" if name.lower() in reserved else name) for name in header]
+    taken = {*required.values(), *(column.silver for column in RAW_COLUMNS), *SILVER_COLUMNS, FINGERPRINT, YEAR, ""}
+    names = []
+    for name in header:
+        if name in required:
+            names.append(required.pop(name))
+            continue
+        while name.lower() in taken:
+            name = f"extra_{name}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
