@@ -47,3 +47,21 @@ def test_randomly_damaged_json_bodies(spark):
     bodies = [damaged(damaged(text) if chance.random() < 0.3 else text) for text in chance.choices(originals, k=5000)]
     parsed = parse_bodies(frame(spark, calls(bodies), CALLS)).drop("received_at", "body")
     assert_same_rows(parsed, [(call_id, *brute_force.read_body(text)) for call_id, text in enumerate(bodies)])
+
+
+def test_whole_numbers_are_judged_and_read_by_their_digits(spark):
+    expected = {
+        '"14.00000000000000000001"': None,
+        "14.00000000000000000001": None,
+        "1e-400": None,
+        "1e19": None,
+        "9223372036854775808.0": None,
+        "9007199254740993.0": 2**53 + 1,
+        "-9.223372036854775808E18": -(2**63),
+        "1400e-2": 14,
+        "0.0e999999999999": 0,
+        '7, "note": [1e5, "\\" 1e5,", ' + "9" * 1200 + "]": 7,
+    }
+    bodies = [body(department_id="@").replace('"@"', numeral) for numeral in expected]
+    parsed = parse_bodies(frame(spark, calls(bodies), CALLS)).select("call_id", "department_id", "age")
+    assert_same_rows(parsed, [(call_id, value, 45.0) for call_id, value in enumerate(expected.values())])

@@ -11,21 +11,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardline.functions.binding import let
+
 _TAG = "~"
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?+)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _TAGGED_PLAIN_DECIMAL = rf"\A{_TAG}[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)\z"
-_WHOLE_DIGITS = r"\A[+-]?+[0-9]++(?:\.0*+)?+\z"
+_NUMERAL_PARTS = r"\A([+-]?+)([0-9]*+)\.?+([0-9]*+)[eE]?+(.*+)"
+_LONG_DIGITS = 19
+
+# The parser would round these numbers to doubles or refuse their length, so they reach it as untagged strings.
+_DELICATE_NUMBER = r"(?=[-.\d]{16}|[-.\d]*+[eE])-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?=\s*+[,\]}])"
+_NEXT_DELICATE_NUMBER = (
+    rf'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_DELICATE_NUMBER})[-+.\deE]++)*+)({_DELICATE_NUMBER})'
+)
+_MAY_BE_DELICATE = r"\d(?:[.\d]{14}|[eE])"
 
 
 def parse_object(document: Column, keys: Sequence[str]) -> Column:
     """The document's tokens under the given keys; null unless it is exactly one strict JSON object."""
     tagged = F.regexp_replace(document, _JSON_STRING, f'"{_TAG}$1')
+    shielded = F.regexp_replace(tagged, _NEXT_DELICATE_NUMBER, '$1"$2"')
+    tagged = F.when(document.rlike(_MAY_BE_DELICATE), shielded).otherwise(tagged)
     members = ", ".join(f"`{_TAG}{key}`: string" for key in keys)
     schema = f"items array<struct<{members}, end: boolean>>, corrupt string"
     envelope = F.from_json(F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":true}]}')), schema, _STRICT)
-    # As the argument of a lambda the envelope is parsed once, however often it is read.
-    return F.get(F.transform(F.array(envelope), _only_item), 0)
+    return let(envelope, _only_item)
 
 
 def token(parsed: Column, key: str) -> Column:
@@ -49,11 +60,17 @@ def as_numeral(value: Column) -> Column:
 
 
 def whole_number(numeral: Column) -> Column:
-    """The numeral's value if it is whole and fits 64 bits. Plain digits do not pass through a double."""
-    number = numeral.try_cast("double")
-    return F.when(numeral.rlike(_WHOLE_DIGITS), F.substring_index(numeral, ".", 1).try_cast("long")).when(
-        (number == F.rint(number)) & (F.abs(number) < 2.0**63), number.cast("long")
-    )
+    """The numeral's value if it is whole and fits 64 bits. This is decided on its digits, so nothing is rounded."""
+
+    def from_parts(parts: Column) -> Column:
+        sign, integer, fraction, exponent = (parts[at] for at in range(4))
+        digits = F.rtrim(F.concat(integer, fraction), F.lit("0"))
+        zeros = F.when(exponent == "", 0).otherwise(exponent.try_cast("double")) + F.length(integer) - F.length(digits)
+        spelled_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int")))
+        return F.when(digits == "", 0).when(zeros.between(0, _LONG_DIGITS), spelled_out.try_cast("long"))
+
+    parts = F.split(F.regexp_replace(numeral, _NUMERAL_PARTS, "$1,$2,$3,$4"), ",")
+    return F.when(numeral.rlike("[.eE]"), let(parts, from_parts)).otherwise(numeral.try_cast("long"))
 
 
 def _only_item(envelope: Column) -> Column:

@@ -1,31 +1,28 @@
 """Wall-clock times. Nothing here passes through a time zone, so daylight saving cannot shift a value."""
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardline.errors import SettingError
-
 MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
-# The parts of a time in ISO order, each with what stands before it there.
-_ISO_PARTS = {"yyyy": "", "MM": "-", "dd": "-", "HH": " ", "mm": ":", "ss": ":"}
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def parse_time(text: Column, layouts: Sequence[str]) -> Column:
-    """The real, zoneless time that the text spells in exactly one of the layouts, the first that fits; else null.
+def clock_micros(time: Column) -> Column:
+    """Microseconds since the start of 1970 on a clock without zones."""
+    return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
-    A layout is made of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm``, optionally ``ss``, and separators.
-    """
-    return F.coalesce(*[_parse_layout(text, layout) for layout in layouts])
 
+def clock_time(micros: Column) -> Column:
+    """The time of which these are the ``clock_micros``."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
-def clock_micros(time: Column) -> Column:
-    """Microseconds since the start of 1970 on a clock without zones."""
-    elapsed = time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
+
+def next_midnight(micros: Column) -> Column:
+    """The first midnight after a moment, both in ``clock_micros``."""
+    return micros - F.pmod(micros, F.lit(MICROS_PER_DAY)) + MICROS_PER_DAY
 
 
 def hour_start(time: Column) -> Column:
@@ -41,17 +38,3 @@ def month_start(time: Column) -> Column:
 def year_month(time: Column) -> Column:
     """The month of a time or date as a sortable number such as 202403."""
     return F.year(time) * 100 + F.month(time)
-
-
-def _parse_layout(text: Column, layout: str) -> Column:
-    """Spark's own parser for zoneless times fails the job on a bad one, so the parts are rearranged and cast."""
-    lacking = [part for part in _ISO_PARTS if part not in layout and part != "ss"]
-    if lacking:
-        raise SettingError(f"The time layout {layout!r} lacks {', '.join(lacking)}")
-    digits = re.sub("|".join(_ISO_PARTS), lambda part: f"[0-9]{{{len(part[0])}}}", re.escape(layout))
-    shape = rf"\A(?!.{{{layout.index('yyyy')}}}0000){digits}\z"
-    pieces = []
-    for part, separator in _ISO_PARTS.items():
-        if part in layout:
-            pieces += [F.lit(separator), text.substr(layout.index(part) + 1, len(part))]
-    return F.when(text.rlike(shape), F.concat(*pieces).try_cast("timestamp_ntz"))

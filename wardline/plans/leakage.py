@@ -5,20 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.patients import patient
 from wardline.operators.splits import SPLIT, TEST, TRAIN
 from wardline.plans.features import LABEL, FeatureSet
-from wardline.schemas import UNIDENTIFIED_PATIENTS
 
 
-def split_leakage(
-    split: DataFrame, features: FeatureSet, unidentified: Sequence[str] = UNIDENTIFIED_PATIENTS
-) -> DataFrame:
+def split_leakage(split: DataFrame, features: FeatureSet) -> DataFrame:
     """How many test rows have their 'patient', and how many an equal 'example', among the train rows.
 
     An example is a row's features with its label. Rows without an identified patient share no patient.
     """
-    is_identified = F.col("patient_id").isNotNull() & ~F.col("patient_id").isin(*unidentified)
-    patients = _sides(split, ["patient_id"]).withColumn("is_trained", F.col("is_trained") & is_identified)
+    patients = _sides(split.withColumn("patient", patient(F.col("patient_id"))), ["patient"])
+    patients = patients.withColumn("is_trained", F.col("is_trained") & F.col("patient").isNotNull())
     examples = _sides(split, [*features.columns, LABEL])
     return _report("patient", patients).unionByName(_report("example", examples))
 

@@ -1,11 +1,13 @@
 """Data-quality reports on a bronze table: what the cleaning will lose, and why."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import parse_number
 from wardline.functions.text import flag_label, flag_spelling, is_marker, null_if_marker, strip
-from wardline.functions.times import parse_time
+from wardline.functions.time_layouts import parse_time
 from wardline.operators.reshape import stacked, with_every_label
 from wardline.plans import silver
 from wardline.schemas import BRONZE_COLUMNS, RAW_COLUMNS
@@ -51,6 +53,17 @@ def event_time_sources(bronze: DataFrame) -> DataFrame:
     return times.groupBy(day.alias("event_date"), source.alias("time_source")).agg(F.count("*").alias("row_count"))
 
 
+def time_readability(bronze: DataFrame, layouts: Sequence[str]) -> DataFrame:
+    """For the merged time and for date plus time, how many values the layouts read, miss or cannot read."""
+    columns = "merged", "patient_admission_date", "patient_admission_time"
+    merged, day, clock = (null_if_marker(F.col(name)) for name in columns)
+    lines = {}
+    for source, text in {"merged": merged, "date plus time": F.concat(day, F.lit(" "), clock)}.items():
+        read, present = F.count(parse_time(text, layouts)), F.count(text)
+        lines[source] = {"read": read, "missing": F.count("*") - present, "unreadable": present - read}
+    return bronze.select(stacked("source", lines))
+
+
 def numeric_coercion_report(bronze: DataFrame) -> DataFrame:
     """Per numeric column, how many values are missing, unreadable, out of range or valid."""
     checked = [column for column in RAW_COLUMNS if column.silver in silver.VALID_RANGES]

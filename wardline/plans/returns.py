@@ -1,25 +1,23 @@
 """How soon patients come back after a visit."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.patients import patient
 from wardline.plans.features import LABEL, labelled
-from wardline.schemas import UNIDENTIFIED_PATIENTS
 
 
-def return_survival(silver: DataFrame, unidentified: Sequence[str] = UNIDENTIFIED_PATIENTS) -> DataFrame:
+def return_survival(silver: DataFrame) -> DataFrame:
     """Per outcome and number of days, the Kaplan-Meier share of visits not yet followed by another.
 
     A visit is a patient's day with encounters, and counts as admitted if any of them does. A visit without a
     later one counts until the last day of the data, so recent visits do not flatter the curve. Working in days
     also bounds every window by the length of the calendar, however many encounters one id has.
     """
-    day, patient = F.col("event_date"), F.col("patient_id")
-    traceable = silver.dropna(subset=["patient_id", "event_date"]).where(~patient.isin(*unidentified))
-    visits = traceable.groupBy(patient, day).agg(F.max(LABEL).alias(LABEL))
-    followed = visits.withColumn("next_day", F.lead(day).over(Window.partitionBy(patient).orderBy(day)))
+    day = F.col("event_date")
+    traceable = silver.withColumn("patient", patient(F.col("patient_id"))).dropna(subset=["patient", "event_date"])
+    visits = traceable.groupBy("patient", day).agg(F.max(LABEL).alias(LABEL))
+    followed = visits.withColumn("next_day", F.lead(day).over(Window.partitionBy("patient").orderBy(day)))
 
     observed_until = F.coalesce("next_day", silver.agg(F.max(day)).scalar())
     spells = (

@@ -3,7 +3,8 @@
 There is no encounter key, so a repeat is a row that equals another. Rows are compared after missing-value
 markers became null and the merged time was read, but before any other text is touched: '5' and '5.0' were
 typed by someone twice, not sent twice. Columns beyond the required ones take part in the comparison and pass
-through. ``comparable`` and ``to_silver`` work row by row, so they also apply to streams.
+through. ``comparable`` and ``to_silver`` work row by row, so they also apply to streams. Times are read in the
+given ``layouts``, or else in those that the session names.
 
 Every load and every batch of a stream needs the same large expressions, so these are built only once.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.numbers import Bounds, names_of_failed, parse_number
 from wardline.functions.text import flag_label, flag_spelling, null_if_marker, to_category
-from wardline.functions.times import parse_time
+from wardline.functions.time_layouts import parse_time
 from wardline.operators.reshape import exact_name, with_columns_once
 from wardline.schemas import FINGERPRINT, FINGERPRINT_BYTES, RAW_COLUMNS, SILVER_COLUMNS
 from wardline.session import time_layouts
@@ -36,9 +37,9 @@ def clean_encounters(bronze: DataFrame) -> DataFrame:
     return to_silver(comparable(bronze).distinct())
 
 
-def clean_for_storage(bronze: DataFrame) -> DataFrame:
+def clean_for_storage(bronze: DataFrame, layouts: Sequence[str] = ()) -> DataFrame:
     """Like ``clean_encounters``, with the fingerprint by which later loads recognise a row."""
-    return to_silver(with_fingerprint(comparable(bronze).distinct()))
+    return to_silver(with_fingerprint(comparable(bronze, layouts).distinct()), layouts)
 
 
 def clean_with_repeats(bronze: DataFrame) -> DataFrame:
@@ -46,9 +47,9 @@ def clean_with_repeats(bronze: DataFrame) -> DataFrame:
     return to_silver(comparable(bronze))
 
 
-def comparable(bronze: DataFrame) -> DataFrame:
+def comparable(bronze: DataFrame, layouts: Sequence[str] = ()) -> DataFrame:
     """Bronze rows under their silver names, in the form in which repeats are recognised."""
-    layouts = time_layouts(bronze.sparkSession)
+    layouts = tuple(layouts) or time_layouts(bronze.sparkSession)
     return bronze.select(*[_comparable_value(name, data_type, layouts) for name, data_type in bronze.dtypes])
 
 
@@ -64,14 +65,14 @@ def with_fingerprint(rows: DataFrame) -> DataFrame:
     return rows.withColumn(FINGERPRINT, F.unhex(F.sha2(content, 256).substr(1, 2 * FINGERPRINT_BYTES)))
 
 
-def to_silver(rows: DataFrame) -> DataFrame:
+def to_silver(rows: DataFrame, layouts: Sequence[str] = ()) -> DataFrame:
     """Type comparable rows and drop those with an implausible number."""
-    return typed(rows).where(~breaks_a_range())
+    return typed(rows, layouts).where(~breaks_a_range())
 
 
-def typed(rows: DataFrame) -> DataFrame:
+def typed(rows: DataFrame, layouts: Sequence[str] = ()) -> DataFrame:
     """Comparable rows with the silver columns and types, before the range checks."""
-    parsed = with_columns_once(rows, _numbers()).withColumns(_texts(time_layouts(rows.sparkSession)))
+    parsed = with_columns_once(rows, _numbers()).withColumns(_texts(tuple(layouts) or time_layouts(rows.sparkSession)))
     extras = [name for name in rows.columns if name not in (*SILVER_COLUMNS, "admitted_raw")]
     return parsed.withColumns(_derived_values()).select(*SILVER_COLUMNS, *map(exact_name, extras))
 
@@ -92,13 +93,13 @@ def breaks_a_range() -> Column:
     return F.greatest(*broken_ranges().values())
 
 
-def rejected_encounters(bronze: DataFrame) -> DataFrame:
+def rejected_encounters(bronze: DataFrame, layouts: Sequence[str] = ()) -> DataFrame:
     """The distinct rows that the range checks drop, each with all the rules that it breaks.
 
     Repeats break the same rules, so the checks can come first and only the few rejected rows are shuffled.
     """
     is_rejected = F.greatest(*[VALID_RANGES[name].exclude(number) for name, number in _numbers().items()])
-    rejected = typed(comparable(bronze).where(is_rejected).distinct())
+    rejected = typed(comparable(bronze, layouts).where(is_rejected).distinct(), layouts)
     failed_rules = names_of_failed(broken_ranges()).alias("failed_rules")
     return rejected.select("patient_id", "event_datetime", "department", *VALID_RANGES, failed_rules)
 

@@ -1,29 +1,27 @@
 """Encounters that silver holds more than once, because a site sent them again with something changed."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import names_of_failed
-from wardline.schemas import UNIDENTIFIED_PATIENTS
+from wardline.functions.patients import patient
 
 # What the marts and the models read from an encounter, apart from its time.
 COMPARED_FIELDS = ("gender", "age", "race", "department", "satisfaction_score", "wait_time_minutes", "admitted")
 
 
-def conflicting_versions(silver: DataFrame, unidentified: Sequence[str] = UNIDENTIFIED_PATIENTS) -> DataFrame:
+def conflicting_versions(silver: DataFrame) -> DataFrame:
     """Per identified patient and moment with several silver rows, their number and the fields that they dispute.
 
     A missing value differs from any other. Without ``conflicting_fields`` the rows differ only in how something
     was spelled, yet each of them still counts in the marts.
     """
-    patient = F.col("patient_id")
-    traceable = silver.dropna(subset=["patient_id", "event_datetime"]).where(~patient.isin(*unidentified))
+    encounter = ["patient_id", "event_datetime"]
+    traceable = silver.withColumn("patient_id", patient(F.col("patient_id"))).dropna(subset=encounter)
     # Hashes give null a value, and their fixed size lets the rows be combined without sorting them.
     differs = {name: F.min(F.xxhash64(name)) < F.max(F.xxhash64(name)) for name in COMPARED_FIELDS}
     return (
-        traceable.groupBy(patient, "event_datetime")
+        traceable.groupBy(*encounter)
         .agg(F.count("*").alias("versions"), names_of_failed(differs).alias("conflicting_fields"))
         .where(F.col("versions") > 1)
     )

@@ -8,9 +8,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from wardline.functions.time_layouts import listed_layouts
+
 BROADCAST_BYTES = "spark.wardline.broadcastBytes"
+FILES_PER_BATCH = "spark.wardline.filesPerBatch"
 HOT_KEY_ROWS = "spark.wardline.hotKeyRows"
 TIME_LAYOUTS = "spark.wardline.timeLayouts"
+VOCABULARY_BYTES = "spark.wardline.vocabularyBytes"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -30,14 +34,24 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def batch_files(spark: SparkSession) -> int:
+    """The most files that a stream takes into one batch, so that a backlog is worked off in steps."""
+    return int(spark.conf.get(FILES_PER_BATCH, "1000"))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one key's work is spread over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
 
 
 def time_layouts(spark: SparkSession) -> tuple[str, ...]:
-    """How the sites write a date and time, in order of preference. The setting separates them by commas."""
-    return tuple(spark.conf.get(TIME_LAYOUTS, "dd-MM-yyyy HH:mm").split(","))
+    """How the sites write a date and time, in order of preference."""
+    return listed_layouts(spark.conf.get(TIME_LAYOUTS, "dd-MM-yyyy HH:mm"))
+
+
+def vocabulary_bytes(spark: SparkSession) -> int:
+    """The size of a model's categories, which travel with it to every executor, above which training is refused."""
+    return int(spark.conf.get(VOCABULARY_BYTES, str(64 * 1024 * 1024)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
