@@ -1,6 +1,7 @@
 """Running totals, positions, quantiles and isotonic rates, in one slice and across many."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -8,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from wardline.operators.isotonic import isotonic_rates
 from wardline.operators.ordering import running_totals, top_rows, with_position
 from wardline.operators.quantiles import exact_quantiles
+from wardline.operators.staging import checkpoint
 
 
-def test_running_totals_with_a_hot_group_and_a_null_group(spark, any_size):
+@pytest.mark.parametrize("by_number", [False, True])
+def test_running_totals_with_a_hot_group_and_a_null_group(spark, any_size, by_number):
     chance = random.Random(3)
     groups = ["hot"] * 120 + [None] * 60 + [f"small {number % 9}" for number in range(20)]
     rows = [(group, time, chance.randrange(5), chance.randrange(100)) for time, group in enumerate(groups)]
@@ -26,7 +29,15 @@ def test_running_totals_with_a_hot_group_and_a_null_group(spark, any_size):
         sums = sum(other[2] for other in before), sum(other[2] for other in group)
         expected.append((*row, *sums, max((other[3] for other in before), default=None)))
     table = spark.createDataFrame(rows, "name string, time int, visits long, wait int")
-    assert_same_rows(running_totals(table, ["name"], [F.desc("time")], ["visits"], maxima=["wait"]), expected)
+    along = -F.col("time") if by_number else None
+    assert_same_rows(running_totals(table, ["name"], [F.desc("time")], ["visits"], ["wait"], along), expected)
+
+
+def test_totals_along_a_number_store_and_shuffle_the_rows_once(spark, as_if_large):
+    with mock.patch("wardline.operators.ordering.checkpoint", wraps=checkpoint) as storing:
+        totals = running_totals(spark.range(0, 1000, 1, 4), [], ["id"], ["id"], along=F.col("id"))
+    assert storing.call_count == plan_of(totals).count("Exchange shufflepartitionidpassthrough") == 1
+    assert_same_rows(totals, [(number, sum(range(number)), sum(range(1000))) for number in range(1000)])
 
 
 def test_positions_follow_code_points(spark, any_size):

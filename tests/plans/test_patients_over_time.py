@@ -2,11 +2,16 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from tests.building import encounter, frame
 from tests.comparing import assert_same_rows, largest_task_share
 from wardline.plans.capacity import daily_peak_waiting
+from wardline.plans.features import EXPLORATION
+from wardline.plans.leakage import split_leakage
 from wardline.plans.returns import return_survival
 from wardline.plans.utilisation import prior_utilisation
+from wardline.plans.versions import conflicting_versions
 from wardline.schemas import SILVER, UNIDENTIFIED_PATIENTS
 
 
@@ -24,7 +29,7 @@ def test_one_patient_with_all_the_encounters_is_spread_over_tasks(spark, as_if_l
 
 def test_a_visit_counts_for_as_long_as_it_was_observed(spark):
     visits = [("a", 1), ("a", 1), ("a", 3), ("b", 1), ("b", 6), ("c", 10)]
-    visits += [(UNIDENTIFIED_PATIENTS[0], day) for day in (1, 11)]
+    visits += [(UNIDENTIFIED_PATIENTS[0] + padding, day) for day in (1, 11) for padding in ("", " ")]
     silver = frame(spark, [encounter(datetime(2024, 1, day), patient_id=patient) for patient, day in visits], SILVER)
     expected = [(1, 5, 0, 1.0), (2, 4, 1, 3 / 4), (5, 3, 1, 3 / 4 * 2 / 3), (8, 1, 0, 1 / 2)]
     assert_same_rows(return_survival(silver).drop("admitted"), expected)
@@ -40,4 +45,21 @@ def test_waits_overlap_across_midnight_but_not_end_to_start(spark, any_size):
     ]
     silver = frame(spark, [encounter(at, wait_time_minutes=wait) for at, wait in waits], SILVER)
     expected = [(date(2024, 1, 1), 1, 1, waits[0][0]), (date(2024, 1, 2), 3, 2, waits[1][0])]
-    assert_same_rows(daily_peak_waiting(silver).drop("department"), expected)
+    still_waiting = (date(2024, 1, 3), 0, 1, datetime(2024, 1, 3))
+    assert_same_rows(daily_peak_waiting(silver).drop("department"), [*expected, still_waiting])
+
+
+@pytest.mark.parametrize("later_arrivals", [0, 1])
+def test_those_who_wait_past_midnight_set_the_next_peak(spark, later_arrivals):
+    rows = [encounter(datetime(2024, 1, 1, 23, 50), wait_time_minutes=60)] * 5
+    silver = frame(spark, rows + [encounter(datetime(2024, 1, 2, 10))] * later_arrivals, SILVER)
+    expected = [(5, 5, datetime(2024, 1, 1, 23, 50)), (later_arrivals, 5, datetime(2024, 1, 2))]
+    assert_same_rows(daily_peak_waiting(silver).drop("department", "event_date"), expected)
+
+
+def test_a_padded_placeholder_is_nobody_and_a_padded_id_is_the_same_patient(spark):
+    ids = [UNIDENTIFIED_PATIENTS[0] + " "] * 2 + ["PT1", "\u00a0PT1"]
+    silver = frame(spark, [encounter(patient_id=name, age=age) for age, name in enumerate(ids)], SILVER)
+    assert_same_rows(conflicting_versions(silver).drop("event_datetime"), [("PT1", 2, ["age"])])
+    leakage = split_leakage(silver.selectExpr("*", "if(age % 2 = 0, 'train', 'test') AS split"), EXPLORATION)
+    assert_same_rows(leakage, [("patient", 2, 1, 0.5), ("example", 2, 0, 0.0)])

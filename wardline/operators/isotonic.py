@@ -22,7 +22,7 @@ def isotonic_rates(
 
     ``points`` has one row per group and score.
     """
-    numbered = running_totals(points.withColumn("point", F.lit(1)), groups, ["score"], ["point"])
+    numbered = running_totals(points.withColumn("point", F.lit(1)), groups, ["score"], ["point"], along=F.col("score"))
     indexed = measure(numbered.select(*points.columns, F.col("point_before").alias("first")))
 
     span = run_length

@@ -4,14 +4,18 @@ A window puts a whole group into one task. Here the sorted rows are cut into sli
 Windows run inside the slices, and a group that crosses a cut adds what its earlier slices hold.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.operators.staging import checkpoint, partition_count
+from wardline.operators.staging import checkpoint, measure, partition_count
+from wardline.session import broadcast_bytes
 
 _SLICE = "_slice"
+_FEW_GROUPS = 8
 
 
 def running_totals(
@@ -20,17 +24,20 @@ def running_totals(
     order: Sequence[Column | str],
     sums: Sequence[str],
     maxima: Sequence[str] = (),
+    along: Column | None = None,
 ) -> DataFrame:
     """Add, to each row, aggregates over the rows that precede it in its group.
 
     Each count in ``sums`` gives ``<name>_before`` and the group's ``<name>_total``. Each column in ``maxima``
     gives ``<name>_before``, its largest earlier value. The order must be free of ties, so aggregate first.
+    If the order is that of a rising number without nulls, pass it as ``along`` to save a shuffle and a checkpoint.
     """
-    sliced = _cut_into_slices(rows, [*groups, *order])
-    slices = partition_count(sliced)
+    stored = checkpoint(rows)
     in_slice = _aggregates(Window.partitionBy(_SLICE, *groups).orderBy(*order), sums, maxima)
+    slices = partition_count(stored)
     if slices <= 1:
-        return sliced.withColumns(in_slice).drop(_SLICE)
+        return stored.withColumn(_SLICE, F.spark_partition_id()).withColumns(in_slice).drop(_SLICE)
+    sliced = _cut_by_range(stored, [*groups, *order], slices) if along is None else _cut_along(stored, along, slices)
     partial = sliced.repartitionById(slices, _SLICE).withColumns(in_slice)
     return _add_other_slices(partial, _carried_over(sliced, groups, sums, maxima), groups, sums, maxima).drop(_SLICE)
 
@@ -47,13 +54,18 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Data
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), "*")
 
 
-def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Label the rows with their range partition. Rows that came out as one partition need no cut."""
-    stored = checkpoint(rows)
-    if partition_count(stored) <= 1:
-        return stored.withColumn(_SLICE, F.spark_partition_id())
-    # The cuts come from a sample, so a checkpoint pins them.
-    return checkpoint(stored.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+def _cut_by_range(stored: DataFrame, order: Sequence[Column | str], slices: int) -> DataFrame:
+    """Label the rows with their range partition. The cuts come from a sample, so a checkpoint pins them."""
+    return checkpoint(stored.repartitionByRange(slices, *order).withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _cut_along(stored: DataFrame, number: Column, slices: int) -> DataFrame:
+    """Label the rows by the number's approximate quantiles. These cuts are constants, so nothing has to be stored."""
+    measured = stored.withColumn("_along", number.cast("double"))
+    cuts = measured.approxQuantile("_along", [part / slices for part in range(1, slices)], 0.1 / slices)
+    splits = sorted({-math.inf, math.inf, *(list(filter(math.isfinite, cuts)) or [0.0])})
+    labelled = Bucketizer(splits=splits, inputCol="_along", outputCol=_SLICE, handleInvalid="keep").transform(measured)
+    return labelled.withColumn(_SLICE, F.col(_SLICE).cast("int")).drop("_along")
 
 
 def _aggregates(window: Window, sums: Sequence[str], maxima: Sequence[str]) -> dict[str, Column]:
@@ -67,17 +79,17 @@ def _aggregates(window: Window, sums: Sequence[str], maxima: Sequence[str]) -> d
 
 
 def _carried_over(sliced: DataFrame, groups: Sequence[str], sums: Sequence[str], maxima: Sequence[str]) -> DataFrame:
-    """The aggregates across slices, for the groups that cross a cut: at most two rows per slice."""
+    """The aggregates across slices, for the groups that cross a cut. They are broadcast if they are few."""
     per_slice = sliced.groupBy(_SLICE, *groups).agg(
         *[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in maxima]
     )
     group = Window.partitionBy(*groups)
     aggregates = _aggregates(group.orderBy(_SLICE), sums, maxima)
-    return (
-        per_slice.withColumns({**aggregates, "_slices": F.count("*").over(group)})
-        .where(F.col("_slices") > 1)
-        .select(F.struct(_SLICE, *groups, *aggregates).alias("_carry"))
-    )
+    crossing = per_slice.withColumns({**aggregates, "_slices": F.count("*").over(group)}).where(F.col("_slices") > 1)
+    measured = measure(crossing.select(_SLICE, *groups, *aggregates))
+    carried = measured.rows.select(F.struct("*").alias("_carry"))
+    are_few = measured.count <= _FEW_GROUPS * partition_count(sliced)
+    return F.broadcast(carried) if are_few or measured.size_bytes <= broadcast_bytes(sliced.sparkSession) else carried
 
 
 def _add_other_slices(
@@ -91,4 +103,4 @@ def _add_other_slices(
     for name in maxima:
         combined[f"{name}_before"] = F.greatest(F.col(f"{name}_before"), carry[f"{name}_before"])
     same_part = [F.col(key).eqNullSafe(carry[key]) for key in (_SLICE, *groups)]
-    return rows.join(F.broadcast(carried), same_part, "left").withColumns(combined).drop("_carry")
+    return rows.join(carried, same_part, "left").withColumns(combined).drop("_carry")

@@ -18,7 +18,7 @@ def exact_quantiles(rows: DataFrame, groups: Sequence[str], value: str, shares:
 
 def quantiles_of_counts(counts: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
     """``exact_quantiles`` for a table with one row per group and distinct value, and its ``count``."""
-    ranked = running_totals(counts.where(F.col(value).isNotNull()), groups, [value], ["count"])
+    ranked = running_totals(counts.where(F.col(value).isNotNull()), groups, [value], ["count"], along=F.col(value))
     last_position = F.col("count_total") - 1
 
     def value_at(position: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.times import MICROS_PER_MINUTE, clock_micros
+from wardline.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, clock_micros, clock_time, next_midnight
 from wardline.operators.ordering import running_totals
 from wardline.operators.reshape import stacked
 
@@ -12,35 +12,36 @@ _ENDLESS_MICROS = 2.0**62
 
 
 def daily_peak_waiting(silver: DataFrame) -> DataFrame:
-    """Per department and day, the most patients that were waiting just after an arrival, and when that first was.
+    """Per department and day on which anyone arrives or waits, the most patients waiting at once, and when first.
 
-    A patient waits from the arrival until the end of the wait, also past midnight. Encounters without a time or
-    a wait are left out. Arrivals and departures are netted per moment and accumulated, so no two encounters are
-    ever compared.
+    A patient waits from the arrival until the end of the wait, and counts on every day that this touches, up to the
+    day after the data's last arrival. Encounters without a time or a wait are left out. Arrivals and departures are
+    netted per moment and accumulated, so no two encounters are ever compared.
     """
     timed = silver.dropna(subset=["event_datetime", "wait_time_minutes"])
-    start = clock_micros(F.col("event_datetime"))
+    start, time = clock_micros(F.col("event_datetime")), F.col("time")
     length = F.ceil(F.least(F.col("wait_time_minutes") * MICROS_PER_MINUTE, F.lit(_ENDLESS_MICROS)))
-    changes = stacked("change", {1: {"time": start}, -1: {"time": start + length}})
-
-    is_arrival = F.col("change") == 1
     moments = (
-        timed.select("department", "event_datetime", changes)
+        timed.select("department", stacked("change", {1: {"time": start}, -1: {"time": start + length}}))
         .groupBy("department", "time")
-        .agg(
-            F.sum("change").alias("net"),
-            F.count_if(is_arrival).alias("arrivals"),
-            F.max(F.when(is_arrival, F.col("event_datetime"))).alias("arrived_at"),
-        )
+        .agg(F.sum("change").alias("net"), F.count_if(F.col("change") == 1).alias("arrivals"))
     )
-    waiting = F.col("net_before") + F.col("net")
+    horizon = F.lit(timed.agg(next_midnight(F.max(start))).first()[0]).cast("long") + MICROS_PER_DAY
+
+    # Those who wait from one moment to the next are there at every midnight in between.
+    first, last = next_midnight(F.col("time_before")), F.least(time, horizon) - 1
+    midnights = F.when((F.col("net_before") > 0) & (first <= last), F.sequence(first, last, F.lit(MICROS_PER_DAY)))
+    is_moment = F.col("at") == time
+    waiting = F.col("net_before") + F.when(is_moment, F.col("net")).otherwise(0)
     return (
-        running_totals(moments, ["department"], ["time"], ["net"])
-        .where(F.col("arrivals") > 0)
-        .groupBy("department", F.col("arrived_at").cast("date").alias("event_date"))
+        running_totals(moments, ["department"], ["time"], ["net"], maxima=["time"], along=time)
+        .withColumn("at", F.explode(F.array_append(midnights.otherwise(F.array()), time)))
+        .where(F.col("at") < horizon)
+        .groupBy("department", clock_time(F.col("at")).cast("date").alias("event_date"))
         .agg(
-            F.sum("arrivals").alias("arrivals"),
+            F.sum(F.when(is_moment, F.col("arrivals")).otherwise(0)).alias("arrivals"),
             F.max(waiting).alias("peak_waiting"),
-            F.min_by("arrived_at", F.struct(-waiting, "arrived_at")).alias("peak_at"),
+            clock_time(F.min_by("at", F.struct(-waiting, "at"))).alias("peak_at"),
         )
+        .where("arrivals > 0 OR peak_waiting > 0")
     )

@@ -27,7 +27,7 @@ _SCORE_BINS = 2048
 def score_steps(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and distinct score, the ``positives`` and ``negatives`` at it, above it and in total."""
     counts = cases.groupBy(*groups, "score").agg(*class_counts())
-    return running_totals(counts, groups, [F.desc("score")], ["positives", "negatives"])
+    return running_totals(counts, groups, [F.desc("score")], ["positives", "negatives"], along=-F.col("score"))
 
 
 def ranking_quality(log: DataFrame, groups: Sequence[str] = (MODEL,)) -> DataFrame:
