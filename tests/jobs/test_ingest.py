@@ -3,15 +3,16 @@
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.building import HEADER, csv_file, deliveries, frame, message, raw
 from tests.comparing import assert_same_rows, tuples
 from tests.stopping import stopped_at
-from wardline.errors import MissingColumnsError, MissingInputError
+from wardline.errors import MalformedInputError, MissingColumnsError, MissingInputError
 from wardline.jobs import ingest
 from wardline.plans.silver import clean_encounters
-from wardline.schemas import BRONZE, DELIVERIES, FEED
+from wardline.schemas import BRONZE, DELIVERIES, FEED, SILVER_COLUMNS
 from wardline.sources.silver_table import read_silver
 
 
@@ -41,7 +42,34 @@ def test_extra_columns_pass_and_tell_rows_apart(ingest_text):
 def test_the_extra_columns_of_every_load_can_be_read(spark, ingest_text, silver_path):
     ingest_text(csv_file([raw(Site="N")]))
     ingest.merge_load(frame(spark, [raw()], BRONZE).selectExpr("*", "'urgent' AS Triage"), silver_path)
-    assert_same_rows(read_silver(spark, silver_path).select("Site", "Triage"), [("N", None), (None, "urgent")])
+    stored = read_silver(spark, silver_path, extra_columns=True)
+    assert_same_rows(stored.select("Site", "Triage"), [("N", None), (None, "urgent")])
+
+
+def test_the_standard_columns_are_found_without_opening_every_file(spark, ingest_text, tmp_path, silver_path):
+    ingest_text(csv_file([raw()]))
+    (tmp_path / "silver" / "event_year=2024" / "unreadable.parquet").write_text("Damage made up for the test")
+    assert read_silver(spark, silver_path).columns == SILVER_COLUMNS
+
+
+def test_an_unclosed_quote_stops_the_load_and_keeps_the_stored_table(spark, ingest_text, silver_path):
+    rows = [raw(patient_id=f"PT{number}") for number in range(1000)]
+    ingest_text(csv_file(rows))
+    with pytest.raises(MalformedInputError, match="never closed in .*export.csv"):
+        ingest_text(csv_file(rows).replace("PT10,", '"PT10,'))
+    assert read_silver(spark, silver_path).count() == 1000
+
+
+def test_times_that_the_layouts_cannot_read_are_reported(spark, ingest_text, tmp_path, silver_path, caplog):
+    times = ["2024-03-04T09:30", "3/4/2024 9:30", "N/A"]
+    rows = [raw(patient_age=str(age), merged=time, patient_admission_date=None) for age, time in enumerate(times)]
+    with caplog.at_level(logging.INFO, "wardline"):
+        ingest_text(csv_file(rows))
+        assert ("wardline.jobs.ingest", logging.WARNING, "3 rows have no event time") in caplog.record_tuples
+        ingest.ingest_export(spark, str(tmp_path / "export.csv"), silver_path, layouts=["M/d/yyyy H:mm"])
+    assert "2 rows have no event time" in caplog.text
+    assert "merged: 1 read, 1 missing, 1 unreadable" in caplog.text
+    assert "date plus time: 0 read, 3 missing, 0 unreadable" in caplog.text
 
 
 def test_a_rerun_replaces_every_year_and_reports_the_labels(ingest_text, caplog):
@@ -113,10 +141,18 @@ def test_deliveries_are_audited_and_loaded_once_even_after_a_stop(spark, tmp_pat
         (4, "bad_header", "unreadable file", HEADER.split(","), 0, 0, 0),
     ]
     assert_same_rows(ingest.read_audit(spark, audit_path).drop("file_name"), expected)
-    stored = tuples(read_silver(spark, silver_path).selectExpr("file_id", "inline(extra_columns)"))
+    stored = tuples(read_silver(spark, silver_path, extra_columns=True).selectExpr("file_id", "inline(extra_columns)"))
     assert sorted(stored) == [(0, "Site", "N"), (0, "Site", "S"), (1, "Site", "N"), (1, "Site", "S")]
 
 
+def test_a_delivery_is_read_once_for_silver_and_the_audit(spark, tmp_path, silver_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda content: reads.add(1) or content)("content")
+    files = frame(spark, deliveries([csv_file([raw()])]), DELIVERIES).withColumn("content", counted)
+    ingest.ingest_deliveries(files, silver_path, str(tmp_path / "audit"))
+    assert (read_silver(spark, silver_path).count(), reads.value) == (1, 1)
+
+
 def test_a_rerun_replaces_the_quarantine(spark, tmp_path):
     for age in ("-1", "130"):
         bronze = frame(spark, [raw(patient_age=age)], BRONZE)

@@ -1,12 +1,13 @@
 """Building, serving, updating and exploring stored tables."""
 
 import json
+import re
 from datetime import date, datetime
 
 import pytest
 
 from tests.building import csv_file, encounter, frame, raw, write_table
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, plan_of, tuples
 from tests.stopping import stopped_at
 from wardline.errors import MissingColumnsError, MissingInputError, UnknownNameError
 from wardline.jobs import explore, incremental, training, warehouse
@@ -45,6 +46,13 @@ def test_the_tables_can_be_queried_by_name(spark, silver_path, gold_path):
     assert spark.table("silver_encounters").count() == 4
 
 
+def test_a_query_on_one_year_of_the_fact_reads_only_that_year(spark, silver_path, gold_path):
+    warehouse.build_gold(spark, silver_path, gold_path, database="by_year")
+    one_year = spark.sql("SELECT * FROM by_year.fact_encounter WHERE event_year = 2024")
+    assert re.search(r"PartitionFilters: \[[^]]*= 2024", plan_of(one_year))
+    assert one_year.count() == 3
+
+
 def test_a_rebuild_leaves_nothing_of_an_earlier_or_a_stopped_one(spark, tmp_path, silver_path, gold_path):
     warehouse.build_gold(spark, silver_path, gold_path)
     shrunk = write_table(tmp_path / "shrunk.parquet", [encounter()], SILVER)

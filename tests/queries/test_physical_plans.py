@@ -49,7 +49,7 @@ def test_scans_read_only_the_columns_in_use(plan, name, columns):
 
 def test_only_the_records_of_large_files_are_shuffled(plan):
     _, below_the_shuffle = plan("csv_records_read").split("Exchange")
-    assert re.search(r"Filter .*octet_length\(content#\d+\) >.*\n.*FileScan", below_the_shuffle)
+    assert re.search(r"Filter .*is_large#\d+.*\n.*Scan", below_the_shuffle)
 
 
 def test_filters_reach_the_scan(plan):

@@ -1,38 +1,46 @@
 """Loading raw encounters into the silver table."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.operators.joins import lookup_join
 from wardline.plans import deliveries as delivered
-from wardline.plans import exploration, silver
+from wardline.plans import quality, silver
 from wardline.schemas import BRONZE_COLUMNS, DELIVERY_AUDIT
 from wardline.sources import outputs
 from wardline.sources.csv_export import read_export
-from wardline.sources.silver_table import add_to_silver, read_silver, replace_silver
+from wardline.sources.silver_table import add_to_silver, replace_silver
 from wardline.sources.tables import read_or_empty, replace_table
 
 logger = logging.getLogger(__name__)
 
 
-def ingest_export(spark: SparkSession, export_path: str, silver_path: str, export_format: str = "csv") -> DataFrame:
-    """Replace the silver table with the cleaned export, report its label counts, and return it as stored.
+def ingest_export(
+    spark: SparkSession, export_path: str, silver_path: str, export_format: str = "csv", layouts: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the silver table with the cleaned export, report its labels and undated rows, and return it as stored.
 
-    A missing export or missing columns stop the job before anything is written.
+    A missing or malformed export stops the job before anything is written. Time ``layouts`` take the place of the
+    session's, and how well they fit the export is then reported too, at the cost of another scan.
     """
     outputs.require_apart(spark, silver_path, export_path)
-    replace_silver(silver.clean_for_storage(read_export(spark, export_path, export_format)), silver_path)
-    stored = read_silver(spark, silver_path)
-    labels = dict(exploration.label_counts(stored).collect())
-    counts = [labels.get(label, 0) for label in (1, 0, None)]
+    bronze = read_export(spark, export_path, export_format)
+    stored = replace_silver(silver.clean_for_storage(bronze, layouts), silver_path)
+    labels = [F.count_if(F.col("admitted").eqNullSafe(label)) for label in (1, 0, None)]
+    *counts, undated = stored.agg(*labels, F.count_if(F.col("event_date").isNull())).first()
     logger.info("Wrote %d silver rows: %d admitted, %d not admitted, %d unlabelled", sum(counts), *counts)
+    logger.log(logging.WARNING if 2 * undated > sum(counts) else logging.INFO, "%d rows have no event time", undated)
+    for line in quality.time_readability(bronze, layouts).collect() if layouts else []:
+        logger.info("Times in %s: %d read, %d missing, %d unreadable", *line)
     return stored
 
 
-def quarantine_rejected(bronze: DataFrame, quarantine_path: str) -> DataFrame:
+def quarantine_rejected(bronze: DataFrame, quarantine_path: str, layouts: Sequence[str] = ()) -> DataFrame:
     """Replace the quarantine table with the rows that the range checks drop, and return it as stored."""
-    return replace_table(silver.rejected_encounters(bronze), quarantine_path)
+    return replace_table(silver.rejected_encounters(bronze, layouts), quarantine_path)
 
 
 def merge_load(bronze: DataFrame, silver_path: str) -> None:
@@ -53,8 +61,9 @@ def ingest_deliveries(deliveries: DataFrame, silver_path: str, audit_path: str)
     audited = read_audit(deliveries.sparkSession, audit_path).select("file_id")
     repeats = deliveries.select("file_id").join(audited, "file_id", "semi")
     pending = lookup_join(deliveries, repeats, ["file_id"], "anti") if audited.inputFiles() else deliveries
-    cleaned = add_to_silver(delivered.clean_deliveries(pending), silver_path, source_id="file_id")
-    delivered.audit(pending, cleaned).write.mode("append").parquet(audit_path)
+    judged = delivered.judge(pending)
+    cleaned = add_to_silver(delivered.clean_deliveries(judged), silver_path, source_id="file_id")
+    delivered.audit(judged, cleaned).write.mode("append").parquet(audit_path)
 
 
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardline.functions import csv_text
 from wardline.functions.text import null_if_marker
 from wardline.operators.reshape import with_columns_once
+from wardline.operators.staging import checkpoint
 from wardline.plans.silver import clean_for_storage
 from wardline.schemas import BRONZE_COLUMNS, REQUIRED_HEADERS
 
@@ -32,24 +33,32 @@ def header_check(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def judge(deliveries: DataFrame) -> DataFrame:
+    """Each file's ``records``, the header first, and any ``reason`` for refusing it. Its content is read only here."""
+    files = with_columns_once(_with_header(deliveries), {"records": csv_text.records(F.col("content"))})
+    verdicts = {"reason": _reason(), "is_large": F.octet_length("content") > _LARGE_FILE_BYTES}
+    return checkpoint(files.withColumns(verdicts).drop("content"))
+
+
 def bronze_records(deliveries: DataFrame) -> DataFrame:
     """The accepted files' records as bronze rows, numbered from 1 within each file."""
     values = [null_if_marker(value).alias(name) for name, value in _required_values().items()]
-    return _records(deliveries).select("file_id", (F.col("index").cast("long") + 1).alias("record_no"), *values)
+    record_no = (F.col("index").cast("long") + 1).alias("record_no")
+    return _records(judge(deliveries)).select("file_id", record_no, *values)
 
 
-def clean_deliveries(deliveries: DataFrame) -> DataFrame:
+def clean_deliveries(judged: DataFrame) -> DataFrame:
     """The accepted files' silver rows, with ``file_id`` and the names and values of any ``extra_columns``."""
-    bronze = _records(deliveries).withColumns({**_required_values(), "extra_columns": _extra_values()})
+    bronze = _records(judged).withColumns({**_required_values(), "extra_columns": _extra_values()})
     return clean_for_storage(bronze.select("file_id", *BRONZE_COLUMNS, "extra_columns"))
 
 
-def audit(deliveries: DataFrame, silver: DataFrame) -> DataFrame:
+def audit(judged: DataFrame, silver: DataFrame) -> DataFrame:
     """One line per delivery: whether and why it was refused, and how many records and silver rows it gave."""
     is_accepted = F.col("reason").isNull()
     status = F.when(is_accepted, LOADED).when(F.size("missing_columns") > 0, BAD_HEADER).otherwise(MALFORMED)
     records = F.when(is_accepted, F.size("records") - 1).cast("long")
-    files = _judged(deliveries).select(
+    files = judged.select(
         "file_id", "file_name", status.alias("status"), "reason", "missing_columns", records.alias("records")
     )
     yields = silver.groupBy("file_id").agg(
@@ -63,21 +72,15 @@ def _with_header(deliveries: DataFrame) -> DataFrame:
     return files.withColumn("missing_columns", F.array_except(F.lit(REQUIRED_HEADERS), "header"))
 
 
-def _judged(deliveries: DataFrame) -> DataFrame:
-    """Add each file's ``records``, the header first, and the ``reason`` for refusing it, if there is one."""
-    files = with_columns_once(_with_header(deliveries), {"records": csv_text.records(F.col("content"))})
-    return files.withColumn("reason", _reason())
-
-
-def _records(deliveries: DataFrame) -> DataFrame:
+def _records(judged: DataFrame) -> DataFrame:
     """One row per data record of the accepted files. Where each column stands is worked out once per file."""
     data_records = F.when(F.col("reason").isNull(), F.slice("records", 2, F.size("records")))
-    files = _judged(deliveries).select(
+    files = judged.select(
         "file_id",
         "header",
         _positions().alias("positions"),
         F.array_except(F.sequence(F.lit(0), F.size("header") - 1), _positions()).alias("extra_positions"),
-        (F.octet_length("content") > _LARGE_FILE_BYTES).alias("is_large"),
+        "is_large",
         data_records.alias("data_records"),
     )
     exploded = files.select("*", F.posexplode_outer("data_records").alias("index", "record"))

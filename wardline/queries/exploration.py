@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.jobs.explore import explore
 from wardline.plans import capacity, case_mix, exploration, forecast, reports, returns, utilisation
 from wardline.queries import sql
-from wardline.schemas import UNIDENTIFIED_PATIENTS
 from wardline.sources.scratch import scratch_folder
 from wardline.sources.tables import HISTORY
 
@@ -86,8 +85,8 @@ def prior_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETURN_VISIT_SURVIVAL_SQL = f"""
 WITH visits AS (
-    SELECT patient_id, event_date, max(admitted) AS admitted FROM encounter_history
-    WHERE patient_id NOT IN {list(UNIDENTIFIED_PATIENTS)} AND event_date IS NOT NULL
+    SELECT {sql.PATIENT} AS patient_id, event_date, max(admitted) AS admitted FROM encounter_history
+    WHERE {sql.PATIENT} IS NOT NULL AND event_date IS NOT NULL
     GROUP BY ALL),
 spells AS (
     SELECT visit.admitted, later.event_date AS return_date,
@@ -111,12 +110,19 @@ WITH waits AS (
     SELECT department, event_datetime, epoch_us(event_datetime) AS arrival,
         arrival + ceil(least(wait_time_minutes * 60e6, 1e18))::BIGINT AS departure
     FROM encounter_history WHERE event_datetime IS NOT NULL AND wait_time_minutes IS NOT NULL),
+midnights AS (
+    SELECT DISTINCT department, unnest(range(
+        event_datetime::DATE + INTERVAL 1 DAY,
+        least(make_timestamp(departure), (SELECT max(event_datetime)::DATE + INTERVAL 2 DAY FROM waits)),
+        INTERVAL 1 DAY))
+    FROM waits),
 seen AS (
     SELECT *, (SELECT count(*) FROM waits AS other WHERE other.department = own.department
-               AND other.arrival <= own.arrival AND own.arrival < other.departure) AS waiting
-    FROM waits AS own)
-SELECT department, event_datetime::DATE AS event_date, count(*) AS arrivals, max(waiting) AS peak_waiting,
-    first(event_datetime ORDER BY waiting DESC, event_datetime) AS peak_at
+               AND other.arrival <= epoch_us(moment) AND epoch_us(moment) < other.departure) AS waiting
+    FROM (SELECT department, event_datetime AS moment, true AS arrives FROM waits
+          UNION ALL SELECT *, false FROM midnights) AS own)
+SELECT department, moment::DATE AS event_date, count(*) FILTER (arrives) AS arrivals, max(waiting) AS peak_waiting,
+    first(moment ORDER BY waiting DESC, moment) AS peak_at
 FROM seen
 GROUP BY ALL"""
 

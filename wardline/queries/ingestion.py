@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.time_layouts import COMMON_LAYOUTS
 from wardline.functions.times import clock_micros
 from wardline.jobs import ingest
 from wardline.plans import deliveries, quality, silver, versions
 from wardline.queries import sql
-from wardline.schemas import BRONZE_COLUMNS, DELIVERED_SILVER, SILVER_COLUMNS, UNIDENTIFIED_PATIENTS
+from wardline.schemas import BRONZE_COLUMNS, DELIVERED_SILVER, SILVER_COLUMNS
 from wardline.sources.scratch import scratch_folder
 from wardline.sources.silver_table import read_silver
 from wardline.sources.tables import DELIVERIES, FEED, RAW, read_or_empty
@@ -20,6 +21,14 @@ def silver_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean_encounters(RAW.read(spark, data_dir))
 
 
+INGEST_MIXED_TIME_LAYOUTS_SQL = f"FROM {sql.cleaned('encounters_raw', sql.common_time)}"
+
+
+def ingest_mixed_time_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored silver table of an export whose times come in any of the ordinary layouts."""
+    return ingest.ingest_export(spark, RAW.path(data_dir), scratch_folder(spark, "silver"), "parquet", COMMON_LAYOUTS)
+
+
 MERGE_FEED_INTO_SILVER_SQL = f"FROM {sql.cleaned(f'(FROM encounters_raw UNION ALL FROM {sql.FEED_ROWS})')}"
 
 
@@ -34,11 +43,11 @@ def merge_feed_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _DISPUTED = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in versions.COMPARED_FIELDS)
 CONFLICTING_ENCOUNTERS_SQL = f"""
-SELECT patient_id, event_datetime, count(*) AS versions,
+SELECT {sql.PATIENT} AS patient_id, event_datetime, count(*) AS versions,
     list_filter([{_DISPUTED}], lambda name: name IS NOT NULL) AS conflicting_fields
 {MERGE_FEED_INTO_SILVER_SQL}
-WHERE patient_id NOT IN {list(UNIDENTIFIED_PATIENTS)} AND event_datetime IS NOT NULL
-GROUP BY patient_id, event_datetime HAVING versions > 1"""
+WHERE {sql.PATIENT} IS NOT NULL AND event_datetime IS NOT NULL
+GROUP BY 1, 2 HAVING versions > 1"""
 
 
 def conflicting_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

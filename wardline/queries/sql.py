@@ -1,7 +1,9 @@
 """Building blocks of the DuckDB statements that stand beside the queries."""
 
+from collections.abc import Callable
+
 from wardline.functions.text import MISSING_MARKERS
-from wardline.schemas import BRONZE_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
+from wardline.schemas import BRONZE_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS, UNIDENTIFIED_PATIENTS
 
 MARKERS = "(" + ", ".join(f"'{marker}'" for marker in MISSING_MARKERS) + ")"
 
@@ -45,6 +47,9 @@ def stripped(text: str) -> str:
     return rf"regexp_replace({text}, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')"
 
 
+PATIENT = f"if({stripped('patient_id')} IN {['', *UNIDENTIFIED_PATIENTS]}, NULL, {stripped('patient_id')})"
+
+
 def number(text: str) -> str:
     """The finite decimal number that the text spells."""
     spelled = rf"regexp_extract({text}, '^[ \t-\r]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[ \t-\r]*$', 1)"
@@ -57,20 +62,37 @@ def minute(text: str) -> str:
     return f"if(strftime({time}, '%d-%m-%Y %H:%M') = {text} AND year({time}) > 0, {time}, NULL)"
 
 
-def copies(bronze: str) -> str:
+def common_time(text: str) -> str:
+    """The time that the text spells in any of the ordinary layouts."""
+    clock = r"(?: +|t)(\d\d?:[0-5]\d(?::[0-5]\d)?|(?:0?[1-9]|1[0-2]):[0-5]\d(?::[0-5]\d)? ?[ap]m)"
+
+    def part(shape: str, group: int) -> str:
+        return f"regexp_extract(lower({stripped(text)}), '^({shape}){clock}$', {group})"
+
+    dates = {
+        r"\d{4}[-/]\d\d?[-/]\d\d?": ["%Y-%m-%d", "%Y/%m/%d"],
+        r"\d\d?[-/]\d\d?[-/]\d{4}": ["%d-%m-%Y", "%d/%m/%Y", "%m-%d-%Y", "%m/%d/%Y"],
+        r"\d\d? [a-z]+ \d{4}|[a-z]+ \d\d?, \d{4}": ["%d %B %Y", "%d %b %Y", "%B %d, %Y", "%b %d, %Y"],
+    }
+    days = ", ".join(f"try_strptime({part(shape, 1)}, '{form}')" for shape, forms in dates.items() for form in forms)
+    time = f"try_strptime(replace({part('.*?', 2)}, ' ', ''), ['%H:%M', '%H:%M:%S', '%I:%M%p', '%I:%M:%S%p'])"
+    return f"list_filter([coalesce({days})::DATE + {time}::TIME], lambda moment: year(moment) > 0)[1]"
+
+
+def copies(bronze: str, time: Callable[[str], str] = minute) -> str:
     """The distinct comparable rows of a bronze table, with their number of copies."""
     columns = ", ".join(
-        f"{(minute if column.bronze == 'merged' else unmarked)(column.bronze)} AS {column.silver}"
+        f"{(time if column.bronze == 'merged' else unmarked)(column.bronze)} AS {column.silver}"
         for column in RAW_COLUMNS
     )
     return f"(SELECT *, count(*) AS copies FROM (SELECT {columns} FROM {bronze}) GROUP BY ALL)"
 
 
-def typed(bronze: str) -> str:
+def typed(bronze: str, time: Callable[[str], str] = minute) -> str:
     """The distinct rows of a bronze table with silver's columns, before the range checks."""
     numbers = ", ".join(f"{number(name)} AS {name}" for name in ("age", "satisfaction_score", "wait_time_minutes"))
     texts = ", ".join(f"coalesce({stripped(name)}, 'nan') AS {name}" for name in ("gender", "race", "department"))
-    arrival = minute("(admission_date || ' ' || admission_time)")
+    arrival = time("(admission_date || ' ' || admission_time)")
     return f"""(
     SELECT *, coalesce(merged_datetime, arrival_datetime) AS event_datetime, event_datetime::DATE AS event_date,
         hour(event_datetime)::INT AS event_hour, (isodow(event_datetime) - 1)::INT AS event_dayofweek,
@@ -79,12 +101,12 @@ def typed(bronze: str) -> str:
              WHEN flag IN ('not admission', '0', 'false', 'no') THEN 0 END AS admitted
     FROM (SELECT * REPLACE ({numbers}, {texts}), {arrival} AS arrival_datetime,
               lower({stripped("admitted_raw")}) AS flag
-          FROM {copies(bronze)}))"""
+          FROM {copies(bronze, time)}))"""
 
 
-def cleaned(bronze: str) -> str:
+def cleaned(bronze: str, time: Callable[[str], str] = minute) -> str:
     """The silver rows of a bronze table."""
-    return f"(SELECT {', '.join(SILVER_COLUMNS)} FROM {typed(bronze)} WHERE NOT {OUT_OF_RANGE})"
+    return f"(SELECT {', '.join(SILVER_COLUMNS)} FROM {typed(bronze, time)} WHERE NOT {OUT_OF_RANGE})"
 
 
 def with_department_id(silver: str) -> str:

@@ -1,9 +1,11 @@
 """Delivered CSV files, as a table with one row per file."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.schemas import DELIVERIES
+from wardline.session import batch_files
 from wardline.sources import paths
 from wardline.sources.tables import read_table
 
@@ -22,15 +24,25 @@ def read_deliveries(spark: SparkSession, location: str, delivery_format: str = "
     if delivery_format == "parquet":
         return read_table(spark, location, DELIVERIES, "Delivery table")
     paths.require(spark, location, "Delivery folder")
-    return _as_deliveries(spark.read.load(location, **_WHOLE_FILES))
+    return _as_deliveries(spark.read.load(location, **_WHOLE_FILES)).union(empty_deliveries(spark, location))
 
 
 def stream_deliveries(spark: SparkSession, location: str, delivery_format: str = "csv") -> DataFrame:
-    """``read_deliveries`` as a stream of the files that land at the location."""
+    """``read_deliveries`` as a stream of the files that land at the location, apart from ``empty_deliveries``."""
     paths.require(spark, location, "Delivery folder")
+    reader = spark.readStream.option("maxFilesPerTrigger", batch_files(spark))
     if delivery_format == "parquet":
-        return spark.readStream.schema(DELIVERIES).parquet(location)
-    return _as_deliveries(spark.readStream.load(location, **_WHOLE_FILES))
+        return reader.schema(DELIVERIES).parquet(location)
+    return _as_deliveries(reader.load(location, **_WHOLE_FILES))
+
+
+def empty_deliveries(spark: SparkSession, location: str) -> DataFrame:
+    """The folder's CSV files of zero bytes, which Spark lists but gives no row. No file is opened."""
+    files = spark.read.load(location, **_WHOLE_FILES)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    path = F.url_decode(F.replace(F.regexp_replace("uri", ":///", ":/"), F.lit("+"), F.lit("%2B")))
+    unread = listed.select(path.alias("path")).join(files.select("path"), "path", "anti")
+    return _as_deliveries(unread.withColumns({"modificationTime": F.lit(None), "content": F.lit("")}))
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:

@@ -24,13 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
     elif not current:
         if not context.master.startswith("local"):
             raise SettingError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardline-"))
+        context.setCheckpointDir(_until_exit(spark, tempfile.mkdtemp(prefix="wardline-")))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new, empty folder in the shared folder. It is removed when the application ends."""
-    location = paths.join(shared_folder(spark), f"{purpose}_{uuid.uuid4().hex}")
+    return _until_exit(spark, paths.join(shared_folder(spark), f"{purpose}_{uuid.uuid4().hex}"))
+
+
+def _until_exit(spark: SparkSession, location: str) -> str:
     file_system, path = paths.resolve(spark, location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardline.functions.times import month_start
 from wardline.operators.joins import unseen
 from wardline.operators.staging import BYTES_PER_VALUE, checkpoint
-from wardline.schemas import FINGERPRINT, FINGERPRINT_BYTES, SILVER, YEAR
+from wardline.schemas import FINGERPRINT, FINGERPRINT_BYTES, SILVER, SILVER_COLUMNS, YEAR
 from wardline.sources import outputs, paths
 from wardline.sources.tables import read_table, replace_table, require_columns
 
@@ -19,19 +19,20 @@ _ANY_DATA_FILE = "{*,*=*/*}.parquet"
 _BYTES_PER_KEY = FINGERPRINT_BYTES + BYTES_PER_VALUE
 
 
-def read_silver(spark: SparkSession, location: str) -> DataFrame:
-    """The encounters of any silver table, with every load's extra columns but without the bookkeeping ones."""
-    return read_table(spark, location, SILVER, _DESCRIPTION, mergeSchema=True).drop(FINGERPRINT, YEAR)
+def read_silver(spark: SparkSession, location: str, extra_columns: bool = False) -> DataFrame:
+    """The encounters of any silver table. Finding every load's ``extra_columns`` means opening all of its files."""
+    table = read_table(spark, location, SILVER, _DESCRIPTION, mergeSchema=extra_columns)
+    return table.drop(FINGERPRINT, YEAR) if extra_columns else table.select(*SILVER_COLUMNS)
 
 
-def with_year(rows: DataFrame) -> DataFrame:
-    """Add the partition in which each silver row is stored; 0 for undated rows."""
-    return rows.withColumn(YEAR, F.zeroifnull(F.year("event_date")))
+def with_year(rows: DataFrame, date: str = "event_date") -> DataFrame:
+    """Add the partition in which each encounter is stored; 0 for undated ones."""
+    return rows.withColumn(YEAR, F.zeroifnull(F.year(date)))
 
 
-def replace_silver(rows: DataFrame, location: str) -> None:
-    """Store fingerprinted silver rows in place of any earlier table."""
-    replace_table(_in_file_order(with_year(rows)), location, [YEAR])
+def replace_silver(rows: DataFrame, location: str) -> DataFrame:
+    """Store silver rows in place of any earlier table, and return them as stored, without the bookkeeping columns."""
+    return replace_table(_in_file_order(with_year(rows)), location, [YEAR]).drop(FINGERPRINT, YEAR)
 
 
 def add_to_silver(rows: DataFrame, location: str, source_id: str | None = None) -> DataFrame:

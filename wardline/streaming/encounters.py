@@ -7,6 +7,7 @@ from wardline.functions.times import year_month
 from wardline.jobs.ingest import ingest_deliveries, read_audit
 from wardline.plans import gold, reports, silver
 from wardline.schemas import BRONZE_COLUMNS, FINGERPRINT, YEAR
+from wardline.sources.deliveries import empty_deliveries
 from wardline.sources.silver_table import with_year
 from wardline.streaming.repeats import first_arrivals
 from wardline.streaming.sinks import Run, StreamJob, append_to, state_on_disk, upsert_into
@@ -20,9 +21,17 @@ def ingest_feed(feed: DataFrame, silver_path: str, run: Run) -> StreamJob:
         return append_to(with_year(_clean(feed)), silver_path, run, [YEAR])
 
 
-def ingest_files(deliveries: DataFrame, silver_path: str, audit_path: str, run: Run) -> StreamJob:
-    """Load delivered CSV files into silver as they land. The job's table is the audit."""
-    writer = deliveries.writeStream.foreachBatch(lambda batch, _: ingest_deliveries(batch, silver_path, audit_path))
+def ingest_files(deliveries: DataFrame, silver_path: str, audit_path: str, run: Run, folder: str = "") -> StreamJob:
+    """Load delivered CSV files into silver as they land. The job's table is the audit.
+
+    Name the ``folder`` of files that the stream follows to have those of zero bytes audited too.
+    """
+
+    def ingest(batch: DataFrame, _: int) -> None:
+        arrived = batch.union(empty_deliveries(batch.sparkSession, folder)) if folder else batch
+        ingest_deliveries(arrived, silver_path, audit_path)
+
+    writer = deliveries.writeStream.foreachBatch(ingest)
     return StreamJob([run.start(writer)], lambda: read_audit(deliveries.sparkSession, audit_path))
 
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardline.session import batch_files
 from wardline.sources import paths
 from wardline.sources.scratch import scratch_folder
 from wardline.sources.tables import InputTable
@@ -17,8 +18,8 @@ def read_stream(
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder."""
     paths.require(spark, location, "Stream source")
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**options).parquet(location)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or batch_files(spark))
+    return reader.schema(schema).parquet(location)
 
 
 def replay(spark: SparkSession, table: InputTable, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
