@@ -1,5 +1,7 @@
 """Encoding and learning, on small generated rows with a known answer."""
 
+from itertools import permutations, product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,12 +15,12 @@ from wardline.errors import MissingInputError, TrainingError
 from wardline.models import store
 from wardline.models.admission import PROBABILITY, fit_model
 from wardline.models.encoding import FEATURES, encoded_terms, fit_encoder
-from wardline.models.examples import Examples
 from wardline.models.explain import odds_ratios
 from wardline.models.learners import Boosting, Forest, Logistic
-from wardline.operators.splits import class_sizes
+from wardline.models.shapley import feature_effects
 from wardline.plans.features import FeatureSet, value_counts
 from wardline.schemas import DEPARTMENTS
+from wardline.session import VOCABULARY_BYTES
 
 AGE_AND_WARD = FeatureSet(columns=("age", "ward"), categorical=("ward",))
 SCHEMA = "age double, ward string, admitted int"
@@ -48,7 +50,7 @@ def test_gaps_are_filled_from_the_train_rows_and_unseen_categories_set_nothing(s
     assert_same_rows(vectors, [(1, [2.5, 1.0, 0.0]), (2, [7.0, 0.0, 1.0]), (3, [7.0, 0.0, 0.0])])
 
 
-@pytest.mark.parametrize("learner", [Forest(trees=12), Forest(trees=12, shards=4), Boosting(trees=4), Logistic()])
+@pytest.mark.parametrize("learner", [Forest(trees=12), Boosting(trees=4), Logistic()])
 def test_each_learner_ranks_rows_that_it_has_not_seen(spark, train, people, learner):
     model = fit_model(train, AGE_AND_WARD, learner)
     scored = model.score(spark.createDataFrame(people[2000:], SCHEMA)).toPandas()
@@ -61,36 +63,40 @@ def test_rows_of_one_class_without_a_known_age_still_give_a_model(spark, learner
     assert_same_rows(fit_model(rows, AGE_AND_WARD, learner).score(rows).select("admitted_prediction"), [(1,)] * 15)
 
 
-def test_thousands_of_rare_categories_do_not_swamp_the_forest(spark, people):
+def test_a_thousand_rare_categories_each_get_an_indicator(spark, people, configure):
     noisy = people.assign(ward=people.ward.where(people.ward == "a", "note " + people.index.astype(str)))
-    model = fit_model(spark.createDataFrame(noisy[:2000], SCHEMA), AGE_AND_WARD, Forest(trees=120))
+    rows = spark.createDataFrame(noisy[:2000], SCHEMA)
+    model = fit_model(rows, AGE_AND_WARD, Forest(trees=120))
     scored = model.score(spark.createDataFrame(noisy[2000:], SCHEMA)).toPandas()
-    rare = noisy[:2000].ward.nunique() - Forest.max_indicators
-    assert len(model.terms) == 1 + Forest.max_indicators + rare.bit_length()
+    assert len(model.terms) > 1000
+    assert model.terms == [("age", None), *(("ward", ward) for ward in sorted(set(noisy[:2000].ward)))]
     assert brute_force.roc_auc(scored.admitted, scored[PROBABILITY]) > 0.85
 
+    configure({VOCABULARY_BYTES: "1000"})
+    with pytest.raises(TrainingError, match=VOCABULARY_BYTES):
+        fit_model(rows, AGE_AND_WARD, Forest())
+
 
-def test_categories_without_an_indicator_differ_from_each_other_and_from_unseen_ones(spark):
-    wards = FeatureSet(columns=("ward", "site"), categorical=("ward", "site"))
-    rows = spark.createDataFrame([("usual", "north")] * 3 + [(name, "south") for name in "ab"], wards.columns)
-    rows = rows.union(spark.createDataFrame([(name, "north") for name in awkward.DEPARTMENTS], wards.columns))
-    encoder = fit_encoder(value_counts(rows, wards), wards, max_indicators=2)
-    bits = [*[("ward", None)] * 5, ("site", None)]
-    assert encoded_terms(encoder.stages) == [("ward", "usual"), ("site", "north"), *bits]
+def test_effects_are_the_mean_gain_over_all_orders_of_the_features(spark, people, any_size):
+    features = FeatureSet(columns=("age", "ward", "wait"), categorical=("ward",))
+    waiting = spark.createDataFrame(people.assign(wait=people.admitted + people.index % 3))
+    model = fit_model(waiting, features, Forest(trees=6, max_depth=4))
+    asked, baseline = [(90.0, "a", 3), (90.0, "a", 3), (20.0, "new", 1), (None, "b", 0)], (None, "b", 1)
+    variants = {tuple(row) for own in asked for row in product(*zip(baseline, own))}
+    schema = "age double, ward string, wait long"
+    worth = {row[:3]: row[3] for row in tuples(model.score(spark.createDataFrame(variants, schema)))}
 
-    new_rows = rows.union(spark.createDataFrame([("unseen", "north"), ("unseen", "east")], wards.columns)).distinct()
-    vectors = tuples(encoder.transform(new_rows).select("ward", "site", vector_to_array(F.col(FEATURES))))
-    assert len({tuple(vector) for *_, vector in vectors}) == len(vectors)
-    assert ("unseen", "east", [0.0] * 8) in vectors
+    def effect(own, feature):
+        def value(known):
+            return worth[tuple(own[at] if at in known else baseline[at] for at in range(3))]
 
+        befores = [order[: order.index(feature)] for order in permutations(range(3))]
+        return pytest.approx(np.mean([value([*before, feature]) - value(before) for before in befores]))
 
-def test_a_saved_forest_has_learned_from_categories_without_an_indicator(spark, tmp_path):
-    labels = {"a": 0, "b": 1, "c": 0, "d": 0, "e": 1}
-    rows = spark.createDataFrame([(None, ward, admitted) for ward, admitted in labels.items()] * 30, SCHEMA)
-    model = fit_model(rows, AGE_AND_WARD, Forest(trees=30, max_indicators=1))
-    store.save_model(model, spark.createDataFrame([], DEPARTMENTS), str(tmp_path))
-    scored = store.load_model(spark, str(tmp_path)).model.score(rows.distinct())
-    assert_same_rows(scored.select("ward", "admitted_prediction"), labels.items())
+    rows = spark.createDataFrame([(*own, key) for key, own in enumerate(asked)], f"{schema}, key long")
+    effects = feature_effects(model, rows, features, "key", {"ward": "b", "wait": 1})
+    for (_, *found), own in zip(sorted(tuples(effects)), asked, strict=True):
+        assert found == [worth[own], worth[baseline], *(effect(own, feature) for feature in range(3))]
 
 
 def test_no_rows_give_no_model(train):
@@ -103,18 +109,16 @@ def test_both_classes_weigh_the_same_in_the_forest(train):
     assert stumps.score(train).first()[PROBABILITY] == pytest.approx(0.5, abs=0.02)
 
 
-def test_shards_hold_every_row_once(train):
-    encoder = fit_encoder(value_counts(train, AGE_AND_WARD), AGE_AND_WARD)
-    examples = Examples(train, encoder, *class_sizes(train, "admitted"))
-    columns = vector_to_array(F.col(FEATURES)), "admitted"
-    shards = [tuples(shard.select(*columns)) for shard in examples.shuffled_vectors(3)]
-    assert all(550 < len(shard) < 800 for shard in shards)
-    assert_same_rows(examples.vectors().select(*columns), sum(shards, []))
+def test_every_tree_draws_from_all_of_many_rows(spark):
+    rows = spark.range(40_000).selectExpr("double(id % 100) AS age", "'a' AS ward", "int(id % 2) AS admitted")
+    model = fit_model(rows, AGE_AND_WARD, Forest(trees=7, max_depth=1))
+    roots = [tree._java_obj.rootNode() for group in model.predictors for tree in group.trees]
+    assert [root.impurityStats().rawCount() for root in roots] == pytest.approx([40_000] * 7, rel=0.03)
 
 
 def test_the_forest_does_not_depend_on_the_layout_of_its_rows(train):
     layouts = train, train.repartition(5).sortWithinPartitions("age")
-    assert_same_rows(*[fit_model(rows, AGE_AND_WARD, Forest(trees=4, shards=2)).score(train) for rows in layouts])
+    assert_same_rows(*[fit_model(rows, AGE_AND_WARD, Forest(trees=4)).score(train) for rows in layouts])
 
 
 @pytest.mark.parametrize("constant_ward", [False, True])

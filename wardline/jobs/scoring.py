@@ -1,7 +1,10 @@
 """Applying the saved admission model to tables of requests and of new encounters."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.models.shapley import feature_effects
 from wardline.models.store import load_model
 from wardline.operators.staging import spread
 from wardline.plans import gold
@@ -29,6 +32,23 @@ def score_requests(spark: SparkSession, requests_path: str, model_path: str, out
     return _write_with_rejected(answers, "answers", requests, output_path)[0]
 
 
+def explain_requests(
+    spark: SparkSession,
+    requests_path: str,
+    model_path: str,
+    output_path: str,
+    baseline: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Replace the table of each valid request's feature effects, and return it as stored.
+
+    Effects are measured against the ``baseline`` request, which by default holds the model's own fill values.
+    """
+    outputs.require_apart(spark, output_path, requests_path, model_path)
+    valid = valid_requests(read_table(spark, requests_path, REQUESTS, "Request table"))
+    model = load_model(spark, model_path).model
+    return replace_table(feature_effects(model, valid, SERVING, "request_id", baseline or {}), output_path)
+
+
 def score_export(
     spark: SparkSession, export_path: str, model_path: str, output_path: str, export_format: str = "csv"
 ) -> DataFrame:

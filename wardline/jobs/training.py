@@ -5,19 +5,22 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.jobs.ingest import ingest_export
 from wardline.jobs.warehouse import build_gold
+from wardline.models.admission import PROBABILITY, AdmissionModel, fit_model
+from wardline.models.grown_forest import GrownForest
 from wardline.models.holdout import Holdout, four_decimals, hold_out, without_scores
 from wardline.models.learners import Forest, Learner, Logistic
 from wardline.models.store import save_model
-from wardline.operators.splits import TRAIN, class_sizes, part, stratified_split, time_split
-from wardline.operators.staging import checkpoint
+from wardline.operators.splits import SPLIT, TEST, TRAIN, class_sizes, part, stratified_split, time_split
+from wardline.operators.staging import checkpoint, scratch_table, spread
 from wardline.plans import decisions, gold, ranking
 from wardline.plans.features import EXPLORATION, LABEL, SERVING, training_set
-from wardline.session import run_together
+from wardline.session import map_together, run_together
 from wardline.sources import paths
 from wardline.sources.csv_export import read_export
 from wardline.sources.tables import replace_table
@@ -27,6 +30,12 @@ logger = logging.getLogger(__name__)
 
 SERVED_LEARNER = Forest()
 CANDIDATES = (Logistic(), Forest())
+DEPTHS = (4, 8, 16, None)
+
+_DEPTH_TRIALS = (
+    "max_depth int, train_rows bigint, test_rows bigint, mean_leaves double, "
+    "train_roc_auc double, test_roc_auc double, is_best boolean"
+)
 
 
 class TrainingRun(NamedTuple):
@@ -57,6 +66,54 @@ def train(spark: SparkSession, warehouse_path: str, model_path: str, learner: Le
     return TrainingRun(holdout, roc_auc)
 
 
+def save_first_model(silver: DataFrame, model_path: str, learner: Learner = SERVED_LEARNER) -> None:
+    """Save the model that ``train`` would, straight from silver and without its reports."""
+    departments = gold.department_dimension(silver)
+    split = served_split(gold.encounter_fact(silver, departments))
+    save_model(fit_model(part(split, TRAIN), SERVING, learner), departments, model_path)
+
+
+def select_depth(
+    spark: SparkSession,
+    warehouse_path: str,
+    model_path: str,
+    depths: Sequence[int | None] = DEPTHS,
+    learner: GrownForest = GrownForest(),
+) -> DataFrame:
+    """Compare forests of these depths, None being no limit, and save the best; return one row per depth.
+
+    One forest is grown fully and then cut back. The highest test ROC-AUC wins, and on a tie the shallowest. The test
+    probabilities are written to ``depth_trials`` beside the model. Train rows that lack a class give no rows.
+    """
+    warehouse = Warehouse(spark, warehouse_path)
+    warehouse.require_complete()
+    split = served_split(warehouse.read(gold.ENCOUNTER_FACT))
+    if not all(train_sizes := class_sizes(part(split, TRAIN), LABEL)):
+        logger.warning("The train rows lack a class, so no depth can be chosen")
+        return spark.createDataFrame([], _DEPTH_TRIALS)
+    *encoding, grown = fit_model(part(split, TRAIN), SERVING, learner).pipeline.stages
+    forests = {depth: grown.cut_at(depth) for depth in sorted(set(depths), key=lambda depth: (depth is None, depth))}
+    models = {depth: AdmissionModel(PipelineModel([*encoding, forest])) for depth, forest in forests.items()}
+
+    def scores(depth: int | None) -> DataFrame:
+        columns = F.lit(depth).cast("int").alias("max_depth"), SPLIT, LABEL, F.col(PROBABILITY).alias("score")
+        return scratch_table(models[depth].score(spread(split)).select(*columns))
+
+    log = reduce(DataFrame.unionByName, map_together(spark, scores, models))
+    replace_table(part(log, TEST).drop(SPLIT), paths.join(model_path, "depth_trials"))
+    quality = ranking.ranking_quality(log, ["max_depth", SPLIT]).collect()
+    roc_auc = {(row.max_depth, row[SPLIT]): row.roc_auc for row in quality}
+    best = max(models, key=lambda depth: roc_auc[depth, TEST] or 0.0)
+    save_model(models[best], warehouse.read(gold.DEPARTMENT_DIMENSION), model_path)
+    logger.info("Saved the forest of depth %s, with test ROC-AUC %s", best, four_decimals(roc_auc[best, TEST]))
+    sizes = sum(train_sizes), part(split, TEST).count()
+    trials = [
+        (depth, *sizes, forest.mean_leaves(), roc_auc[depth, TRAIN], roc_auc[depth, TEST], depth == best)
+        for depth, forest in forests.items()
+    ]
+    return spark.createDataFrame(trials, _DEPTH_TRIALS)
+
+
 def retrain(
     spark: SparkSession,
     export_path: str,

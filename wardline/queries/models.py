@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.jobs import scoring, training
+from wardline.errors import NoExamplesError
+from wardline.jobs import promotion, scoring, training
 from wardline.jobs.warehouse import build_fact
 from wardline.models import explain
-from wardline.models.admission import fit_model
-from wardline.models.holdout import hold_out
-from wardline.models.learners import Boosting, Logistic
-from wardline.models.store import save_model
-from wardline.operators.splits import TRAIN, part
+from wardline.models.holdout import hold_out, without_scores
+from wardline.models.learners import Boosting, Learner, Logistic
+from wardline.operators.draws import DRAW
+from wardline.operators.splits import stratified_split
 from wardline.plans import gold
-from wardline.plans.features import EXPLORATION, SERVING
-from wardline.queries.features import exploration_set
+from wardline.plans.features import EXPLORATION, LABEL, SERVING, fill_values, value_counts
+from wardline.queries.features import exploration_set, training_set
 from wardline.sources.scratch import scratch_folder
 from wardline.sources.tables import CALLS, HISTORY, RAW, REQUESTS
 from wardline.sources.warehouse import Warehouse
@@ -23,20 +23,32 @@ from wardline.streaming.sources import replay
 
 def train_admission_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and save the served random forest; the labelled rows, with the test rows scored."""
-    history = HISTORY.read(spark, data_dir)
-    warehouse = Warehouse(spark, scratch_folder(spark, "gold"))
-    build_fact(warehouse, history, gold.department_dimension(history))
-    return training.train(spark, warehouse.location, scratch_folder(spark, "model")).holdout.rows
+    warehouse = _stored_fact(spark, data_dir)
+    try:
+        return training.train(spark, warehouse.location, scratch_folder(spark, "model")).holdout.rows
+    except NoExamplesError:
+        return without_scores(training.served_split(warehouse.read(gold.ENCOUNTER_FACT))).drop(DRAW)
+
+
+def select_forest_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the fully grown forest with depth-limited ones on one split, and save the best."""
+    return training.select_depth(spark, _stored_fact(spark, data_dir).location, scratch_folder(spark, "model"))
+
+
+def promote_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the export's earlier encounters; its latest ones, scored by both versions, and the one now served."""
+    inputs = HISTORY.path(data_dir), RAW.path(data_dir)
+    return promotion.promote_if_better(spark, *inputs, scratch_folder(spark, "model"), "parquet")
 
 
 def train_admission_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the logistic regression baseline; the labelled rows, with the test rows scored."""
-    return training.try_learner(HISTORY.read(spark, data_dir), Logistic())
+    return _tried(spark, data_dir, Logistic())
 
 
 def train_admission_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the gradient-boosted challenger; the labelled rows, with the test rows scored."""
-    return training.try_learner(HISTORY.read(spark, data_dir), Boosting())
+    return _tried(spark, data_dir, Boosting())
 
 
 def compare_admission_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +85,13 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_requests(spark, REQUESTS.path(data_dir), model_path, scratch_folder(spark, "answers"))
 
 
+def explain_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored explanation of each valid request's answer: how much each feature raised or lowered it."""
+    typical = fill_values(value_counts(training_set(spark, data_dir), SERVING), SERVING)
+    locations = REQUESTS.path(data_dir), _saved_model(spark, data_dir), scratch_folder(spark, "explanations")
+    return scoring.explain_requests(spark, *locations, baseline=typical)
+
+
 def score_new_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export's encounters, scored by the model saved from the history under its department numbering."""
     model_path = _saved_model(spark, data_dir)
@@ -86,11 +105,20 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.finish().select("call_id", "is_valid", "admitted_probability", "admitted_prediction")
 
 
+def _stored_fact(spark: SparkSession, data_dir: str) -> Warehouse:
+    history, warehouse = HISTORY.read(spark, data_dir), Warehouse(spark, scratch_folder(spark, "gold"))
+    build_fact(warehouse, history, gold.department_dimension(history))
+    return warehouse
+
+
+def _tried(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
+    try:
+        return training.try_learner(HISTORY.read(spark, data_dir), learner)
+    except NoExamplesError:
+        return without_scores(stratified_split(exploration_set(spark, data_dir), LABEL)).drop(DRAW)
+
+
 def _saved_model(spark: SparkSession, data_dir: str) -> str:
-    """Save the same forest as ``train_admission_forest``, without its warehouse and reports."""
-    history = HISTORY.read(spark, data_dir)
-    departments = gold.department_dimension(history)
-    split = training.served_split(gold.encounter_fact(history, departments))
     model_path = scratch_folder(spark, "model")
-    save_model(fit_model(part(split, TRAIN), SERVING, training.SERVED_LEARNER), departments, model_path)
+    training.save_first_model(HISTORY.read(spark, data_dir), model_path)
     return model_path
