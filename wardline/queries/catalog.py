@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.errors import UnknownNameError
-from wardline.queries import evaluation, exploration, features, ingestion, models, requests, streams, warehouse
+from wardline.queries import evaluation, exploration, features, ingestion, models, privacy, requests, streams, warehouse
 
 
 class Query(NamedTuple):
@@ -19,7 +19,7 @@ class Query(NamedTuple):
 
 QUERIES = {
     name: Query(function, vars(module).get(f"{name.upper()}_SQL"))
-    for module in (ingestion, warehouse, exploration, features, requests, evaluation, models, streams)
+    for module in (ingestion, warehouse, exploration, features, requests, evaluation, models, privacy, streams)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
