@@ -9,7 +9,8 @@ import pytest
 from tests.building import csv_file, message, raw, request, write_table
 from tests.comparing import assert_same_rows
 from wardline import schemas
-from wardline.cli import main
+from wardline.cli import SECRET_VARIABLE, main
+from wardline.session import FILES_PER_BATCH
 
 
 @pytest.fixture
@@ -23,19 +24,25 @@ def stored(spark, tmp_path):
     return lambda name: spark.read.parquet(str(tmp_path / name))
 
 
-def test_from_an_export_to_answered_requests(wardline, stored, tmp_path):
+def test_from_an_export_to_answered_requests(wardline, stored, tmp_path, monkeypatch):
+    monkeypatch.setenv(SECRET_VARIABLE, "made up for the test")
     rows = [raw(patient_age=str(age), patient_admission_flag=str(age > 60)) for age in range(125)]
     (tmp_path / "export.csv").write_text(csv_file(rows))
     write_table(tmp_path / "feed.parquet", [message(1, patient_age="99.5")], schemas.FEED)
     write_table(tmp_path / "requests.parquet", [request(1, age=5), request(2, age=110)], schemas.REQUESTS)
 
     for line in (
-        "ingest @export.csv @silver --quarantine @rejected",
+        "ingest @export.csv @silver --quarantine @rejected --time-layouts common",
         "merge-feed @feed.parquet @silver",
         "build-gold @silver @gold --database from_the_command_line",
         "publish @gold daily_volume @records",
+        "publish-extract @silver @extract --smallest-group 1",
+        "apply-retention @silver @gold 2020-01-01",
+        "select-depth @gold @model --trees 3 --depths 2 none",
         "train @gold @model --trees 20 --max-depth 2",
         "score-requests @requests.parquet @model @results",
+        "explain-requests @requests.parquet @model @effects",
+        "promote @silver @export.csv @model --trees 2 --max-depth 2",
     ):
         assert wardline(line) == 0
     assert (stored("rejected").count(), stored("gold/fact_encounter").count()) == (4, 122)
@@ -45,13 +52,26 @@ def test_from_an_export_to_answered_requests(wardline, stored, tmp_path):
 def test_a_folder_of_deliveries_is_loaded_once_by_batch_and_stream_together(wardline, stored, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "monday.csv").write_text(csv_file([raw()]))
+    (tmp_path / "inbox" / "sunday.csv").touch()
     assert wardline("ingest-files @inbox @silver @audit") == 0
 
     (tmp_path / "inbox" / "tuesday.csv").write_text("Patient Id\nPT1\n")
     assert wardline("stream-files @inbox @silver @audit @progress") == 0
+    (tmp_path / "inbox" / "friday.csv").touch()
+    assert wardline("stream-files @inbox @silver @audit @progress") == 0
     assert stored("silver").count() == 1
-    audit = stored("audit").select("file_name", "status")
-    assert_same_rows(audit, [("monday.csv", "loaded"), ("tuesday.csv", "bad_header")])
+    expected = [("monday.csv", "loaded", None), ("tuesday.csv", "bad_header", "required columns are missing")]
+    expected += [(name, "bad_header", "empty file") for name in ("sunday.csv", "friday.csv")]
+    assert_same_rows(stored("audit").select("file_name", "status", "reason"), expected)
+
+
+def test_a_backlog_is_worked_off_in_batches_of_the_set_size(wardline, stored, tmp_path, configure):
+    configure({FILES_PER_BATCH: "2"})
+    (tmp_path / "feed").mkdir()
+    for number in range(3):
+        write_table(tmp_path / "feed" / f"{number}.parquet", [message(number, patient_age=str(number))], schemas.FEED)
+    assert wardline("stream-feed @feed @silver @progress") == 0
+    assert (stored("silver").count(), len(list(tmp_path.glob("progress/commits/[0-9]")))) == (3, 2)
 
 
 @pytest.mark.parametrize(
@@ -63,8 +83,8 @@ def test_a_folder_of_deliveries_is_loaded_once_by_batch_and_stream_together(ward
         "upsert-daily-volume %encounter_history @result history",
         "extend-departments %encounter_history @result history",
         "explore %encounter_history @result",
-        "compare %encounter_history @result --trees 2",
-        "retrain %encounters_raw @silver @gold @result --export-format parquet --trees 2",
+        "compare %encounter_history @result --trees 2 --max-depth 3",
+        "retrain %encounters_raw @silver @gold @result --export-format parquet --trees 2 --max-depth 3",
         "validate-requests %admission_requests @result",
         "score-export %encounters_raw MODEL @result --export-format parquet",
         "stream-feed %encounter_feed @result @progress",

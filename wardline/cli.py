@@ -7,15 +7,20 @@ arguments, those with one become options, and the docstring becomes the help.
 import argparse
 import inspect
 import logging
+import os
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline import schemas
 from wardline.errors import WardlineError
-from wardline.jobs import explore, incremental, ingest, scoring, training, warehouse
+from wardline.functions.time_layouts import listed_layouts
+from wardline.jobs import explore, incremental, ingest, privacy, promotion, scoring, training, warehouse
+from wardline.models.grown_forest import GrownForest
 from wardline.models.learners import Forest, Logistic
+from wardline.plans.privacy import SMALLEST_GROUP
 from wardline.queries.catalog import QUERIES, find_query
 from wardline.session import build_session
 from wardline.sources.csv_export import EXPORT_FORMATS, read_export
@@ -27,6 +32,8 @@ from wardline.streaming import encounters, predictions
 from wardline.streaming.sinks import Run
 from wardline.streaming.sources import read_stream
 
+SECRET_VARIABLE = "WARDLINE_EXTRACT_SECRET"
+
 _COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
 
 _OPTIONS = {
@@ -36,6 +43,11 @@ _OPTIONS = {
     "quarantine": {"help": "also write the rows that fail a range check to this table"},
     "trees": {"type": int, "help": "number of trees in the forest"},
     "max_depth": {"type": int, "help": "depth of each tree"},
+    "depths": {"nargs": "+", "type": lambda text: None if text == "none" else int(text), "help": "numbers, or 'none'"},
+    "max_train_rows": {"type": int, "help": "the size of the random sample for each group of fully grown trees"},
+    "time_layouts": {"type": listed_layouts, "help": "layouts such as 'M/d/yyyy H:mm', or 'common', parted by commas"},
+    "smallest_group": {"type": int, "help": "mask the demographic groups that hold fewer patients"},
+    "cutoff": {"type": date.fromisoformat, "help": "a day such as 2023-01-01"},
     "interval": {"help": "keep running and look for input this often, e.g. '10 seconds'; by default stop when idle"},
     "output": {"help": "write the result to this Parquet table instead of showing its first rows"},
 }
@@ -69,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.name == "spark":
                 continue
             if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
+                command.add_argument(parameter.name, **_OPTIONS.get(parameter.name, {}))
             else:
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.name])
@@ -87,12 +99,19 @@ def _command(run: Callable[..., DataFrame | None]) -> Callable[..., DataFrame |
 
 
 @_command
-def _ingest(spark: SparkSession, export: str, silver: str, export_format: str = "csv", quarantine: str = "") -> None:
+def _ingest(
+    spark: SparkSession,
+    export: str,
+    silver: str,
+    export_format: str = "csv",
+    quarantine: str = "",
+    time_layouts: Sequence[str] = (),
+) -> None:
     """Replace the silver table with a cleaned export."""
-    ingest.ingest_export(spark, export, silver, export_format)
+    ingest.ingest_export(spark, export, silver, export_format, time_layouts)
     if quarantine:
         require_apart(spark, quarantine, export, silver)
-        ingest.quarantine_rejected(read_export(spark, export, export_format), quarantine)
+        ingest.quarantine_rejected(read_export(spark, export, export_format), quarantine, time_layouts)
 
 
 @_command
@@ -152,9 +171,11 @@ def _explore(spark: SparkSession, silver: str, report: str) -> DataFrame:
 
 
 @_command
-def _compare(spark: SparkSession, silver: str, report: str, trees: int = Forest.trees) -> DataFrame:
+def _compare(
+    spark: SparkSession, silver: str, report: str, trees: int = Forest.trees, max_depth: int = Forest.max_depth
+) -> DataFrame:
     """Compare logistic regression with the random forest, and write the winner's evaluation."""
-    return training.compare(read_silver(spark, silver), report, [Logistic(), Forest(trees=trees)])
+    return training.compare(read_silver(spark, silver), report, [Logistic(), Forest(trees=trees, max_depth=max_depth)])
 
 
 @_command
@@ -174,9 +195,37 @@ def _retrain(
     model: str,
     export_format: str = "csv",
     trees: int = Forest.trees,
+    max_depth: int = Forest.max_depth,
 ) -> DataFrame:
     """Take an export through silver and gold to a newly saved model."""
-    return training.retrain(spark, export, silver, gold, model, export_format, Forest(trees=trees))
+    return training.retrain(spark, export, silver, gold, model, export_format, Forest(trees=trees, max_depth=max_depth))
+
+
+@_command
+def _select_depth(
+    spark: SparkSession,
+    gold: str,
+    model: str,
+    depths: Sequence[int | None] = training.DEPTHS,
+    trees: int = GrownForest.trees,
+    max_train_rows: int = GrownForest.max_train_rows,
+) -> DataFrame:
+    """Compare the fully grown forest with depth-limited ones, and save the best."""
+    return training.select_depth(spark, gold, model, depths, GrownForest(trees, max_train_rows))
+
+
+@_command
+def _promote(
+    spark: SparkSession,
+    silver: str,
+    export: str,
+    model: str,
+    export_format: str = "csv",
+    trees: int = Forest.trees,
+    max_depth: int = Forest.max_depth,
+) -> None:
+    """Retrain with an export, and serve the new model if it does better on the latest outcomes."""
+    promotion.promote_if_better(spark, silver, export, model, export_format, Forest(trees=trees, max_depth=max_depth))
 
 
 @_command
@@ -197,6 +246,24 @@ def _score_export(spark: SparkSession, export: str, model: str, results: str, ex
     scoring.score_export(spark, export, model, results, export_format)
 
 
+@_command
+def _explain_requests(spark: SparkSession, requests: str, model: str, results: str) -> None:
+    """Write how much each feature raised or lowered the answer to each valid request."""
+    scoring.explain_requests(spark, requests, model, results)
+
+
+@_command
+def _publish_extract(spark: SparkSession, silver: str, extract: str, smallest_group: int = SMALLEST_GROUP) -> None:
+    """Publish silver with pseudonyms, under the secret in the environment variable WARDLINE_EXTRACT_SECRET."""
+    privacy.publish_extract(spark, silver, extract, os.environ.get(SECRET_VARIABLE, ""), smallest_group)
+
+
+@_command
+def _apply_retention(spark: SparkSession, silver: str, gold: str, cutoff: date) -> None:
+    """Delete the encounters of patients not seen since the cutoff from silver and the fact."""
+    privacy.apply_retention(spark, silver, gold, cutoff)
+
+
 @_command
 def _stream_feed(spark: SparkSession, feed: str, silver: str, progress: str, interval: str = "") -> None:
     """Clean feed messages into a silver table as they arrive."""
@@ -215,7 +282,8 @@ def _stream_files(
 ) -> None:
     """Load delivered CSV files into silver as they land."""
     files = stream_deliveries(spark, deliveries, delivery_format)
-    encounters.ingest_files(files, silver, audit, Run(progress, interval)).finish()
+    folder = deliveries if delivery_format == "csv" else ""
+    encounters.ingest_files(files, silver, audit, Run(progress, interval), folder).finish()
 
 
 @_command
