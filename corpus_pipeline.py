@@ -5,12 +5,15 @@ of the documents table and leave out any others. What nulls, empty texts, ties a
 operator that a stage calls. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import line_dedup, mixing, packing, queries, simhash
 from wardline.llm.tables import DOCUMENTS
 from wardline.operators.staging import scratch_table, spread
+from wardline.session import build_session
 
 _COLUMNS = DOCUMENTS.schema.fieldNames()
 
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _for_all_cores(docs: DataFrame) -> DataFrame:
     return spread(docs.select(_COLUMNS))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new location for the table of pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)

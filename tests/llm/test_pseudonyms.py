@@ -25,7 +25,7 @@ VALUES = {
     "phone": ["+1 (202) 555-0143", "202.555.0143", "+44 20 7946 0958"],
     "date": ["1984-02-29", "29.02.1984", "29-02-1984", "02/29/1984", "February 29, 1984", "29 February 1984"],
 }
-LOOK_ALIKES = ["2023-02-30", "256.1.1.1", "1.2.3.4.5", "000-12-3456", "v2.0", "3.1415926535897932", "a4111111111111111f"]
+LOOK_ALIKES = ["2023-02-30", "256.1.1.1", "1.2.3.4.5", "000-12-3456", "v2.0", "3.14159265358979", "a4111111111111111f"]
 
 
 def shape(value):

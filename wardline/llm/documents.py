@@ -1,7 +1,5 @@
 """What the text operators share: carrying rows through untouched, telling rows apart, and attaching labels."""
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +49,3 @@ def labelled(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of the documents that ``column`` marks 0 or 1. Of two marks, 1 wins."""
     marks = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
     return lookup_join(docs.select("doc_id", whole_text()), marks, ["doc_id"], "inner")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark would compute it anew for each element in a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.binding import let
 from wardline.llm.arrays import SpanHashes, code_points, decoded, ranges, run_starts, slices, whole_groups
-from wardline.llm.documents import IDENTITY, identity, let, set_aside, with_results
+from wardline.llm.documents import IDENTITY, identity, set_aside, with_results
 from wardline.operators.joins import lookup_join
 from wardline.operators.staging import checkpoint
 from wardline.session import shuffle_partitions

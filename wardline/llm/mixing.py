@@ -11,7 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.documents import let, set_aside, with_results
+from wardline.functions.binding import let
+from wardline.llm.documents import set_aside, with_results
 from wardline.operators.joins import lookup_join
 from wardline.operators.staging import checkpoint, measure
 from wardline.session import shuffle_partitions

@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardline.llm.documents import let
+from wardline.functions.binding import let
+from wardline.functions.time_layouts import MONTHS
 
 
 class Format(NamedTuple):
@@ -145,7 +146,6 @@ def _phone() -> Format:
     return Format("phone", _standing_alone(f"{north_american}|{international}"), read, write)
 
 
-_MONTHS = "January February March April May June July August September October November December".split()
 _FIRST_DAY = datetime.date(1900, 1, 1)
 # The 73,049 days of the years 1900 to 2099, as a product.
 _DAY_RADICES = (17, 4297)
@@ -153,14 +153,14 @@ _DAY_RADICES = (17, 4297)
 
 def _date(layout: str, day: str = r"\d\d?") -> Format:
     """A day maps to the same other day in every layout."""
-    fields = {"year": r"(?:19|20)\d\d", "month": "(?:0?[1-9]|1[0-2])", "day": day, "name": f"(?:{'|'.join(_MONTHS)})"}
+    fields = {"year": r"(?:19|20)\d\d", "month": "(?:0?[1-9]|1[0-2])", "day": day, "name": f"(?:{'|'.join(MONTHS)})"}
     template = layout.replace(".", r"\.")
 
     def field(value: Column, name: str) -> Column:
         return F.regexp_extract(value, "^" + template.format(**{**fields, name: f"({fields[name]})"}) + "$", 1)
 
     def read(value: Column) -> tuple[Column, Column]:
-        month = F.array_position(F.lit(_MONTHS), field(value, "name")) if "{name}" in layout else field(value, "month")
+        month = F.array_position(F.lit(MONTHS), field(value, "name")) if "{name}" in layout else field(value, "month")
         date = F.concat_ws("-", field(value, "year"), month, field(value, "day")).try_cast("date")
 
         def split(days: Column) -> Column:
@@ -171,7 +171,7 @@ def _date(layout: str, day: str = r"\d\d?") -> Format:
     def write(_: Column, digits: Column) -> Column:
         date = F.date_add(F.lit(_FIRST_DAY), digits[0] * _DAY_RADICES[1] + digits[1])
         shape = layout.format(year="%1$d", month="%2$02d", day="%3$d" if "{name}" in layout else "%3$02d", name="%4$s")
-        return F.format_string(shape, F.year(date), F.month(date), F.day(date), F.lit(_MONTHS)[F.month(date) - 1])
+        return F.format_string(shape, F.year(date), F.month(date), F.day(date), F.lit(MONTHS)[F.month(date) - 1])
 
     return Format("date", rf"(?<![A-Za-z0-9])(?<!\d\.){template.format(**fields)}(?!\.?\d)", read, write)
 

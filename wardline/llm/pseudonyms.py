@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.errors import UnknownNameError
-from wardline.llm.documents import let, set_aside, with_results
+from wardline.functions.binding import let
+from wardline.llm.documents import set_aside, with_results
 from wardline.llm.feistel import permute
 from wardline.llm.personal_formats import FORMATS, KINDS, Format, refill
 

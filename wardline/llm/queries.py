@@ -117,14 +117,15 @@ WITH lines AS (
 )
 SELECT doc_id,
        coalesce(string_agg(line, E'\n' ORDER BY number) FILTER (is_repeat IS NULL), left(min(line), 0)) AS text,
-       (count(*) FILTER (is_repeat IS NULL AND content <> ''))::INT AS lines_kept, count(is_repeat)::INT AS lines_removed
+       (count(*) FILTER (is_repeat IS NULL AND content <> ''))::INT AS lines_kept,
+       count(is_repeat)::INT AS lines_removed
 FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN repeats USING (doc_id, number)
 GROUP BY doc_id
 """
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with pseudonyms for its personal data, under the secret in ``spark.wardline.pseudonymSecret``."""
+    """Every document with pseudonyms for personal data, under the secret in ``spark.wardline.pseudonymSecret``."""
     return pseudonymise(_documents(spark, data_dir), spark.conf.get(PSEUDONYM_SECRET, TRIAL_SECRET))
 
 
