@@ -61,9 +61,9 @@ def ingest_deliveries(deliveries: DataFrame, silver_path: str, audit_path: str)
     audited = read_audit(deliveries.sparkSession, audit_path).select("file_id")
     repeats = deliveries.select("file_id").join(audited, "file_id", "semi")
     pending = lookup_join(deliveries, repeats, ["file_id"], "anti") if audited.inputFiles() else deliveries
-    judged = delivered.judge(pending)
-    cleaned = add_to_silver(delivered.clean_deliveries(judged), silver_path, source_id="file_id")
-    delivered.audit(judged, cleaned).write.mode("append").parquet(audit_path)
+    assessed = delivered.assess(pending)
+    cleaned = add_to_silver(delivered.clean_deliveries(assessed), silver_path, source_id="file_id")
+    delivered.audit(assessed, cleaned).write.mode("append").parquet(audit_path)
 
 
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:

@@ -33,32 +33,32 @@ def header_check(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def judge(deliveries: DataFrame) -> DataFrame:
+def assess(deliveries: DataFrame) -> DataFrame:
     """Each file's ``records``, the header first, and any ``reason`` for refusing it. Its content is read only here."""
     files = with_columns_once(_with_header(deliveries), {"records": csv_text.records(F.col("content"))})
-    verdicts = {"reason": _reason(), "is_large": F.octet_length("content") > _LARGE_FILE_BYTES}
-    return checkpoint(files.withColumns(verdicts).drop("content"))
+    findings = {"reason": _reason(), "is_large": F.octet_length("content") > _LARGE_FILE_BYTES}
+    return checkpoint(files.withColumns(findings).drop("content"))
 
 
 def bronze_records(deliveries: DataFrame) -> DataFrame:
     """The accepted files' records as bronze rows, numbered from 1 within each file."""
     values = [null_if_marker(value).alias(name) for name, value in _required_values().items()]
     record_no = (F.col("index").cast("long") + 1).alias("record_no")
-    return _records(judge(deliveries)).select("file_id", record_no, *values)
+    return _records(assess(deliveries)).select("file_id", record_no, *values)
 
 
-def clean_deliveries(judged: DataFrame) -> DataFrame:
+def clean_deliveries(assessed: DataFrame) -> DataFrame:
     """The accepted files' silver rows, with ``file_id`` and the names and values of any ``extra_columns``."""
-    bronze = _records(judged).withColumns({**_required_values(), "extra_columns": _extra_values()})
+    bronze = _records(assessed).withColumns({**_required_values(), "extra_columns": _extra_values()})
     return clean_for_storage(bronze.select("file_id", *BRONZE_COLUMNS, "extra_columns"))
 
 
-def audit(judged: DataFrame, silver: DataFrame) -> DataFrame:
+def audit(assessed: DataFrame, silver: DataFrame) -> DataFrame:
     """One line per delivery: whether and why it was refused, and how many records and silver rows it gave."""
     is_accepted = F.col("reason").isNull()
     status = F.when(is_accepted, LOADED).when(F.size("missing_columns") > 0, BAD_HEADER).otherwise(MALFORMED)
     records = F.when(is_accepted, F.size("records") - 1).cast("long")
-    files = judged.select(
+    files = assessed.select(
         "file_id", "file_name", status.alias("status"), "reason", "missing_columns", records.alias("records")
     )
     yields = silver.groupBy("file_id").agg(
@@ -72,10 +72,10 @@ def _with_header(deliveries: DataFrame) -> DataFrame:
     return files.withColumn("missing_columns", F.array_except(F.lit(REQUIRED_HEADERS), "header"))
 
 
-def _records(judged: DataFrame) -> DataFrame:
+def _records(assessed: DataFrame) -> DataFrame:
     """One row per data record of the accepted files. Where each column stands is worked out once per file."""
     data_records = F.when(F.col("reason").isNull(), F.slice("records", 2, F.size("records")))
-    files = judged.select(
+    files = assessed.select(
         "file_id",
         "header",
         _positions().alias("positions"),

@@ -34,7 +34,7 @@ def read_records(spark: SparkSession, location: str) -> CsvFiles:
     lines = spark.read.text(location, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("offset"), "value"
     )
-    files = checkpoint(_survey(lines))
+    files = checkpoint(_overview(lines))
     ends = F.struct("first_line", "file")
     one, other, has_line_breaks = files.agg(F.min(ends), F.max(ends), F.some("has_line_breaks")).first()
     if one and one.first_line != other.first_line:
@@ -61,7 +61,7 @@ def _ends_inside(line: Column, starts_inside: bool) -> Column:
     return F.when(line.contains('"'), csv_text.ends_inside_quotes(scanned)).otherwise(starts_inside)
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _overview(lines: DataFrame) -> DataFrame:
     """Per file, a hash of its ``first_line`` without quotes, and whether any line ends inside quotes."""
     line = F.col("value")
     # A plain number as the order lets the lines be combined without sorting them.
