@@ -53,8 +53,8 @@ def drop_repeated_lines(
     firsts = _first_occurrences(texts, max_edits)
     suspects = _with_content(_sharing_a_segment(firsts.where(F.col("length") >= min_near_length)), texts)
     near = _near_an_earlier_line(suspects, max_edits)
-    verdicts = firsts.select(*_POSITION).unionByName(near.toDF(*IDENTITY, "lost"), allowMissingColumns=True)
-    kept = verdicts.groupBy(*IDENTITY).agg(F.array_except(F.collect_list("line"), F.collect_list("lost")).alias("kept"))
+    fates = firsts.select(*_POSITION).unionByName(near.toDF(*IDENTITY, "lost"), allowMissingColumns=True)
+    kept = fates.groupBy(*IDENTITY).agg(F.array_except(F.collect_list("line"), F.collect_list("lost")).alias("kept"))
     return _rewritten(lookup_join(set_aside(docs, *identity(), "text"), kept, IDENTITY))
 
 

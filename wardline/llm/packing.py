@@ -165,10 +165,10 @@ def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
 
 def _places_of_best(rows: pa.Table, capacity: int) -> pa.Table:
     items, lengths, packings = _unpack(rows)
-    judge = Island(lengths, capacity, np.random.default_rng(0))
-    best = min(packings, key=judge.cost)
+    shard = Island(lengths, capacity, np.random.default_rng(0))
+    best = min(packings, key=shard.cost)
     order = np.argsort(best, kind="stable")
     items, lengths, bins = items[order], lengths[order], best[order]
     firsts, before = np.flatnonzero(run_starts(bins))[bins], np.cumsum(lengths) - lengths
     places = {"sequence_id": items[firsts], "offset": before - before[firsts]}
-    return pa.table({"item": items, "length": lengths, **places, "is_leftover": bins == judge.loads(best).argmin()})
+    return pa.table({"item": items, "length": lengths, **places, "is_leftover": bins == shard.loads(best).argmin()})

@@ -55,17 +55,17 @@ def drop_near_duplicates(
     Null ids come last, a hash decides between texts under one id, and of rows equal in id and text any one stays.
     """
     stays = (F.col("owner") == F.col("first.owner")) & (F.col("version") == F.col("first.version"))
-    verdicts = measure(
+    fates = measure(
         _grouped(docs, shingle_words, max_distance, BLOCK_ROWS)
         .groupBy(*IDENTITY)
         .agg(F.bool_or(stays).alias("stays"), F.count("*").alias("copies"))
         .where(~F.col("stays") | (F.col("copies") > 1))
         .drop("copies")
     )
-    judged = lookup_join(set_aside(docs, *identity()), verdicts, IDENTITY)
-    kept = judged.where(F.col("stays").isNull())
-    if verdicts.rows.where("stays").count():
-        kept = kept.unionByName(judged.where("stays").dropDuplicates(IDENTITY))
+    marked = lookup_join(set_aside(docs, *identity()), fates, IDENTITY)
+    kept = marked.where(F.col("stays").isNull())
+    if fates.rows.where("stays").count():
+        kept = kept.unionByName(marked.where("stays").dropDuplicates(IDENTITY))
     return with_results(kept)
 
 
