@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import with_clashing_columns
 from wardline.llm import queries
-from wardline.llm.top_k import best_candidates, quantised, read_sorted_lists, top_k
+from wardline.llm.top_k import SortedLists, best_candidates, quantised, top_k
 
 
 def vectors(spark, rows, element="long"):
@@ -32,7 +32,7 @@ def test_exact_with_ties_copies_and_large_components_in_many_blocks(spark, large
 
 def test_every_reading_bounds_every_score():
     candidates, query = np.split(np.random.default_rng(2).integers(-30, 30, (201, 9)), [200])
-    for seen, doubt in read_sorted_lists(candidates):
+    for seen, doubt in SortedLists(candidates):
         assert (abs(query @ (candidates - seen).T) <= abs(query) @ doubt.T).all()
     assert not doubt.any()
 
@@ -40,8 +40,9 @@ def test_every_reading_bounds_every_score():
 def test_clear_winners_are_proved_without_reading_the_lists_to_their_ends():
     candidates = np.random.default_rng(3).integers(-2, 3, (100, 4))
     candidates[[7, 50]] = [[40, -40, 0, 1], [30, -50, 1, 0]]
-    first, *_ = read_sorted_lists(candidates)
-    assert best_candidates(np.array([[1, -1, 1, 1]]), [first, None], 2).tolist() == [[7, 50]]
+    lists = SortedLists(candidates)
+    assert best_candidates(np.array([[1, -1, 1, 1]]), lists, 2).tolist() == [[7, 50]]
+    assert lists.depth == 50
 
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):

@@ -3,10 +3,12 @@
 Queries and candidates are dealt into blocks, and each pair of blocks is one group of bounded size. There every
 dimension is a list of the candidates by falling magnitude, an order that serves positive and negative query
 components alike. The lists are read from the top. A value not read yet is no larger than its list's next one,
-which bounds each score from both sides. A query stops once no outsider can reach its best ``k`` any more.
+which bounds each score from both sides. A query stops once no outsider can reach its best ``k`` any more, and only
+the scores of these are then worked out in full.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -72,26 +74,35 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_values: int =
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def read_sorted_lists(candidates: np.ndarray) -> list[Reading]:
-    """Sort each dimension by falling magnitude and read all lists in step. The last reading knows every value."""
-    count, dimensions = candidates.shape
-    rows = np.argsort(-np.abs(candidates), axis=0)
-    values, lists = np.take_along_axis(candidates, rows, axis=0), np.arange(dimensions)
-    seen, is_unread = np.zeros_like(candidates), np.ones(candidates.shape, bool)
-    readings, depth = [], 0
-    for share in _SHARES_READ:
-        stretch = slice(depth, depth := math.ceil(count * share))
-        seen[rows[stretch], lists] = values[stretch]
-        is_unread[rows[stretch], lists] = False
-        readings.append(Reading(seen.copy(), is_unread * np.abs(values[min(depth, count - 1)])))
-    return readings
+class SortedLists:
+    """One list per dimension, by falling magnitude. All are read in step, and only as far as some query needs."""
 
+    def __init__(self, candidates: np.ndarray):
+        self.length, self.depth = len(candidates), 0
+        self._rows = np.argsort(-np.abs(candidates), axis=0)
+        self._values = np.take_along_axis(candidates, self._rows, axis=0)
+        self._seen, self._is_unread = np.zeros_like(candidates), np.ones(candidates.shape, bool)
+        self._readings: list[Reading] = []
 
-def best_candidates(queries: np.ndarray, readings: list[Reading], k: int) -> np.ndarray:
+    def __iter__(self) -> Iterator[Reading]:
+        """Ever deeper readings, of which the last knows every value."""
+        for step, share in enumerate(_SHARES_READ):
+            if step == len(self._readings):
+                self._readings.append(self._read_on(math.ceil(self.length * share)))
+            yield self._readings[step]
+
+    def _read_on(self, depth: int) -> Reading:
+        entries = self._rows[self.depth : depth], np.arange(self._rows.shape[1])
+        self._seen[entries], self._is_unread[entries] = self._values[self.depth : depth], False
+        self.depth = depth
+        return Reading(self._seen.copy(), self._is_unread * np.abs(self._values[min(depth, self.length - 1)]))
+
+
+def best_candidates(queries: np.ndarray, lists: SortedLists, k: int) -> np.ndarray:
     """Each query's ``k`` best candidate rows, from the first reading that proves them. Earlier rows win ties."""
     best = np.empty((len(queries), k), np.int64)
-    waiting, contenders = np.arange(len(queries)), np.arange(len(readings[0].seen))
-    for seen, doubt in readings:
+    waiting, contenders = np.arange(len(queries)), np.arange(lists.length)
+    for seen, doubt in lists:
         known = queries[waiting] @ seen[contenders].T
         margin = np.abs(queries[waiting]) @ doubt[contenders].T
         lower, upper = known - margin, known + margin
@@ -136,11 +147,11 @@ def _search_cell(cell: pa.Table, k: int, dimensions: int) -> pa.Table:
     wanted = min(k + 1, len(candidates))
     best, scores = np.zeros((2, len(queries), wanted), np.int64)
     if best.size:
-        readings = read_sorted_lists(candidates)
+        lists = SortedLists(candidates)
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             some = slice(start, start + _QUERIES_AT_ONCE)
-            best[some] = best_candidates(queries[some], readings, wanted)
-            resolved = (queries[some, None] * readings[-1].seen[best[some]]).sum(axis=2)
+            best[some] = best_candidates(queries[some], lists, wanted)
+            resolved = (queries[some, None] * candidates[best[some]]).sum(axis=2)
             scores[some] = resolved.clip(-_LARGEST_SCORE, _LARGEST_SCORE)
     query_ids, found_ids = np.repeat(ids[is_query], wanted), ids[~is_query][best].ravel()
     found = pa.table({"query_id": query_ids, "vec_id": found_ids, "score": scores.ravel()})
