@@ -1,8 +1,18 @@
 """The corpus tables of a data folder."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, FloatType, IntegerType, LongType, StringType, StructType
 
-from wardline.sources.tables import InputTable
+from wardline.sources.tables import InputTable, read_table
+
+
+class NumericTable(InputTable):
+    """A table whose numbers may be stored in any width, such as embeddings in single or double precision."""
+
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The declared columns in their stored types."""
+        return read_table(spark, self.path(data_dir), self.schema, f"Table {self.name}").select(*self.schema.names)
+
 
 DOCUMENTS = InputTable(
     "documents",
@@ -13,7 +23,7 @@ DOCUMENTS = InputTable(
     .add("source", StringType())
     .add("n_chars", LongType()),
 )
-EMBEDDINGS = InputTable("embeddings", StructType().add("vec_id", LongType()).add("embedding", ArrayType(FloatType())))
-LABELS = InputTable(
+EMBEDDINGS = NumericTable("embeddings", StructType().add("vec_id", LongType()).add("embedding", ArrayType(FloatType())))
+LABELS = NumericTable(
     "labels", StructType().add("doc_id", LongType()).add("quality", IntegerType()).add("toxic", IntegerType())
 )
