@@ -2,7 +2,8 @@
 
 Pooling adjacent violators gives the same result in whatever order the neighbours are pooled. So bounded runs
 of scores are pooled in parallel, and the few blocks that remain are pooled again with those of the next runs
-until each group is a single run.
+until each group is a single run. The blocks of a run have distinct fractions as rates, so n cases leave at most
+about n ** (2 / 3) of them.
 """
 
 from collections.abc import Sequence
