@@ -65,9 +65,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_values: int =
         _dealt(candidates, False, _every(query_blocks), _own(candidate_blocks))
     )
     tasks = min(query_blocks * candidate_blocks, shuffle_partitions(spark))
+    in_turn = (F.col("query_block").cast("long") * candidate_blocks + F.col("candidate_block")) % tasks
     found = (
-        cells.repartition(tasks, "query_block", "candidate_block")
-        .groupBy("query_block", "candidate_block")
+        cells.withColumn("task", in_turn.cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "query_block", "candidate_block")
         .applyInArrow(lambda cell: _search_cell(cell, k, dimensions), "query_id long, vec_id long, score long")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
