@@ -83,7 +83,16 @@ def embedding_groups(
 def _colliding(points: DataFrame, filters: CapFilters) -> DataFrame:
     """The points that share ``filters`` with others, and their ``busiest`` one. Only ids travel to the filters."""
     hits = checkpoint(spread(points).mapInArrow(partial(_decode, filters=filters), "node long, filter long"))
-    shared = hits.groupBy("filter").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    # Close points pass many filters together, and of those with the same members one is enough.
+    members = {"size": F.count("*"), "first": F.min("node"), "checksum": F.bit_xor(F.hash("node"))}
+    shared = (
+        hits.groupBy("filter")
+        .agg(*[value.alias(name) for name, value in members.items()])
+        .where(F.col("size") > 1)
+        .groupBy(*members)
+        .agg(F.min("filter").alias("filter"))
+        .select("filter", "size")
+    )
     per_point = (
         lookup_join(hits, shared, ["filter"], "inner")
         .groupBy("node")
