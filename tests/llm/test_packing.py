@@ -1,6 +1,8 @@
 """Packing: the pieces are the tokenizer's, the places are sound, and evolution beats plain best fit."""
 
 import math
+import random
+import string
 import zlib
 from collections import defaultdict
 
@@ -12,7 +14,7 @@ from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import assert_clashing_columns_kept, documents, odd_rows, with_clashing_columns
 from wardline.llm import queries
 from wardline.llm.genetic import Island
-from wardline.llm.packing import Search, assemble_sequences, pack_documents, pack_pieces
+from wardline.llm.packing import Search, assemble_sequences, cut_into_pieces, pack_documents, pack_pieces
 from wardline.llm.tables import DOCUMENTS
 
 
@@ -86,6 +88,15 @@ def test_odd_rows_come_back_out_of_their_sequences(spark):
     assert_same_rows(packed.drop("sequence_id", "offset"), plain_pieces(odd_rows(), 512))
 
 
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark):
+    # Random garbage, made up for the test.
+    chance = random.Random(1)
+    parts = [*"aAsStİΣéeß7²漢🙂\u1100\u1161\u0301 \n\x0b\x1c\x85\u3000", *string.punctuation]
+    parts += ["'ll", "</w>", "<|endoftext|>"]
+    rows = [(doc_id, "".join(chance.choices(parts, k=chance.randrange(25)))) for doc_id in range(4000)]
+    assert_same_rows(cut_into_pieces(documents(spark, rows), queries.packing_vocabulary(), 0), plain_pieces(rows))
+
+
 def test_no_documents_and_impossible_lengths(spark):
     assert pack_documents(documents(spark, []), queries.packing_vocabulary(), 0).isEmpty()
     with pytest.raises(ValueError, match="2 pieces"):

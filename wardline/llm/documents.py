@@ -45,6 +45,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
+def valid_text() -> Column:
+    """``whole_text`` with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def labelled(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of the documents that ``column`` marks 0 or 1. Of two marks, 1 wins."""
     marks = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import run_starts
-from wardline.llm.documents import set_aside, whole_text, with_results
+from wardline.llm.documents import set_aside, valid_text, with_results
 from wardline.llm.genetic import Island
 from wardline.llm.tokenizer import Vocabulary, text_encoder
 from wardline.operators.joins import lookup_join
@@ -64,7 +64,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capaci
             for rows, ids in encode(batch["text"]):
                 yield _pieces(batch["doc_id"][rows], [text + ending for text in ids.to_pylist()], capacity)
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(cut, _PIECES)
+    return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, search: Search = Search()) -> DataFrame:

@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.documents import whole_text
+from wardline.llm.documents import valid_text
 from wardline.llm.tokenizer import Vocabulary, text_encoder
 from wardline.operators.ordering import running_totals
 from wardline.operators.staging import checkpoint
@@ -40,7 +40,7 @@ def write_token_files(
 
     # The text writer copies bytes as they are, so with the separator as the line end it commits token files.
     line_end = separator_id.to_bytes(id_bytes, "little").decode("iso-8859-1")
-    ids = docs.select(whole_text()).mapInArrow(encoded, "ids binary").select(F.col("ids").cast("string"))
+    ids = docs.select(valid_text()).mapInArrow(encoded, "ids binary").select(F.col("ids").cast("string"))
     ids.write.options(encoding="iso-8859-1", lineSep=line_end).text(location, compression="none")
 
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,7 +21,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _BYTES_AT_ONCE = 4 << 20
 _WORDS_PER_CALL = 512
 _REMEMBERED_BYTES = 64 << 20
-_WORD_BREAK = "\x00"
+_SPACE, _LETTER, _MARK = 1, 2, 3
+_KINDS = {_SPACE: string.whitespace, _LETTER: string.ascii_letters, _MARK: ".,;:!?#$%&*"}
+_KIND_OF_BYTE = bytes(sum(kind for kind, signs in _KINDS.items() if chr(byte) in signs) for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,8 @@ class Vocabulary:
 
     path: str
     by_word: bool = False
-    """Whether the tokenizer drops white space and never looks across it. Each distinct word is then encoded once."""
+    """Whether the tokenizer drops white space and ends a word there, and between a letter and a punctuation mark.
+    Each distinct word is then encoded only once."""
     special_tokens: bool = True
     """Whether a special token's string in a text gives its id, instead of being ordinary text."""
 
@@ -45,7 +49,7 @@ class Vocabulary:
 def text_encoder(
     spark: SparkSession, vocabulary: Vocabulary, id_bytes: int
 ) -> Callable[[pa.Array], Iterator[tuple[slice, pa.Array]]]:
-    """A task function that turns texts, none of them null, into bytes: little-endian unsigned ids of ``id_bytes``.
+    """A task function that turns a column of ``valid_text`` into bytes: little-endian unsigned ids of ``id_bytes``.
 
     It yields a few megabytes of rows at a time, each time with the slice of the input that they stand for.
     """
@@ -76,22 +80,26 @@ class _LoadedTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = not special_tokens
         self._by_word, self._id_type = by_word, np.dtype(f"<u{id_bytes}")
-        self._words = self._word_ids = pa.array([], pa.binary())
+        suffix, tokens = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
+        self._words, self._word_ids = pa.chunked_array([], pa.string()), pa.chunked_array([], pa.binary())
 
     def check(self) -> None:
         """Fail if the ids do not fit their type, or if white space changes ids that are to be made word by word."""
-        if self._tokenizer.get_vocab_size() > np.iinfo(self._id_type).max + 1:
+        if len(self._ends_word) > np.iinfo(self._id_type).max + 1:
             raise ValueError(f"The vocabulary does not fit ids of {self._id_type.itemsize} bytes")
-        probe = " One,  two\nthree "
-        if self._by_word and not np.array_equal(self._ids(probe), np.concatenate(list(map(self._ids, probe.split())))):
+        probe = " One,  two!?\nthree "
+        if self.encode(pa.array([probe])).to_pylist() != [self._ids(probe).tobytes()]:
             raise ValueError("This tokenizer heeds white space and cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            return self._one_by_one(texts.cast(pa.binary()))
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices)
+            return self._one_by_one(texts)
+        split = _words(texts)
+        spelled = split.values.dictionary_encode()
+        bare = pc.ascii_rtrim_whitespace(spelled.dictionary).dictionary_encode()
+        ids = self._recall(bare.dictionary).take(bare.indices.take(spelled.indices))
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
     def _recall(self, words: pa.Array) -> pa.Array:
@@ -99,30 +107,44 @@ class _LoadedTokenizer:
         places = pc.index_in(self._words, value_set=words)
         known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
         is_new[known] = False
-        new = words.filter(is_new)
-        new_ids = [self._together(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), *new_ids])
-        if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
-            self._words = pa.concat_arrays([self._words, new])
-            self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        is_plain = pc.utf8_is_alpha(words.filter(is_new)).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(is_new)[is_plain], np.flatnonzero(is_new)[~is_plain]
+        calls = np.split(plain, range(_WORDS_PER_CALL, len(plain), _WORDS_PER_CALL))
+        new_ids = [*(self._together(words.take(call)) for call in calls), self._one_by_one(words.take(others))]
+        new = words.take(np.concatenate([plain, others]))
+        ids = pa.concat_arrays([*self._word_ids.filter(places.is_valid()).chunks, *new_ids])
+        if len(new) and self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, new])
+            self._word_ids = pa.chunked_array([*self._word_ids.chunks, pa.concat_arrays(new_ids)])
         order = np.empty(len(words), np.int64)
-        order[np.concatenate([known, np.flatnonzero(is_new)])] = np.arange(len(words))
+        order[np.concatenate([known, plain, others])] = np.arange(len(words))
         return ids.take(order)
 
     def _together(self, words: pa.Array) -> pa.Array:
-        """Encode the words in one call, parted by a rare one. If its id turns up elsewhere, encode them singly."""
-        ids = self._ids(f" {_WORD_BREAK} ".encode().join([*words.to_pylist(), b""]).decode(errors="replace"))
-        break_ids = self._ids(_WORD_BREAK)
-        breaks = np.flatnonzero(np.isin(ids, break_ids))
-        if len(break_ids) != 1 or len(breaks) != len(words):
+        """Encode words of letters in one call, if the tokens that end a word then tell them apart."""
+        ids = self._ids(pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py())
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
             return self._one_by_one(words)
-        offsets = (np.append(0, breaks - np.arange(len(breaks))) * ids.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, breaks))]
-        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+        offsets = (np.append(0, ends) * ids.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
     def _one_by_one(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._ids(text.decode(errors="replace")).tobytes() for text in texts.to_pylist()], pa.binary())
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, self._id_type)
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Cut each text after ASCII white space, and between an ASCII letter and a punctuation mark."""
+    _, offsets, data = pa.concat_arrays([texts.cast(pa.string())]).buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    kinds = np.frombuffer(data.to_pybytes().translate(_KIND_OF_BYTE), np.uint8, offsets[-1])
+    is_cut = np.zeros(len(kinds) + 1, bool)
+    is_cut[1:-1] = (kinds[:-1] == _SPACE) | ((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), words)
