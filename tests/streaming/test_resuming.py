@@ -9,7 +9,7 @@ from tests.comparing import assert_same_rows
 from wardline import schemas
 from wardline.errors import MissingInputError
 from wardline.plans import decisions, gold, reports, requests
-from wardline.plans.deliveries import clean_deliveries
+from wardline.plans.deliveries import assess, clean_deliveries
 from wardline.plans.silver import clean_encounters
 from wardline.sources.silver_table import read_silver
 from wardline.streaming import encounters, predictions
@@ -76,8 +76,8 @@ def test_delivered_files(spark, tmp_path, in_two_runs, output):
     files = deliveries(awkward.CSV_FILES)
     audit = in_two_runs(encounters.ingest_files, files, schemas.DELIVERIES, output, str(tmp_path / "audit"))
     assert_same_rows(audit.select("file_id"), [(file["file_id"],) for file in files])
-    expected = clean_deliveries(frame(spark, files, schemas.DELIVERIES))
-    assert_same_rows(read_silver(spark, output), expected.drop(schemas.FINGERPRINT))
+    expected = clean_deliveries(assess(frame(spark, files, schemas.DELIVERIES)))
+    assert_same_rows(read_silver(spark, output, extra_columns=True), expected.drop(schemas.FINGERPRINT))
 
 
 def test_request_validation(spark, tmp_path, in_two_runs, output):
