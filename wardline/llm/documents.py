@@ -1,16 +1,26 @@
 """What the text operators share: carrying rows through untouched, telling rows apart, and attaching labels."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import lookup_join
 
 IDENTITY = ["owner", "version"]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SET_ASIDE = "aside_"
 _LAST_ID = 2**63 - 1
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have rows reach Python 3 MB at a time, unless the session names a size of its own.
+
+    Spark's default suits narrow rows. Of a batch of whole texts, the executor and its worker each hold several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(3 << 20))
+
+
 def set_aside(docs: DataFrame, *working: Column | str) -> DataFrame:
     """The working columns, followed by the rows' own under coded names with which no working column can clash."""
     both = docs.select(*working, "*")

@@ -60,9 +60,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capaci
     encode, ending = text_encoder(docs.sparkSession, vocabulary, _ID_BYTES), end_id.to_bytes(_ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, ids in encode(batch["text"]):
-                yield _pieces(batch["doc_id"][rows], [text + ending for text in ids.to_pylist()], capacity)
+        for rows, ids in encode(batches):
+            yield _pieces(rows["doc_id"], [text + ending for text in ids.to_pylist()], capacity)
 
     return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(cut, _PIECES)
 

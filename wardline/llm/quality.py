@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.documents import labelled, set_aside, whole_text, with_decision, with_results
+from wardline.llm.documents import labelled, limit_text_batches, set_aside, whole_text, with_decision, with_results
 from wardline.llm.text_statistics import Statistics, text_statistics
 from wardline.operators.staging import checkpoint
 
@@ -60,6 +60,7 @@ class RuleEnsemble:
         A null text scores as the empty one, and equal texts score alike. The two columns replace any of their
         names; all others, and all rows, are kept.
         """
+        limit_text_batches(docs.sparkSession)
         measured = set_aside(docs, text_statistics(whole_text()).alias("statistics"))
         return with_decision(measured.select("*", "statistics.*"), self.probability())
 
@@ -84,6 +85,7 @@ def fit_rule_ensemble(
     If the sample lacks one of the classes, or no split helps, every text gets the smoothed share of good rows,
     which for no rows is a half.
     """
+    limit_text_batches(docs.sparkSession)
     draw = F.xxhash64("doc_id", F.lit(seed))
     known = labels.where(F.col(column).isin(0, 1)).select("doc_id", column).distinct()
     drawn = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(draw, F.desc(column)).limit(max_train_rows)

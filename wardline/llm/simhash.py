@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.arrays import whole_groups
 from wardline.llm.components import TILE, Forest, connected_components, with_tiles
-from wardline.llm.documents import IDENTITY, identity, set_aside, whole_text, with_results
+from wardline.llm.documents import IDENTITY, identity, limit_text_batches, set_aside, whole_text, with_results
 from wardline.operators.joins import lookup_join
 from wardline.operators.staging import checkpoint, measure
 
@@ -123,6 +123,7 @@ def close_fingerprints(distinct: DataFrame, max_distance: int, block_rows: int =
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_rows: int) -> DataFrame:
     """Each row's keys and fingerprint, with the keys of the ``first`` row of its group."""
+    limit_text_batches(docs.sparkSession)
     rows = checkpoint(docs.select(*identity(), "doc_id", fingerprint(whole_text(), shingle_words).alias("fingerprint")))
     keys = F.struct(*IDENTITY, "doc_id")
     classes = checkpoint(rows.groupBy("fingerprint").agg(F.min(keys).alias("first")))

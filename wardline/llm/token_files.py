@@ -36,7 +36,7 @@ def write_token_files(
     encode = text_encoder(docs.sparkSession, vocabulary, id_bytes)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"ids": ids}) for batch in batches for _, ids in encode(batch["text"]))
+        return (pa.record_batch({"ids": ids}) for _, ids in encode(batches))
 
     # The text writer copies bytes as they are, so with the separator as the line end it commits token files.
     line_end = separator_id.to_bytes(id_bytes, "little").decode("iso-8859-1")

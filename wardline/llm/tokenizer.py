@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from wardline.errors import MissingInputError
 from wardline.llm.arrays import slices
+from wardline.llm.documents import limit_text_batches
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -48,10 +49,10 @@ class Vocabulary:
 
 def text_encoder(
     spark: SparkSession, vocabulary: Vocabulary, id_bytes: int
-) -> Callable[[pa.Array], Iterator[tuple[slice, pa.Array]]]:
-    """A task function that turns a column of ``valid_text`` into bytes: little-endian unsigned ids of ``id_bytes``.
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, pa.Array]]]:
+    """A task function that turns its batches' ``valid_text`` into bytes: little-endian unsigned ids of ``id_bytes``.
 
-    It yields a few megabytes of rows at a time, each time with the slice of the input that they stand for.
+    It yields a few megabytes of the rows at a time, with their ids.
     """
     if not os.path.isfile(vocabulary.path):
         raise MissingInputError(f"Tokenizer not found at {vocabulary.path}")
@@ -59,14 +60,17 @@ def text_encoder(
     arguments = (json.dumps(for_whole_texts), vocabulary.by_word, vocabulary.special_tokens, id_bytes)
     _LoadedTokenizer(*arguments).check()
     shared = spark.sparkContext.broadcast({"arguments": arguments})
+    limit_text_batches(spark)
 
-    def encode(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
         # A worker keeps a broadcast's value between tasks, and with it the words that it has encoded.
         kept = shared.value
-        if "tokenizer" not in kept:
-            kept["tokenizer"] = _LoadedTokenizer(*kept["arguments"])
-        for rows in slices(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
-            yield rows, kept["tokenizer"].encode(texts[rows])
+        for batch in batches:
+            if "tokenizer" not in kept:
+                kept["tokenizer"] = _LoadedTokenizer(*kept["arguments"])
+            for rows in slices(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
+                yield batch[rows], kept["tokenizer"].encode(batch["text"][rows])
+        pa.default_memory_pool().release_unused()
 
     return encode
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.documents import labelled, set_aside, whole_text, with_decision
+from wardline.llm.documents import labelled, limit_text_batches, set_aside, whole_text, with_decision
 from wardline.llm.kneser_ney import BIGRAM_DISCOUNT, MAX_BROADCAST_ENTRIES, TOKEN_DISCOUNT, fit_class_models
 from wardline.operators.joins import lookup_join
 
@@ -57,6 +57,7 @@ def fit_toxicity(
     Repeated rows and most near copies share the weight of one document. If a class has no example, every text gets
     the smoothed share of toxic rows, which for no rows is a half.
     """
+    limit_text_batches(docs.sparkSession)
     examples = _weighted(labelled(docs, labels, column))
     scorer = fit_class_models(examples, bigram_discount, token_discount).scorer(toxic_share, max_broadcast_entries)
     # Evidence is a mean of bounded logarithms, so rounding leaves a bounded number of values to collect.
