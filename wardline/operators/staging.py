@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from wardline.sources.scratch import scratch_folder, shared_folder
 from wardline.sources.tables import replace_table
@@ -17,7 +17,7 @@ _BYTES_PER_ELEMENT = 8
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows, with their number and their size in memory."""
+    """Stored rows, with their number and their size in memory."""
 
     rows: DataFrame
     count: int
@@ -42,14 +42,20 @@ def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFram
 
 
 def measure(rows: DataFrame) -> Measured:
-    """Checkpoint a table whose columns are flat or arrays of numbers, and measure it."""
-    row_bytes = F.lit(BYTES_PER_VALUE * len(rows.columns)).cast("long")
-    for field in rows.schema:
+    """Checkpoint a table whose columns are flat, or arrays or structs of numbers, and measure it."""
+    return measure_stored(checkpoint(rows))
+
+
+def measure_stored(stored: DataFrame) -> Measured:
+    """``measure`` for rows that are already stored, or are cheap to derive from a stored table."""
+    row_bytes = F.lit(BYTES_PER_VALUE * len(stored.columns)).cast("long")
+    for field in stored.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType):
             row_bytes += F.coalesce(F.array_size(field.name), F.lit(0)).cast("long") * _BYTES_PER_ELEMENT
-    stored = checkpoint(rows)
+        elif isinstance(field.dataType, StructType):
+            row_bytes += len(field.dataType) * _BYTES_PER_ELEMENT
     count, size_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
     return Measured(stored, count, size_bytes or 0)
 
