@@ -67,7 +67,7 @@ def test_nothing_to_mix(spark):
         stated({"web": -1})
 
 
-def test_the_whole_table_without_python(spark, medium_data):
+def test_the_whole_table_without_python(spark, medium_data, dataframes_only):
     mixed = queries.mixed_sources(spark, medium_data)
     assert_matches_sql(mixed, queries.MIXED_SOURCES_SQL, medium_data)
     assert not any(node in plan_of(mixed) for node in ("Python", "Arrow", "Pandas"))

@@ -101,7 +101,7 @@ def test_no_documents_and_unusable_settings(spark):
             pseudonymise(documents(spark, []), secret, kinds)
 
 
-def test_round_trip_of_the_whole_table_without_python(spark, medium_data, configure):
+def test_round_trip_of_the_whole_table_without_python(spark, medium_data, configure, dataframes_only):
     configure({queries.PSEUDONYM_SECRET: SECRET})
     hidden = queries.pseudonymised_documents(spark, medium_data)
     originals = DOCUMENTS.read(spark, medium_data).select("doc_id", "text")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardline.functions.binding import let
 from wardline.llm.documents import set_aside, with_results
 from wardline.operators.joins import lookup_join
-from wardline.operators.staging import checkpoint, measure
+from wardline.operators.staging import measure_stored, scratch_table
 from wardline.session import shuffle_partitions
 
 TEMPERATURE = 2.0
@@ -48,7 +48,7 @@ def source_rates(docs: DataFrame, weight: Column, epochs: float = 1.0, size: Col
     if not 0 <= epochs < math.inf:
         raise ValueError("Epochs must be finite and not negative")
     document_size = F.greatest(F.length("text") if size is None else size, F.lit(1))
-    sources = checkpoint(docs.groupBy("source").agg(F.sum(document_size).alias("size")).withColumn("weight", weight))
+    sources = scratch_table(docs.groupBy("source").agg(F.sum(document_size).alias("size")).withColumn("weight", weight))
     total_size, total_weight = sources.agg(F.sum("size"), F.sum("weight")).first()
     share = F.col("weight") / (total_weight or 1.0)
     rate = share * (epochs * (total_size or 0)) / F.col("size")
@@ -66,7 +66,7 @@ def mix_sources(
     No rows, or no weight on any source present, give no rows.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key")
-    rates = measure(source_rates(docs, weight, epochs, size).where(F.col("rate") > 0).select(key, "rate"))
+    rates = measure_stored(source_rates(docs, weight, epochs, size).where(F.col("rate") > 0).select(key, "rate"))
     name = F.concat_ws(":", F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.md5("text")))
     rated = lookup_join(set_aside(docs, key, name.alias("name")), rates, ["source_key"], "inner")
     counted = rated.withColumn("copies", poisson_quantile(_uniform(F.col("name")), F.col("rate")))

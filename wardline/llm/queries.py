@@ -126,7 +126,8 @@ GROUP BY doc_id
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with pseudonyms for personal data, under the secret in ``spark.wardline.pseudonymSecret``."""
-    return pseudonymise(_documents(spark, data_dir), spark.conf.get(PSEUDONYM_SECRET, TRIAL_SECRET))
+    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
+    return pseudonymise(docs, spark.conf.get(PSEUDONYM_SECRET, TRIAL_SECRET))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
