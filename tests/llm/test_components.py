@@ -13,7 +13,7 @@ from wardline.llm.arrays import whole_groups
 from wardline.llm.components import TILE, Forest, connected_components, with_tiles
 
 
-def test_chains_hubs_loops_and_repeated_links(spark):
+def test_chains_hubs_loops_and_repeated_links(spark, any_size):
     chance = random.Random(1)
     shuffled = chance.sample(range(100, 160), 60)
     links = [*zip(range(60), range(1, 61)), *zip(shuffled, shuffled[1:]), (7, 7), (999, 999), (1, 0), (-5, 2**62)]

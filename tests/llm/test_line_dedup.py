@@ -59,6 +59,13 @@ def test_a_shared_variant_is_not_enough_and_a_removed_line_still_counts(spark):
     assert_same_rows(drop_repeated_lines(documents(spark, rows)), expected)
 
 
+def test_many_lines_one_edit_away_from_the_same_original(spark, as_if_large):
+    line = "a footer that every page misspells"
+    edited = [f"{line[:at]}{sign}{line[at + 1:]}" for at in range(len(line)) for sign in "0123456789"]
+    cleaned = drop_repeated_lines(documents(spark, enumerate([line, *edited])))
+    assert_same_rows(cleaned, [(0, line, 1, 0), *[(at + 1, "", 0, 1) for at in range(len(edited))]])
+
+
 def test_odd_rows(spark):
     long, run = prose(random.Random(3), 30_000).replace("\n", " "), "z" * 30_000
     cases = [

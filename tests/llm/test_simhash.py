@@ -8,8 +8,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, largest_task_share, tuples
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     components,
@@ -83,6 +84,14 @@ def test_exactly_one_row_of_each_group_stays(spark, any_size):
     assert_clashing_columns_kept(kept)
 
 
+def test_a_flood_of_copies_stays_spread_over_the_tasks(spark, as_if_large):
+    doc_id = F.col("id").alias("doc_id")
+    text = F.when(doc_id % 10 > 0, "one and the same text").otherwise(F.md5(doc_id.cast("string")))
+    groups = simhash_groups(spark.range(0, 2000, 1, 16).select(doc_id, text.alias("text")))
+    assert_same_rows(groups.drop("fingerprint"), [(at, 1 if at % 10 else at) for at in range(2000)])
+    assert largest_task_share(groups) < 0.75
+
+
 def test_no_documents(spark):
     assert simhash_groups(documents(spark, [])).isEmpty()
     assert drop_near_duplicates(documents(spark, [])).isEmpty()

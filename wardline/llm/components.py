@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.staging import checkpoint
+from wardline.operators.joins import lookup_join
+from wardline.operators.staging import checkpoint, measure
 
 TILE = ["low_block", "high_block"]
 
@@ -40,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     to the parent moves on to the grandparent and every other link moves to the parents of its ends, until only
     stars remain (Liu and Tarjan, "Simple concurrent labeling algorithms for connected components"). Links never
     multiply, and a chain takes logarithmically many steps. A hub's links are combined before they are shuffled
-    for a parent, and both sides of the joins are checkpoints, so adaptive execution can split a hub's partition.
+    for a parent, and are spread over many tasks when they look it up.
     """
     edges = _distinct_edges(links, *map(F.col, links.columns))
     high, low = F.col("high"), F.col("low")
@@ -49,11 +50,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         below = F.when(low < F.col("node"), low)
         is_settled = (F.count(below) == 0) | (F.count("*") == 1)
         nodes = ends.groupBy("node").agg(F.min(below).alias("parent"), is_settled.alias("is_settled"))
-        parents = checkpoint(nodes.where(F.col("parent").isNotNull()))
-        if not parents.where(~F.col("is_settled")).count():
+        parents = measure(nodes.where(F.col("parent").isNotNull()))
+        if not parents.rows.where(~F.col("is_settled")).count():
             return edges.toDF("node", "root")
         for end in ("high", "low"):
-            edges = edges.join(parents.select("node", "parent").toDF(end, f"{end}_parent"), end, "left")
+            of_end = parents.narrow(lambda rows: rows.select("node", "parent").toDF(end, f"{end}_parent"))
+            edges = lookup_join(edges, of_end, [end])
         moved_high = F.when(low == F.col("high_parent"), high).otherwise(F.col("high_parent"))
         edges = _distinct_edges(edges, moved_high, F.coalesce("low_parent", low))
 

@@ -33,6 +33,7 @@ _FEWEST_POINTS = 1000
 _CROWD = 16
 _ROUNDING = 1e-9
 _AT_ONCE = 2048
+_DIGEST = ["digest_high", "digest_low"]
 
 
 def embedding_groups(
@@ -71,8 +72,11 @@ def embedding_groups(
         .where(F.col("n_links") > 0)
         .join(connected_components(links.select("node", "other")), "node", "left")
     )
-    component = F.coalesce("root", "node", "vec_id")
-    return rows.join(checkpoint(linked), "embedding", "left").select(
+    # Rows find their point by 128 bits of hash, so that the vectors need not travel again.
+    digest = [F.xxhash64(F.lit(half), vector).alias(half) for half in _DIGEST]
+    results = linked.select(*digest, "n_links", F.coalesce("root", "node").alias("root"))
+    component = F.coalesce("root", "vec_id")
+    return lookup_join(rows.select("vec_id", *digest), results, _DIGEST).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -119,7 +119,7 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
     """The positions of the distinct lines that have an earlier one within the edit bound."""
     gaps = [f"gap_{number}" for number in range(max_edits)]
     schema = ", ".join(f"{name} long" for name in ("variant", "rank", *gaps))
-    candidates = (
+    candidates = checkpoint(
         lines.select("rank", "content")
         .mapInArrow(partial(_emit_variants, gaps=gaps), schema)
         .repartition("variant")
@@ -133,7 +133,9 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
         return pa.array([within_edits(*pair, max_edits) for pair in zip(decoded(first), decoded(second))], pa.bool_())
 
     earlier = lines.select("rank", "content").toDF("earlier", "earlier_content")
-    pairs = candidates.join(earlier, "earlier").join(lines, "rank")
+    # One line may be the earlier side of most pairs.
+    originals = earlier.join(candidates.select("earlier").distinct(), "earlier", "semi")
+    pairs = lookup_join(candidates, originals, ["earlier"], "inner").join(lines, "rank")
     return pairs.where(is_near("content", "earlier_content")).select(*_POSITION).distinct()
 
 

@@ -122,18 +122,21 @@ def close_fingerprints(distinct: DataFrame, max_distance: int, block_rows: int =
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_rows: int) -> DataFrame:
-    """Each row's keys and fingerprint, with the keys of the ``first`` row of its group."""
+    """Each row's keys and fingerprint, with the keys of the ``first`` row of its group.
+
+    Only groups of several rows are looked up, and neither a fingerprint's rows nor a group's ever meet in one task.
+    """
     limit_text_batches(docs.sparkSession)
     rows = checkpoint(docs.select(*identity(), "doc_id", fingerprint(whole_text(), shingle_words).alias("fingerprint")))
     keys = F.struct(*IDENTITY, "doc_id")
-    classes = checkpoint(rows.groupBy("fingerprint").agg(F.min(keys).alias("first")))
+    classes = checkpoint(rows.groupBy("fingerprint").agg(F.min(keys).alias("first"), F.count("*").alias("size")))
     roots = connected_components(close_fingerprints(classes, max_distance, block_rows)).toDF("fingerprint", "root")
-
-    def rooted(table: DataFrame) -> DataFrame:
-        return table.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-
-    firsts = checkpoint(rooted(classes).groupBy("root").agg(F.min("first").alias("first")))
-    return rooted(rows).join(firsts, "root")
+    rooted = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    members = checkpoint(rooted)
+    groups = members.groupBy("root").agg(F.min("first").alias("first"), F.sum("size").alias("size"))
+    shared = groups.where(F.col("size") > 1).drop("size")
+    firsts = lookup_join(members.select("root", "fingerprint"), shared, ["root"], "inner").drop("root")
+    return lookup_join(rows, firsts, ["fingerprint"]).withColumn("first", F.coalesce("first", keys))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
