@@ -73,6 +73,16 @@ def test_likelihoods_follow_the_definition_whether_broadcast_or_joined(spark, ma
         assert tuple(row.likelihoods) == pytest.approx((*expected, len(word_pairs(row.text))), rel=1e-6)
 
 
+def test_many_shards_give_exactly_the_likelihoods_of_a_broadcast_model(spark, as_if_large):
+    examples = documents(spark, map(example, range(40))).selectExpr("text", "int(doc_id % 4 = 0) label", "1D weight")
+    models = fit_class_models(examples)
+    flood = [(doc_id, example(4)[1]) for doc_id in range(1000, 1300)]
+    rows = documents(spark, [*map(example, range(30, 70)), *flood, *odd_rows()]).fillna("", "text")
+    joined = models.scorer(max_broadcast_entries=0, shard_bytes=100_000)
+    assert Counter(joined(rows).collect()) == Counter(models.scorer()(rows).collect())
+    assert joined(rows.limit(0)).isEmpty()
+
+
 def test_unseen_and_odd_rows_beside_a_flood_of_toxic_copies(spark):
     flood = [(doc_id, f"{example(4)[1]} Picnic by the lake. {doc_id}") for doc_id in range(1000, 1200)]
     unseen = [*map(example, range(200, 260)), *odd_rows(), (301, f"{example(301)[1]} Picnic by the lake.")]

@@ -24,12 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import SpanHashes, code_points, decoded, ranges, run_starts, slices
+from wardline.operators.joins import lookup_join
 from wardline.operators.staging import checkpoint
 
 CLASSES = ("ordinary", "toxic")
 BIGRAM_DISCOUNT = 4.0
 TOKEN_DISCOUNT = 2.0
 MAX_BROADCAST_ENTRIES = 4_000_000
+SHARD_BYTES = 8 << 20
 
 _BIGRAM, _CONTEXT, _TOKEN, _TOTAL = range(4)
 _TOKEN_BITS = 32
@@ -37,8 +39,11 @@ _TOKEN_MASK = 2**_TOKEN_BITS - 1
 _PIECE_CHARACTERS = 5
 _FOLDED_CHARACTERS = 0x10000
 _BYTES_AT_ONCE = 4 << 20
+_BYTES_PER_TEXT = 128
 _COUNTS = "level byte, key long, ordinary double, toxic double"
 _LIKELIHOODS = "ordinary double, toxic double, length long"
+_NEEDED = "shard long, level byte, key long"
+_SCORED = f"digest binary, likelihoods struct<{_LIKELIHOODS}>"
 
 
 class _Keys(NamedTuple):
@@ -67,16 +72,17 @@ class ClassModels:
     """The probability of the unknown token in each class."""
 
     def scorer(
-        self, toxic_share: float = 1.0, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
+        self, toxic_share: float = 1.0, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES, shard_bytes: int = SHARD_BYTES
     ) -> Callable[[DataFrame], DataFrame]:
         """A function that adds the struct ``likelihoods`` to rows whose ``text`` is not null.
 
         The struct has the log-likelihood under each class and the ``length`` in distinct bigrams. A toxic text is
         taken to draw ``toxic_share`` of its tokens from the toxic model and the others from the ordinary one.
-        Models within the limit, at 16 bytes an entry, are broadcast. Larger ones are joined, with the same result.
+        Models within the limit, at 16 bytes an entry, are broadcast. Larger ones are joined to the keys of
+        about ``shard_bytes`` of text at a time, with the same result.
         """
         if self.entries.count() > max_broadcast_entries:
-            return lambda rows: self._with_joined_likelihoods(rows, toxic_share)
+            return lambda rows: self._with_joined_likelihoods(rows, toxic_share, shard_bytes)
         likelihoods = self._broadcast_likelihoods(toxic_share)
         return lambda rows: rows.withColumn("likelihoods", likelihoods("text"))
 
@@ -85,38 +91,35 @@ class ClassModels:
         return _Keys(np.zeros(2), np.ones(2), np.array(self.unknown))
 
     def _broadcast_likelihoods(self, toxic_share: float) -> Callable[[str], Column]:
-        tables, fallbacks = [], self._fallbacks()
-        for level in range(len(fallbacks)):
-            table = self.entries.where(F.col("level") == level).select("key", *CLASSES).toArrow().sort_by("key")
-            tables.append((table["key"].to_numpy(), np.stack([table[name].to_numpy() for name in CLASSES], axis=1)))
-        shared = self.entries.sparkSession.sparkContext.broadcast(tables)
+        fallbacks = self._fallbacks()
+        shared = self.entries.sparkSession.sparkContext.broadcast(_by_level(self.entries.toArrow()))
 
         @F.arrow_udf(_LIKELIHOODS)
         def likelihoods(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             reader = BigramReader()
-            for texts in batches:
-                parts = [_look_up(*block, shared.value, fallbacks, toxic_share) for _, *block in reader.blocks(texts)]
-                yield pa.concat_arrays(parts)
+            return (_likelihoods(reader, texts, shared.value, fallbacks, toxic_share) for texts in batches)
 
         return likelihoods
 
-    def _with_joined_likelihoods(self, rows: DataFrame, toxic_share: float) -> DataFrame:
-        @F.arrow_udf("array<long>")
-        def bigrams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            reader = BigramReader()
-            return (pa.array(map(reader.bigrams, decoded(texts)), pa.list_(pa.int64())) for texts in batches)
+    def _with_joined_likelihoods(self, rows: DataFrame, toxic_share: float, shard_bytes: int) -> DataFrame:
+        """Deal the distinct texts into shards, and bring each shard the part of the models that it needs.
+
+        A shard asks for a key once, however often it meets it, so neither frequent words nor copies make hot keys.
+        """
+        fallbacks = self._fallbacks()
 
-        keyed = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
-        events = keyed.dropDuplicates(["digest"]).select("digest", F.explode(bigrams("text")).alias("bigram"))
-        values = []
-        for level, (key, fallback) in enumerate(zip(_Keys.of(F.col("bigram")), self._fallbacks())):
-            entry = F.col(f"entry_{level}")
-            table = self.entries.where(F.col("level") == level).select(F.struct("*").alias(f"entry_{level}"))
-            events = events.join(table, key == entry["key"], "left")
-            values.append([F.coalesce(entry[name], F.lit(value)) for name, value in zip(CLASSES, fallback.tolist())])
-        sums = [F.sum(F.log(chance)).alias(name) for name, chance in zip(CLASSES, _interpolate(values, toxic_share))]
-        totals = events.groupBy("digest").agg(F.struct(*sums, F.count("*").alias("length")).alias("likelihoods"))
-        return keyed.join(checkpoint(totals), "digest").drop("digest")
+        def score(texts: pa.Table, entries: pa.Table) -> pa.Table:
+            tables = _by_level(entries)
+            scored = _likelihoods(BigramReader(), texts["text"].combine_chunks(), tables, fallbacks, toxic_share)
+            return pa.table({"digest": texts["digest"].combine_chunks(), "likelihoods": scored})
+
+        (size,) = rows.agg(F.sum(F.octet_length("text")) + F.count("*") * _BYTES_PER_TEXT).first()
+        shard = F.pmod(F.xxhash64("text"), (size or 0) // shard_bytes + 1).alias("shard")
+        digest = F.unhex(F.sha2("text", 256)).alias("digest")
+        shards = rows.select("text").distinct().select(shard, digest, "text").groupBy("shard")
+        fetched = shards.applyInArrow(_needed_keys, _NEEDED).join(self.entries, ["level", "key"])
+        totals = shards.cogroup(fetched.groupBy("shard")).applyInArrow(score, _SCORED)
+        return lookup_join(rows.select("*", digest), totals, ["digest"], "inner").drop("digest")
 
 
 def fit_class_models(
@@ -179,7 +182,7 @@ def _above(count: str, discount: Column | float) -> Column:
 
 
 def _interpolate(values: list, toxic_share: float) -> tuple:
-    """The probability of bigrams in each class, from their values per level and class, as arrays or columns."""
+    """The probability of bigrams in each class, from their values per level and class."""
     ordinary, toxic = (own_share + backoff * token for own_share, backoff, token in zip(*values))
     return ordinary, toxic_share * toxic + (1 - toxic_share) * ordinary
 
@@ -230,6 +233,25 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([np.full(len(keys), level, np.int8), keys, *sums], ["level", "key", *CLASSES])
 
 
+def _needed_keys(shard: pa.Table) -> pa.Table:
+    """Every key that the shard's texts look up, once."""
+    blocks = BigramReader().blocks(shard["text"].combine_chunks())
+    ordered = map(np.sort, _Keys.of(np.concatenate([distinct for _, distinct, _, _ in blocks])))
+    keys = [level[run_starts(level)] for level in ordered]
+    levels = np.repeat(np.arange(len(keys), dtype=np.int8), list(map(len, keys)))
+    return pa.table({"shard": pa.repeat(shard["shard"][0], len(levels)), "level": levels, "key": np.concatenate(keys)})
+
+
+def _by_level(entries: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each level's keys in order, with their values per class."""
+    tables = [entries.filter(pc.equal(entries["level"], at)).sort_by("key") for at in (_BIGRAM, _CONTEXT, _TOKEN)]
+    return [(table["key"].to_numpy(), np.stack([table[name] for name in CLASSES], axis=1)) for table in tables]
+
+
+def _likelihoods(reader: BigramReader, texts: pa.Array, tables: list, fallbacks: _Keys, toxic_share: float) -> pa.Array:
+    return pa.concat_arrays([_look_up(*block, tables, fallbacks, toxic_share) for _, *block in reader.blocks(texts)])
+
+
 def _look_up(
     distinct: np.ndarray, owners: np.ndarray, which: np.ndarray, tables: list, fallbacks: _Keys, toxic_share: float
 ) -> pa.StructArray:
