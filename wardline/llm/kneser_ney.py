@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.arrays import SpanHashes, code_points, decoded, ranges, run_starts, slices
 from wardline.operators.joins import lookup_join
-from wardline.operators.staging import checkpoint
+from wardline.operators.staging import checkpoint, measure_stored
 
 CLASSES = ("ordinary", "toxic")
 BIGRAM_DISCOUNT = 4.0
@@ -143,7 +143,8 @@ def fit_class_models(
         return counts.where(level == at).join(own, "key", "left").select("key", *CLASSES, *left)
 
     contexts = checkpoint(remainders(_CONTEXT, keys.context))
-    in_context = bigrams.join(contexts.withColumnRenamed("key", "context"), keys.context == F.col("context"))
+    by_context = measure_stored(contexts.withColumnRenamed("key", "context"))
+    in_context = lookup_join(bigrams.withColumn("context", keys.context), by_context, ["context"], "inner")
     shares = _per_class(lambda name: F.coalesce(F.try_divide(f"own_{name}", name), F.lit(0)))
     backoffs = _per_class(lambda name: F.coalesce(F.try_divide(f"left_{name}", name), F.lit(1)))
     total = remainders(_TOTAL, F.lit(0).cast("long")).first()

@@ -88,7 +88,8 @@ def fit_rule_ensemble(
     limit_text_batches(docs.sparkSession)
     draw = F.xxhash64("doc_id", F.lit(seed))
     known = labels.where(F.col(column).isin(0, 1)).select("doc_id", column).distinct()
-    drawn = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(draw, F.desc(column)).limit(max_train_rows)
+    present = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
+    drawn = present.orderBy(draw, F.desc(column)).limit(max_train_rows)
     measured = labelled(docs, drawn, column).select("doc_id", "label", text_statistics(F.col("text")).alias("values"))
     sample = measured.distinct().orderBy(draw, "values").limit(max_train_rows)
     examples = checkpoint(sample.select("label", "values.*"))
