@@ -19,6 +19,7 @@ SECRET = "made up"
 VALUES = {
     "email": ["Jo.Doe7@mail.example.com", "jo.doe7@mail.example.com", "für+x@example.org"],
     "ip_address": ["192.0.2.14", "255.100.99.9"],
+    "iban": ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "FR1420041010050500013M02606", "NO9386011117948"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "account_number": ["4111111111111112", "0000000000017"],
     "social_security_number": ["078-05-1120", "899-99-9999", "667-01-0001"],
@@ -71,6 +72,14 @@ def test_every_value_changes_within_its_format(pseudonyms):
     assert all(map(ipaddress.IPv4Address, pseudonyms["ip_address"]))
 
 
+def test_valid_ibans_stay_valid_and_a_mistyped_one_stays_invalid(pseudonyms):
+    def is_valid(value):
+        return int("".join(str(int(sign, 36)) for sign in value[4:] + value[:4] if sign != " ")) % 97 == 1
+
+    assert [*map(is_valid, pseudonyms["iban"])] == [*map(is_valid, VALUES["iban"])] == [True, True, True, False]
+    assert pseudonyms["iban"][0].replace(" ", "") == pseudonyms["iban"][1]
+
+
 def test_spellings_of_one_value_stay_linked(pseudonyms):
     layouts = ["%Y-%m-%d", "%d.%m.%Y", "%d-%m-%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y"]
     assert len(set(map(datetime.datetime.strptime, pseudonyms["date"], layouts))) == 1

@@ -117,6 +117,44 @@ def _long_number(kind: str, passes_luhn: bool) -> Format:
     return Format(kind, _standing_alone(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"), read, write)
 
 
+# The number of characters in an IBAN, with the European countries that use it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    31: "MT",
+}
+
+
+def _iban() -> Format:
+    """The account's digits change. The check digits keep the remainder modulo 97, so a valid number stays valid."""
+
+    def account(value: Column) -> Column:
+        return F.substr(value, F.lit(5))
+
+    def remainder(*parts: Column) -> Column:
+        signs = _matches(F.concat(*parts), r"\w")
+        return F.aggregate(signs, F.lit(0), lambda rest, sign: F.concat(rest, F.conv(sign, 36, 10)).cast("int") % 97)
+
+    def write(value: Column, digits: Column) -> Column:
+        country, changed = value.substr(1, 2), _with_digits(account(value), digits)
+        lacking = remainder(account(value), value.substr(1, 4)) - remainder(changed, country, F.lit("02"))
+        return F.format_string("%s%02d%s", country, 2 + F.pmod(lacking, 97), changed)
+
+    layouts = [rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items()]
+    pattern = _standing_alone(rf"(?=[A-Z]{{2}}(?!0[01]|99)\d)(?:{'|'.join(layouts)})")
+    return Format("iban", pattern, lambda value: _decimal(_numbers(account(value))), write)
+
+
 def _social_security_number() -> Format:
     """Areas run from 001 to 899 without 666, groups from 01 and serials from 0001."""
 
@@ -180,6 +218,7 @@ def _date(layout: str, day: str = r"\d\d?") -> Format:
 FORMATS = (
     _email(),
     _ip_address(),
+    _iban(),
     _long_number("card", passes_luhn=True),
     _long_number("account_number", passes_luhn=False),
     _social_security_number(),

@@ -21,8 +21,8 @@ def pseudonymise(docs: DataFrame, secret: str, kinds: Collection[str] = KINDS) -
     """The rows with pseudonyms in their ``text``, their number ``n_replaced``, and the list ``replaced``.
 
     The list has each replacement's ``kind`` and new ``value``, in order. The kinds are email and IPv4 addresses,
-    phone and social security numbers, real dates from 1900 to 2099, and numbers of 13 to 19 digits: a ``card`` if
-    it passes the Luhn check and an ``account_number`` if not. Look-alikes such as 30 February stay as they are.
+    phone and social security numbers, IBANs, real dates from 1900 to 2099, and numbers of 13 to 19 digits: a ``card``
+    if it passes the Luhn check and an ``account_number`` if not. Look-alikes such as 30 February stay as they are.
 
     Null and empty texts are unchanged and have no replacements. Every row is treated by itself and kept. The new
     columns replace any of their names. A key derived from the secret is part of the plan, so guard Spark's logs.
