@@ -53,6 +53,17 @@ def test_only_the_seed_changes_the_mix(spark):
     assert first == again != tuples(mix_sources(corpus(spark), tempered(), seed=7))
 
 
+@pytest.mark.parametrize(("hot_id", "any_size"), [(7, "small"), (None, "large")], indirect=["any_size"])
+def test_a_third_of_the_rows_under_one_id_draw_apart(spark, hot_id, any_size, dataframes_only):
+    flooded = corpus(spark).withColumn("doc_id", F.when(F.col("doc_id") % 3 == 1, hot_id).otherwise(F.col("doc_id")))
+    mixed = mix_sources(flooded, tempered(1))
+    rows = tuples(mixed)
+    assert sum(doc_id == hot_id for doc_id, *_ in rows) == pytest.approx(3333, rel=0.06)
+    assert len({shuffle_key for *_, shuffle_key in rows}) == len(rows)
+    assert largest_task_share(mixed) < 0.3
+    assert rows == tuples(mix_sources(flooded.repartition(5), tempered(1)))
+
+
 def test_odd_rows(spark):
     table = documents(spark, odd_rows()).withColumns({"source": F.lit("web"), "Replica": F.lit(-1)})
     mixed = mix_sources(with_clashing_columns(table), tempered(), epochs=12, size=F.lit(1))

@@ -8,7 +8,7 @@ are hashes, so the mix is the same on any cluster and after any retry.
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.binding import let
@@ -62,13 +62,14 @@ def mix_sources(
 
     The rows are sorted, across all partitions, by their ``shuffle_key``. These two columns replace any of their
     names; all others are kept. A null source is a source of its own, and null and empty texts are mixed like any.
-    A row draws by its id, or by its text if it has none, so repeated rows are each repeated equally often.
+    Every row draws for itself, also if its id is null or shared or the whole row is repeated.
     No rows, or no weight on any source present, give no rows.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key")
     rates = measure_stored(source_rates(docs, weight, epochs, size).where(F.col("rate") > 0).select(key, "rate"))
-    name = F.concat_ws(":", F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.md5("text")))
-    rated = lookup_join(set_aside(docs, key, name.alias("name")), rates, ["source_key"], "inner")
+    name = F.concat_ws(":", F.lit(seed), F.col("doc_id").cast("string")).alias("name")
+    named = _with_unique_names(set_aside(docs, key, name, F.xxhash64("source", "text").alias("content")))
+    rated = lookup_join(named, rates, ["source_key"], "inner")
     counted = rated.withColumn("copies", poisson_quantile(_uniform(F.col("name")), F.col("rate")))
 
     copies, first, tasks = F.col("copies"), F.col("first"), shuffle_partitions(docs.sparkSession)
@@ -111,5 +112,25 @@ def poisson_quantile(draw: Column, mean: Column) -> Column:
     return let(draw, invert)
 
 
+def _with_unique_names(rows: DataFrame) -> DataFrame:
+    """Extend each ``name`` that several rows share by the row's ``content`` and its number among equal rows.
+
+    Under one name they would all vanish or all multiply, and land in the same tasks. They are numbered within the
+    task that read them, after the counts of the tasks before it, so they never have to meet.
+    """
+    shared = measure_stored(scratch_table(rows.groupBy("name").count().where(F.col("count") > 1).select("name")))
+    if not shared.count:
+        return rows
+    equals = ["name", "task"]
+    places = {"name": F.concat_ws("/", "name", "content"), "task": F.spark_partition_id()}
+    namesakes = scratch_table(lookup_join(rows, shared, ["name"], "semi").withColumns(places))
+    before = F.sum("count").over(Window.partitionBy("name").orderBy("task")) - F.col("count")
+    starts = scratch_table(namesakes.groupBy(equals).count().select(*equals, before.alias("before")))
+    number = F.col("before") + F.row_number().over(Window.partitionBy(equals).orderBy("task"))
+    placed = lookup_join(namesakes, measure_stored(starts), equals)
+    numbered = placed.withColumn("name", F.concat_ws("/", "name", number)).drop("task", "before")
+    return lookup_join(rows, shared, ["name"], "anti").unionByName(numbered)
+
+
 def _uniform(name: Column) -> Column:
     return F.conv(F.substring(F.md5(name), 1, _DRAW_DIGITS), 16, 10).cast("long") / float(16**_DRAW_DIGITS)
