@@ -1,26 +1,37 @@
 """Joins that broadcast only what they have measured, and stay balanced when they cannot."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.staging import Measured, measure
+from wardline.operators.staging import BYTES_PER_VALUE, Measured, measure
 from wardline.session import broadcast_bytes, shuffle_partitions
 
 _MAX_HOT_KEYS = 1000
+_WORD_BITS = 64
+# At these loads a Bloom filter lets about 1 in 200, and 2 in 5, of the rows without a partner through.
+_FEWEST_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
+_MOST_BITS_PER_KEY = 4
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a large table, in which any key may be hot, to a table with one row per key.
 
     A lookup within the broadcast limit leaves the large table unshuffled; a larger one is joined under a salt.
+    Except in a left join, a Bloom filter within that limit first keeps most rows without a partner out of the shuffle.
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
     if measured.size_bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(measured.rows), list(on), how)
-    return _salted_join(rows, measured.rows, on, how)
+    words = 0 if how == "left" else _filter_words(rows, measured, on)
+    if not words:
+        return _salted_join(rows, measured.rows, on, how)
+    candidates, strangers = _sifted(rows, measured, on, words)
+    joined = _salted_join(candidates, measured.rows, on, how)
+    return joined.unionByName(strangers) if how == "anti" else joined
 
 
 def unseen(incoming: DataFrame, stored: DataFrame, key: str, key_bytes: int) -> DataFrame:
@@ -35,6 +46,27 @@ def unseen(incoming: DataFrame, stored: DataFrame, key: str, key_bytes: int) ->
     return incoming.join(stored_keys, key, "anti").to(incoming.schema)
 
 
+def _filter_words(rows: DataFrame, lookup: Measured, on: Sequence[str]) -> int:
+    """The size of the lookup's Bloom filter, or 0 if it would be too full or the two sides' keys hash differently."""
+    room = broadcast_bytes(rows.sparkSession) // (2 * BYTES_PER_VALUE)
+    if lookup.count > room * _MOST_KEYS_PER_WORD or rows.select(*on).dtypes != lookup.rows.select(*on).dtypes:
+        return 0
+    return min(room, lookup.count // _FEWEST_KEYS_PER_WORD + 1)
+
+
+def _sifted(rows: DataFrame, lookup: Measured, on: Sequence[str], words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner and those that cannot, by a filter in which a key sets bits of one word."""
+    digest, one = F.xxhash64(*on), F.lit(1).cast("long")
+    word = F.pmod(digest, words)
+    bits_per_key = max(1, min(_MOST_BITS_PER_KEY, _WORD_BITS * words * 2 // (3 * lookup.count)))
+    places = [F.pmod(F.hash(digest, F.lit(number)), _WORD_BITS) for number in range(bits_per_key)]
+    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
+    bloom = lookup.rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    tested = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tested.where(passes).drop(*bloom.columns), tested.where(~passes).drop(*bloom.columns)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Spread the rows of each hot key over many tasks, and copy only those keys' lookup rows to all of them.
 
