@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardline.llm.documents import labelled, limit_text_batches, set_aside, whole_text, with_decision
 from wardline.llm.kneser_ney import BIGRAM_DISCOUNT, MAX_BROADCAST_ENTRIES, TOKEN_DISCOUNT, fit_class_models
 from wardline.operators.joins import lookup_join
+from wardline.operators.staging import scratch_table, spread
 
 TOXIC_SHARE = 0.01
 
@@ -76,11 +77,12 @@ def _weighted(examples: DataFrame) -> DataFrame:
     """
     sentences = F.filter(F.split("text", r"\."), lambda sentence: F.octet_length(sentence) >= _SENTENCE_BYTES)
     family = F.coalesce(F.array_min(F.transform(sentences, lambda sentence: F.xxhash64(sentence))), F.xxhash64("text"))
-    related = examples.withColumn("family", family)
+    # Training takes several passes, and without this table each would read the whole corpus and join it to the labels.
+    related = scratch_table(examples.select("text", "label", family.alias("family")))
     sizes = related.groupBy("family", "label").count().where(F.col("count") > 1)
     # Powers of two add up exactly, so the counts do not depend on the order of the rows.
     weight = F.pow(0.5, F.ceil(F.log2(F.coalesce("count", F.lit(1)))))
-    return lookup_join(related, sizes, ["family", "label"]).select("text", "label", weight.alias("weight"))
+    return lookup_join(spread(related), sizes, ["family", "label"]).select("text", "label", weight.alias("weight"))
 
 
 def _logistic_curve(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
