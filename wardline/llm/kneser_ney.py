@@ -147,8 +147,7 @@ def fit_class_models(
     in_context = lookup_join(bigrams.withColumn("context", keys.context), by_context, ["context"], "inner")
     shares = _per_class(lambda name: F.coalesce(F.try_divide(f"own_{name}", name), F.lit(0)))
     backoffs = _per_class(lambda name: F.coalesce(F.try_divide(f"left_{name}", name), F.lit(1)))
-    total = remainders(_TOTAL, F.lit(0).cast("long")).first()
-    continuations = tuple(total[f"left_{name}"] if total else 0.0 for name in CLASSES)
+    continuations = tuple(counts.agg(*_per_class(lambda name: _discounted_total(name, bigram_discount))).first())
     tokens, unknown = _token_probabilities(checkpoint(remainders(_TOKEN, keys.token)), continuations, token_discount)
     tables = [
         table.select(F.lit(at).alias("level"), "key", *_per_class(lambda name: F.col(name).cast("float")))
@@ -157,6 +156,13 @@ def fit_class_models(
     return ClassModels(checkpoint(reduce(lambda rows, more: rows.union(more), tables)), unknown)
 
 
+def _discounted_total(name: str, discount: float) -> Column:
+    """An aggregate over the counts: what is left of a class's total once its bigrams have kept their own."""
+    level = F.col("level")
+    terms = F.when(level == _TOTAL, F.col(name)).when(level == _BIGRAM, -_above(name, discount))
+    return F.greatest(F.sum(terms), F.lit(0.0))
+
+
 def _token_probabilities(
     tokens: DataFrame, continuations: tuple[float, float], discount: float
 ) -> tuple[DataFrame, tuple[float, float]]:
