@@ -22,6 +22,7 @@ from tests.llm.corpora import (
 from wardline.llm import queries
 from wardline.llm.simhash import close_fingerprints, covering_masks, drop_near_duplicates, simhash_groups
 from wardline.llm.tables import DOCUMENTS
+from wardline.session import BROADCAST_BYTES
 
 
 def plain_fingerprint(text, size=4):
@@ -101,3 +102,12 @@ def test_the_whole_table(spark, medium_data):
     expected = plain_groups(tuples(DOCUMENTS.read(spark, medium_data).select("doc_id", "text")))
     in_hexadecimal = [(doc_id, f"{value:016x}", first) for doc_id, value, first in expected]
     assert_same_rows(queries.simhash_duplicates(spark, medium_data), in_hexadecimal)
+
+
+def test_duplicates_too_many_to_broadcast_are_dropped_behind_a_bloom_filter(spark, as_if_large, configure):
+    configure({BROADCAST_BYTES: "320"})
+    originals = [(doc_id, prose(random.Random(doc_id), 60)) for doc_id in range(60)]
+    copies = [(doc_id + 100, text) for doc_id, text in originals[:20]]
+    kept = drop_near_duplicates(with_clashing_columns(documents(spark, [*originals, *copies, *originals[10:30]])))
+    assert_same_rows(kept.select("doc_id", "text"), originals)
+    assert_clashing_columns_kept(kept)

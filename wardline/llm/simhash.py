@@ -20,7 +20,7 @@ from wardline.llm.arrays import whole_groups
 from wardline.llm.components import TILE, Forest, connected_components, with_tiles
 from wardline.llm.documents import IDENTITY, identity, limit_text_batches, set_aside, whole_text, with_results
 from wardline.operators.joins import lookup_join
-from wardline.operators.staging import checkpoint, measure
+from wardline.operators.staging import checkpoint, measure, measure_stored
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -62,10 +62,10 @@ def drop_near_duplicates(
         .where(~F.col("stays") | (F.col("copies") > 1))
         .drop("copies")
     )
-    marked = lookup_join(set_aside(docs, *identity()), fates, IDENTITY)
-    kept = marked.where(F.col("stays").isNull())
-    if fates.rows.where("stays").count():
-        kept = kept.unionByName(marked.where("stays").dropDuplicates(IDENTITY))
+    rows, repeated = set_aside(docs, *identity()), measure_stored(fates.rows.where("stays"))
+    kept = lookup_join(rows, fates, IDENTITY, "anti")
+    if repeated.count:
+        kept = kept.unionByName(lookup_join(rows, repeated, IDENTITY, "semi").dropDuplicates(IDENTITY))
     return with_results(kept)
 
 
