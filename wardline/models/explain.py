@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.models.admission import PROBABILITY, AdmissionModel, fit_model
+from wardline.models.counted_forest import CountedForestModel
 from wardline.models.holdout import Holdout
 from wardline.models.learners import Logistic
 from wardline.operators.ordering import top_rows
@@ -59,9 +60,11 @@ def feature_importance(holdout: Holdout, features: FeatureSet) -> DataFrame:
 
 
 def _impurity_shares(model: AdmissionModel, features: FeatureSet) -> dict[str, float]:
+    shares = dict.fromkeys(features.columns, 0.0)
+    if isinstance(forest := model.pipeline.stages[-1], CountedForestModel):
+        return shares | dict(zip(model.used_features, forest.impurity_shares().tolist(), strict=True))
     by_group = [group.featureImportances.toArray() for group in model.predictors]
     by_slot = np.average(by_group, axis=0, weights=[group.getNumTrees for group in model.predictors])
-    shares = dict.fromkeys(features.columns, 0.0)
     for term, share in zip(model.terms, by_slot, strict=True):
         shares[term.feature] += float(share)
     return shares
