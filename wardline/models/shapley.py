@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.models.admission import PROBABILITY, AdmissionModel
+from wardline.models.encoding import NUMBERS
+from wardline.models.forest_effects import forest_effects, small_forest
+from wardline.models.grown_forest import point
 from wardline.operators.joins import lookup_join
 from wardline.operators.staging import checkpoint, spread
 from wardline.plans.features import FeatureSet
@@ -18,8 +21,33 @@ def feature_effects(
     """Per unique ``key``: the probability, the ``baseline_probability``, and each feature's part of the difference.
 
     Each row is asked about with every subset of its features, the others taking the baseline's values or, where it has
-    none, the model's fill values. Most of these questions recur, and each is answered only once.
+    none, the model's fill values. A forest that can be broadcast answers them in the task that holds the row.
     """
+    spark, names, used = rows.sparkSession, features.columns, model.used_features
+    if not (forest := small_forest(spark, model)):
+        return _effects_by_join(model, rows, features, key, baseline)
+
+    values = [F.lit(baseline.get(name)).cast(kind).alias(name) for name, kind in rows.select(*names).dtypes]
+    typical, filling = spark.range(1, numPartitions=1).select(*values), model.pipeline.stages[0]
+    effects = forest_effects(spark, forest, *filling.transform(typical).select(F.size(NUMBERS), point()).first())
+    scored = model.score(spread(checkpoint(rows.select(key, *names))))
+    by_name = {name: F.col("_effects")[used.index(name)] if name in used else F.lit(0.0) for name in names}
+    return (
+        filling.transform(scored)
+        .withColumn("_effects", effects)
+        .select(
+            key,
+            PROBABILITY,
+            F.lit(model.score(typical).first()[PROBABILITY]).alias("baseline_probability"),
+            *[effect.alias(f"{name}_effect") for name, effect in by_name.items()],
+        )
+    )
+
+
+def _effects_by_join(
+    model: AdmissionModel, rows: DataFrame, features: FeatureSet, key: str, baseline: Mapping[str, object]
+) -> DataFrame:
+    """``feature_effects`` for any model. Most of the questions recur, and each is answered only once."""
     subset, names = F.col("subset"), features.columns
     everything = 2 ** len(names) - 1
     values = {
