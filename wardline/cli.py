@@ -44,7 +44,7 @@ _OPTIONS = {
     "trees": {"type": int, "help": "number of trees in the forest"},
     "max_depth": {"type": int, "help": "depth of each tree"},
     "depths": {"nargs": "+", "type": lambda text: None if text == "none" else int(text), "help": "numbers, or 'none'"},
-    "max_train_rows": {"type": int, "help": "the size of the random sample for each group of fully grown trees"},
+    "max_train_rows": {"type": int, "help": "grow each group of trees on a random sample this large, not on all rows"},
     "time_layouts": {"type": listed_layouts, "help": "layouts such as 'M/d/yyyy H:mm', or 'common', parted by commas"},
     "smallest_group": {"type": int, "help": "mask the demographic groups that hold fewer patients"},
     "cutoff": {"type": date.fromisoformat, "help": "a day such as 2023-01-01"},
@@ -208,7 +208,7 @@ def _select_depth(
     model: str,
     depths: Sequence[int | None] = training.DEPTHS,
     trees: int = GrownForest.trees,
-    max_train_rows: int = GrownForest.max_train_rows,
+    max_train_rows: int | None = GrownForest.max_train_rows,
 ) -> DataFrame:
     """Compare the fully grown forest with depth-limited ones, and save the best."""
     return training.select_depth(spark, gold, model, depths, GrownForest(trees, max_train_rows))
