@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.comparing import tuples
-from wardline.models import histograms, trees
+from wardline.models import counted_forest, histograms, trees
 from wardline.models.admission import PROBABILITY, fit_model
 from wardline.models.learners import Forest
 from wardline.plans.features import FeatureSet
@@ -86,3 +86,34 @@ def test_all_blocks_count_whatever_the_layout_of_the_rows(spark, without_forest_
 def test_rows_of_one_class_without_a_known_age_still_give_a_forest(spark, without_forest_cache):
     rows = spark.range(15).selectExpr("double(NULL) AS age", "string(id % 2) AS ward", "1 AS admitted")
     assert set(tuples(fit_model(rows, AGE_AND_WARD, Forest(trees=2)).score(rows).select(PROBABILITY))) == {(1.0,)}
+
+
+@pytest.mark.parametrize("sizes", [[32, 30, 3, 4], [2, 1, 128, 255], [5, 5, 2, 700]])
+def test_the_smaller_children_give_the_counts_of_all_nodes(sizes):
+    chance = np.random.default_rng(5)
+    rows = chance.integers(0, [*sizes, 2], (3001, 5)).astype(np.min_scalar_type(max(sizes)))
+    block, sapling = histograms.Block(rows, 2, sizes), histograms.Sapling(2, sizes, np.ones(2), chance)
+    ledger = histograms.Ledger(sapling)
+    for depth in range(8):
+        cells = sapling.draw_cells()
+        counted = block.count_bins(sapling.nodes, ledger.wanted(), np.random.default_rng(6))
+        counts, expected = ledger.descend(counted, cells), block.count(sapling.nodes, cells, np.random.default_rng(6))
+        assert counts[:-1].tolist() == expected[:-1].tolist()
+        if depth == 0:
+            assert counts[-1].tolist() == expected[-1].tolist()
+            sapling.start(counts[-1])
+        else:
+            assert counted[:, : sizes[0]].sum() <= sapling.class_rows[0].sum() / 2
+        sapling.split(cells, counts[:-1], 1)
+
+
+def test_the_forest_is_the_same_wherever_the_ledgers_run_out_of_room(spark, without_forest_cache, monkeypatch):
+    rows = spark.range(600, numPartitions=1).selectExpr(
+        "double(id % 90) AS age", "string(id % 7) AS ward", "int(pmod(hash(id), 150) < id % 90) AS admitted"
+    )
+    forests = []
+    for cells in (0, 200, 10**6):
+        monkeypatch.setattr(counted_forest, "_LEDGER_CELLS", cells)
+        forest = fit_model(rows, AGE_AND_WARD, Forest(trees=4, max_depth=3)).pipeline.stages[-1]
+        forests.append(sorted(tuples(forest.table.select("nodes"))))
+    assert forests[0] == forests[1] == forests[2]

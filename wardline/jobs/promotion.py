@@ -14,7 +14,7 @@ from wardline.models.holdout import four_decimals
 from wardline.models.learners import Learner
 from wardline.operators.reshape import stacked
 from wardline.operators.splits import TEST_SHARE
-from wardline.operators.staging import checkpoint, spread
+from wardline.operators.staging import checkpoint, scratch_table, spread
 from wardline.plans import decisions, gold, ranking
 from wardline.plans.features import LABEL, SERVING, labelled, training_set
 from wardline.plans.silver import clean_encounters
@@ -47,7 +47,7 @@ def promote_if_better(
     """
     history = read_silver(spark, silver_path)
     cleaned = clean_encounters(read_export(spark, export_path, export_format))
-    outcomes = checkpoint(labelled(cleaned).dropna(subset="event_date").select(*SILVER_COLUMNS))
+    outcomes = scratch_table(labelled(cleaned).dropna(subset="event_date").select(*SILVER_COLUMNS))
     is_latest = _in_latest_share(outcomes)
     if not store.served_versions(spark, model_path):
         save_first_model(history, model_path, learner)
@@ -84,7 +84,7 @@ def _challenger(silver: DataFrame, model_path: str, learner: Learner) -> str:
     if stored := store.find_version(silver.sparkSession, model_path, origin):
         return stored
     departments = gold.department_dimension(silver)
-    examples = checkpoint(training_set(gold.encounter_fact(silver, departments), SERVING))
+    examples = scratch_table(training_set(gold.encounter_fact(silver, departments), SERVING))
     return store.save_version(fit_model(examples, SERVING, learner), departments, model_path, origin)
 
 

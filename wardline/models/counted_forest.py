@@ -6,11 +6,10 @@ node and bin, and a shuffle adds the counts up. Only those sums, whose size depe
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +26,13 @@ from wardline.plans.features import LABEL
 _BINS = 32
 _BLOCKS_PER_TASK = 32
 _CELLS_PER_PASS = 1_000_000
+# The most cells counted for the ledgers in one level. The session keeps 32 bytes for each.
+_LEDGER_CELLS = 5_000_000
 _TREES_PER_GROUP = 20
 
+# Each growing tree's number, its drawn cells and their counts.
+_Level = Iterator[tuple[int, np.ndarray, np.ndarray]]
+
 cloudpickle.register_pickle_by_value(histograms)
 
 
@@ -52,13 +56,18 @@ def grow_by_counts(examples: Examples, count: int, max_depth: int, min_leaf_rows
     class_weights = 1 / np.maximum([examples.negatives, examples.positives], 1)
     chances = np.random.default_rng(seed % 2**64).integers(2**63, size=count)
     saplings = [histograms.Sapling(numeric, sizes, class_weights, np.random.default_rng(own)) for own in chances]
+    ledgers = dict(enumerate(map(histograms.Ledger, saplings)))
     for depth in range(max(max_depth, 1)):
-        for asked in _passes(saplings):
-            for number, counts in _count(blocks, asked, numeric, sizes, seed % 2**64):
-                if depth == 0:
-                    saplings[number].start(counts[-1])
-                if depth < max_depth:
-                    saplings[number].split(asked[number][1], counts[:-1], min_leaf_rows)
+        growing = {number: sapling for number, sapling in enumerate(saplings) if len(sapling.open)}
+        ledgers = {number: ledger for number, ledger in ledgers.items() if number in growing}
+        if sum(len(ledger.wanted()) for ledger in ledgers.values()) * sum(sizes) > _LEDGER_CELLS:
+            ledgers = {}
+        level = _count_smaller(blocks, ledgers, seed) if ledgers else _count_offered(blocks, growing, seed)
+        for number, cells, counts in level:
+            if depth == 0:
+                saplings[number].start(counts[-1])
+            if depth < max_depth:
+                saplings[number].split(cells, counts[:-1], min_leaf_rows)
 
     grown = [sapling.finish(values) for sapling in saplings]
     table = {
@@ -108,40 +117,63 @@ def _binned_blocks(examples: Examples, values: Sequence[np.ndarray]) -> DataFram
     return checkpoint(grouped.applyInArrow(pack, "block int, rows binary"))
 
 
-def _passes(saplings: Sequence[histograms.Sapling]) -> Iterator[dict[int, tuple[np.ndarray, np.ndarray]]]:
-    """By number, each unfinished tree and the cells that it needs counted, in portions that a task can hold."""
+def _count_offered(blocks: DataFrame, saplings: Mapping[int, histograms.Sapling], seed: int) -> _Level:
+    """Count all rows, in just the cells that the open nodes draw. This holds any number of nodes and categories."""
+    drawn = ((number, sapling.draw_cells()) for number, sapling in saplings.items())
+    for asked in _passes(drawn, 1):
+        for number, counts in _count(blocks, histograms.Block.count, saplings, asked, seed):
+            yield number, asked[number], counts
+
+
+def _count_smaller(blocks: DataFrame, ledgers: Mapping[int, histograms.Ledger], seed: int) -> _Level:
+    """The same as ``_count_offered``, from all bins of the few rows that each split sends to its smaller side."""
+    saplings = {number: ledger.sapling for number, ledger in ledgers.items()}
+    wanted = ((number, ledger.wanted()) for number, ledger in ledgers.items())
+    for asked in _passes(wanted, saplings[min(saplings)].sizes.sum()):
+        for number, counts in _count(blocks, histograms.Block.count_bins, saplings, asked, seed):
+            cells = saplings[number].draw_cells()
+            yield number, cells, ledgers[number].descend(counts, cells)
+
+
+def _passes(wanted: Iterable[tuple[int, np.ndarray]], cells_each: int) -> Iterator[dict[int, np.ndarray]]:
+    """By number, the cells or nodes that each tree needs counted, in portions that a task can hold."""
     asked, size = {}, 0
-    for number, sapling in enumerate(saplings):
-        if len(sapling.open):
-            asked[number] = sapling.nodes, sapling.draw_cells()
-            size += asked[number][1].shape[1]
-        if asked and (size >= _CELLS_PER_PASS or sapling is saplings[-1]):
+    for number, items in wanted:
+        asked[number] = items
+        size += items.shape[-1] * cells_each
+        if size >= _CELLS_PER_PASS:
             yield asked
             asked, size = {}, 0
+    if asked:
+        yield asked
 
 
-def _count(blocks: DataFrame, asked: dict, numeric: int, sizes: list[int], seed: int) -> list[tuple[int, np.ndarray]]:
-    """Each asked tree's number and its counts over all blocks."""
-    shared, kind = blocks.sparkSession.sparkContext.broadcast(asked), np.min_scalar_type(max(sizes))
+def _count(
+    blocks: DataFrame, count: Callable, saplings: Mapping[int, histograms.Sapling], asked: dict, seed: int
+) -> list[tuple[int, np.ndarray]]:
+    """Each asked tree's number and the sum of its ``count`` over all blocks."""
+    numeric, sizes = saplings[min(asked)].numeric, saplings[min(asked)].sizes.tolist()
+    questions = {number: (saplings[number].nodes, items) for number, items in asked.items()}
+    shared, kind = blocks.sparkSession.sparkContext.broadcast(questions), np.min_scalar_type(max(sizes))
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for stored in (row for batch in batches for row in batch.to_pylist()):
             block = histograms.Block(np.frombuffer(stored["rows"], kind).reshape(-1, len(sizes) + 1), numeric, sizes)
-            for number, (tree, cells) in shared.value.items():
-                chance = np.random.default_rng([seed, number, stored["block"]])
-                sums[number] = sums.get(number, 0) + block.count(tree, cells, chance)
+            for number, (tree, items) in shared.value.items():
+                chance = np.random.default_rng([seed % 2**64, number, stored["block"]])
+                sums[number] = sums.get(number, 0) + count(block, tree, items, chance)
         for number, counts in sums.items():
-            yield pa.record_batch({"tree": [number], "counts": [counts.ravel().astype(np.int64)]})
+            yield pa.record_batch({"tree": [number], "counts": [counts.astype(np.int64).tobytes()]})
 
     def add_up(parts: pa.Table) -> pa.Table:
-        counts = pc.list_flatten(parts["counts"]).to_numpy().reshape(len(parts), -1)
-        return pa.table({"tree": parts["tree"][:1], "counts": [counts.sum(axis=0)]})
+        counts = sum(np.frombuffer(part.as_buffer(), np.int64) for part in parts["counts"])
+        return pa.table({"tree": parts["tree"][:1], "counts": [counts.tobytes()]})
 
-    schema = "tree long, counts array<long>"
+    schema = "tree long, counts binary"
     totals = blocks.mapInArrow(count_blocks, schema).groupBy("tree").applyInArrow(add_up, schema).toArrow()
     shared.destroy()
-    return [(tree.as_py(), counts.values.to_numpy().reshape(-1, 2)) for tree, counts in zip(*totals.columns)]
+    return [(row["tree"], np.frombuffer(row["counts"], np.int64).reshape(-1, 2)) for row in totals.to_pylist()]
 
 
 def _level_ends(tree: np.ndarray) -> list[int]:

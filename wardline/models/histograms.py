@@ -25,6 +25,7 @@ class Block:
     def __init__(self, rows: np.ndarray, numeric: int, sizes: Sequence[int]):
         self.labels, self.sizes = rows[:, -1].astype(np.int64), sizes
         self.points = trees.Points(rows[:, :-1], numeric)
+        self.codes = (2 * self.points.columns.astype(np.int64) + self.labels).astype(np.min_scalar_type(2 * max(sizes)))
         self.bundles, left = [], sorted(range(len(sizes)), key=sizes.__getitem__)
         while left:
             columns = [left.pop()]
@@ -35,7 +36,7 @@ class Block:
 
     def count(self, tree: np.ndarray, cells: np.ndarray, chance: np.random.Generator) -> np.ndarray:
         """The bootstrap's rows of either class in each (node, column, bin) of ``cells``, then in a lone root."""
-        copies = _COPIES.take(chance.integers(2**16, size=len(self.labels), dtype=np.uint16))
+        copies = _COPIES.take(self._outcomes(chance))
         leaves, reached = self.points.route(tree)
         nodes, reached = np.searchsorted(leaves, cells[0]), reached.astype(np.int64)
         counts = np.zeros((len(nodes) + 1, 2))
@@ -59,6 +60,34 @@ class Block:
             counts[-1] = np.bincount(self.labels, copies, 2)
         return counts
 
+    def count_bins(self, tree: np.ndarray, leaves: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+        """The bootstrap's rows of either class in every bin of these leaves. The other leaves' rows are not read."""
+        if len(tree) == 1:
+            return self._count_root(chance)[None]
+        rows, places = self.points.members(tree, leaves)
+        outcomes = self._outcomes(chance).take(rows)
+        drawn = np.flatnonzero(outcomes >= int(_COPIES.searchsorted(1.0)))
+        rows, copies = rows.take(drawn), _COPIES.take(outcomes.take(drawn))
+        places, counts = places.take(drawn).astype(np.min_scalar_type(2 * len(leaves) * max(self.sizes))), []
+        for codes, size in zip(self.codes, self.sizes):
+            keys = places * (2 * size)
+            keys += codes.take(rows)
+            counts.append(np.bincount(keys, copies, 2 * len(leaves) * size).reshape(-1, size, 2))
+        return np.concatenate(counts, axis=1)
+
+    def _count_root(self, chance: np.random.Generator) -> np.ndarray:
+        copies, by_column = _COPIES.take(self._outcomes(chance)), {}
+        for columns, shape, codes in self.bundles:
+            joint = np.bincount(codes, copies, math.prod(shape)).reshape(shape)
+            for axis, column in enumerate(columns):
+                by_column[column] = np.einsum(joint, range(len(shape)), [axis, len(columns)])
+        return np.concatenate([by_column[column] for column in sorted(by_column)])
+
+    def _outcomes(self, chance: np.random.Generator) -> np.ndarray:
+        """Sixteen random bits for each row."""
+        words = chance.bit_generator.random_raw(math.ceil(len(self.labels) / 4))
+        return words.astype("<u8", copy=False).view("<u2")[: len(self.labels)]
+
 
 class Sapling:
     """A growing tree, with the impurity that its splits on each column have removed."""
@@ -120,3 +149,33 @@ class Sapling:
         leaves = np.zeros(len(class_rows), trees.NODE)
         leaves["column"], leaves["admitted_share"] = trees.LEAF, admitted / np.where(admitted, admitted + others, 1)
         return leaves
+
+
+class Ledger:
+    """The rows of either class in every bin of a sapling's deepest counted level.
+
+    Only the smaller child of each split has to be counted, since the other one holds the rest of the parent's rows.
+    """
+
+    def __init__(self, sapling: Sapling):
+        self.sapling, self.first, self.end = sapling, 0, 0
+        self.counts = np.zeros((0, sapling.sizes.sum(), 2), np.int64)
+
+    def wanted(self) -> np.ndarray:
+        """The nodes to count next: the root, or the smaller child of each new split."""
+        if not self.end:
+            return np.array([0])
+        pairs = self.sapling.class_rows[self.end :].sum(axis=1).reshape(-1, 2)
+        return self.end + 2 * np.arange(len(pairs)) + pairs.argmin(axis=1)
+
+    def descend(self, counted: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Enter the ``wanted`` nodes' ``count_bins``, and return what ``Block.count`` would give for the cells."""
+        nodes, sizes = self.sapling.nodes, self.sapling.sizes
+        level = counted = counted.reshape(-1, sizes.sum(), 2)
+        if self.end:
+            parents = self.counts[nodes["column"][self.first : self.end] != trees.LEAF]
+            level = (parents - counted).repeat(2, axis=0)
+            level[self.wanted() - self.end] = counted
+        self.counts, self.first, self.end = level, self.end, len(nodes)
+        bins = (sizes.cumsum() - sizes)[cells[1]] + cells[2]
+        return np.vstack([level[cells[0] - self.first, bins], level[0, : sizes[0]].sum(axis=0)])
