@@ -1,13 +1,18 @@
 """The forest that is grown from counts, against counting and splitting by brute force."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from tests.comparing import tuples
 from wardline.models import counted_forest, histograms, trees
 from wardline.models.admission import PROBABILITY, fit_model
+from wardline.models.encoding import fit_encoder
+from wardline.models.examples import Examples
+from wardline.models.grown_forest import point
 from wardline.models.learners import Forest
-from wardline.plans.features import FeatureSet
+from wardline.plans.features import FeatureSet, value_counts
 
 AGE_AND_WARD = FeatureSet(columns=("age", "ward"), categorical=("ward",))
 
@@ -117,3 +122,14 @@ def test_the_forest_is_the_same_wherever_the_ledgers_run_out_of_room(spark, with
         forest = fit_model(rows, AGE_AND_WARD, Forest(trees=4, max_depth=3)).pipeline.stages[-1]
         forests.append(sorted(tuples(forest.table.select("nodes"))))
     assert forests[0] == forests[1] == forests[2]
+
+
+def test_bins_follow_from_the_value_counts_without_reading_the_rows(spark):
+    features = FeatureSet(columns=("ward", "unknown", "age", "floor", "hour"), categorical=("ward", "floor"))
+    values = [("a", None, 1.0, 8, 3), (None, None, None, 9, 4), ("b", None, np.nan, None, None), ("a", None, 4.0, 9, 3)]
+    rows = spark.createDataFrame(values * 2, "ward string, unknown double, age double, floor long, hour int")
+    counts = value_counts(rows, features)
+    encoder = fit_encoder(counts, features)
+    expected = Counter(cell for row in encoder.transform(rows).select(point()).collect() for cell in enumerate(row[0]))
+    found = tuples(counted_forest._point_counts(Examples(None, encoder, 4, 4, counts)))
+    assert sorted(found) == sorted((*cell, count) for cell, count in expected.items())

@@ -51,7 +51,7 @@ class CountedForestModel(GrownForestModel):
 def grow_by_counts(examples: Examples, count: int, max_depth: int, min_leaf_rows: int, seed: int) -> CountedForestModel:
     """Grow ``count`` trees level by level. Each draws from all rows, and both classes carry the same total weight."""
     numeric = sum(term.category is None for term in encoded_terms(examples.encoder.stages))
-    values = _bin_values(examples.encoder.transform(examples.rows), numeric)
+    values = _bin_values(_point_counts(examples), numeric)
     blocks, sizes = _binned_blocks(examples, values), list(map(len, values))
     class_weights = 1 / np.maximum([examples.negatives, examples.positives], 1)
     chances = np.random.default_rng(seed % 2**64).integers(2**63, size=count)
@@ -81,9 +81,20 @@ def grow_by_counts(examples: Examples, count: int, max_depth: int, min_leaf_rows
     return CountedForestModel(stored)
 
 
-def _bin_values(encoded: DataFrame, numeric: int) -> list[np.ndarray]:
+def _point_counts(examples: Examples) -> DataFrame:
+    """How many rows have each ``value`` in each ``column`` of their point. Only distinct values are encoded."""
+    terms = encoded_terms(examples.encoder.stages)
+    held_in = {term.feature: "number" if term.category is None else "category" for term in terms}
+    place = (F.array_position(F.lit(list(held_in)), F.col("feature")) - 1).cast("int")
+    features = [F.col(source).alias(name) for name, source in held_in.items()]
+    values = examples.value_counts.select(place.alias("_column"), F.col("count").alias("_rows"), *features)
+    column = F.col("_column")
+    encoded = examples.encoder.transform(values.where(column >= 0))
+    return encoded.groupBy(column.alias("column"), point()[column].alias("value")).agg(F.sum("_rows").alias("count"))
+
+
+def _bin_values(counts: DataFrame, numeric: int) -> list[np.ndarray]:
     """Per column of a point, in order: its categories, or the upper bounds of ranges with about equally many rows."""
-    counts = encoded.select(F.posexplode(point()).alias("column", "value")).groupBy("column", "value").count()
     column, value = F.col("column"), F.col("value")
     ranked = running_totals(counts.withColumn("kinds", F.lit(1)), ["column"], [value], ["count", "kinds"], along=value)
     quantile = F.floor(_BINS * (F.col("count_before") + F.col("count") / 2) / F.col("count_total"))
