@@ -50,6 +50,14 @@ def served_split(fact: DataFrame) -> DataFrame:
     return stratified_split(training_set(fact, SERVING), LABEL)
 
 
+def history_split(silver: DataFrame, departments: DataFrame | None = None) -> DataFrame:
+    """``served_split`` straight from silver, under the given department numbering or else its own.
+
+    The keyed rows are stored first. The split has two branches, and Spark would join and shuffle all rows for each.
+    """
+    return served_split(scratch_table(training_set(gold.encounter_fact(silver, departments), SERVING)))
+
+
 def train(spark: SparkSession, warehouse_path: str, model_path: str, learner: Learner = SERVED_LEARNER) -> TrainingRun:
     """Train on four fifths of the labelled fact, report the quality on the rest, and replace the saved model."""
     warehouse = Warehouse(spark, warehouse_path)

@@ -74,7 +74,7 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven features, ranked by how much the served forest relies on them."""
-    split = training.served_split(gold.encounter_fact(HISTORY.read(spark, data_dir)))
+    split = training.history_split(HISTORY.read(spark, data_dir))
     (holdout,) = hold_out(split, SERVING, [training.SERVED_LEARNER])
     return explain.feature_importance(holdout, SERVING)
 
