@@ -12,6 +12,7 @@ from wardline.models.encoding import fit_encoder
 from wardline.models.examples import Examples
 from wardline.models.grown_forest import point
 from wardline.models.learners import Forest
+from wardline.operators.draws import DRAW
 from wardline.plans.features import FeatureSet, value_counts
 
 AGE_AND_WARD = FeatureSet(columns=("age", "ward"), categorical=("ward",))
@@ -133,3 +134,24 @@ def test_bins_follow_from_the_value_counts_without_reading_the_rows(spark):
     expected = Counter(cell for row in encoder.transform(rows).select(point()).collect() for cell in enumerate(row[0]))
     found = tuples(counted_forest._point_counts(Examples(None, encoder, 4, 4, counts)))
     assert sorted(found) == sorted((*cell, count) for cell, count in expected.items())
+
+
+@pytest.mark.parametrize("wards", [7, 300])
+def test_rows_reach_their_blocks_in_draw_order_as_a_few_pieces(spark, configure, monkeypatch, wards):
+    monkeypatch.setattr(trees, "POINTS_AT_ONCE", 500)
+    monkeypatch.setattr(counted_forest, "_BINNED_AT_ONCE", 600, raising=False)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
+    rows = spark.range(2000, numPartitions=2).selectExpr(
+        "double(id % 90) AS age", f"string(id % {wards}) AS ward", "int(id % 2) AS admitted", f"xxhash64(id) AS {DRAW}"
+    )
+    counts = value_counts(rows, AGE_AND_WARD)
+    examples = Examples(rows, fit_encoder(counts, AGE_AND_WARD), 1000, 1000, counts)
+    values, expected = counted_forest._bin_values(counted_forest._point_counts(examples), 1), {}
+    for draw, label, cells in sorted(tuples(examples.encoder.transform(rows).select(DRAW, "admitted", point()))):
+        expected.setdefault(draw % 4, []).extend([*map(np.searchsorted, values, cells), label])
+
+    shuffled, shuffle = [], type(rows).repartitionById
+    monkeypatch.setattr(type(rows), "repartitionById", lambda sent, *by: shuffled.append(sent) or shuffle(sent, *by))
+    blocks = tuples(counted_forest._binned_blocks(examples, values))
+    assert {block: np.frombuffer(packed, np.min_scalar_type(wards)).tolist() for block, packed in blocks} == expected
+    assert [sent.count() for sent in shuffled] == [16]

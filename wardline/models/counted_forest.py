@@ -23,6 +23,7 @@ from wardline.operators.ordering import running_totals
 from wardline.operators.staging import checkpoint
 from wardline.plans.features import LABEL
 
+_BINNED_AT_ONCE = 1_000_000
 _BINS = 32
 _BLOCKS_PER_TASK = 32
 _CELLS_PER_PASS = 1_000_000
@@ -110,22 +111,42 @@ def _bin_values(counts: DataFrame, numeric: int) -> list[np.ndarray]:
 
 
 def _binned_blocks(examples: Examples, values: Sequence[np.ndarray]) -> DataFrame:
-    """One row per block. Its members and their order follow from the draws, so any cluster grows the same trees."""
-    kind = np.min_scalar_type(max(map(len, values)))
+    """One row per block. Its members and their order follow from the draws, so any cluster grows the same trees.
+
+    Rows are binned where they are read, and cross the shuffle in pieces of a block, so Spark sorts only those pieces.
+    """
+    record = np.dtype([("draw", "<i8"), ("row", np.min_scalar_type(max(map(len, values))), (len(values) + 1,))])
+    blocks, schema = math.ceil(examples.count / trees.POINTS_AT_ONCE), "block int, rows binary"
+
+    def pieces(waiting: Sequence[np.ndarray]) -> pa.RecordBatch:
+        rows = np.concatenate(waiting)
+        rows = rows.take(np.argsort(rows["draw"] % blocks))
+        numbers, starts = np.unique(rows["draw"] % blocks, return_index=True)
+        contents = [piece.tobytes() for piece in np.split(rows, starts[1:])]
+        return pa.record_batch({"block": numbers.astype(np.int32), "rows": contents})
+
+    def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in filter(len, batches):
+            bins = [np.searchsorted(*pair) for pair in zip(values, trees.as_points(batch["point"]).T)]
+            rows = np.empty(len(batch), record)
+            rows["draw"], rows["row"] = batch[DRAW].to_numpy(), np.column_stack([*bins, batch[LABEL].to_numpy()])
+            waiting.append(rows)
+            if sum(map(len, waiting)) >= _BINNED_AT_ONCE:
+                yield pieces(waiting)
+                waiting = []
+        if waiting:
+            yield pieces(waiting)
+
+    def pack(parts: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(parts["rows"].to_pylist()), record)
+        return pa.table({"block": parts["block"][:1], "rows": [rows["row"][np.argsort(rows["draw"])].tobytes()]})
 
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(DRAW)
-        bins = [np.searchsorted(*pair) for pair in zip(values, trees.as_points(rows["point"]).T)]
-        packed = np.column_stack([*bins, rows[LABEL].to_numpy()]).astype(kind)
-        return pa.table({"block": rows["block"][:1], "rows": [packed.tobytes()]})
-
-    blocks = math.ceil(examples.count / trees.POINTS_AT_ONCE)
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(blocks, cores * math.ceil(blocks / cores / _BLOCKS_PER_TASK))
-    block = F.pmod(DRAW, blocks).cast("int").alias("block")
-    encoded = examples.encoder.transform(examples.drawn_rows()).select(block, DRAW, LABEL, point())
-    grouped = encoded.repartitionById(tasks, "block").groupBy("block")
-    return checkpoint(grouped.applyInArrow(pack, "block int, rows binary"))
+    encoded = examples.encoder.transform(examples.drawn_rows()).select(DRAW, LABEL, point())
+    grouped = encoded.mapInArrow(bin_rows, schema).repartitionById(tasks, "block").groupBy("block")
+    return checkpoint(grouped.applyInArrow(pack, schema))
 
 
 def _count_offered(blocks: DataFrame, saplings: Mapping[int, histograms.Sapling], seed: int) -> _Level:
