@@ -77,7 +77,7 @@ def train(spark: SparkSession, warehouse_path: str, model_path: str, learner: Le
 def save_first_model(silver: DataFrame, model_path: str, learner: Learner = SERVED_LEARNER) -> None:
     """Save the model that ``train`` would, straight from silver and without its reports."""
     departments = gold.department_dimension(silver)
-    split = served_split(gold.encounter_fact(silver, departments))
+    split = history_split(silver, departments)
     save_model(fit_model(part(split, TRAIN), SERVING, learner), departments, model_path)
 
 
