@@ -2,14 +2,18 @@
 
 import math
 import random
+import re
 from collections import Counter
+from itertools import pairwise
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import assert_clashing_columns_kept, documents, odd_rows, prose, with_clashing_columns
-from wardline.llm import queries
+from wardline.llm import arrays, kneser_ney, queries
 from wardline.llm.kneser_ney import BigramReader, fit_class_models
 from wardline.llm.tables import LABELS
 from wardline.llm.toxicity import fit_toxicity
@@ -51,6 +55,17 @@ def plain_models(rows, discount):
     return probability, words
 
 
+def plain_bigrams(text):
+    """The distinct bigrams of a text whose letters and digits are ASCII, one character at a time."""
+
+    def token(word, at):
+        terms = [(ord(sign) + 1) * 0x9E3779B97F4A7C15**place for place, sign in enumerate(word[at : at + 5], 1)]
+        return (sum(terms) % 2**64 >> 32) ^ (at > 0)
+
+    tokens = [token(word, at) for word in re.findall("[a-z0-9]+", text.lower()) for at in range(0, len(word), 5)]
+    return sorted({((first << 32 | second) + 2**63) % 2**64 - 2**63 for first, second in pairwise([0, *tokens, 0])})
+
+
 def test_tokens_ignore_case_and_punctuation_and_share_stems():
     bigrams = BigramReader().bigrams
     assert bigrams("Ça va, ça VA!! ça va").tolist() == bigrams("ça va ça va").tolist()
@@ -58,6 +73,36 @@ def test_tokens_ignore_case_and_punctuation_and_share_stems():
     assert bigrams("").tolist() == bigrams(" ?! ").tolist() == [0]
 
 
+@pytest.mark.parametrize("bytes_cut_at_once", [1, 40, 100_000])
+def test_a_text_has_the_same_bigrams_whatever_is_read_beside_it(monkeypatch, bytes_cut_at_once):
+    monkeypatch.setattr(kneser_ney, "_BYTES_CUT_AT_ONCE", bytes_cut_at_once)
+    # The broken UTF-8 is made up for the test. Its two halves would form a letter if the texts ran together.
+    broken = [b"ab\xc3", b"\xa4cd"]
+    sound = ["", "", "one", "one", " ?! ", "Grumbixes 1234567890", "a\0b \U0001f600 c", "to and fro " * 50, "x", ""]
+    texts = [*map(str.encode, sound), *broken]
+    ((_, distinct, owners, which),) = BigramReader().blocks(pa.array(texts))
+    found = [distinct[which[owners == row]].tolist() for row in range(len(texts))]
+    assert found == [plain_bigrams(text.decode(errors="replace")) for text in texts]
+
+
+def test_short_texts_are_hashed_together_with_the_powers_at_hand(monkeypatch):
+    reader, hashes = BigramReader(), mock.Mock(wraps=arrays.SpanHashes)
+    monkeypatch.setattr(kneser_ney, "SpanHashes", hashes)
+    monkeypatch.setattr(arrays, "HashPowers", lambda _: pytest.fail("The powers were computed again"))
+    list(reader.blocks(pa.array([example(doc_id)[1] for doc_id in range(100)])))
+    assert hashes.call_count == 1
+
+
+def test_null_empty_and_repeated_rows_keep_their_scores(spark):
+    labels = marks(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(40)])
+    model = fit_toxicity(documents(spark, [*map(example, range(38)), example(4), (38, None), (39, "")]), labels)
+    text = example(44)[1]
+    empty, toxic = (model.score(documents(spark, [(1, alone)])).first().score for alone in ("", text))
+    rows = [(1, None), (2, text), (2, text), (None, ""), (3, "?"), (None, text)]
+    scored = model.score(documents(spark, rows).coalesce(1)).select("doc_id", "score")
+    assert tuples(scored) == [(1, empty), (2, toxic), (2, toxic), (None, empty), (3, empty), (None, toxic)]
+
+
 @pytest.mark.parametrize("max_broadcast_entries", [10_000, 0])
 def test_likelihoods_follow_the_definition_whether_broadcast_or_joined(spark, max_broadcast_entries):
     chance = random.Random(1)

@@ -58,15 +58,29 @@ def decoded(texts: pa.Array) -> Iterator[str]:
     return (text.as_py().decode(errors="replace") for text in texts.cast(pa.large_binary()))
 
 
+class HashPowers:
+    """The factors of ``SpanHashes``, which are the same for all sequences of up to this length."""
+
+    def __init__(self, length: int):
+        self.weights = np.cumprod(np.full(length, _BASE, np.uint64))
+        self.shifts = np.ones(length + 1, np.uint64)
+        np.cumprod(np.full(length, _INVERSE_BASE, np.uint64), out=self.shifts[1:])
+
+
 class SpanHashes:
-    """Polynomial hashes, modulo 2**64, of any span of a sequence in constant time."""
+    """Polynomial hashes, modulo 2**64, of any span of a sequence in constant time.
+
+    Many sequences can share their ``powers``. One that is too long for them gets its own.
+    """
 
-    def __init__(self, symbols: np.ndarray):
-        powers = np.cumprod(np.full(len(symbols), _BASE, np.uint64))
+    def __init__(self, symbols: np.ndarray, powers: HashPowers | None = None):
+        if powers is None or len(powers.weights) < len(symbols):
+            powers = HashPowers(len(symbols))
+        self._shifts = powers.shifts
         self._sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum((symbols + np.uint64(1)) * powers, out=self._sums[1:])
-        self._shifts = np.ones(len(symbols) + 1, np.uint64)
-        np.cumprod(np.full(len(symbols), _INVERSE_BASE, np.uint64), out=self._shifts[1:])
+        terms = np.add(symbols, np.uint64(1), out=self._sums[1:])
+        terms *= powers.weights[: len(symbols)]
+        np.cumsum(terms, out=terms)
 
     def of(self, starts: np.ndarray, ends: np.ndarray, moved_by: np.ndarray | int) -> np.ndarray:
         """The spans' hashes as if they began ``moved_by`` places earlier. Hashes of adjoining spans add up."""

@@ -12,9 +12,10 @@ pruned. All tokens without an entry are one unknown token.
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import SpanHashes, code_points, decoded, ranges, run_starts, slices
+from wardline.llm.arrays import HashPowers, SpanHashes, code_points, decoded, ranges, run_starts, slices
 from wardline.operators.joins import lookup_join
 from wardline.operators.staging import checkpoint, measure_stored
 
@@ -39,6 +40,8 @@ _TOKEN_MASK = 2**_TOKEN_BITS - 1
 _PIECE_CHARACTERS = 5
 _FOLDED_CHARACTERS = 0x10000
 _BYTES_AT_ONCE = 4 << 20
+# Enough text to make up for the cost of a NumPy call, and little enough for its arrays to stay in the CPU's cache.
+_BYTES_CUT_AT_ONCE = 128 << 10
 _BYTES_PER_TEXT = 128
 _COUNTS = "level byte, key long, ordinary double, toxic double"
 _LIKELIHOODS = "ordinary double, toxic double, length long"
@@ -205,26 +208,44 @@ class BigramReader:
         characters = map(chr, range(_FOLDED_CHARACTERS))
         folded = [ord(sign.lower()[0]) if unicodedata.category(sign)[0] in "LMN" else 0 for sign in characters]
         self._folded = np.array(folded, np.uint32)
+        self._powers = HashPowers(_BYTES_CUT_AT_ONCE)
 
-    def bigrams(self, text: str) -> np.ndarray:
-        """The text's distinct bigrams, each with its context in the high half. There is always at least one."""
-        symbols = self._folded.take(code_points(text), mode="clip")
+    def bigrams(self, *texts: str, return_counts: bool = False) -> np.ndarray | tuple[np.ndarray, np.ndarray]:
+        """Each text's distinct bigrams in turn, with the context in the high half, and on request their numbers.
+
+        A text always has at least one.
+        """
+        tokens, bounds = self._tokens(texts)
+        pairs = tokens[:-1] << _TOKEN_BITS | tokens[1:]
+        for start, end in pairwise(bounds.tolist()):
+            pairs[start:end].sort()
+        is_new = run_starts(pairs)
+        is_new[bounds[:-1]] = True
+        return (pairs[is_new], np.add.reduceat(is_new, bounds[:-1])) if return_counts else pairs[is_new]
+
+    def blocks(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """For a few megabytes of rows at a time: their distinct bigrams, and each occurrence's row and bigram."""
+        for rows in slices(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
+            yield rows, *self._block(texts[rows])
+
+    def _block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        groups = (decoded(texts[rows]) for rows in slices(pc.binary_length(texts).to_numpy() + 1, _BYTES_CUT_AT_ONCE))
+        pairs, counts = map(np.concatenate, zip(*[self.bigrams(*group, return_counts=True) for group in groups]))
+        distinct, which = np.unique(pairs, return_inverse=True)
+        return distinct, np.repeat(np.arange(len(counts)), counts), which
+
+    def _tokens(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all the texts, with one 0 before, between and after them, and the places of these zeros."""
+        symbols = self._folded.take(code_points(" ".join(texts)), mode="clip")
         word_starts, word_ends = np.flatnonzero(np.diff(symbols > 0, prepend=False, append=False)).reshape(-1, 2).T
         pieces = (word_ends - word_starts - 1) // _PIECE_CHARACTERS + 1
         numbers = ranges(np.zeros_like(pieces), pieces)
         starts = np.repeat(word_starts, pieces) + numbers * _PIECE_CHARACTERS
         ends = np.minimum(starts + _PIECE_CHARACTERS, np.repeat(word_ends, pieces))
-        tokens = np.zeros(len(starts) + 2, np.int64)
-        tokens[1:-1] = (SpanHashes(symbols).of(starts, ends, starts) >> _TOKEN_BITS).astype(np.int64) ^ (numbers > 0)
-        pairs = np.sort(tokens[:-1] << _TOKEN_BITS | tokens[1:])
-        return pairs[run_starts(pairs)]
-
-    def blocks(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """For a few megabytes of rows at a time: their distinct bigrams, and each occurrence's row and bigram."""
-        for rows in slices(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
-            per_text = [self.bigrams(text) for text in decoded(texts[rows])]
-            distinct, which = np.unique(np.concatenate(per_text), return_inverse=True)
-            yield rows, distinct, np.repeat(np.arange(len(per_text)), list(map(len, per_text))), which
+        hashes = SpanHashes(symbols, self._powers).of(starts, ends, starts)
+        tokens = (hashes >> _TOKEN_BITS).astype(np.int64) ^ (numbers > 0)
+        firsts = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+        return np.insert(tokens, firsts, 0), firsts + np.arange(len(firsts))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,11 +256,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, distinct, owners, which in reader.blocks(batch["text"]):
             counts = [np.bincount(which, weight[rows][owners]) for weight in weights]
             for level, keys in enumerate([*_Keys.of(distinct), np.zeros_like(distinct)]):
-                keys, merged = np.unique(keys, return_inverse=True)
+                keys, merged = _merged(level, keys)
                 sums = [np.bincount(merged, count) for count in counts]
                 yield pa.record_batch([np.full(len(keys), level, np.int8), keys, *sums], ["level", "key", *CLASSES])
 
 
+def _merged(level: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that distinct bigrams have at a level, each once, and which of them each bigram has."""
+    if level == _BIGRAM:
+        return keys, np.arange(len(keys))
+    encoded = pc.dictionary_encode(keys)
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
 def _needed_keys(shard: pa.Table) -> pa.Table:
     """Every key that the shard's texts look up, once."""
     blocks = BigramReader().blocks(shard["text"].combine_chunks())
@@ -263,12 +292,19 @@ def _look_up(
     distinct: np.ndarray, owners: np.ndarray, which: np.ndarray, tables: list, fallbacks: _Keys, toxic_share: float
 ) -> pa.StructArray:
     parts = []
-    for wanted, (keys, values), fallback in zip(_Keys.of(distinct), tables, fallbacks):
-        at = np.searchsorted(keys, wanted)
-        found = np.flatnonzero(at < len(keys))
-        found = found[keys[at[found]] == wanted[found]]
-        parts.append(np.tile(fallback, (len(wanted), 1)))
-        parts[-1][found] = values[at[found]]
+    for level, (keys, table, fallback) in enumerate(zip(_Keys.of(distinct), tables, fallbacks)):
+        wanted, merged = _merged(level, keys)
+        parts.append(_values_of(wanted, *table, fallback).take(merged, axis=0))
     chances = _interpolate([part.T for part in parts], toxic_share)
     sums = [np.bincount(owners, np.log(chance)[which]) for chance in chances]
     return pa.StructArray.from_arrays([*sums, np.bincount(owners)], [*CLASSES, "length"])
+
+
+def _values_of(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, fallback: np.ndarray) -> np.ndarray:
+    """The values per class of the wanted keys, from a level's ordered table or else the fallback."""
+    result = np.tile(fallback, (len(wanted), 1))
+    if len(keys):
+        at = np.searchsorted(keys, wanted)
+        found = np.flatnonzero(keys.take(at, mode="clip") == wanted)
+        result[found] = values.take(at[found], axis=0)
+    return result
