@@ -93,6 +93,27 @@ def test_short_texts_are_hashed_together_with_the_powers_at_hand(monkeypatch):
     assert hashes.call_count == 1
 
 
+@pytest.mark.parametrize("bytes_at_once", [1, 2000, 4 << 20])
+def test_a_block_brings_its_contexts_and_tokens_already_numbered(monkeypatch, bytes_at_once):
+    monkeypatch.setattr(kneser_ney, "_BYTES_AT_ONCE", bytes_at_once)
+    chance = random.Random(3)
+    numerals = [" ".join(str(chance.randrange(30) ** 5) for _ in range(60)) for _ in range(20)]
+    texts = ["", *numerals, numerals[-1], " ?! ", "to and fro " * 50, "", ""]
+    found = []
+    for rows, distinct, owners, which in BigramReader().blocks(pa.array(texts), by_level=True):
+        bigrams, contexts, tokens = distinct.keys
+        assert all(len(set(keys)) == len(keys) for keys in distinct.keys)
+        halves = list(zip(contexts[distinct.context].tolist(), tokens[distinct.token].tolist()))
+        assert halves == [divmod(bigram % 2**64, 2**32) for bigram in bigrams.tolist()]
+        found += [bigrams[which[owners == row]].tolist() for row in range(len(texts[rows]))]
+    assert found == list(map(plain_bigrams, texts))
+
+
+def test_a_vocabulary_may_outgrow_its_initial_room():
+    text = " ".join(map(str, range(kneser_ney._INITIAL_VOCABULARY * 2)))
+    assert BigramReader().bigrams(text).tolist() == plain_bigrams(text)
+
+
 def test_null_empty_and_repeated_rows_keep_their_scores(spark):
     labels = marks(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(40)])
     model = fit_toxicity(documents(spark, [*map(example, range(38)), example(4), (38, None), (39, "")]), labels)

@@ -15,10 +15,10 @@ import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -43,6 +43,8 @@ _BYTES_AT_ONCE = 4 << 20
 # Enough text to make up for the cost of a NumPy call, and little enough for its arrays to stay in the CPU's cache.
 _BYTES_CUT_AT_ONCE = 128 << 10
 _BYTES_PER_TEXT = 128
+# Numbering tokens starts with room for so many, and grows. Room for every repeat would not fit in the CPU's cache.
+_INITIAL_VOCABULARY = 1 << 16
 _COUNTS = "level byte, key long, ordinary double, toxic double"
 _LIKELIHOODS = "ordinary double, toxic double, length long"
 _NEEDED = "shard long, level byte, key long"
@@ -63,6 +65,14 @@ class _Keys(NamedTuple):
         return cls(bigram, F.shiftrightunsigned(bigram, _TOKEN_BITS), bigram.bitwiseAND(_TOKEN_MASK))
 
 
+class _Bigrams(NamedTuple):
+    """Distinct bigrams: each level's distinct ``keys``, and which ``context`` and ``token`` of these each one has."""
+
+    keys: _Keys
+    context: np.ndarray
+    token: np.ndarray
+
+
 @dataclass(frozen=True)
 class ClassModels:
     """Both models, as rows of ``level``, ``key`` and a value per class.
@@ -210,32 +220,45 @@ class BigramReader:
         self._folded = np.array(folded, np.uint32)
         self._powers = HashPowers(_BYTES_CUT_AT_ONCE)
 
-    def bigrams(self, *texts: str, return_counts: bool = False) -> np.ndarray | tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct bigrams in turn, with the context in the high half, and on request their numbers.
+    def bigrams(self, *texts: str, by_level: bool = False) -> np.ndarray | tuple[_Bigrams, np.ndarray, np.ndarray]:
+        """The texts' distinct bigrams in order, with the context in the high half. A text always has at least one.
 
-        A text always has at least one.
+        ``by_level`` gives them with their contexts and tokens, followed by each occurrence's text and bigram.
         """
-        tokens, bounds = self._tokens(texts)
-        pairs = tokens[:-1] << _TOKEN_BITS | tokens[1:]
-        for start, end in pairwise(bounds.tolist()):
-            pairs[start:end].sort()
+        contexts, tokens, pairs, owners = self._block(texts)
         is_new = run_starts(pairs)
-        is_new[bounds[:-1]] = True
-        return (pairs[is_new], np.add.reduceat(is_new, bounds[:-1])) if return_counts else pairs[is_new]
+        context, token = np.divmod(pairs.compress(is_new), len(tokens))
+        keys = _Keys(contexts.take(context) | tokens.take(token), _Keys.of(contexts).context, tokens)
+        return (_Bigrams(keys, context, token), owners, np.cumsum(is_new) - 1) if by_level else keys.bigram
+
+    def blocks(self, texts: pa.Array, by_level: bool = False) -> Iterator[tuple]:
+        """For a few megabytes of rows at a time: their distinct ``bigrams``, and each occurrence's row and bigram."""
+
+        def read(rows: slice) -> tuple:
+            distinct, owners, which = self.bigrams(*decoded(texts[rows]), by_level=True)
+            return rows, distinct if by_level else distinct.keys.bigram, owners, which
 
-    def blocks(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """For a few megabytes of rows at a time: their distinct bigrams, and each occurrence's row and bigram."""
-        for rows in slices(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
-            yield rows, *self._block(texts[rows])
+        return map(read, slices(pc.binary_length(texts).to_numpy() + 1, _BYTES_AT_ONCE))
 
-    def _block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        groups = (decoded(texts[rows]) for rows in slices(pc.binary_length(texts).to_numpy() + 1, _BYTES_CUT_AT_ONCE))
-        pairs, counts = map(np.concatenate, zip(*[self.bigrams(*group, return_counts=True) for group in groups]))
-        distinct, which = np.unique(pairs, return_inverse=True)
-        return distinct, np.repeat(np.arange(len(counts)), counts), which
+    def _block(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The contexts and the tokens in order, and each occurrence's place in the grid of these two, and its text.
+
+        With the texts as a third axis, one sort brings together a text's repeats and the texts that share a bigram.
+        """
+        groups = slices(np.array([len(text) + 1 for text in texts]), _BYTES_CUT_AT_ONCE)
+        tokens, counts = map(np.concatenate, zip(*[self._tokens(texts[rows]) for rows in groups]))
+        tokens, numbers = _merged(tokens)
+        contexts, as_context = _merged(tokens << _TOKEN_BITS)
+        # The 0 that starts a text also ends the one before it, and the first of them ends the last text.
+        cells = np.ravel_multi_index(
+            (as_context.take(numbers), np.roll(numbers, -1), np.repeat(np.arange(len(texts)), counts)),
+            (len(contexts), len(tokens), len(texts)),
+        )
+        cells.sort()
+        return contexts, tokens, *np.divmod(cells[run_starts(cells)], len(texts))
 
     def _tokens(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all the texts, with one 0 before, between and after them, and the places of these zeros."""
+        """Each text's tokens in turn, after a 0, and how many these are with that 0."""
         symbols = self._folded.take(code_points(" ".join(texts)), mode="clip")
         word_starts, word_ends = np.flatnonzero(np.diff(symbols > 0, prepend=False, append=False)).reshape(-1, 2).T
         pieces = (word_ends - word_starts - 1) // _PIECE_CHARACTERS + 1
@@ -245,7 +268,7 @@ class BigramReader:
         hashes = SpanHashes(symbols, self._powers).of(starts, ends, starts)
         tokens = (hashes >> _TOKEN_BITS).astype(np.int64) ^ (numbers > 0)
         firsts = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
-        return np.insert(tokens, firsts, 0), firsts + np.arange(len(firsts))
+        return np.insert(tokens, firsts[:-1], 0), np.diff(firsts) + 1
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,20 +276,24 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = BigramReader()
     for batch in batches:
         weights = batch["weight"].to_numpy() * (batch["label"].to_numpy() == np.arange(len(CLASSES))[:, None])
-        for rows, distinct, owners, which in reader.blocks(batch["text"]):
-            counts = [np.bincount(which, weight[rows][owners]) for weight in weights]
-            for level, keys in enumerate([*_Keys.of(distinct), np.zeros_like(distinct)]):
-                keys, merged = _merged(level, keys)
-                sums = [np.bincount(merged, count) for count in counts]
-                yield pa.record_batch([np.full(len(keys), level, np.int8), keys, *sums], ["level", "key", *CLASSES])
+        for rows, distinct, owners, which in reader.blocks(batch["text"], by_level=True):
+            yield from _level_counts(distinct, [np.bincount(which, weight[rows][owners]) for weight in weights])
+            # Otherwise these would still be held while the next block is read.
+            del distinct, owners, which
+
 
+def _level_counts(distinct: _Bigrams, counts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The bigrams' counts per class, and their sums by context, by token and in all."""
+    groups = {_CONTEXT: distinct.context, _TOKEN: distinct.token, _TOTAL: np.zeros_like(distinct.token)}
+    for level, keys in enumerate([*distinct.keys, np.zeros(1, np.int64)]):
+        sums = counts if level == _BIGRAM else [np.bincount(groups[level], count) for count in counts]
+        yield pa.record_batch([np.full(len(keys), level, np.int8), keys, *sums], ["level", "key", *CLASSES])
 
-def _merged(level: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that distinct bigrams have at a level, each once, and which of them each bigram has."""
-    if level == _BIGRAM:
-        return keys, np.arange(len(keys))
-    encoded = pc.dictionary_encode(keys)
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+def _merged(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and which of them each key is."""
+    which, distinct = pd.factorize(keys, sort=True, size_hint=_INITIAL_VOCABULARY)
+    return distinct, which
 
 
 def _needed_keys(shard: pa.Table) -> pa.Table:
@@ -285,18 +312,18 @@ def _by_level(entries: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _likelihoods(reader: BigramReader, texts: pa.Array, tables: list, fallbacks: _Keys, toxic_share: float) -> pa.Array:
-    return pa.concat_arrays([_look_up(*block, tables, fallbacks, toxic_share) for _, *block in reader.blocks(texts)])
+    blocks = reader.blocks(texts, by_level=True)
+    return pa.concat_arrays([_look_up(*block, tables, fallbacks, toxic_share) for _, *block in blocks])
 
 
 def _look_up(
-    distinct: np.ndarray, owners: np.ndarray, which: np.ndarray, tables: list, fallbacks: _Keys, toxic_share: float
+    distinct: _Bigrams, owners: np.ndarray, which: np.ndarray, tables: list, fallbacks: _Keys, toxic_share: float
 ) -> pa.StructArray:
-    parts = []
-    for level, (keys, table, fallback) in enumerate(zip(_Keys.of(distinct), tables, fallbacks)):
-        wanted, merged = _merged(level, keys)
-        parts.append(_values_of(wanted, *table, fallback).take(merged, axis=0))
-    chances = _interpolate([part.T for part in parts], toxic_share)
-    sums = [np.bincount(owners, np.log(chance)[which]) for chance in chances]
+    shares, backoffs, tokens = (
+        _values_of(wanted, *table, fallback).T for wanted, table, fallback in zip(distinct.keys, tables, fallbacks)
+    )
+    values = [shares, (row.take(distinct.context) for row in backoffs), (row.take(distinct.token) for row in tokens)]
+    sums = [np.bincount(owners, np.log(chance)[which]) for chance in _interpolate(values, toxic_share)]
     return pa.StructArray.from_arrays([*sums, np.bincount(owners)], [*CLASSES, "length"])
 
 
