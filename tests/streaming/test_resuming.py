@@ -1,5 +1,7 @@
 """Every stream ends with the result of its batch form, also if it stops between writing a batch and noting so."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +92,19 @@ def test_request_validation(spark, tmp_path, in_two_runs, output):
     assert_same_rows(spark.read.parquet(quarantine), requests.rejected_requests(sent))
 
 
+def test_a_batch_counts_its_hours_once_and_stores_a_month_in_one_file(spark, tmp_path, output):
+    source, run = tmp_path / "source", Run(str(tmp_path / "progress"))
+    source.mkdir()
+    day = [{"request_id": hour, "requested_at": datetime(2025, 1, 1, hour)} for hour in range(24)]
+    write_table(source / "day.parquet", day, schemas.REQUESTS)
+    stream = read_stream(spark, str(source), schemas.REQUESTS)
+    job = predictions.validate_requests(stream, output, str(tmp_path / "quarantine"), run)
+    assert_same_rows(job.finish(), [(request["requested_at"], 0, 1, 0) for request in day])
+
+    updated = {state.operatorName: state.numRowsUpdated for state in job.queries[0].lastProgress.stateOperators}
+    assert (updated["stateStoreSave"], len(list(tmp_path.glob("output/part=202501/*.parquet")))) == (24, 1)
+
+
 def test_answering_calls(spark, in_two_runs, output, served):
     rows = calls(awkward.BODIES)
     answers = in_two_runs(predictions.answer_calls, rows, schemas.CALLS, served.location, output)

Compute each batch's hourly counts once in stream_request_validation

Symptom: Every batch of stream_request_validation paid a high fixed cost to update a few hundred stored hours.
Evidence: The upsert used the batch twice and missed the cache the second time, so the stateful count ran twice. It also ran without adaptive execution, and wrote a tiny file per shuffle partition.
Fix: Merge stored and changed rows by one union and a window on the key, in the table's own session, where Spark sizes tasks and files by the data. All keyed tables use this merge; their rows are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 863 -> 696 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1341 -> 1058 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 870 -> 733 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -41,9 +41,7 @@ class KeyedTable:
             if not touched:
                 return
             neighbours = self._read(self.location).where(F.col(_PART).isin(touched))
-            same_key = [neighbours[key].eqNullSafe(changed[key]) for key in self.keys]
-            merged = changed.unionByName(neighbours.join(changed, same_key, "anti"))
-            replace_table(merged.hint("rebalance", _PART), self._journal)
+            replace_table(self._merged(neighbours, changed).hint("rebalance", _PART), self._journal)
         finally:
             changed.unpersist()
         paths.touch(self.spark, self._pending)
@@ -56,6 +54,17 @@ class KeyedTable:
             writer.partitionBy(_PART).parquet(self.location)
             paths.rename(self.spark, self._pending, paths.join(self._journal, "_PUBLISHED"))
 
+    def _merged(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        """The changed rows, and the stored rows of all other keys.
+
+        The changes come once and last, for the sake of streams. At a second mention Spark would miss the cached batch
+        and run its stateful steps again. Put first, they would bring the stream's session, where adaptive execution is
+        off, so that a few rows would be written as a file for each shuffle partition.
+        """
+        both = stored.withColumn("_is_new", F.lit(False)).unionByName(changed.withColumn("_is_new", F.lit(True)))
+        marked = both.withColumn("_has_new", F.max("_is_new").over(Window.partitionBy(*self.keys)))
+        return marked.where("_is_new OR NOT _has_new").drop("_is_new", "_has_new")
+
     @property
     def _journal(self) -> str:
         return paths.join(self.location, "_journal", "partitions")
