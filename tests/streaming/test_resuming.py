@@ -1,8 +1,10 @@
 """Every stream ends with the result of its batch form, also if it stops between writing a batch and noting so."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from tests import awkward
@@ -16,7 +18,7 @@ from wardline.plans.silver import clean_encounters
 from wardline.sources.silver_table import read_silver
 from wardline.streaming import encounters, predictions
 from wardline.streaming.repeats import first_arrivals
-from wardline.streaming.sinks import Run
+from wardline.streaming.sinks import Run, state_on_disk
 from wardline.streaming.sources import read_stream
 
 
@@ -131,3 +133,16 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
     (state,) = query.lastProgress.stateOperators
     assert state.numRowsUpdated == 30_000
     assert state.customMetrics["numDroppedDuplicateRows"] < 100
+
+
+def test_state_stores_take_only_the_disk_that_they_fill(spark, tmp_path):
+    local, files = Path(SparkFiles.getRootDirectory()).parent, "StateStore*/*/MANIFEST*"
+    earlier, keys = set(local.glob(files)), spark.range(10)
+    keys.write.parquet(str(tmp_path / "source"))
+    distinct = first_arrivals(read_stream(spark, str(tmp_path / "source"), keys.schema), "id")
+    with state_on_disk(spark):
+        query = Run(str(tmp_path / "progress"), "1 second").start(distinct.writeStream.format("noop"))
+    query.processAllAvailable()
+    taken = [file.stat().st_blocks * 512 for file in set(local.glob(files)) - earlier]
+    query.stop()
+    assert max(taken) < 2**20

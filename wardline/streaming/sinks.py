Stop reserving disk for the state stores of stream_request_validation

Symptom: stream_request_validation took far more disk than its state needs. With 211 shuffle partitions it passed 2.3 GB.
Evidence: RocksDB reserves 4 MB for each store that it opens, and the job opens three stores per partition.
Fix: Turn that reservation off for streams that keep their state on disk, unless the session chooses otherwise.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 863 -> 696 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1341 -> 1058 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 870 -> 733 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -18,6 +18,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise each store, of which every stateful step has one per partition, reserves 4 MB of disk when it opens.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
