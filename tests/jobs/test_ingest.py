@@ -2,7 +2,10 @@
 
 import logging
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests import awkward
@@ -13,7 +16,7 @@ from wardline.errors import MalformedInputError, MissingColumnsError, MissingInp
 from wardline.jobs import ingest
 from wardline.plans.silver import clean_encounters
 from wardline.schemas import BRONZE, DELIVERIES, FEED, SILVER_COLUMNS
-from wardline.sources.silver_table import read_silver
+from wardline.sources.silver_table import read_silver, replace_silver
 
 
 @pytest.fixture
@@ -80,6 +83,39 @@ def test_a_rerun_replaces_every_year_and_reports_the_labels(ingest_text, caplog)
     assert "1 admitted, 2 not admitted, 1 unlabelled" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("rows", "report"),
+    [
+        ([], (0, 0, 0, 0, 0)),
+        ([raw(patient_age="130")], (0, 0, 0, 0, 0)),
+        ([*[raw(patient_admission_flag=flag) for flag in ("yes", "no", "0")], dict.fromkeys(raw())], (4, 1, 2, 1, 1)),
+    ],
+    ids=["empty", "rejected", "null"],
+)
+def test_the_report_is_counted_while_the_table_is_written(ingest_text, monkeypatch, caplog, rows, report):
+    def replace_unreadably(*arguments):
+        return replace_silver(*arguments).where(F.raise_error("The table was read again").isNull())
+
+    monkeypatch.setattr(ingest, "replace_silver", replace_unreadably)
+    with caplog.at_level(logging.INFO, "wardline"):
+        ingest_text(csv_file(rows * 2))
+    assert sum((record.args for record in caplog.records if record.name == ingest.__name__), ()) == report
+
+
+def test_counted_rows_are_still_stored_in_date_order(ingest_text, tmp_path):
+    ingest_text(csv_file([raw(merged=f"{day * 11 % 29:02}-01-2024 10:00") for day in range(1, 29)]))
+    (file,) = tmp_path.glob("silver/event_year=2024/*.parquet")
+    assert [date.day for date in pq.read_table(file)["event_date"].to_pylist()] == list(range(1, 29))
+
+
+def test_the_session_can_still_fit_and_apply_a_classifier_after_a_load(spark, ingest_text):
+    silver = ingest_text(csv_file([raw(patient_age=flag, patient_admission_flag=flag) for flag in "01"]))
+    examples = silver.select(array_to_vector(F.array("age")).alias("features"), F.col("admitted").alias("label"))
+    scored = LogisticRegression(maxIter=3).fit(examples).transform(examples)
+    assert silver.sparkSession is spark
+    assert_same_rows(scored.select("label", "prediction"), [(0, 0.0), (1, 1.0)])
+
+
 def test_an_export_without_records_gives_an_empty_table(ingest_text):
     assert ingest_text(HEADER).count() == 0
 

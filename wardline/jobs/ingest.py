@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wardline.operators.joins import lookup_join
 from wardline.plans import deliveries as delivered
 from wardline.plans import quality, silver
-from wardline.schemas import BRONZE_COLUMNS, DELIVERY_AUDIT
+from wardline.schemas import BRONZE_COLUMNS, DELIVERY_AUDIT, YEAR
+from wardline.session import session_copy
 from wardline.sources import outputs
 from wardline.sources.csv_export import read_export
 from wardline.sources.silver_table import add_to_silver, replace_silver
@@ -27,15 +27,15 @@ def ingest_export(
     session's, and how well they fit the export is then reported too, at the cost of another scan.
     """
     outputs.require_apart(spark, silver_path, export_path)
-    bronze = read_export(spark, export_path, export_format)
-    stored = replace_silver(silver.clean_for_storage(bronze, layouts), silver_path)
-    labels = [F.count_if(F.col("admitted").eqNullSafe(label)) for label in (1, 0, None)]
-    *counts, undated = stored.agg(*labels, F.count_if(F.col("event_date").isNull())).first()
+    bronze = read_export(session_copy(spark), export_path, export_format)
+    written = Observation()
+    stored = replace_silver(silver.clean_for_storage(bronze, layouts), silver_path, written)
+    *counts, undated = written.get.values()
     logger.info("Wrote %d silver rows: %d admitted, %d not admitted, %d unlabelled", sum(counts), *counts)
     logger.log(logging.WARNING if 2 * undated > sum(counts) else logging.INFO, "%d rows have no event time", undated)
     for line in quality.time_readability(bronze, layouts).collect() if layouts else []:
         logger.info("Times in %s: %d read, %d missing, %d unreadable", *line)
-    return stored
+    return spark.read.schema(stored.schema).parquet(silver_path).drop(YEAR)
 
 
 def quarantine_rejected(bronze: DataFrame, quarantine_path: str, layouts: Sequence[str] = ()) -> DataFrame:

@@ -31,6 +31,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wardline").config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def session_copy(spark: SparkSession) -> SparkSession:
+    """Another session with the same settings, for work that uses an ``Observation``.
+
+    In Spark 4.1, a session that has had one can no longer be sent to tasks, which freshly fitted classifiers need.
+    """
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is still sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))

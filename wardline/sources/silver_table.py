@@ -4,7 +4,7 @@ Every task holds encounters of all dates. Finer partitions would therefore mean
 small file per task and month, whereas ordered files let readers skip by date at neither cost.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.times import month_start
@@ -30,9 +30,13 @@ def with_year(rows: DataFrame, date: str = "event_date") -> DataFrame:
     return rows.withColumn(YEAR, F.zeroifnull(F.year(date)))
 
 
-def replace_silver(rows: DataFrame, location: str) -> DataFrame:
-    """Store silver rows in place of any earlier table, and return them as stored, without the bookkeeping columns."""
-    return replace_table(_in_file_order(with_year(rows)), location, [YEAR]).drop(FINGERPRINT, YEAR)
+def replace_silver(rows: DataFrame, location: str, counts: Observation | None = None) -> DataFrame:
+    """Store silver rows in place of any earlier table, and return them as stored, without the bookkeeping columns.
+
+    ``counts`` receives the numbers of admitted, not admitted, unlabelled and undated rows that were written.
+    """
+    ordered = _in_file_order(with_year(rows))
+    return replace_table(_counted(ordered, counts) if counts else ordered, location, [YEAR]).drop(FINGERPRINT, YEAR)
 
 
 def add_to_silver(rows: DataFrame, location: str, source_id: str | None = None) -> DataFrame:
@@ -66,5 +70,16 @@ def _not_yet_stored(incoming: DataFrame, stored: DataFrame, source: Column) -> D
     return unseen(incoming, nearby, FINGERPRINT, key_bytes=extent.rows * _BYTES_PER_KEY)
 
 
+def _counted(rows: DataFrame, counts: Observation) -> DataFrame:
+    kinds = {
+        "admitted": F.col("admitted") == 1,
+        "not_admitted": F.col("admitted") == 0,
+        "unlabelled": F.col("admitted").isNull(),
+        "undated": F.col("event_date").isNull(),
+    }
+    # For count_if, Spark would copy every row to add the conditions as columns, and again to drop them.
+    return rows.observe(counts, *[F.count(F.when(condition, 1)).alias(kind) for kind, condition in kinds.items()])
+
+
 def _in_file_order(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(YEAR, "event_date")
