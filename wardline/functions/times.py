Find a request's hour by arithmetic in stream_request_validation

Symptom: stream_request_validation spent CPU on every request, twice, to find the start of its hour.
Evidence: A JVM profile showed each time being split into year, month, day and hour, and rebuilt with decimal seconds.
Fix: Use Spark's one-hour window, which is integer arithmetic on the zoneless time. Requests without a time are still counted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 863 -> 696 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1341 -> 1058 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 870 -> 733 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -26,8 +26,10 @@ def next_midnight(micros: Column) -> Column:
 
 
 def hour_start(time: Column) -> Column:
-    """The start of the time's clock hour."""
-    return F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), F.lit(0), F.lit(0))
+    """The start of the time's clock hour. It is a time window, of which Spark allows one in a ``select``."""
+    # A window is plain arithmetic, with no calendar. It would drop rows without a time, so these get a stand-in.
+    hour = F.window(F.coalesce(time.cast("timestamp_ntz"), F.expr(_EPOCH)), "1 hour")
+    return F.when(time.isNotNull(), hour["start"])
 
 
 def month_start(time: Column) -> Column:
